@@ -23,13 +23,16 @@ def is_address(text: Column) -> Column:
     return text.rlike(rf"^{_ADDRESS}\z")
 
 
-def address_number(address: Column) -> Column:
-    """The address as a number from 0 to 4294967295; null if it is invalid."""
-    number = F.substring_index(address, ".", 1).cast("long")
-    for position in (2, 3, 4):
-        octet = F.substring_index(F.substring_index(address, ".", position), ".", -1)
-        number = number * 256 + octet.cast("long")
-    return F.when(is_address(address), number)
+def address_number(address: Column, is_valid: Column | None = None) -> Column:
+    """The address as a number from 0 to 4294967295; null if it is invalid.
+
+    A caller that has already checked the text can pass the outcome as ``is_valid``.
+    """
+    first, first_two, first_three = (F.substring_index(address, ".", count) for count in (1, 2, 3))
+    number = first.cast("long")
+    for beginning in (first_two, first_three, address):
+        number = number * 256 + F.substring_index(beginning, ".", -1).cast("long")
+    return F.when(is_address(address) if is_valid is None else is_valid, number)
 
 
 def prefix_length(network: Column) -> Column:

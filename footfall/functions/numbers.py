@@ -1,8 +1,14 @@
-"""Arithmetic for thresholds that must hold exactly."""
+"""Arithmetic that several jobs share."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def exact(count: Column) -> Column:
     """A count as a decimal, whose products neither overflow like a long nor blur like a double."""
     return count.cast("decimal(19, 0)")
+
+
+def vector_length(values: Column) -> Column:
+    """The Euclidean length of an array of doubles."""
+    return F.sqrt(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value))

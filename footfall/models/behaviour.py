@@ -1,11 +1,13 @@
 """Scoring visitors by how they behave. Neither the robot flag nor the ip itself is ever a feature."""
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.fields import is_set
+from footfall.functions.numbers import vector_length
 from footfall.models.logistic import fit_probability
 from footfall.scratch import materialize
 from footfall.visitors.robots import DEFAULT_LIMITS, RobotLimits, visitor_days
@@ -54,14 +56,14 @@ def unusual_visitors(requests: DataFrame, limits: RobotLimits = DEFAULT_LIMITS)
     rough = _standardised(unsuspected, features)
     is_ordinary = F.greatest(*(F.abs(value) for value in rough.values())) <= _TRIM_DEVIATIONS
     deviations = _standardised(unsuspected.where(is_ordinary), features)
-    squares = F.array(*(F.pow(value, 2) for value in deviations.values()))
-    furthest = F.array_position("squares", F.array_max("squares")).cast("int")
-    return profiles.withColumn("squares", squares).select(
+    distances = F.col("distances")
+    furthest = F.array_position(distances, F.array_max(distances)).cast("int")
+    return profiles.withColumn("distances", F.array(*(F.abs(value) for value in deviations.values()))).select(
         "ip",
         "requests",
         "active_days",
         "known_robot",
-        F.sqrt(F.aggregate("squares", F.lit(0.0), lambda so_far, square: so_far + square) / len(features)).alias("score"),
+        (vector_length(distances) / math.sqrt(len(features))).alias("score"),
         F.element_at(F.lit(list(features)), furthest).alias("main_trait"),
     )
 

@@ -1,8 +1,9 @@
 """Vectors for companies, such that companies which are read one after another lie close together.
 
-Skip-gram models implicitly factorise a table of pointwise mutual information (Levy and Goldberg,
-2014). This module factorises that table directly, by subspace iteration. Each step is a join and
-a sum, so unlike with Word2Vec no machine ever holds all the vectors.
+The vectors are the leading eigenvectors of a reader's random walk between companies, found by
+subspace iteration: random vectors are averaged with their neighbours' again and again, until only
+what whole neighbourhoods share is left. Each step is a join and a sum, so unlike with Word2Vec no
+machine ever holds all the vectors.
 """
 
 from collections.abc import Iterator
@@ -12,57 +13,45 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.scratch import materialize, single_value
+from footfall.functions.numbers import vector_length
+from footfall.scratch import materialize
 
 _STEPS_PER_PLAN = 3
+# The part of its own vector that a company keeps in a step, so that two partners don't just swap.
+_OWN_SHARE = 0.3
 # A direction this much weaker than the strongest is rounding noise, and is not scaled up.
 _NEGLIGIBLE = 1e-12
 
 
-def company_embeddings(moves: DataFrame, dimensions: int = 32, plans: int = 2, seed: int = 1) -> DataFrame:
+def company_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, seed: int = 1) -> DataFrame:
     """An ``embedding`` of length 1 for every company with a move; dot products measure relatedness.
 
     ``moves`` counts the company's moves in either direction, and tells how far to trust its vector.
     """
     both_ways = moves.union(moves.select("peer_cik", "cik", "moves"))
-    pairs = materialize(both_ways.groupBy("cik", "peer_cik").agg(F.sum("moves").alias("moves")))
-    companies = pairs.groupBy("cik").agg(F.sum("moves").alias("moves"))
-    links = _smoothing_links(pairs, companies)
+    companies = both_ways.groupBy("cik").agg(F.sum("moves").alias("all_moves"))
+    links = materialize(
+        both_ways.join(companies, "cik")
+        .select("cik", "peer_cik", ((1 - _OWN_SHARE) * F.col("moves") / F.col("all_moves")).alias("weight"))
+        .union(companies.select("cik", F.col("cik").alias("peer_cik"), F.lit(_OWN_SHARE)))
+    )
 
     axes = [f"v{number}" for number in range(dimensions)]
-    vectors = companies.select("cik", *((F.xxhash64(F.lit(seed), F.lit(axis), "cik") / 2.0**63).alias(axis) for axis in axes))
-    sums = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
-    for _ in range(plans):
-        for _ in range(_STEPS_PER_PLAN):
-            vectors = vectors.withColumnRenamed("cik", "peer_cik").join(links, "peer_cik").groupBy("cik").agg(*sums)
-        vectors = _whitened(materialize(vectors), axes)
-
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda so_far, value: so_far + value * value))
+    noise = [(F.xxhash64(F.lit(seed), F.lit(axis), "cik") / 2.0**63).alias(axis) for axis in axes]
+    averages = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
+    vectors = companies.select("cik", *noise)
+    for step in range(1, steps + 1):
+        vectors = vectors.withColumnRenamed("cik", "peer_cik").join(links, "peer_cik").groupBy("cik").agg(*averages)
+        if step % _STEPS_PER_PLAN == 0 or step == steps:
+            vectors = _whitened(materialize(vectors), axes)
+
     unit = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
     return (
         vectors.select("cik", F.array(*axes).alias("vector"))
-        .withColumn("length", length)
+        .withColumn("length", vector_length(F.col("vector")))
         .join(companies, "cik")
-        .select("cik", "moves", unit.alias("embedding"))
-    )
-
-
-def _smoothing_links(pairs: DataFrame, companies: DataFrame) -> DataFrame:
-    """Weights that keep half of a company's vector and take the rest from its associates.
-
-    A link counts by its moves, times how far they exceed what the two companies' popularity explains.
-    """
-    everything = F.lit(single_value(pairs, F.sum("moves"))).cast("double")
-    information = F.ln(F.col("moves") * everything / F.col("own") / F.col("other"))
-    strengths = materialize(
-        pairs.join(companies.toDF("cik", "own"), "cik")
-        .join(companies.toDF("peer_cik", "other"), "peer_cik")
-        .select("cik", "peer_cik", (F.col("moves") * information).alias("strength"))
-        .where(F.col("strength") > 0)
+        .select("cik", F.col("all_moves").alias("moves"), unit.alias("embedding"))
     )
-    shares = strengths.join(strengths.groupBy("cik").agg(F.sum("strength").alias("total")), "cik")
-    taken = shares.select("cik", "peer_cik", (0.5 * F.col("strength") / F.col("total")).alias("weight"))
-    return materialize(taken.union(companies.select("cik", F.col("cik").alias("peer_cik"), F.lit(0.5))))
 
 
 def _whitened(vectors: DataFrame, axes: list[str]) -> DataFrame:
@@ -76,8 +65,9 @@ def _whitened(vectors: DataFrame, axes: list[str]) -> DataFrame:
         products = sum((matrix.T @ matrix for matrix in map(as_matrix, batches)), np.zeros((size, size)))
         yield pa.record_batch({"cell": np.arange(size * size), "product": products.ravel()})
 
+    cells = vectors.mapInArrow(inner_products, "cell bigint, product double").groupBy("cell").sum("product")
     gram = np.zeros(size * size)
-    for cell, product in vectors.mapInArrow(inner_products, "cell bigint, product double").groupBy("cell").sum("product").collect():
+    for cell, product in cells.collect():
         gram[cell] = product
     strengths, directions = np.linalg.eigh(gram.reshape(size, size))
     kept = strengths > _NEGLIGIBLE * strengths.max()

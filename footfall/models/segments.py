@@ -6,6 +6,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import vector_length
 from footfall.reports.company import country_totals
 from footfall.scratch import materialize
 from footfall.sources.files import no_rows
@@ -42,6 +43,5 @@ def audience_segments(facts: DataFrame, segments: int = 8, min_requests: int = 2
     model = KMeans(k=segments, seed=seed, maxIter=_MAX_STEPS, tol=_SETTLED, predictionCol="segment").fit(profiles)
     members = model.transform(profiles)
     centres = members.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("shares", "centre", lambda share, centre: F.pow(share - centre, 2))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+    distance = vector_length(F.zip_with("shares", "centre", lambda share, centre: share - centre))
     return members.join(centres, "segment").select("cik", "requests", "segment", distance.alias("distance"))

@@ -23,8 +23,9 @@ def parse_blocks(networks: DataFrame) -> DataFrame:
     network, first = F.col("network"), F.col("first_address")
     size = block_size(F.col("prefix_len"))
     reason = F.when(F.col("prefix_len").isNull(), "not_ipv4_block").when(first % size != 0, "host_bits_set")
-    parts = {"prefix_len": prefix_length(network), "first_address": address_number(F.substring_index(network, "/", 1))}
-    parsed = computed_once(networks.withColumns(parts), *parts)
+    start = address_number(F.substring_index(network, "/", 1), is_valid=F.col("prefix_len").isNotNull())
+    parsed = networks.withColumn("prefix_len", prefix_length(network)).withColumn("first_address", start)
+    parsed = computed_once(parsed, "prefix_len", "first_address")
     return parsed.withColumns({"last_address": first + size - 1, "reason": reason})
 
 

@@ -87,3 +87,8 @@ class Checked:
         """Replace ``folder/table`` and ``folder/rejected``, and return the table as read back."""
         write_table(self.rejected, f"{folder}/rejected")
         return write_table(self.accepted, f"{folder}/table")
+
+
+def read_published(spark: SparkSession, folder: str) -> DataFrame:
+    """The table that :meth:`Checked.publish` left in ``folder``."""
+    return spark.read.parquet(f"{folder}/table")

@@ -63,9 +63,12 @@ class PartitionedTable:
         self._write(rows, "dynamic")
         if earlier_files:
             stale_files = earlier_files.intersection(self.read(partitions).inputFiles())
-            nothing = no_rows(self.spark, self.schema).drop(self.partition_by)
-            for name in sorted({file.split("/")[-2] for file in stale_files}):
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{name}")
+            for value in self._parse({file.split("/")[-2].partition("=")[2] for file in stale_files}):
+                self.put(value, no_rows(self.spark, self.schema))
+
+    def put(self, partition: Partition, rows: DataFrame) -> None:
+        """Make ``rows``, as they lie and without a shuffle, the whole of one partition."""
+        rows.drop(self.partition_by).write.mode("overwrite").parquet(self._folder_of(partition))
 
     def revise(
         self, partitions: Sequence[Partition], change: Callable[[DataFrame], DataFrame], load_id: str | None = None

@@ -1,6 +1,8 @@
 """Stream jobs over located requests. The address database and the list of places stand still."""
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.blocks import AddressIndex
@@ -11,32 +13,27 @@ from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming.job import StreamJob
 
 
-class _LocatingJob(StreamJob):
-    table: PartitionedTable
+@dataclass
+class LocatingJob(StreamJob):
+    """A stream job that looks requests up. Build ``index`` with ``reused``, or every batch builds it anew."""
 
-    def __init__(self, spark: SparkSession, folder: str, networks: DataFrame, locations: DataFrame):
-        super().__init__(spark, folder)
-        self.index = AddressIndex(networks, reused=True)
-        self.locations = locations
+    index: AddressIndex
+    locations: DataFrame
 
-    def counted(self, log: DataFrame) -> DataFrame:
-        """The stream's requests that count, with their cities."""
+    def _counted(self, log: DataFrame) -> DataFrame:
         return counted_requests(parse_requests(log), self.index, self.locations)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
 
-class DailyFacts(_LocatingJob):
+class DailyFacts(LocatingJob):
     """Keeps a fact store current without waiting for a day to be complete.
 
     Each batch's counts are added to the days that it touches. The job holds no state, so rows
     may come in any order and none is ever too late.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, networks: DataFrame, locations: DataFrame):
-        super().__init__(spark, folder, networks, locations)
-        self.table = fact_store(spark, self.table_path)
+    @property
+    def table(self) -> PartitionedTable:
+        return fact_store(self.spark, f"{self.folder}/table")
 
     def transform(self, log: DataFrame) -> DataFrame:
         return parse_requests(log).select("date", "address", "cik")
@@ -45,48 +42,51 @@ class DailyFacts(_LocatingJob):
         add_facts(self.table, roll_up(rows, self.index, self.locations), load_id=f"batch {batch_id}")
 
 
-class MonthlyTopCities(_LocatingJob):
+@dataclass
+class MonthlyTopCities(LocatingJob):
     """Keeps every company's leading cities per month, whatever the order of the rows.
 
     The state holds every city's full total. Totals only grow, so the new leaders are always among
     the old ones and the cities that the batch changed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, networks: DataFrame, locations: DataFrame, keep: int = TOP_CITIES):
-        super().__init__(spark, folder, networks, locations)
-        self.keep = keep
-        schema = "cik string, month date, geoname_id bigint, rank int, total bigint"
-        self.table = PartitionedTable(spark, self.table_path, schema, partition_by="month", sort_by=("cik", "rank"))
+    keep: int = TOP_CITIES
+
+    @property
+    def table(self) -> PartitionedTable:
+        return self._table("cik string, month date, geoname_id bigint, rank int, total bigint", "month", "cik", "rank")
 
     def transform(self, log: DataFrame) -> DataFrame:
         month = F.trunc("date", "month").alias("month")
-        return self.counted(log).groupBy("cik", month, "geoname_id").agg(F.count("*").alias("total"))
+        return self._counted(log).groupBy("cik", month, "geoname_id").agg(F.count("*").alias("total"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        def rank_again(leaders: DataFrame, changed: DataFrame) -> DataFrame:
-            contenders = leaders.drop("rank").unionByName(changed)
-            totals = contenders.groupBy("cik", "month", "geoname_id").agg(F.max("total").alias("total"))
-            return leading_cities(totals, ["cik", "month"], self.keep)
+        self.table.merge(rows, self._ranked_again)
 
-        self.table.merge(rows, rank_again)
+    def _ranked_again(self, leaders: DataFrame, changed: DataFrame) -> DataFrame:
+        contenders = leaders.drop("rank").unionByName(changed)
+        totals = contenders.groupBy("cik", "month", "geoname_id").agg(F.max("total").alias("total"))
+        return leading_cities(totals, ["cik", "month"], self.keep)
 
 
-class NewCityAlerts(_LocatingJob):
+@dataclass
+class NewCityAlerts(LocatingJob):
     """Raises an alert when a city requests a company for the first time, or after a long silence.
 
     The state holds the days on which each pair was seen, four bytes per day, so a batch costs
     only the pairs in it. Days must arrive in order.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, networks: DataFrame, locations: DataFrame, silent_days: int = 90):
-        super().__init__(spark, folder, networks, locations)
-        self.silent_days = silent_days
+    silent_days: int = 90
+
+    @property
+    def table(self) -> PartitionedTable:
         schema = "cik string, geoname_id bigint, date date, previous_date date, country_iso_code string"
-        self.table = PartitionedTable(spark, self.table_path, schema, partition_by="date", sort_by=("cik",))
+        return self._table(schema, "date", "cik")
 
     def transform(self, log: DataFrame) -> DataFrame:
         pairs = (
-            self.counted(log)
+            self._counted(log)
             .groupBy("cik", "geoname_id")
             .agg(F.sort_array(F.collect_set("date")).alias("days"), F.max("country_iso_code").alias("country_iso_code"))
         )
@@ -100,7 +100,6 @@ class NewCityAlerts(_LocatingJob):
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         # A changed pair repeats its old alerts. Those before the table's last day are all stored.
-        self.table.finish_pending()
         stored_days = self.table.partitions()
         recent = rows.where(F.col("date") >= stored_days[-1]) if stored_days else rows
         self.table.upsert(recent, ["cik", "geoname_id", "date"])

@@ -1,13 +1,17 @@
 """What all stream jobs share: a folder, a checkpoint, and the way they are started."""
 
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming.log_stream import untimely_rows
 
 
+@dataclass
 class StreamJob(ABC):
     """A job that keeps its result in ``folder/table`` and its progress in ``folder/checkpoints``.
 
@@ -15,14 +19,16 @@ class StreamJob(ABC):
     same table however often it is given one batch.
     """
 
+    spark: SparkSession
+    folder: str
+
     # Whether the rows that aren't timely are kept in ``folder/untimely``.
-    keeps_untimely_rows = False
+    keeps_untimely_rows: ClassVar[bool] = False
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-        self.table_path = f"{folder}/table"
-        self.untimely_path = f"{folder}/untimely"
+    @property
+    @abstractmethod
+    def table(self) -> PartitionedTable:
+        """Where the result is kept."""
 
     @abstractmethod
     def transform(self, log: DataFrame) -> DataFrame:
@@ -32,15 +38,17 @@ class StreamJob(ABC):
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Bring the table up to date with one batch of the plan's rows."""
 
-    @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
+        return self.table.read()
 
     def start(self, log: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Process the stream at an interval such as ``"5 minutes"``, or just the files present now."""
+        self.table.finish_pending()
         writers = {"table": self.transform(log).writeStream.outputMode("update").foreachBatch(self.write_batch)}
         if self.keeps_untimely_rows:
-            writers["untimely"] = untimely_rows(log).writeStream.format("parquet").option("path", self.untimely_path)
+            side_output = untimely_rows(log).writeStream.format("parquet")
+            writers["untimely"] = side_output.option("path", f"{self.folder}/untimely")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
@@ -57,3 +65,6 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
         return self.read()
+
+    def _table(self, schema: str, partition_by: str, *sort_by: str) -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/table", schema, partition_by, sort_by)

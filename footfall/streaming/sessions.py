@@ -1,8 +1,9 @@
 """Visitors' sessions, built as the log arrives."""
 
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import epoch_second, moment_at
@@ -16,6 +17,7 @@ _SCHEMA = "ip string, session_start timestamp_ntz, session_end timestamp_ntz, re
 _DAY_SECONDS = 86_400
 
 
+@dataclass
 class VisitorSessions(StreamJob):
     """Keeps a table of the sessions of timely rows, those still open included.
 
@@ -24,10 +26,11 @@ class VisitorSessions(StreamJob):
     days whose sessions it could lengthen or join, and merges its own spans into them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = SESSION_GAP_SECONDS):
-        super().__init__(spark, folder)
-        self.gap_seconds = gap_seconds
-        self.table = PartitionedTable(spark, self.table_path, _SCHEMA, partition_by="end_date", sort_by=("ip",))
+    gap_seconds: int = SESSION_GAP_SECONDS
+
+    @property
+    def table(self) -> PartitionedTable:
+        return self._table(_SCHEMA, "end_date", "ip")
 
     def transform(self, log: DataFrame) -> DataFrame:
         visits = timely_rows(log).where(F.col("ip").isNotNull())
@@ -46,7 +49,6 @@ class VisitorSessions(StreamJob):
         days = {day for (day,) in spans.select("date").distinct().collect()}
         if not days:
             return
-        self.table.finish_pending()
         earliest = min(days) - timedelta(days=self.gap_seconds // _DAY_SECONDS + 1)
         days.update(day for day in self.table.partitions() if day >= earliest)
         self.table.revise(sorted(days), lambda stored: self._merged(stored, spans), load_id=f"batch {batch_id}")

@@ -4,12 +4,13 @@ Counts are published as they change rather than when their window closes, so the
 complete up to the last row read. The watermark only lets Spark forget old state.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.filters import with_values
 from footfall.plans.rollup import parse_requests
-from footfall.sources.files import Folder, no_rows
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.schemas import LOG_FIELDS, LOG_LINE
 from footfall.streaming.job import StreamJob
@@ -23,10 +24,10 @@ class HourlyCompanyHits(StreamJob):
 
     keeps_untimely_rows = True
 
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+    @property
+    def table(self) -> PartitionedTable:
         schema = "cik string, hour_start timestamp_ntz, requests bigint, errors bigint, date date"
-        self.table = PartitionedTable(spark, self.table_path, schema, partition_by="date", sort_by=("cik",))
+        return self._table(schema, "date", "cik")
 
     def transform(self, log: DataFrame) -> DataFrame:
         return (
@@ -44,15 +45,16 @@ class HourlyCompanyHits(StreamJob):
         return self.table.read().drop("date")
 
 
+@dataclass
 class BurstAlerts(StreamJob):
     """Reports each window, sliding by the minute, in which an address sent more than ``max_requests``."""
 
-    def __init__(self, spark: SparkSession, folder: str, window_minutes: int = 5, max_requests: int = 50):
-        super().__init__(spark, folder)
-        self.window_minutes = window_minutes
-        self.max_requests = max_requests
-        schema = "address string, window_start timestamp_ntz, requests bigint, date date"
-        self.table = PartitionedTable(spark, self.table_path, schema, partition_by="date", sort_by=("address",))
+    window_minutes: int = 5
+    max_requests: int = 50
+
+    @property
+    def table(self) -> PartitionedTable:
+        return self._table("address string, window_start timestamp_ntz, requests bigint, date date", "date", "address")
 
     def transform(self, log: DataFrame) -> DataFrame:
         return (
@@ -80,6 +82,10 @@ class UniqueRequests(StreamJob):
 
     keeps_untimely_rows = True
 
+    @property
+    def table(self) -> PartitionedTable:
+        return self._table(f"{LOG_LINE}, batch bigint", "batch")
+
     def transform(self, log: DataFrame) -> DataFrame:
         # In a stream, the current timestamp is the batch's, and is the same when the batch is redone.
         return (
@@ -92,9 +98,7 @@ class UniqueRequests(StreamJob):
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.table_path}/batch={batch_id}")
+        self.table.put(batch_id, rows)
 
     def read(self) -> DataFrame:
-        if not Folder(self.spark, self.table_path).names():
-            return no_rows(self.spark, LOG_LINE)
-        return self.spark.read.schema(LOG_LINE).parquet(self.table_path).select(*LOG_FIELDS)
+        return self.table.read().drop("batch")

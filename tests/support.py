@@ -1,12 +1,16 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and comparing results."""
 
 import os
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from footfall.sources.schemas import LOG_FIELDS
+from tests.awkward import arrow_table
 
 
 def sample_folder(scale: str) -> str:
@@ -29,6 +33,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal columns and rows, in any order of rows; doubles may differ by rounding."""
     assert actual.column_names == expected.column_names
@@ -45,3 +54,20 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         elif not found.equals(wanted):
             for position, (one, other) in enumerate(zip(found.to_pylist(), wanted.to_pylist(), strict=True)):
                 assert one == other, f"{actual.slice(position, 1).to_pylist()} != {expected.slice(position, 1).to_pylist()}"
+
+
+def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A small DataFrame that Spark holds itself, so that using it starts no Python workers."""
+    return spark.createDataFrame(arrow_table(rows, schema), schema)
+
+
+def request(day: str = "2016-03-01", **fields: str | None) -> tuple:
+    """A row of the access log: an ordinary request in the file of ``day``, with ``fields`` changed."""
+    ordinary = f"10.1.2.abc,{day},12:00:00,0.0,42.0,0000000042-16-000001,a.htm,200.0,10.0,0.0,0.0,0.0,0.0,0.0,win"
+    values = dict(zip(LOG_FIELDS, ordinary.split(","), strict=True)) | fields
+    return (f"log{day.replace('-', '')}.csv.gz", *values.values())
+
+
+def csv_line(row: tuple) -> str:
+    """The line of a daily file that holds a row from :func:`request`."""
+    return ",".join(value or "" for value in row[1:])
