@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -22,11 +23,15 @@ _PACKAGES = (
 
 
 def ready_made_queries() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of every ``queries`` module. Each takes a session and a folder of tables."""
+    """The queries of all packages. Each takes a session and a folder of tables."""
     modules = [import_module(f"footfall.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions that a ``queries`` module defines itself."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -9,7 +9,7 @@ from footfall.functions.dates import day_file_name
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period
 from footfall.plans.dimensions import check_cities, check_companies
-from footfall.plans.rollup import counted_requests, parse_requests, roll_up
+from footfall.plans.rollup import attach_country, counted_requests, locate_hits, parse_requests, roll_up
 from footfall.sources import schemas
 
 
@@ -85,6 +85,11 @@ class Dataset:
         """Requests per city, company and day."""
         return roll_up(self.requests, self.index, self.locations)
 
+    @cached_property
+    def hits(self) -> DataFrame:
+        """The facts before they are summed. A job that only adds counts up saves a shuffle by taking these."""
+        return attach_country(locate_hits(self.requests, self.index), self.locations)
+
     @cached_property
     def companies(self) -> DataFrame:
         """Checked company keys with their upper-case names."""

@@ -9,29 +9,29 @@ from footfall.geography import audience, centres, local_time, proximity
 def geo_hierarchy_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's requests for the world and for every continent, country, region and city."""
     data = Dataset(spark, data_dir)
-    return audience.hierarchy_totals(data.facts, data.locations)
+    return audience.hierarchy_totals(data.hits, data.locations)
 
 
 def top_companies_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 companies that each city requests most."""
     data = Dataset(spark, data_dir)
-    return audience.top_companies(data.facts, data.companies)
+    return audience.top_companies(data.hits, data.companies)
 
 
 def city_interest_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that request a company at least twice as much as their traffic would suggest."""
-    return audience.interest_lift(Dataset(spark, data_dir).facts)
+    return audience.interest_lift(Dataset(spark, data_dir).hits)
 
 
 def audience_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each company's readers sit in a few cities or are spread widely."""
-    return audience.concentration(Dataset(spark, data_dir).facts)
+    return audience.concentration(Dataset(spark, data_dir).hits)
 
 
 def map_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each company's requests summed into web map tiles at zoom 2, 5 and 8."""
     data = Dataset(spark, data_dir)
-    return audience.tile_totals(data.facts, data.cities)
+    return audience.tile_totals(data.hits, data.cities)
 
 
 def local_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,16 +49,16 @@ def fill_city_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audience within 100 km of every city."""
     data = Dataset(spark, data_dir)
-    return proximity.catchments(data.facts, data.cities)
+    return proximity.catchments(data.hits, data.cities)
 
 
 def metro_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities joined into metropolitan areas by links of at most 30 km."""
     data = Dataset(spark, data_dir)
-    return proximity.metro_areas(data.facts, data.cities)
+    return proximity.metro_areas(data.hits, data.cities)
 
 
 def roadshow_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each company, up to five cities from which it reaches most of its readers within 100 km."""
     data = Dataset(spark, data_dir)
-    return proximity.roadshow_stops(data.facts, data.cities)
+    return proximity.roadshow_stops(data.hits, data.cities)

@@ -20,7 +20,7 @@ def unusual_visitor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_cities(spark: SparkSession, data_dir: str, start: str = "2016-10-01") -> DataFrame:
     """For each company, ten cities that are likely to begin requesting it from ``start`` on."""
-    return interest.recommend_cities(Dataset(spark, data_dir).facts, parse_date(start))
+    return interest.recommend_cities(Dataset(spark, data_dir).hits, parse_date(start))
 
 
 def predict_repeat_interest(spark: SparkSession, data_dir: str, start: str = "2016-07-01") -> DataFrame:
@@ -30,14 +30,14 @@ def predict_repeat_interest(spark: SparkSession, data_dir: str, start: str = "20
 
 def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies sorted into eight segments by the mix of countries that request them."""
-    return segments.audience_segments(Dataset(spark, data_dir).facts)
+    return segments.audience_segments(Dataset(spark, data_dir).hits)
 
 
 def forecast_country_traffic(
     spark: SparkSession, data_dir: str, start: str = "2016-12-01", end: str = "2016-12-31"
 ) -> DataFrame:
     """Each country's daily requests for a period, forecast from the days before it."""
-    return forecast.country_forecast(Dataset(spark, data_dir).facts, Period.parse(start, end))
+    return forecast.country_forecast(Dataset(spark, data_dir).hits, Period.parse(start, end))
 
 
 def company_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

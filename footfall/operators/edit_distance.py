@@ -8,7 +8,7 @@ it is cut into k + 1 pieces instead: k edits leave one piece whole and move it b
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import shuffle_partitions
+from footfall.operators.joins import spread
 
 # By number of edits, the longest text that is matched through deletions.
 _LONGEST_SHORT_TEXT = {1: 96, 2: 24}
@@ -22,7 +22,7 @@ def edit_distance_join(left: DataFrame, right: DataFrame, edits: int) -> DataFra
     if edits not in _LONGEST_SHORT_TEXT:
         raise ValueError(f"edits must be one of {sorted(_LONGEST_SHORT_TEXT)}")
     [left_name], [right_name] = left.columns, right.columns
-    probes, targets = left.toDF("text"), right.toDF("text")
+    probes, targets = spread(left.toDF("text"), "text"), spread(right.toDF("text"), "text")
     length, limit = F.length("text"), _LONGEST_SHORT_TEXT[edits]
     target_keys = _deletion_keys(targets.where(length <= limit), edits).union(
         _piece_keys(targets.where(length > limit), edits, slack=0)
@@ -30,9 +30,8 @@ def edit_distance_join(left: DataFrame, right: DataFrame, edits: int) -> DataFra
     probe_keys = _deletion_keys(probes.where(length <= limit + edits), edits).union(
         _piece_keys(probes.where(length > limit - edits), edits, slack=edits)
     )
-    tasks = shuffle_partitions(left.sparkSession)
-    probe_keys = probe_keys.toDF(left_name, "key").repartition(tasks, "key").distinct()
-    target_keys = target_keys.toDF(right_name, "key").repartition(tasks, "key").distinct()
+    probe_keys = spread(probe_keys.toDF(left_name, "key"), "key").distinct()
+    target_keys = spread(target_keys.toDF(right_name, "key"), "key").distinct()
     # Size estimates don't see the many keys per text, so the hint rules out a broadcast.
     return (
         probe_keys.join(target_keys.hint("merge"), "key")

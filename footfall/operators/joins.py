@@ -1,27 +1,33 @@
-"""A join for keys that are frequent on both sides."""
+"""Dividing work among tasks where adaptive execution wouldn't.
+
+Adaptive execution sizes tasks by their input. It misses a step whose input is small and whose
+output is large, such as an explode, or a join on a key that is frequent on both sides.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.session import shuffle_partitions
-
 DEFAULT_SALTS = 16
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` over all shuffle partitions, which Spark then won't merge again."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def salted_join(
-    spread: DataFrame, copied: DataFrame, on: Sequence[str], spread_by: Sequence[str], salts: int = DEFAULT_SALTS
+    dealt: DataFrame, copied: DataFrame, on: Sequence[str], spread_by: Sequence[str], salts: int = DEFAULT_SALTS
 ) -> DataFrame:
-    """Inner-join on ``on``, dividing each key's work among ``salts`` tasks.
+    """Inner-join on ``on``, dividing each key's work into ``salts`` shares.
 
-    Adaptive execution judges skew by input bytes, so it misses a key whose inputs are small and
-    whose output is large. Here the rows of ``spread`` are dealt out by a hash of ``spread_by``,
-    and those of ``copied`` go to every share. The result keeps the column ``salt``: grouping by
-    it along with ``on`` needs no further shuffle.
+    The rows of ``dealt`` go to a share by a hash of ``spread_by``, and those of ``copied`` go to
+    every share. The result keeps the column ``salt``: grouping by it along with ``on`` needs no
+    further shuffle.
     """
     keys = [*on, "salt"]
-    dealt = spread.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
+    shares = dealt.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
     copies = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     # Size estimates don't see the copies, so the hint keeps the planner from broadcasting them.
-    return dealt.repartition(shuffle_partitions(spread.sparkSession), *keys).join(copies.hint("merge"), keys)
+    return spread(shares, *keys).join(copies.hint("merge"), keys)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.names import WILDCARDS, contains_keyword
-from footfall.operators.joins import salted_join
+from footfall.operators.joins import salted_join, spread
 from footfall.scratch import materialize
 
 # The lengths of the indexed substrings. Every name holds the empty one, which serves the keywords
@@ -25,7 +25,8 @@ def keyword_join(keywords: DataFrame, named: DataFrame) -> DataFrame:
         "keyword", F.explode(_grams(F.col("piece"), F.col("width"))).alias("gram")
     )
     name_grams = materialize(
-        named.withColumn("width", F.explode(F.lit(_GRAM_WIDTHS)))
+        spread(named, *named.columns)
+        .withColumn("width", F.explode(F.lit(_GRAM_WIDTHS)))
         .select(*named.columns, F.explode(_grams(F.col("name"), F.col("width"))).alias("gram"))
         .join(keyword_grams, "gram", "left_semi")
     )

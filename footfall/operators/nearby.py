@@ -53,10 +53,15 @@ def neighbourhoods(cities: DataFrame, distance_km: float, patches_per_reach: int
 
     # A cell is as wide as the reach, so all that a city reaches lies in the 27 cells around it.
     steps = [F.floor(F.col(axis) / side) for axis in _AXES]
-    cubes = {"patch": cube_number(*steps), "cell": cube_number(*(F.floor(step / patches_per_reach) for step in steps))}
+    numbers = {
+        "patch": cube_number(*steps) - stride**3,
+        "cell": cube_number(*(F.floor(step / patches_per_reach) for step in steps)),
+        "point": F.monotonically_increasing_id(),
+    }
     around = [cube_number(x, y, z) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
     positions = cities.withColumns(unit_vector(F.col("lat"), F.col("lng"))).select("geoname_id", *_AXES)
-    points = materialize(positions.withColumns(cubes))
+    # Patches have negative numbers and points don't. Storing the points fixes theirs for good.
+    points = materialize(positions.withColumns(numbers))
 
     boxes = points.groupBy("cell", "patch").agg(
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES), *(F.max(axis).alias(f"high_{axis}") for axis in _AXES)
@@ -72,15 +77,11 @@ def neighbourhoods(cities: DataFrame, distance_km: float, patches_per_reach: int
     covers = in_reach([F.least(*gaps) for gaps in zip(below, above, strict=True)])
     near = centres.join(boxes, "cell").where(touches)
 
-    whole = near.where(covers).select("centre", _unit("patch").alias("unit"), "patch")
+    whole = near.where(covers).select("centre", F.col("patch").alias("unit"), "patch")
     rim = (
         salted_join(near.where(~covers), points.drop("cell"), ["patch"], spread_by=["centre"])
         .where(in_reach([F.col(axis) - F.col(f"centre_{axis}") for axis in _AXES]))
-        .select("centre", _unit("geoname_id").alias("unit"), "patch")
+        .select("centre", F.col("point").alias("unit"), "patch")
     )
-    members = points.select("geoname_id", "patch", F.array(_unit("patch"), _unit("geoname_id")).alias("units"))
+    members = points.select("geoname_id", "patch", F.array("patch", "point").alias("units"))
     return Neighbourhoods(members, materialize(whole.union(rim)))
-
-
-def _unit(column: str) -> Column:
-    return F.struct(F.lit(column == "patch").alias("is_patch"), F.col(column).alias("id"))

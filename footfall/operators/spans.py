@@ -1,21 +1,25 @@
-"""Joining a visitor's stretches of activity into sessions, however many requests the visitor makes."""
+"""Putting a visitor's requests in time order piece by piece, however many the visitor makes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import epoch_second
-
 SESSION_GAP_SECONDS = 1800
 
 
-def with_slots(requests: DataFrame, gap_seconds: int) -> DataFrame:
-    """Add the ``second`` of ``requested_at``, and its ``slot`` on a grid as wide as the gap.
+def with_stretches(rows: DataFrame, width: int, overlap: int) -> DataFrame:
+    """Put each row into a ``stretch`` of ``width`` seconds by its ``second``, for looking ahead from it.
 
-    A visitor's requests in one slot are all in one session, and a session can pass only into the
-    very next slot. Work is therefore divided by visitor and slot, not by visitor alone.
+    A row in the first ``overlap`` seconds of a stretch is copied to the one before, where it isn't
+    ``is_own``. A window over one stretch thus sees all that follows its own rows that closely.
     """
-    timed = requests.withColumn("second", epoch_second(F.col("requested_at")))
-    return timed.withColumn("slot", F.floor(F.col("second") / gap_seconds))
+    own, earliest = (F.floor((F.col("second") - back) / width) for back in (0, overlap))
+    copies = rows.withColumn("stretch", F.explode(F.sequence(earliest, own)))
+    return copies.withColumn("is_own", F.col("stretch") == own)
+
+
+def time_slot(gap_seconds: int) -> Column:
+    """The ``slot`` of a row's ``second`` on a grid as wide as the gap: one slot never holds two sessions."""
+    return F.floor(F.col("second") / gap_seconds).alias("slot")
 
 
 def number_sessions(spans: DataFrame, gap_seconds: int) -> DataFrame:

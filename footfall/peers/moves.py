@@ -4,40 +4,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.fields import is_set
-from footfall.operators.filters import with_values
 from footfall.operators.ranking import top_per_group
-from footfall.operators.spans import SESSION_GAP_SECONDS, with_slots
+from footfall.operators.spans import SESSION_GAP_SECONDS, with_stretches
+from footfall.plans.rollup import timed_requests
 from footfall.reports.company import city_totals, leading_cities
 from footfall.scratch import materialize
 
 TOP_PEERS = 10
 
+# Short stretches divide a robot finely, at the price of copying a quarter of the rows.
+_GAPS_PER_STRETCH = 4
+
 
 def count_moves(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """The number of ``moves`` from ``cik`` to ``peer_cik``, leaving out self-declared robots.
 
-    Requests are ordered within a visitor's time slot, ties by company. A move across slots pairs
-    the last request of one with the first of the next. The result is stored, as the graph that
-    the other jobs of this package read several times.
+    A visitor's requests are ordered by time, ties by company, a short stretch at a time. The
+    result is stored, as the graph that the other jobs of this package read several times.
     """
-    people = with_values(requests.where(~is_set("is_crawler")), "ip", "cik", "requested_at")
-    step = F.struct("second", "cik")
-    in_order = Window.partitionBy("ip", "slot").orderBy("second", "cik")
-    steps = (
-        with_slots(people, gap_seconds)
-        .select("ip", "slot", "second", "cik")
-        .distinct()
-        .withColumns({"step": step, "before": F.lag("second").over(in_order), "after": F.lead(step).over(in_order)})
-    )
-    within = steps.select(F.col("step").alias("earlier"), F.col("after").alias("later"))
-    endings = steps.where(F.col("after").isNull()).select("ip", (F.col("slot") + 1).alias("slot"), step.alias("earlier"))
-    openings = steps.where(F.col("before").isNull()).select("ip", "slot", step.alias("later"))
-    across = endings.join(openings, ["ip", "slot"]).select("earlier", "later")
+    people = timed_requests(requests.where(~is_set("is_crawler")), "ip", "cik")
+    steps = people.select("ip", "second", "cik").distinct()
+    in_order = Window.partitionBy("ip", "stretch").orderBy("second", "cik")
+    following = {"peer_cik": F.lead("cik").over(in_order), "pause": F.lead("second").over(in_order) - F.col("second")}
     return materialize(
-        within.union(across)
-        .where(F.col("later.second") - F.col("earlier.second") <= gap_seconds)
-        .where(F.col("earlier.cik") != F.col("later.cik"))
-        .groupBy(F.col("earlier.cik").alias("cik"), F.col("later.cik").alias("peer_cik"))
+        with_stretches(steps, width=_GAPS_PER_STRETCH * gap_seconds, overlap=gap_seconds)
+        .withColumns(following)
+        .where(F.col("is_own") & (F.col("pause") <= gap_seconds) & (F.col("cik") != F.col("peer_cik")))
+        .groupBy("cik", "peer_cik")
         .agg(F.count("*").alias("moves"))
     )
 

@@ -14,7 +14,7 @@ def co_viewed_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def peer_city_prospects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities that follow a company's peers closely but have never requested its own filings."""
     data = Dataset(spark, data_dir)
-    return moves.city_prospects(moves.count_moves(data.requests), data.facts)
+    return moves.city_prospects(moves.count_moves(data.requests), data.hits)
 
 
 def frequent_company_sets(spark: SparkSession, data_dir: str) -> DataFrame:

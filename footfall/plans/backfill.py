@@ -1,17 +1,20 @@
 """Ingesting and rolling up a range of days, in a way that survives bad archives and restarts."""
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from itertools import batched
 
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period
 from footfall.plans.daily import roll_up_days
-from footfall.sources.archives import STORED, inspect_archives, land_archives, read_archives
+from footfall.sources.archives import STORED, archive_day, inspect_archives, land_archives, read_archives
 from footfall.sources.files import Folder, no_rows
 from footfall.sources.partitioned import PartitionedTable
 
@@ -19,13 +22,14 @@ DONE = "done"
 FAILED = "failed"
 MISSING = "missing"
 
-_LEDGER = "log_date date, status string, attempts int, problem string, entry bigint"
+_LEDGER = "log_date date, attempts int, entry bigint, status string, problem string"
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class _Outcome:
     status: str
-    attempts: int
     problem: str | None = None
 
 
@@ -50,17 +54,19 @@ class Backfill:
     def run(self, first_date: str, last_date: str) -> DataFrame:
         """Do the days from ``first_date`` to ``last_date`` that aren't done; return the range's facts.
 
-        A day gives no facts if it has no archive, or any that is unsound.
+        A day gives no facts if it has no archive or any that is unsound. Such a day is tried
+        ``retries`` more times and then left for a later run; see :meth:`ledger`.
         """
         period = Period.parse(first_date, last_date)
         done = {day for (day,) in self.ledger().where(F.col("status") == DONE).select("log_date").collect()}
-        for days in batched((day for day in period if day not in done), self.days_per_step):
-            outcomes = self._check(list(days))
-            sound = [day for day, outcome in outcomes.items() if outcome.status == DONE]
-            if sound:
-                land_archives(read_archives(self.store.spark, self.archive_folder, sound), self.log_folder)
-                roll_up_days(self.store, self.log_folder, self.index, self.locations, sound)
-            self._record(outcomes)
+        for step in batched((day for day in period if day not in done), self.days_per_step):
+            days = list(step)
+            for attempt in range(1, self.retries + 2):
+                outcomes = self._attempt(days, one_by_one=attempt > max(self.retries, 1))
+                self._record(outcomes, attempt)
+                days = [day for day in days if outcomes[day].status != DONE]
+                if not days:
+                    break
         return self.store.read(period)
 
     def ledger(self) -> DataFrame:
@@ -71,25 +77,35 @@ class Backfill:
         latest = F.max_by(F.struct("status", "attempts", "problem"), "entry")
         return entries.groupBy("log_date").agg(latest.alias("latest")).select("log_date", "latest.*")
 
-    def _check(self, days: list[date]) -> dict[date, _Outcome]:
-        """Verify the days' archives. A retry lists the folder anew, in case a download has finished."""
+    def _attempt(self, days: list[date], one_by_one: bool) -> dict[date, _Outcome]:
+        """Verify the days' archives and load the sound days.
+
+        Every attempt lists the folder anew, in case a download has finished. The last one loads
+        its days one by one, so that a day which breaks a Spark job fails alone.
+        """
+        archives = read_archives(self.store.spark, self.archive_folder, days)
         problem = F.when(F.col("status") != STORED, F.concat_ws(": ", "status", "archive_path"))
-        outcomes = {}
-        for attempt in range(1, self.retries + 2):
-            findings = inspect_archives(read_archives(self.store.spark, self.archive_folder, days))
-            problems = dict(findings.groupBy("log_date").agg(F.min(problem)).collect())
-            for day in days:
-                status = MISSING if day not in problems else FAILED if problems[day] else DONE
-                outcomes[day] = _Outcome(status, attempt, problems.get(day))
-            days = [day for day in days if outcomes[day].status != DONE]
-            if not days:
-                break
+        problems = dict(inspect_archives(archives).groupBy("log_date").agg(F.min(problem)).collect())
+        outcomes = dict.fromkeys(days, _Outcome(MISSING))
+        outcomes |= {day: _Outcome(FAILED, problem) for day, problem in problems.items() if problem}
+        sound = sorted(day for day, problem in problems.items() if not problem)
+        for group in batched(sound, 1 if one_by_one else len(days)):
+            outcomes |= dict.fromkeys(group, self._load(archives, list(group)))
         return outcomes
 
-    def _record(self, outcomes: dict[date, _Outcome]) -> None:
+    def _load(self, archives: DataFrame, days: list[date]) -> _Outcome:
+        try:
+            land_archives(archives.where(archive_day(F.col("archive_path")).isin(days)), self.log_folder)
+            roll_up_days(self.store, self.log_folder, self.index, self.locations, days)
+        except (Py4JJavaError, PySparkException) as error:
+            _log.exception("Loading the days from %s to %s failed", days[0], days[-1])
+            return _Outcome(FAILED, str(error))
+        return _Outcome(DONE)
+
+    def _record(self, outcomes: dict[date, _Outcome], attempt: int) -> None:
         spark = self.store.spark
         # The ledger only gains files, so their number orders the entries without trusting a clock.
         entry = sum(name.endswith(".parquet") for name in Folder(spark, self.ledger_path).names())
-        rows = [{"log_date": day, **vars(outcome), "entry": entry} for day, outcome in outcomes.items()]
+        rows = [{"log_date": day, "attempts": attempt, "entry": entry, **vars(outcomes[day])} for day in outcomes]
         entries = spark.createDataFrame(pa.Table.from_pylist(rows), _LEDGER)
         entries.coalesce(1).write.mode("append").parquet(self.ledger_path)

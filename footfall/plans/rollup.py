@@ -2,11 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.addresses import unmask_ip
-from footfall.functions.dates import file_day, request_time
+from footfall.functions.dates import epoch_second, file_day, request_time
 from footfall.functions.fields import company_key, field_number, flag_value
 from footfall.operators.blocks import AddressIndex
 from footfall.operators.filters import with_values
@@ -40,6 +40,11 @@ def parse_requests(log: DataFrame) -> DataFrame:
     )
 
 
+def timed_requests(requests: DataFrame, *required: str) -> DataFrame:
+    """The requests that have a time and all ``required`` columns, with the time as a ``second`` since 1970."""
+    return with_values(requests, "requested_at", *required).withColumn("second", epoch_second(F.col("requested_at")))
+
+
 def count_by_address(requests: DataFrame, apart: Sequence[str] = ()) -> DataFrame:
     """Requests per ``date``, ``address`` and ``cik``, ready to be located with any address database.
 
@@ -49,17 +54,22 @@ def count_by_address(requests: DataFrame, apart: Sequence[str] = ()) -> DataFram
     return with_values(requests, *keys).groupBy(*keys, *apart).count()
 
 
-def count_by_city(requests: DataFrame, index: AddressIndex, apart: Sequence[str] = ()) -> DataFrame:
-    """Requests per ``geoname_id``, ``cik`` and ``date``. Repeats, errors and robots all count.
+def locate_hits(requests: DataFrame, index: AddressIndex, apart: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``geoname_id``, ``cik``, ``date`` and a ``count``, not yet summed to one row per key.
 
-    With a broadcast index the only shuffle carries partial counts. Otherwise the rows are counted
-    per address first, so that a busy robot is small by the time it is shuffled for the lookup.
+    With a broadcast index nothing is shuffled. Otherwise the requests are counted per address
+    first, so that a busy robot is small by the time it is shuffled for the lookup.
     """
     if index.is_broadcast:
         hits = with_values(requests, "date", "cik").withColumn("count", F.lit(1))
     else:
         hits = count_by_address(requests, apart)
-    return index.keep_located(hits).groupBy(*FACT_KEY, *apart).agg(F.sum("count").alias("count"))
+    return index.keep_located(hits).select(*FACT_KEY, *apart, "count")
+
+
+def count_by_city(requests: DataFrame, index: AddressIndex, apart: Sequence[str] = ()) -> DataFrame:
+    """Requests per ``geoname_id``, ``cik`` and ``date``. Repeats, errors and robots all count."""
+    return total_by(locate_hits(requests, index, apart), *FACT_KEY, *apart, name="count")
 
 
 def attach_country(rows: DataFrame, locations: DataFrame) -> DataFrame:
@@ -77,6 +87,6 @@ def counted_requests(requests: DataFrame, index: AddressIndex, locations: DataFr
     return attach_country(index.keep_located(with_values(requests, "date", "cik")), locations)
 
 
-def total_by(facts: DataFrame, *keys, name: str = "total") -> DataFrame:
+def total_by(facts: DataFrame, *keys: Column | str, name: str = "total") -> DataFrame:
     """Sum the facts' counts per ``keys``, which are column names or expressions."""
     return facts.groupBy(*keys).agg(F.sum("count").alias(name))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.dataset import Dataset
-from footfall.plans.rollup import count_by_city, parse_requests, roll_up
+from footfall.plans.rollup import locate_hits, parse_requests, roll_up
 from footfall.quality import fact_audit, log_audit
 from footfall.sources.log_files import parse_issue_lines
 
@@ -35,5 +35,5 @@ def fact_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 def dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities and companies that the lookup tables lack, with the traffic that each gap affects."""
     data = Dataset(spark, data_dir)
-    city_hits = count_by_city(data.requests, data.index)
+    city_hits = locate_hits(data.requests, data.index)
     return fact_audit.dimension_gaps(city_hits, data.locations, data.cities, data.companies)

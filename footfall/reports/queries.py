@@ -76,7 +76,7 @@ def company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every known or requested company, with its name and the reach of its filings."""
     data = Dataset(spark, data_dir)
-    return company.company_directory(data.facts, data.companies)
+    return company.company_directory(data.hits, data.companies)
 
 
 def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,13 +88,13 @@ def validate_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_country_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals per country for every submitted form."""
     data = Dataset(spark, data_dir)
-    return submissions.country_answers(data.report_requests, data.facts)
+    return submissions.country_answers(data.report_requests, data.hits)
 
 
 def batch_top_city_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 20 cities for every submitted form."""
     data = Dataset(spark, data_dir)
-    return submissions.city_answers(data.report_requests, data.facts, data.cities)
+    return submissions.city_answers(data.report_requests, data.hits, data.cities)
 
 
 def _store_period(data: Dataset, period: Period) -> PartitionedTable:

@@ -2,11 +2,13 @@
 
 import re
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from footfall.sources.files import Folder, write_table
+from footfall.sources.files import TemporaryFolder, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,9 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = Folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
-    folder.make_temporary()
-    return folder.path
+    return TemporaryFolder(spark, shared_folder(spark), label).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -42,6 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
 
 
-def single_value(rows: DataFrame, aggregate: Column):
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the length of a block, so that a job that runs for months leaves nothing behind."""
+    spark = rows.sparkSession
+    with closing(TemporaryFolder(spark, shared_folder(spark), "step")) as folder:
+        yield write_table(rows, f"{folder.path}/rows")
+
+
+def single_value(rows: DataFrame, aggregate: Column) -> Any:
     """Compute one aggregate over all rows and return it as a Python value."""
     return rows.agg(aggregate).collect()[0][0]

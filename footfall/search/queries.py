@@ -43,7 +43,7 @@ def fuzzy_company_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_autocomplete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most requested companies for the first three to five characters of any word in a name."""
     data = Dataset(spark, data_dir)
-    return suggestions.completions(data.companies, data.facts)
+    return suggestions.completions(data.companies, data.hits)
 
 
 def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,4 +54,4 @@ def similar_company_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def company_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company keys grouped by chains of shared names, with each family's requests."""
     data = Dataset(spark, data_dir)
-    return namesakes.families(data.companies, data.facts)
+    return namesakes.families(data.companies, data.hits)

@@ -6,13 +6,13 @@ similar companies stand close together (Bawa, Condie and Ganesan, "LSH Forest",
 requests everyone is just a long stretch of that order, not a bucket to be paired off.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import spread
 from footfall.operators.ranking import rank_all, top_per_group
 from footfall.reports.company import city_totals
 from footfall.scratch import materialize
-from footfall.session import shuffle_partitions
 
 _DRAWS_PER_TREE = 3
 _PLACES_APART = 3
@@ -44,28 +44,24 @@ def _unit_profiles(facts: DataFrame, min_cities: int) -> DataFrame:
 
 
 def _forest_pairs(weights: DataFrame, trees: int) -> DataFrame:
-    def draw(number: int):
+    def draw(number: int) -> Column:
         # Each city runs an exponential clock shared by all companies, sped up by its squared weight.
         uniform = (F.pmod(F.xxhash64("tree", F.lit(number), "geoname_id"), F.lit(_UNIFORM_STEPS)) + 1) / _UNIFORM_STEPS
         return F.min_by("geoname_id", -F.ln(uniform) / F.pow("weight", 2))
 
     draws = [f"draw_{number}" for number in range(_DRAWS_PER_TREE)]
     signatures = (
-        weights.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
+        spread(weights, "cik")
+        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
         .groupBy("cik", "tree")
         .agg(*(draw(number).alias(name) for number, name in enumerate(draws)))
     )
     stretch = ["tree", draws[0]]
     order = rank_all(signatures, ["tree", *draws, F.xxhash64("tree", "cik"), "cik"]).select("cik", "rank", *stretch)
     following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + _PLACES_APART))
-    ends = ("cik", "other")
-    return (
-        order.withColumn("rank", following)
-        .join(order.withColumnRenamed("cik", "other"), ["rank", *stretch])
-        .select(F.least(*ends).alias("cik"), F.greatest(*ends).alias("similar_cik"))
-        .repartition(shuffle_partitions(weights.sparkSession), "cik", "similar_cik")
-        .distinct()
-    )
+    close = order.withColumn("rank", following).join(order.withColumnRenamed("cik", "other"), ["rank", *stretch])
+    pairs = close.select(F.least("cik", "other").alias("cik"), F.greatest("cik", "other").alias("similar_cik"))
+    return spread(pairs, *pairs.columns).distinct()
 
 
 def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:

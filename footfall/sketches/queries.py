@@ -31,4 +31,4 @@ def approx_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_similar_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each company, five others whose requests come from a similar mix of cities."""
-    return audiences.similar_audiences(Dataset(spark, data_dir).facts)
+    return audiences.similar_audiences(Dataset(spark, data_dir).hits)

@@ -1,19 +1,18 @@
 """Numbers of different visitors, from HyperLogLog and theta sketches."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.filters import with_values
+from footfall.operators.joins import spread
 from footfall.scratch import materialize
-from footfall.session import shuffle_partitions
 from footfall.sources.partitioned import PartitionedTable
 
 # Both kinds keep 2**14 entries, for a standard error of 0.8%. Small sets take far less room.
 _LOG_SKETCH_SIZE = 14
 # A popular company's sketches are merged in this many groups before they meet in one task.
 _MERGE_GROUPS = 64
+_GRAINS = ("month", "quarter", "year")
 
 
 def summary_store(spark: SparkSession, path: str) -> PartitionedTable:
@@ -30,14 +29,17 @@ def daily_summaries(requests: DataFrame) -> DataFrame:
     return visits.groupBy("cik", "date").agg(F.count("*").alias("requests"), sketch.alias("visitors"))
 
 
-def visitors_per_period(summaries: DataFrame, grains: Sequence[str] = ("month", "quarter", "year")) -> DataFrame:
-    """Exact requests and estimated visitors per company and calendar period, from the summaries alone."""
-    periods = [F.struct(F.lit(grain).alias("grain"), F.trunc("date", grain).alias("period_start")) for grain in grains]
+def visitors_per_period(summaries: DataFrame) -> DataFrame:
+    """Exact requests and estimated visitors per company and month, quarter and year, from the summaries."""
+    merged = [F.sum("requests").alias("requests"), F.hll_union_agg("visitors").alias("visitors")]
+    periods = [F.struct(F.lit(grain), F.trunc("month", grain).alias("start")) for grain in _GRAINS]
     return (
-        summaries.select("*", F.inline(F.array(*periods)))
+        summaries.groupBy("cik", F.trunc("date", "month").alias("month"))
+        .agg(*merged)
+        .select("*", F.inline(F.array(*periods)).alias("grain", "period_start"))
         .groupBy("cik", "grain", "period_start")
-        .agg(F.sum("requests").alias("requests"), F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors"))
-        .withColumn("visitors", F.least("visitors", "requests"))
+        .agg(*merged)
+        .withColumn("visitors", F.least(F.hll_sketch_estimate("visitors"), "requests"))
     )
 
 
@@ -61,8 +63,7 @@ def audience_overlap(requests: DataFrame, companies: int = 100) -> DataFrame:
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", _LOG_SKETCH_SIZE))
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     return (
-        sketches.toDF("cik_a", "sketch_a")
-        .repartition(min(shuffle_partitions(requests.sparkSession), companies), "cik_a")
+        spread(sketches.toDF("cik_a", "sketch_a"), "cik_a")
         .withColumn("cik_b", F.explode(later))
         .join(sketches.toDF("cik_b", "sketch_b"), "cik_b")
         .select("cik_a", "cik_b", either.alias("either_visitors"), both.alias("shared_visitors"))

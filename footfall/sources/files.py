@@ -1,5 +1,7 @@
 """Folders on any Hadoop file system, and plain Parquet tables in them."""
 
+import uuid
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,18 +50,25 @@ class Folder:
         finally:
             stream.close()
 
-    def make_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application ends."""
-        if self._system.exists(self._location):
-            raise FileExistsError(self.path)
+    def _child(self, name: str):
+        return self._path_type(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder with a unique name inside ``parent``. It goes when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 
-    def _child(self, name: str):
-        return self._path_type(f"{self.path}/{name}")
+    def close(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
 
 
-def listing_settings(spark: SparkSession):
+def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings under which Spark lists many folders with one task per core, not one per folder."""
     cores = spark.sparkContext.defaultParallelism
     return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.session import shuffle_partitions
+from footfall.operators.joins import spread
 from footfall.sources.files import Folder, listing_settings, no_rows
 from footfall.sources.schemas import ACCESS_LOG, LOG_FIELDS, LOG_LINE
 
@@ -67,8 +67,7 @@ def land_issues(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_P
     # Every issue gets a first part, so that one without data lines is still on record.
     parts = body.select(*part_key).union(lines.select(*ISSUE_KEY, F.lit(0))).distinct()
     (
-        body.unionByName(parts.withColumn("line", F.lit(HEADER)), allowMissingColumns=True)
-        .repartition(shuffle_partitions(lines.sparkSession), *part_key)
+        spread(body.unionByName(parts.withColumn("line", F.lit(HEADER)), allowMissingColumns=True), *part_key)
         .sortWithinPartitions(*part_key, F.asc_nulls_first("line_no"))
         .select(*part_key, "line")
         .write.mode("overwrite")

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
-from footfall.scratch import materialize
+from footfall.scratch import materialized
 from footfall.session import session_settings
 from footfall.sources.files import Folder, listing_settings, no_rows
 
@@ -91,10 +91,10 @@ class PartitionedTable:
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load_id: str | None = None
     ) -> None:
         """Revise the partitions that ``rows`` fall in to ``combine(stored, rows)``."""
-        rows = materialize(rows)
-        touched = [value for (value,) in rows.select(self.partition_by).distinct().collect()]
-        if touched:
-            self.revise(touched, lambda stored: combine(stored, rows), load_id)
+        with materialized(rows) as new:
+            touched = [value for (value,) in new.select(self.partition_by).distinct().collect()]
+            if touched:
+                self.revise(touched, lambda stored: combine(stored, new), load_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, in place of stored ones with the same ``key``, which must hold no nulls."""

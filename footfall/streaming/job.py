@@ -7,9 +7,13 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.session import session_settings
 from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming.log_stream import untimely_rows
 
+# No result waits for the watermark, so a batch without input would have nothing to publish.
+_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
 
 @dataclass
 class StreamJob(ABC):
@@ -50,10 +54,11 @@ class StreamJob(ABC):
             side_output = untimely_rows(log).writeStream.format("parquet")
             writers["untimely"] = side_output.option("path", f"{self.folder}/untimely")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-            for name, writer in writers.items()
-        ]
+        with session_settings(log.sparkSession, _STREAM_SETTINGS):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+                for name, writer in writers.items()
+            ]
 
     def catch_up(self, log: DataFrame) -> DataFrame:
         """Process the files present now, batch by batch, and return the result."""

@@ -1,17 +1,17 @@
 """Visitors' sessions, built as the log arrives."""
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import epoch_second, moment_at
-from footfall.operators.spans import SESSION_GAP_SECONDS, number_sessions, with_slots
-from footfall.scratch import materialize
+from footfall.operators.spans import SESSION_GAP_SECONDS, number_sessions, time_slot
+from footfall.scratch import materialized
 from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming.job import StreamJob
-from footfall.streaming.log_stream import as_moment, timely_rows
+from footfall.streaming.log_stream import timely_rows
 
 _SCHEMA = "ip string, session_start timestamp_ntz, session_end timestamp_ntz, requests bigint, end_date date"
 _DAY_SECONDS = 86_400
@@ -34,28 +34,28 @@ class VisitorSessions(StreamJob):
 
     def transform(self, log: DataFrame) -> DataFrame:
         visits = timely_rows(log).where(F.col("ip").isNotNull())
-        return visits.select("ip", as_moment(F.col("event_time")).alias("requested_at"))
+        return visits.select("ip", F.unix_seconds("event_time").alias("second"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        spans = materialize(
-            with_slots(rows, self.gap_seconds)
-            .groupBy("ip", "slot", F.col("requested_at").cast("date").alias("date"))
-            .agg(
-                F.min("second").alias("first_second"),
-                F.max("second").alias("last_second"),
-                F.count("*").alias("requests"),
-            )
+        slots = rows.groupBy("ip", time_slot(self.gap_seconds)).agg(
+            F.min("second").alias("first_second"), F.max("second").alias("last_second"), F.count("*").alias("requests")
         )
-        days = {day for (day,) in spans.select("date").distinct().collect()}
-        if not days:
-            return
-        earliest = min(days) - timedelta(days=self.gap_seconds // _DAY_SECONDS + 1)
-        days.update(day for day in self.table.partitions() if day >= earliest)
-        self.table.revise(sorted(days), lambda stored: self._merged(stored, spans), load_id=f"batch {batch_id}")
+        with materialized(slots) as spans:
+            if days := self._days_in_reach(spans):
+                self.table.revise(days, lambda stored: self._merged(stored, spans), load_id=f"batch {batch_id}")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("end_date")
 
+    def _days_in_reach(self, spans: DataFrame) -> list[date]:
+        """The days on which the spans end, and those with stored sessions that the spans could touch."""
+        days = {day for (day,) in spans.select(moment_at(F.col("last_second")).cast("date")).distinct().collect()}
+        if not days:
+            return []
+        # A span is at most a gap long, and reaches one more gap back.
+        earliest = min(days) - timedelta(days=2 * self.gap_seconds // _DAY_SECONDS + 1)
+        return sorted(days.union(day for day in self.table.partitions() if day >= earliest))
+
     def _merged(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
         stored_spans = stored.select(
             "ip",

@@ -8,7 +8,7 @@ from footfall.trends import audiences, companies, filings
 
 def company_weekly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company's unbroken weekly series, with its change, moving average and running total."""
-    return companies.weekly_trend(Dataset(spark, data_dir).facts)
+    return companies.weekly_trend(Dataset(spark, data_dir).hits)
 
 
 def attention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +18,12 @@ def attention_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rising_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five cities in which each company's requests grew most from quarter to quarter."""
-    return companies.rising_cities(Dataset(spark, data_dir).facts)
+    return companies.rising_cities(Dataset(spark, data_dir).hits)
 
 
 def interest_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cities that requested a company for four or more weeks running."""
-    return companies.streaks(Dataset(spark, data_dir).facts)
+    return companies.streaks(Dataset(spark, data_dir).hits)
 
 
 def rolling_unique_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

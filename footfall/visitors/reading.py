@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import epoch_second
 from footfall.functions.fields import is_set
 from footfall.operators.filters import with_values
 from footfall.operators.ranking import top_per_group
+from footfall.operators.spans import with_stretches
+from footfall.plans.rollup import timed_requests
 
 _HTTP_OK = 200
-# A stretch is this many waits long, so only one document in this many is copied to a neighbour.
+# A stretch is this many waits long, so only one row in this many is copied to a neighbour.
 _WAITS_PER_STRETCH = 48
 
 
@@ -32,25 +33,21 @@ def top_filings(requests: DataFrame, keep: int = 5) -> DataFrame:
 def index_funnel(requests: DataFrame, max_wait_seconds: int = 1800) -> DataFrame:
     """Per company, how many views of an index page led to one of that filing's documents, and how fast.
 
-    Time is cut into stretches that are searched separately. A document early in a stretch is also
-    shown to the stretch before, whose last views it may follow.
+    A reader's requests are collapsed to one row per second, and searched a stretch at a time.
     """
     reader = ["ip", "cik", "accession"]
-    second = F.col("second")
     moments = (
-        with_values(requests, *reader, "requested_at", "is_index")
-        .groupBy(*reader, epoch_second(F.col("requested_at")).alias("second"))
+        timed_requests(requests, *reader, "is_index")
+        .groupBy(*reader, "second")
         .agg(F.max("is_index").alias("has_view"), F.max(~F.col("is_index")).alias("has_document"))
     )
-    width = max_wait_seconds * _WAITS_PER_STRETCH
-    own = F.floor(second / width)
-    earliest = F.when(F.col("has_document"), F.floor((second - max_wait_seconds) / width)).otherwise(own)
+    second = F.col("second")
     from_the_end = Window.partitionBy(*reader, "stretch").orderBy(F.desc("second"))
     wait = F.min(F.when(F.col("has_document"), second)).over(from_the_end) - second
     return (
-        moments.withColumn("stretch", F.explode(F.sequence(earliest, own)))
+        with_stretches(moments, width=_WAITS_PER_STRETCH * max_wait_seconds, overlap=max_wait_seconds)
         .withColumn("wait", F.when(wait <= max_wait_seconds, wait))
-        .where(F.col("has_view") & (F.col("stretch") == own))
+        .where(F.col("has_view") & F.col("is_own"))
         .groupBy("cik")
         .agg(
             F.count("*").alias("index_views"),

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import moment_at
-from footfall.operators.filters import with_values
-from footfall.operators.spans import SESSION_GAP_SECONDS, number_sessions, with_slots
+from footfall.operators.spans import SESSION_GAP_SECONDS, number_sessions, time_slot
+from footfall.plans.rollup import timed_requests
 from footfall.scratch import materialize
 
 
@@ -15,8 +15,8 @@ def sessions(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
     Sessions are found among a visitor's time slots and joined back to what was read in each.
     """
     readings = materialize(
-        with_slots(with_values(requests, "ip", "requested_at"), gap_seconds)
-        .groupBy("ip", "slot", "cik", "accession")
+        timed_requests(requests, "ip")
+        .groupBy("ip", time_slot(gap_seconds), "cik", "accession")
         .agg(
             F.min("second").alias("first_second"),
             F.max("second").alias("last_second"),

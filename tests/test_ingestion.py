@@ -144,6 +144,13 @@ def test_a_backfill_resumes_after_a_stop_and_redoes_only_open_days(job, tmp_path
     assert job.store.read([date(2016, 3, 1)]).inputFiles() == first_day_files
 
 
+def test_a_day_that_breaks_the_rollup_fails_alone(job, tmp_path):
+    unreadable = {"file_name=log20160229.csv.gz/archive=a0/part-0.txt.gz": b"no gzip"}
+    save(tmp_path / "logs", unreadable)
+    assert rows_of(job.run("2016-02-29", "2016-03-01"), "date", "count") == [(date(2016, 3, 1), 2)]
+    assert [row[1:3] for row in rows_of(job.ledger())] == [("failed", 3), ("done", 3)]
+
+
 def test_a_backfill_checks_its_range(job):
     assert job.run("2016-03-04", "2016-03-01").isEmpty()
     with pytest.raises(ValueError):

@@ -2,10 +2,12 @@
 
 import pytest
 
+from footfall.crosscheck import statement
+from footfall.dataset import Dataset
 from footfall.plans.dimensions import load_cities, load_companies
 from footfall.sources import schemas
 from footfall.sources.delimited import read_delimited, read_locations, write_delimited
-from tests.support import rows_of, table
+from tests.support import assert_same_rows, rows_of, run_sql, table
 
 
 def test_any_text_survives_a_round_trip(spark, tmp_path):
@@ -47,3 +49,9 @@ def test_cities_in_conflict_are_rejected_whole(spark, tmp_path):
     assert rows_of(cities) == [(1, "NA", None, None, "A", 90.0, -180.0)]
     rejected = rows_of(spark.read.parquet(f"{tmp_path}/rejected"), "geoname_id", "reason")
     assert rejected == [(None, "no_id"), (1, "bad_position"), (2, "conflict"), (2, "conflict")]
+
+
+@pytest.mark.parametrize("name", ["companies", "cities"])
+def test_checked_lists_agree_with_their_statements(spark, awkward_folder, name):
+    checked = getattr(Dataset(spark, awkward_folder), name)
+    assert_same_rows(checked.toArrow(), run_sql(awkward_folder, statement(f"checked_{name}")))

@@ -12,6 +12,7 @@ from footfall.plans.restatement import Restatement
 from footfall.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from footfall.sources import schemas
 from footfall.sources.fact_store import add_facts, fact_store
+from footfall.sources.files import Folder
 from footfall.sources.partitioned import PartitionedTable
 from tests.support import csv_line, request, rows_of, table
 
@@ -105,6 +106,18 @@ def test_a_backdated_upsert_in_a_later_feed_does_not_undo_a_delete(spark, tmp_pa
     assert rows_of(spark.read.parquet(str(tmp_path / "rejected")), "change_id", "reason") == [(4, "unknown_change_type")]
 
 
+def test_a_merge_leaves_no_scratch_table_behind(spark, store):
+    shared = Folder(spark, shared_folder(spark))
+    scratch_files = []
+
+    def combine(stored, new):
+        scratch_files.extend(new.inputFiles())
+        return new
+
+    store.merge(facts(spark, (MARCH_1, "42", 1)), combine)
+    assert scratch_files and not any(shared.has(file.split("/")[-3]) for file in scratch_files)
+
+
 def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or shared_folder(spark)
     files = materialize(spark.range(3)).inputFiles()
