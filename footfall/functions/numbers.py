@@ -9,6 +9,11 @@ def exact(count: Column) -> Column:
     return count.cast("decimal(19, 0)")
 
 
+def leader(column: str, by: str) -> Column:
+    """An aggregate: ``column`` in the group's row with the largest ``by``, ties to the smallest value."""
+    return F.min(F.struct(-F.col(by), column))[column]
+
+
 def vector_length(values: Column) -> Column:
     """The Euclidean length of an array of doubles."""
     return F.sqrt(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value))

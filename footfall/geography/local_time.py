@@ -1,9 +1,10 @@
 """When readers read, by their own clocks."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.filters import with_values
+from footfall.operators.joins import broadcast_if_small
 
 # IANA names that Java's list of zones leaves out, with the zones that they stand for.
 _ZONE_ALIASES = {
@@ -22,19 +23,19 @@ def hour_profile(counted: DataFrame, locations: DataFrame) -> DataFrame:
     Requests without a time, or from a city without a known time zone, are left out.
     """
     zones = locations.select("geoname_id", "time_zone").replace(_ZONE_ALIASES, subset=["time_zone"])
-    known_zones = zones.where(F.array_contains(F.split(F.lit(_zone_names(zones.sparkSession)), ","), F.col("time_zone")))
+    is_known = F.array_contains(_zone_names(locations.sparkSession), F.col("time_zone"))
     local = F.convert_timezone(F.lit("UTC"), F.col("time_zone"), "requested_at")
     hours = (
         with_values(counted, "requested_at")
-        .join(known_zones, "geoname_id")
+        .join(broadcast_if_small(zones.where(is_known)), "geoname_id")
         .groupBy("country_iso_code", (F.weekday(local) + 1).alias("weekday"), F.hour(local).alias("hour"))
         .agg(F.count("*").alias("requests"))
     )
     return hours.withColumn("share", F.col("requests") / F.sum("requests").over(Window.partitionBy("country_iso_code")))
 
 
-def _zone_names(spark: SparkSession) -> str:
-    """The IANA zones that the cluster's Java knows, joined by commas. Spark fails on unknown ones."""
-    java = spark._jvm.java
-    names = java.time.ZoneId.getAvailableZoneIds().toString().strip("[]").split(", ")
-    return ",".join(name for name in names if not name.startswith("SystemV/"))
+def _zone_names(spark: SparkSession) -> Column:
+    """An array of the IANA zones that the cluster's Java knows. Spark would fail on any other name."""
+    listed = spark._jvm.java.time.ZoneId.getAvailableZoneIds().toString().strip("[]")
+    names = [name for name in listed.split(", ") if not name.startswith("SystemV/")]
+    return F.split(F.lit(" ".join(names)), " ")

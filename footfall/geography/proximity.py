@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import leader
 from footfall.operators.components import connected_components
 from footfall.operators.joins import salted_join
 from footfall.operators.nearby import neighbourhoods
@@ -73,7 +74,7 @@ def metro_areas(facts: DataFrame, cities: DataFrame, link_km: float = METRO_LINK
         .fillna(0, ["requests"])
     )
     areas = members.groupBy("area").agg(
-        F.min(F.struct(-F.col("requests"), "geoname_id"))["geoname_id"].alias("metro_id"),
+        leader("geoname_id", by="requests").alias("metro_id"),
         F.count("*").alias("metro_cities"),
         F.sum("requests").alias("metro_requests"),
     )

@@ -13,6 +13,7 @@ WITH RECURSIVE options AS MATERIALIZED (
     GROUP BY cik, stop_no, centre
     QUALIFY row_number() OVER (PARTITION BY cik ORDER BY sum(total) DESC, centre) = 1
 )
-SELECT cik, stop_no, geoname_id, gained, sum(gained) OVER (PARTITION BY cik ORDER BY stop_no) / requests AS reached_share
+SELECT cik, stop_no, geoname_id, gained,
+    sum(gained) OVER (PARTITION BY cik ORDER BY stop_no) / requests AS reached_share
 FROM tour JOIN (SELECT cik, sum(total) AS requests FROM options WHERE centre = geoname_id GROUP BY cik) USING (cik)
 WHERE stop_no > 0

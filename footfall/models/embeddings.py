@@ -10,10 +10,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import vector_length
+from footfall.operators.lsh_forest import both_ways, forest_pairs, most_similar, per_tree
 from footfall.scratch import materialize
 
 _STEPS_PER_PLAN = 3
@@ -21,6 +22,8 @@ _STEPS_PER_PLAN = 3
 _OWN_SHARE = 0.3
 # A direction this much weaker than the strongest is rounding noise, and is not scaled up.
 _NEGLIGIBLE = 1e-12
+# Enough planes to tell some millions of companies apart.
+_PLANES = 32
 
 
 def company_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, seed: int = 1) -> DataFrame:
@@ -28,10 +31,10 @@ def company_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, s
 
     ``moves`` counts the company's moves in either direction, and tells how far to trust its vector.
     """
-    both_ways = moves.union(moves.select("peer_cik", "cik", "moves"))
-    companies = both_ways.groupBy("cik").agg(F.sum("moves").alias("all_moves"))
+    undirected = moves.union(moves.select("peer_cik", "cik", "moves"))
+    companies = undirected.groupBy("cik").agg(F.sum("moves").alias("all_moves"))
     links = materialize(
-        both_ways.join(companies, "cik")
+        undirected.join(companies, "cik")
         .select("cik", "peer_cik", ((1 - _OWN_SHARE) * F.col("moves") / F.col("all_moves")).alias("weight"))
         .union(companies.select("cik", F.col("cik").alias("peer_cik"), F.lit(_OWN_SHARE)))
     )
@@ -54,6 +57,42 @@ def company_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, s
     )
 
 
+def related_companies(embeddings: DataFrame, keep: int = 5, trees: int = 16) -> DataFrame:
+    """For each company, up to ``keep`` others whose embeddings are close, with their exact cosine.
+
+    A forest of hashes gives first guesses, to which the neighbours of those neighbours are added.
+    A true neighbour may still be missed.
+    """
+    vectors = materialize(embeddings.select("cik", "embedding"))
+    signatures = per_tree(vectors, trees).select("cik", "tree", _plane_sides().alias("sides"))
+    guesses = forest_pairs(signatures.withColumn("first_side", F.col("sides")[0]), ["first_side", "sides"])
+    near = materialize(most_similar(both_ways(_with_cosines(guesses, vectors)), keep).select("cik", "similar_cik"))
+    further = near.toDF("cik", "between").join(near.toDF("between", "similar_cik"), "between").drop("between")
+    candidates = near.union(further).where(F.col("cik") != F.col("similar_cik")).distinct()
+    return most_similar(_with_cosines(candidates, vectors), keep)
+
+
+def _plane_sides() -> Column:
+    """On which side an embedding lies of each of its tree's planes.
+
+    The axes are themselves random directions, so the plane halfway between two of them is random too.
+    """
+
+    def component(plane: Column, end: int) -> Column:
+        return F.col("embedding")[F.pmod(F.hash("tree", plane, F.lit(end)), F.size("embedding"))]
+
+    return F.transform(F.sequence(F.lit(1), F.lit(_PLANES)), lambda plane: component(plane, 0) > component(plane, 1))
+
+
+def _with_cosines(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    products = F.zip_with("embedding", "other", lambda one, other: one.cast("double") * other)
+    return (
+        pairs.join(vectors, "cik")
+        .join(vectors.toDF("similar_cik", "other"), "similar_cik")
+        .withColumn("similarity", F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product))
+    )
+
+
 def _whitened(vectors: DataFrame, axes: list[str]) -> DataFrame:
     """Make the axes orthonormal again, so that smoothing doesn't fold them all onto one direction."""
     size = len(axes)

@@ -14,7 +14,9 @@ _RESULT = "country_iso_code string, date date, actual bigint, forecast double"
 _WEEKDAYS = range(7)
 
 
-def country_forecast(facts: DataFrame, period: Period, half_life_days: int = 56, prior_requests: int = 1000) -> DataFrame:
+def country_forecast(
+    facts: DataFrame, period: Period, half_life_days: int = 56, prior_requests: int = 1000
+) -> DataFrame:
     """Each country's ``forecast`` for every day of the period, from the days before, beside the ``actual``.
 
     A forecast is a level times a weekday factor. The level is a mean in which a day's weight

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.models.logistic import fit_probability
@@ -23,22 +23,17 @@ def recommend_cities(facts: DataFrame, learn_before: date, keep: int = 10) -> Da
     the best unseen cities are among the hungriest overall or the hungriest of a favoured country,
     and reading those lists just deep enough finds them exactly, without scoring every pair.
     """
+    # Wrapped in a struct, a null country joins with itself like any other.
     seen = materialize(
         facts.where(F.col("date") < learn_before)
         .groupBy("cik", "geoname_id", F.struct("country_iso_code").alias("country"))
         .agg(F.pow(F.lit(0.5), F.datediff(F.lit(learn_before), F.max("date")) / _HALF_LIFE_DAYS).alias("recency"))
     )
-    # Decimals add up to the same in any order, so ties between cities fall alike in every run.
-    appetites = seen.groupBy("geoname_id", "country").agg(F.sum(F.col("recency").cast("decimal(10, 9)")).alias("appetite"))
-    cities = materialize(
-        rank_all(appetites, [F.desc("appetite"), "geoname_id"]).withColumn(
-            "home_rank", F.row_number().over(Window.partitionBy("country").orderBy("rank"))
-        )
-    )
+    cities = materialize(_ranked_cities(seen))
     breadths = seen.groupBy("cik").agg(F.count("*").alias("breadth"))
     affinities = materialize(_affinities(seen, breadths))
 
-    def deep_enough(seen_cities: str):
+    def deep_enough(seen_cities: str) -> Column:
         return F.explode(F.sequence(F.lit(1), F.col(seen_cities) + keep))
 
     overall = breadths.withColumn("rank", deep_enough("breadth")).join(cities, "rank")
@@ -52,16 +47,17 @@ def recommend_cities(facts: DataFrame, learn_before: date, keep: int = 10) -> Da
         .join(affinities, ["cik", "country"], "left")
         .withColumn("score", F.col("appetite").cast("double") * F.coalesce("affinity", F.lit(1.0)))
     )
-    return top_per_group(scored, ["cik"], [F.desc("score"), "geoname_id"], keep).select("cik", "rank", "geoname_id", "score")
+    best = top_per_group(scored, ["cik"], [F.desc("score"), "geoname_id"], keep)
+    return best.select("cik", "rank", "geoname_id", "score")
 
 
 def repeat_interest(facts: DataFrame, quarter_start: date) -> DataFrame:
     """For each company and city active in a quarter, the ``probability`` of a request in the next.
 
     The model learns how the quarter before led to this one. ``returned``, the real outcome, is
-    there to judge it by, and takes no part in it.
+    given for comparison and takes no part in the prediction.
     """
-    # A fact is seen from the judged quarter (shift 0) and from the one that is learned from (shift 1).
+    # A fact is seen from the asked quarter (shift 0) and from the one that is learned from (shift 1).
     quarter = F.floor(F.months_between(F.trunc("date", "month"), F.lit(quarter_start)) / 3) + F.col("shift")
     quarter_end = F.add_months(F.lit(quarter_start), 3 * (1 - F.col("shift")))
     is_current = F.col("quarter") == 0
@@ -86,19 +82,28 @@ def repeat_interest(facts: DataFrame, quarter_start: date) -> DataFrame:
         features, examples = [*features, *margins], examples.join(sums, ["shift", side])
     examples = materialize(examples)
     probability = fit_probability(examples.where(F.col("shift") == 1), [F.log1p(name) for name in features], "returned")
-    judged = examples.where(F.col("shift") == 0)
-    return judged.select("cik", "geoname_id", "requests", "returned", probability.alias("probability"))
+    asked = examples.where(F.col("shift") == 0)
+    return asked.select("cik", "geoname_id", "requests", "returned", probability.alias("probability"))
+
+
+def _ranked_cities(seen: DataFrame) -> DataFrame:
+    """Each city's ``appetite``, with its ``rank`` among all cities and its ``home_rank`` in its country."""
+    # Decimals add up to the same in any order, so ties between cities fall alike in every run.
+    appetite = F.sum(F.col("recency").cast("decimal(10, 9)")).alias("appetite")
+    ranked = rank_all(seen.groupBy("geoname_id", "country").agg(appetite), [F.desc("appetite"), "geoname_id"])
+    return ranked.withColumn("home_rank", F.row_number().over(Window.partitionBy("country").orderBy("rank")))
 
 
 def _affinities(seen: DataFrame, breadths: DataFrame) -> DataFrame:
     """The countries in which a company has more cities than its number of cities would lead one to expect."""
     usual = seen.groupBy("country").agg(F.try_divide(F.count("*"), F.lit(seen.count())).alias("usual_share"))
     expected = F.col("breadth") * F.col("usual_share")
+    affinity = (F.col("observed") + _PRIOR_CITIES) / (expected + _PRIOR_CITIES)
     return (
         seen.groupBy("cik", "country")
         .agg(F.count("*").alias("observed"))
         .join(breadths, "cik")
         .join(usual, "country")
         .where(F.col("observed") > expected)
-        .select("cik", "country", "observed", ((F.col("observed") + _PRIOR_CITIES) / (expected + _PRIOR_CITIES)).alias("affinity"))
+        .select("cik", "country", "observed", affinity.alias("affinity"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.blocks import CELL_BITS, cut_ranges, join_ranges, parse_blocks, valid_blocks
+from footfall.operators.joins import broadcast_if_small
 from footfall.plans.rollup import attach_country, count_by_address, total_by
 from footfall.scratch import materialize
 from footfall.sources.files import Checked
@@ -88,7 +89,7 @@ def roll_up_as_of(requests: DataFrame, history: DataFrame, locations: DataFrame)
     day, start, end = F.col("date"), F.col("valid_from"), F.col("valid_to")
     in_force = (start.isNull() | (start <= day)) & (end.isNull() | (day < end))
     located = (
-        join_ranges(count_by_address(requests), cells, "inner", also=in_force)
+        join_ranges(count_by_address(requests), broadcast_if_small(cells), "inner", also=in_force)
         .groupBy("date", "address", "cik", "count")
         .agg(F.max_by("geoname_id", "prefix_len").alias("geoname_id"))
     )

@@ -2,7 +2,7 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.scratch import materialize
@@ -34,11 +34,13 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _foremost_neighbours(links: DataFrame, pass_number: int) -> DataFrame:
     """The first pass prefers small nodes, which settles stars at once; later ones order by a hash."""
-    ends = [
-        F.struct((F.xxhash64(F.lit(pass_number), end) if pass_number else F.lit(0)).alias("draw"), F.col(end).alias("node"))
-        for end in ("a", "b")
-    ]
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
+
+    def precedence(end: str) -> Column:
+        draw = F.xxhash64(F.lit(pass_number), end) if pass_number else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(end).alias("node"))
+
+    offer = F.least(precedence("a"), precedence("b"))
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), offer.alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 

@@ -1,7 +1,7 @@
-"""Dividing work among tasks where adaptive execution wouldn't.
+"""Steering joins and shuffles where Spark's own estimates would mislead it.
 
-Adaptive execution sizes tasks by their input. It misses a step whose input is small and whose
-output is large, such as an explode, or a join on a key that is frequent on both sides.
+Adaptive execution sizes tasks by their input, so it misses a step whose input is small and whose
+output is large. And it learns that a table is small only once the log has been shuffled to meet it.
 """
 
 from collections.abc import Sequence
@@ -10,6 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 16
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a lookup table of short rows, and mark it for broadcast if it is small. Else it is shuffled."""
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import leader
 from footfall.peers.moves import top_peers
 from footfall.scratch import materialize
 
 # Iterations run this many at a time in one plan before the lineage is cut.
 _STEPS_PER_PLAN = 5
+# Somewhat under the half that the error bound of PageRank allows.
+_CHANGE_PER_TOLERANCE = 0.4
 
 
 def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, max_steps: int = 1000) -> DataFrame:
@@ -18,40 +21,22 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, m
     part of the error. Once no score changes by more than a share e of ``jump``, each lies within e
     of its limit, and within 2e after they are scaled to sum to 1.
     """
-    ends = F.array(
-        F.struct("cik", F.lit(0).cast("long").alias("moves_in"), F.col("moves").alias("moves_out")),
-        F.struct(F.col("peer_cik").alias("cik"), F.col("moves").alias("moves_in"), F.lit(0).cast("long").alias("moves_out")),
-    )
-    nodes = materialize(
-        moves.select(F.inline(ends))
-        .groupBy("cik")
-        .agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
-    )
+    nodes = materialize(_degrees(moves))
     # A weightless link to itself keeps every company in the result and carries its last score along.
     links = materialize(
         moves.join(nodes, "cik")
         .select("cik", "peer_cik", (F.col("moves") / F.col("moves_out")).alias("share"))
         .union(nodes.select("cik", F.col("cik").alias("peer_cik"), F.lit(0.0)))
     )
-    score, previous = F.col("score"), F.col("previous")
+    change = F.col("score") - F.col("previous")
     scores, jump = nodes.select("cik", F.lit(1.0).alias("score")), 1 - damping
     for _ in range(0, max_steps, _STEPS_PER_PLAN):
         for _ in range(_STEPS_PER_PLAN):
-            scores = (
-                scores.join(links, "cik")
-                .groupBy("peer_cik")
-                .agg(
-                    (jump + damping * F.sum(score * F.col("share"))).alias("score"),
-                    F.max(F.when(F.col("cik") == F.col("peer_cik"), score)).alias("previous"),
-                )
-                .withColumnRenamed("peer_cik", "cik")
-            )
+            scores = _follow_links(scores, links, damping, jump)
         scores = materialize(scores)
-        [(total, largest_change, mean_change)] = scores.agg(
-            F.sum(score), F.max(F.abs(score - previous)), F.avg(score - previous)
-        ).collect()
-        if total is None or largest_change <= 0.4 * tolerance * jump:
-            return nodes.join(scores, "cik").select(*nodes.columns, (score / F.lit(total)).alias("score"))
+        total, largest_change, mean_change = scores.agg(F.sum("score"), F.max(F.abs(change)), F.avg(change)).first()
+        if total is None or largest_change <= _CHANGE_PER_TOLERANCE * tolerance * jump:
+            return nodes.join(scores, "cik").select(*nodes.columns, (F.col("score") / F.lit(total)).alias("score"))
         jump -= mean_change
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
 
@@ -80,9 +65,27 @@ def communities(moves: DataFrame, steps: int = 10) -> DataFrame:
             .groupBy("cik", "community")
             .agg(F.sum("weight").alias("votes"))
             .groupBy("cik")
-            .agg(F.min(F.struct(-F.col("votes"), "community"))["community"].alias("community"))
+            .agg(leader("community", by="votes").alias("community"))
         )
         if step % _STEPS_PER_PLAN == 0 or step == steps:
             labels = materialize(labels)
     sizes = labels.groupBy("community").agg(F.count("*").alias("members"))
     return labels.join(sizes, "community").select("cik", "community", "members")
+
+
+def _degrees(moves: DataFrame) -> DataFrame:
+    leaving = moves.select("cik", F.lit(0).alias("moves_in"), F.col("moves").alias("moves_out"))
+    ends = leaving.union(moves.select("peer_cik", "moves", F.lit(0)))
+    return ends.groupBy("cik").agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
+
+
+def _follow_links(scores: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
+    """One step of PageRank: each company's new ``score`` beside its ``previous`` one."""
+    inflow = F.sum(F.col("score") * F.col("share"))
+    own_score = F.max(F.when(F.col("cik") == F.col("peer_cik"), F.col("score")))
+    return (
+        scores.join(links, "cik")
+        .groupBy("peer_cik")
+        .agg((jump + damping * inflow).alias("score"), own_score.alias("previous"))
+        .withColumnRenamed("peer_cik", "cik")
+    )

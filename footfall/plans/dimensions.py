@@ -30,7 +30,8 @@ def check_companies(filers: DataFrame) -> Checked:
 
 def check_cities(coordinates: DataFrame) -> Checked:
     """One row per city. Exact repeats count once; a city whose rows disagree is rejected whole."""
-    reason = F.when(F.col("geoname_id").isNull(), "no_id").when(~is_position(F.col("lat"), F.col("lng")), "bad_position")
+    is_placed = is_position(F.col("lat"), F.col("lng"))
+    reason = F.when(F.col("geoname_id").isNull(), "no_id").when(~is_placed, "bad_position")
     sound, rejected = _split(coordinates.withColumn("reason", reason))
     # A city's rows agree if the least equals the greatest, which needs no list of them.
     row = F.struct(*coordinates.columns)

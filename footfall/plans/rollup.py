@@ -10,6 +10,7 @@ from footfall.functions.dates import epoch_second, file_day, request_time
 from footfall.functions.fields import company_key, field_number, flag_value
 from footfall.operators.blocks import AddressIndex
 from footfall.operators.filters import with_values
+from footfall.operators.joins import broadcast_if_small
 from footfall.sources.schemas import FACT_COLUMNS, FACT_KEY, LOG_FIELDS
 
 
@@ -74,7 +75,7 @@ def count_by_city(requests: DataFrame, index: AddressIndex, apart: Sequence[str]
 
 def attach_country(rows: DataFrame, locations: DataFrame) -> DataFrame:
     """Add each city's ``country_iso_code``, which may be null, and drop cities that aren't listed."""
-    return rows.join(locations.select("geoname_id", "country_iso_code"), "geoname_id")
+    return rows.join(broadcast_if_small(locations.select("geoname_id", "country_iso_code")), "geoname_id")
 
 
 def roll_up(requests: DataFrame, index: AddressIndex, locations: DataFrame, apart: Sequence[str] = ()) -> DataFrame:

@@ -1,7 +1,10 @@
 -- uses: log_requests
 WITH counts AS (
     SELECT month, field, value, count(*) AS n
-    FROM (SELECT date_trunc('month', date)::DATE AS month, fields.* FROM log_requests WHERE log_requests.date IS NOT NULL)
+    FROM (
+        SELECT date_trunc('month', date)::DATE AS month, fields.*
+        FROM log_requests WHERE log_requests.date IS NOT NULL
+    )
     UNPIVOT INCLUDE NULLS (value FOR field IN (COLUMNS(* EXCLUDE month)))
     GROUP BY ALL
 )

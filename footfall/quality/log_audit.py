@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import days_late, file_day
+from footfall.functions.fields import company_key, without_leading_zeros
 from footfall.operators.filters import with_values
 from footfall.plans.rollup import parse_requests
 from footfall.sources.schemas import LOG_FIELDS
@@ -49,3 +50,24 @@ def file_audit(log: DataFrame) -> DataFrame:
     originals = first_days.groupBy("log_date").agg(F.count("*").alias("originals"))
     repeated = F.col("log_rows") - F.coalesce("originals", F.lit(0))
     return timing.join(originals, "log_date", "left").select(*timing.columns, repeated.alias("repeated_rows"))
+
+
+def misread_keys(log: DataFrame, companies: DataFrame) -> DataFrame:
+    """The known companies whose requests are counted under another key, and how many.
+
+    The rollup cuts two characters off every logged key. One that was logged without ``.0`` thus
+    loses two digits, and its requests go to ``counted_cik``, which may be a real company too.
+    """
+    logged = F.col("cik")
+    known = companies.select("cik").distinct()
+    return (
+        log.where(logged.rlike(r"^\d+\z"))
+        .select(without_leading_zeros(logged), company_key(logged, F.col("accession")))
+        .toDF("cik", "counted_cik")
+        .where(F.col("cik") != F.col("counted_cik"))
+        .groupBy("cik", "counted_cik")
+        .agg(F.count("*").alias("requests"))
+        .join(known, "cik", "left_semi")
+        .join(known.toDF("counted_cik").withColumn("is_known", F.lit(True)), "counted_cik", "left")
+        .select("cik", "counted_cik", "requests", F.col("is_known").isNotNull().alias("inflates_a_company"))
+    )

@@ -18,6 +18,12 @@ def daily_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_audit.file_audit(Dataset(spark, data_dir).log)
 
 
+def misread_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The companies that lose requests to another key because the log wrote theirs without its ``.0``."""
+    data = Dataset(spark, data_dir)
+    return log_audit.misread_keys(data.log, data.companies)
+
+
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log row accounted for: counted in the facts, or dropped for a named reason."""
     data = Dataset(spark, data_dir)

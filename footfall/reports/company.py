@@ -66,10 +66,10 @@ def company_report(
     period = Period.parse(start, end)
     is_company = F.col("cik") == cik
     facts = store.read(period).where(is_company)
-    country_rows = country_totals(facts).select("cik", F.lit("country").alias("kind"), *_fields(_COUNTRY_POINT))
-    city_rows = top_cities(facts, cities).select("cik", F.lit("city").alias("kind"), "geoname_id", *_fields(_CITY_POINT))
+    country_rows = country_totals(facts).select("cik", *_fields(_COUNTRY_POINT)).withColumn("kind", F.lit("country"))
+    city_rows = top_cities(facts, cities).select("cik", "geoname_id", *_fields(_CITY_POINT))
     return (
-        country_rows.unionByName(city_rows, allowMissingColumns=True)
+        country_rows.unionByName(city_rows.withColumn("kind", F.lit("city")), allowMissingColumns=True)
         .join(display_names(companies.where(is_company)), "cik", "left")
         .withColumn("period", _label(period))
         .select(*_REPORT_COLUMNS)
@@ -115,7 +115,8 @@ def company_directory(facts: DataFrame, companies: DataFrame) -> DataFrame:
     )
     named = companies.groupBy("cik").agg(title_case(F.min("name")).alias("name"), F.count("name").alias("names"))
     numbers = ["names", "requests", "cities", "countries"]
-    return named.join(reach, "cik", "full").select("cik", "name", *numbers, "first_date", "last_date").fillna(0, numbers)
+    directory = named.join(reach, "cik", "full").fillna(0, numbers)
+    return directory.select("cik", "name", *numbers, "first_date", "last_date")
 
 
 def _fields(point: dict[str, str]) -> list[Column]:

@@ -8,7 +8,8 @@ WITH countries AS (
     GROUP BY cik
 ), cities AS (
     SELECT cik,
-        list({value: total, country: country_name, region: region, name: city, lat: lat, lon: lng} ORDER BY rank) AS points
+        list({value: total, country: country_name, region: region, name: city, lat: lat, lon: lng}
+            ORDER BY rank) AS points
     FROM top_cities_per_company
     GROUP BY cik
 )

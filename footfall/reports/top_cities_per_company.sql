@@ -1,6 +1,7 @@
 -- uses: daily_facts, checked_cities
 WITH ranked AS (
-    SELECT cik, geoname_id, (row_number() OVER (PARTITION BY cik ORDER BY sum(count) DESC, geoname_id))::INTEGER AS rank,
+    SELECT cik, geoname_id,
+        (row_number() OVER (PARTITION BY cik ORDER BY sum(count) DESC, geoname_id))::INTEGER AS rank,
         sum(count)::BIGINT AS total
     FROM daily_facts
     WHERE year(date) = 2016

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.names import contains_keyword, strip_name, title_case, upper_case
+from footfall.functions.numbers import leader
 from footfall.operators.keyword_join import keyword_join
 from footfall.plans.rollup import total_by
 
@@ -43,7 +44,7 @@ def group_country_totals(facts: DataFrame, companies: DataFrame, keyword: str) -
         .agg(
             F.sum("total").alias("total"),
             F.count("*").alias("companies"),
-            F.min(F.struct(-F.col("total"), "cik"))["cik"].alias("top_cik"),
+            leader("cik", by="total").alias("top_cik"),
         )
     )
 

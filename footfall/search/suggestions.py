@@ -13,7 +13,9 @@ from footfall.scratch import materialize
 from footfall.search.keywords import name_searches
 
 
-def completions(companies: DataFrame, facts: DataFrame, lengths: Sequence[int] = (3, 4, 5), keep: int = 10) -> DataFrame:
+def completions(
+    companies: DataFrame, facts: DataFrame, lengths: Sequence[int] = (3, 4, 5), keep: int = 10
+) -> DataFrame:
     """For each ``typed`` beginning of a word in some name, the most requested companies that have it."""
     offers = (
         _words(companies)
@@ -23,7 +25,8 @@ def completions(companies: DataFrame, facts: DataFrame, lengths: Sequence[int] =
         .distinct()
     )
     weighed = offers.join(total_by(facts, "cik", name="requests"), "cik", "left").fillna(0, ["requests"])
-    return top_per_group(weighed, ["typed"], [F.desc("requests"), "cik"], keep).select("typed", "cik", "rank", "requests")
+    best = top_per_group(weighed, ["typed"], [F.desc("requests"), "cik"], keep)
+    return best.select("typed", "cik", "rank", "requests")
 
 
 def near_misses(submissions: DataFrame, companies: DataFrame, edits: int = 2, keep: int = 5) -> DataFrame:

@@ -1,21 +1,13 @@
-"""Companies with a similar mix of cities, found with a forest of weighted min-hashes.
-
-A hash draws one of a company's cities, with a chance that grows with the city's part in the
-cosine, and companies with similar profiles tend to draw the same. Sorted by a few such draws,
-similar companies stand close together (Bawa, Condie and Ganesan, "LSH Forest", 2005). A city that
-requests everyone is just a long stretch of that order, not a bucket to be paired off.
-"""
+"""Companies with a similar mix of cities, found through weighted min-hashes."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import spread
-from footfall.operators.ranking import rank_all, top_per_group
+from footfall.operators.lsh_forest import both_ways, forest_pairs, most_similar, per_tree
 from footfall.reports.company import city_totals
 from footfall.scratch import materialize
 
-_DRAWS_PER_TREE = 3
-_PLACES_APART = 3
+_DRAWS = ("first_draw", "second_draw", "third_draw")
 _UNIFORM_STEPS = 2**52
 
 
@@ -26,14 +18,13 @@ def similar_audiences(facts: DataFrame, keep: int = 5, min_cities: int = 5, tree
     there are. A company for which the forest finds too few is compared with all that share a city.
     """
     weights = _unit_profiles(facts, min_cities)
-    found = _cosines(_forest_pairs(weights, trees), weights)
-    both_ways = F.array(
-        F.struct("cik", "similar_cik"), F.struct(F.col("similar_cik").alias("cik"), F.col("cik").alias("similar_cik"))
-    )
-    best = materialize(_best(found.select(F.inline(both_ways), "similarity"), keep))
+    signatures = per_tree(weights, trees).groupBy("cik", "tree").agg(*map(_drawn_city, _DRAWS))
+    candidates = forest_pairs(signatures, _DRAWS).join(weights, "cik")
+    found = _dot_products(candidates, weights, on=["similar_cik", "geoname_id"])
+    best = materialize(most_similar(both_ways(found), keep))
     served = best.where(F.col("rank") == keep)
     exhaustive = _dot_products(weights.join(served, "cik", "left_anti"), weights, on=["geoname_id"])
-    return best.join(served, "cik", "left_semi").union(_best(exhaustive, keep))
+    return best.join(served, "cik", "left_semi").union(most_similar(exhaustive, keep))
 
 
 def _unit_profiles(facts: DataFrame, min_cities: int) -> DataFrame:
@@ -43,29 +34,13 @@ def _unit_profiles(facts: DataFrame, min_cities: int) -> DataFrame:
     return materialize(profiles.select("cik", "geoname_id", (F.col("total") / F.col("length")).alias("weight")))
 
 
-def _forest_pairs(weights: DataFrame, trees: int) -> DataFrame:
-    def draw(number: int) -> Column:
-        # Each city runs an exponential clock shared by all companies, sped up by its squared weight.
-        uniform = (F.pmod(F.xxhash64("tree", F.lit(number), "geoname_id"), F.lit(_UNIFORM_STEPS)) + 1) / _UNIFORM_STEPS
-        return F.min_by("geoname_id", -F.ln(uniform) / F.pow("weight", 2))
-
-    draws = [f"draw_{number}" for number in range(_DRAWS_PER_TREE)]
-    signatures = (
-        spread(weights, "cik")
-        .withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(trees))))
-        .groupBy("cik", "tree")
-        .agg(*(draw(number).alias(name) for number, name in enumerate(draws)))
-    )
-    stretch = ["tree", draws[0]]
-    order = rank_all(signatures, ["tree", *draws, F.xxhash64("tree", "cik"), "cik"]).select("cik", "rank", *stretch)
-    following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + _PLACES_APART))
-    close = order.withColumn("rank", following).join(order.withColumnRenamed("cik", "other"), ["rank", *stretch])
-    pairs = close.select(F.least("cik", "other").alias("cik"), F.greatest("cik", "other").alias("similar_cik"))
-    return spread(pairs, *pairs.columns).distinct()
-
+def _drawn_city(draw: str) -> Column:
+    """One of the company's cities, drawn with a chance equal to its squared weight.
 
-def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    return _dot_products(pairs.join(weights, "cik"), weights, on=["similar_cik", "geoname_id"])
+    Each city runs an exponential clock that all companies share, so like profiles draw alike.
+    """
+    uniform = (F.pmod(F.xxhash64("tree", F.lit(draw), "geoname_id"), F.lit(_UNIFORM_STEPS)) + 1) / _UNIFORM_STEPS
+    return F.min_by("geoname_id", -F.ln(uniform) / (F.col("weight") * F.col("weight"))).alias(draw)
 
 
 def _dot_products(own: DataFrame, weights: DataFrame, on: list[str]) -> DataFrame:
@@ -75,8 +50,3 @@ def _dot_products(own: DataFrame, weights: DataFrame, on: list[str]) -> DataFram
         .groupBy("cik", "similar_cik")
         .agg(F.least(F.sum(F.col("weight") * F.col("other_weight")), F.lit(1.0)).alias("similarity"))
     )
-
-
-def _best(pairs: DataFrame, keep: int) -> DataFrame:
-    ranked = top_per_group(pairs, ["cik"], [F.desc("similarity"), "similar_cik"], keep)
-    return ranked.select("cik", "rank", "similar_cik", "similarity")

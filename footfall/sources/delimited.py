@@ -31,12 +31,9 @@ def read_by_header(spark: SparkSession, path: str, schema: str, required: set[st
     text = spark.read.options(**(READ_DIALECT | options)).csv(path)
     if missing := required - set(text.columns):
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
-    return text.select(
-        *(
-            (F.col(field.name) if field.name in text.columns else F.lit(None)).try_cast(field.dataType).alias(field.name)
-            for field in StructType.fromDDL(schema)
-        )
-    )
+    fields = StructType.fromDDL(schema)
+    padded = text.withColumns({name: F.lit(None) for name in fields.names if name not in text.columns})
+    return padded.select(*(F.col(field.name).try_cast(field.dataType).alias(field.name) for field in fields))
 
 
 def read_locations(spark: SparkSession, path: str, **options: str) -> DataFrame:

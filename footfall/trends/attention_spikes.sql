@@ -1,6 +1,7 @@
 -- uses: daily_facts
 WITH daily AS (
-    SELECT cik, date, sum(count)::BIGINT AS requests, first(geoname_id ORDER BY count DESC, geoname_id) AS top_geoname_id
+    SELECT cik, date, sum(count)::BIGINT AS requests,
+        first(geoname_id ORDER BY count DESC, geoname_id) AS top_geoname_id
     FROM daily_facts
     GROUP BY ALL
 ), baselines AS (

@@ -14,8 +14,8 @@ def rolling_visitors(counted: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> D
     A visit puts its visitor into a span's count until the span runs out or the visitor's next
     visit takes over. Summing these entries and exits by date avoids copying a visit to every day.
     """
-    visits = counted.select("country_iso_code", "ip", "date").distinct()
-    visits = visits.withColumn("next", F.lead("date").over(Window.partitionBy("country_iso_code", "ip").orderBy("date")))
+    next_visit = F.lead("date").over(Window.partitionBy("country_iso_code", "ip").orderBy("date"))
+    visits = counted.select("country_iso_code", "ip", "date").distinct().withColumn("next", next_visit)
     entry = F.struct("date", F.lit(None).cast("int").alias("leaves"))
     exits = [
         F.struct(F.least("next", F.date_add("date", span)).alias("date"), F.lit(span).alias("leaves")) for span in spans

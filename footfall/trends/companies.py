@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import exact
+from footfall.functions.numbers import exact, leader
 from footfall.operators.ranking import top_per_group
 from footfall.plans.rollup import total_by
 from footfall.scratch import materialize, single_value
@@ -42,7 +42,7 @@ def spikes(facts: DataFrame, baseline_days: int = 28, min_requests: int = 10, de
     daily = materialize(
         facts.groupBy("cik", "date").agg(
             F.sum("count").alias("requests"),
-            F.min(F.struct(-F.col("count"), "geoname_id"))["geoname_id"].alias("top_geoname_id"),
+            leader("geoname_id", by="count").alias("top_geoname_id"),
         )
     )
     first_day = F.lit(single_value(daily, F.min("date")))

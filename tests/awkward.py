@@ -36,7 +36,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _CITIES = range(1, 61)
-_COMPANIES = [defaults.COMPANY] * 8 + [str(key) for key in (9, 10, 11, 100, *range(2000, 2022))]
+_COMPANIES = [defaults.COMPANY] * 8 + [str(key) for key in (9, 10, 11, 1000, *range(2000, 2022))]
 _NAN = float("nan")
 
 _ODD_FIELDS = {
@@ -45,7 +45,7 @@ _ODD_FIELDS = {
            "10.1.2.3\n", "10.1.٢.abc", "10.1.2.é😀x", "0.0.0.abc", "255.255.255.255", "99.9.9.abc"],
     "date": [None, "03/01/2016", "2016-3-1", "2016-02-30", "2046-01-01", "1969-12-31", "2016-03-01 "],
     "time": [None, "12:00", "24:00:00", "12:00:60", "12:00:00.5", "12:00:00\n", "02:30:00"],
-    "cik": [None, "", "0", "4242", " 9.0", "12345678.0", "1234567.0", "n/a", "é😀.0", "�.0"],
+    "cik": [None, "", "0", "4242", "2001", "1000", " 9.0", "12345678.0", "1234567.0", "n/a", "é😀.0", "�.0"],
     "accession": [None, "", "0000000000-16-000001", "00120", "-1"],
     "extention": [None, "a,b.htm", 'say "a"', "résumé 😀.pdf", "A.HTM", " a.htm ", "x" * 3000],
     "code": [None, "200", "404.0", "400", "399.0", "OK", "-1.0", "200.00", "200.0\n"],
@@ -55,13 +55,17 @@ _ODD_FIELDS = {
     "browser": [None, "WIN"],
 }
 _NAMES = [
-    None, "", "  ", "&.", "ACME CAPITAL", "acme capital", " Acme Capital\t", "ACME-CAPITAL", "ACME CAPITOL", "ACM CAPITAL",
-    "O'ZED'S 3RD L.P. CAPITAL", "STRAßE CAPITAL", "CAFÉ É", "CAFE E", "100% SURE_CO", "BACK\\SLASH (A+B) [X]", 'SAY "A", LTD',
-    "TWO\nLINES CAPITAL", "A", "B", "AB", "LONG" * 40, "LONG" * 40 + "X", "LONG" * 20 + "GONG" + "LONG" * 19, "W" * 25,
+    *(None, "", "  ", "&.", "A", "B", "AB"),
+    *("ACME CAPITAL", "acme capital", " Acme Capital\t", "ACME-CAPITAL", "ACME CAPITOL", "ACM CAPITAL"),
+    *("O'ZED'S 3RD L.P. CAPITAL", "STRAßE CAPITAL", "CAFÉ É", "CAFE E", "TWO\nLINES CAPITAL"),
+    *("100% SURE_CO", "BACK\\SLASH (A+B) [X]", 'SAY "A", LTD'),
+    *("LONG" * 40, "LONG" * 40 + "X", "LONG" * 20 + "GONG" + "LONG" * 19, "W" * 25),
 ]
 _KEYWORDS = [
-    None, "", "%", "_", "__%__", "capital", "CAPITAL ", "capitl", "a%l", "c_fé", "\\", "k\\s", "(a+b)", "[x]", "'", "ß", "a",
-    "two_lines", "%a%c%m%e%", "l%n%g%l%x", "long" * 39 + "lo", "w" * 23, "w" * 27, "zzz", "100%", "e e", ".",
+    *(None, "", "a", "ß", "capital", "CAPITAL ", "capitl", "e e", "zzz"),
+    *("%", "_", "__%__", "a%l", "c_fé", "two_lines", "%a%c%m%e%", "l%n%g%l%x", "100%"),
+    *("\\", "k\\s", "(a+b)", "[x]", "'", "."),
+    *("long" * 39 + "lo", "w" * 23, "w" * 27),
 ]
 _DATES = [None, "", "2016-1-1", "2016-02-30", "0001-01-01", "9999-12-31", "2016-01-01", "2016-03-01", "2016-03-14",
           "2016-03-31", "2016-08-15", "2016-10-01", "2016-10-31", "2016-12-31"]
@@ -103,10 +107,11 @@ def _log(chance: random.Random) -> list[tuple]:
     visitors = [f"10.{chance.choice(_CITIES)}.{chance.randrange(4)}.{chance.choice(['abc', 'xyz'])}" for _ in range(90)]
     # Days around the turn of a year, a change to daylight saving, and the ends of months.
     special_days = [date(2015, 12, 31), date(2016, 3, 13), date(2016, 10, 1), date(2016, 10, 31), date(2017, 1, 1)]
+    usual_days = [date(2016, 1, 1) + timedelta(days) for days in range(0, 366, 6)]
     rows = []
     for visit in range(500):
         ip = visitors[0] if visit % 3 == 0 else chance.choice(visitors)
-        day = chance.choice(special_days) if visit % 4 == 0 else date(2016, 1, 1) + timedelta(chance.randrange(0, 366, 6))
+        day = chance.choice(special_days if visit % 4 == 0 else usual_days)
         moment = datetime(day.year, day.month, day.day, chance.choice([0, 1, 12, 23]), chance.choice([0, 29, 59]), 59)
         is_burst = visit % 100 == 0
         company = chance.choice(_COMPANIES)
@@ -167,7 +172,7 @@ def _filers(chance: random.Random) -> list[tuple]:
 def _submissions(chance: random.Random) -> list[tuple]:
     keys = [*_COMPANIES, None, "", "0009", " 9", "77"]
     forms = [("name", keyword, selector) for keyword in _KEYWORDS for selector in (None, chance.choice(keys))]
-    forms += [(chance.choice(["cik", "cik", "CIK", None]), chance.choice(keys), chance.choice(keys)) for _ in range(200)]
+    forms += [(chance.choice(["cik", "cik", "CIK", None]), *chance.choices(keys, k=2)) for _ in range(200)]
     return [(number, datetime(2017, 1, 1), *form, *chance.choices(_DATES, k=2)) for number, form in enumerate(forms)]
 
 
@@ -177,7 +182,7 @@ def _networks(chance: random.Random) -> list[tuple]:
         inner = chance.choice(["0.0/23", "1.0/24", "2.0/32", "2.128/25", "3.0/24", "255.0/24", "0.0/17"])
         blocks[f"10.{city}.{inner}"] = chance.choice([None, city, city + 1, chance.choice(_CITIES)])
     blocks |= {"10.0.0.0/11": 5, "0.0.0.0/8": 6, "1.0.0.0/8": 6, "255.255.255.255/32": 7, "255.255.0.0/16": 99}
-    invalid = ["10.1.2.1/24", "10.01.0.0/16", "10.1.0.0/016", "10.1.0.0/33", "10.1.2.0/24\n", "10.1.0.0", "2001:db8::/32"]
+    invalid = ["10.1.2.1/24", "10.01.0.0/16", "10.1.0.0/016", "10.1.0.0/33", "10.1.2.0/24\n", "10.1.0.0", "::/0"]
     blocks |= dict.fromkeys(invalid, 8)
     positions = [(10.0, 179.5), (12.0, -179.0), (90.0, 20.0), (None, 1.0), (_NAN, 1.0), (91.0, 1.0)]
     return [(network, city, *chance.choice(positions)) for network, city in blocks.items()]
@@ -195,7 +200,7 @@ def _changes(chance: random.Random, networks: list[tuple]) -> list[tuple]:
 
 
 def _locations(chance: random.Random) -> list[tuple]:
-    zones = ["America/New_York", "Asia/Kolkata", "Pacific/Auckland", "UTC", "EST", "Nowhere/Unset", "+02:00", "utc", None]
+    zones = ["America/New_York", "Asia/Kolkata", "Pacific/Auckland", "UTC", "EST", "No/Where", "+02:00", "utc", None]
     return [
         (city, chance.choice(["NA", "EU", None]), "Land", chance.choice(["NA", "XB", "xb", None]), 'A, "B"',
          chance.choice(["North", "", None]), f"Città {city}", chance.choice(zones))

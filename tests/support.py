@@ -53,7 +53,7 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
             np.testing.assert_allclose(found.to_numpy(), wanted.to_numpy(), rtol=1e-9, atol=1e-12, err_msg=field.name)
         elif not found.equals(wanted):
             for position, (one, other) in enumerate(zip(found.to_pylist(), wanted.to_pylist(), strict=True)):
-                assert one == other, f"{actual.slice(position, 1).to_pylist()} != {expected.slice(position, 1).to_pylist()}"
+                assert one == other, f"{field.name} in {actual.slice(position, 1).to_pylist()} is not {other!r}"
 
 
 def table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -43,7 +43,7 @@ def test_companies_are_keyed_like_the_facts(spark, tmp_path):
 
 
 def test_cities_in_conflict_are_rejected_whole(spark, tmp_path):
-    lines = ["header", "1,NA,,,A,90,-180", "1,NA,,,A,90,-180", "1,NA,,,A,NaN,0", "2,,,,B,1,1", "2,,,R,B,1,1", ",,,,C,1,1"]
+    lines = ["header", *["1,NA,,,A,90,-180"] * 2, "1,NA,,,A,NaN,0", "2,,,,B,1,1", "2,,,R,B,1,1", ",,,,C,1,1"]
     (tmp_path / "list.csv").write_text("\n".join(lines))
     cities = load_cities(spark, str(tmp_path / "list.csv"), str(tmp_path))
     assert rows_of(cities) == [(1, "NA", None, None, "A", 90.0, -180.0)]

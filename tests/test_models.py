@@ -1,7 +1,8 @@
-"""The models, judged on data that they haven't seen."""
+"""The models, measured on data that they haven't seen."""
 
 import random
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pandas as pd
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from footfall.dataset import Dataset
 from footfall.models import behaviour, queries
-from footfall.models.embeddings import company_embeddings
+from footfall.models.embeddings import company_embeddings, related_companies
 from footfall.models.forecast import country_forecast
 from footfall.models.interest import recommend_cities, repeat_interest
 from footfall.models.segments import audience_segments
@@ -88,7 +89,7 @@ def test_recommendations_are_new_cities_that_do_come(facts, pool):
         hits += len(future.get(cik, set()).intersection(cities))
         baseline_hits += len(future.get(cik, set()).intersection([city for city in popular if city not in seen][:10]))
     assert hits >= 0.9 * baseline_hits
-    orders = {(one, other) for cities in lists.geoname_id for place, one in enumerate(cities) for other in cities[:place]}
+    orders = {pair for cities in lists.geoname_id for pair in combinations(cities, 2)}
     assert any((other, one) in orders for one, other in orders)
 
 
@@ -98,7 +99,8 @@ def test_repeat_interest_is_predicted_better_than_by_the_true_rate(facts, pool):
     assert_same_rows(result.drop("returned"), blind.drop("returned"))
 
     rows = facts.toPandas()
-    quarters = rows.pivot_table("count", ["cik", "geoname_id"], pd.to_datetime(rows.date).dt.quarter, "sum").dropna(subset=3)
+    quarter = pd.to_datetime(rows.date).dt.quarter
+    quarters = rows.pivot_table("count", ["cik", "geoname_id"], quarter, "sum").dropna(subset=3)
     pairs = result.to_pandas().set_index(["cik", "geoname_id"]).sort_index()
     assert pairs.requests.to_dict() == quarters[3].to_dict()
     assert pairs.returned.to_dict() == quarters[4].notna().to_dict()
@@ -113,9 +115,10 @@ def test_segments_are_tight_and_their_distances_true(facts):
     profiles = totals.div(totals.sum(axis=1), axis=0)
     centres = profiles.groupby(members.segment).mean()
     to_centres = np.linalg.norm(profiles.to_numpy()[:, None] - centres.to_numpy(), axis=2)
+    to_own_centre = np.linalg.norm(profiles - centres.loc[members.segment].to_numpy(), axis=1)
 
     assert members.requests.to_dict() == totals.sum(axis=1).to_dict()
-    np.testing.assert_allclose(members.distance, np.linalg.norm(profiles - centres.loc[members.segment].to_numpy(), axis=1))
+    np.testing.assert_allclose(members.distance, to_own_centre)
     assert (members.distance <= to_centres.min(axis=1) + 1e-9).mean() >= 0.98
     assert (members.distance**2).sum() <= 0.75 * ((profiles - profiles.mean()) ** 2).to_numpy().sum()
 
@@ -153,6 +156,21 @@ def test_embeddings_foretell_the_moves_of_other_visitors(requests):
     assert area_under_roc([*real, *shuffled], [True] * len(real) + [False] * len(real)) >= 0.7
 
 
+def test_related_companies_are_mostly_the_true_nearest(spark):
+    chance = np.random.default_rng(1)
+    points = np.repeat(chance.normal(size=(25, 32)), 20, axis=0) + 0.5 * chance.normal(size=(500, 32))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    cosines = points @ points.T - 2 * np.eye(len(points))
+    nearest = np.argsort(-cosines, axis=1)[:, :5]
+    vectors = [(str(number), point.tolist()) for number, point in enumerate(points)]
+
+    found = related_companies(spark.createDataFrame(vectors, "cik string, embedding array<float>")).collect()
+
+    pairs = [(int(row.cik), int(row.similar_cik)) for row in found]
+    np.testing.assert_allclose([row.similarity for row in found], [cosines[pair] for pair in pairs], atol=1e-6)
+    assert sum(other in nearest[one] for one, other in pairs) >= 0.95 * nearest.size
+
+
 def test_every_model_gives_finite_numbers_on_awkward_tables(spark, awkward_folder, pool):
     models = [
         queries.crawler_classifier,

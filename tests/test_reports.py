@@ -52,7 +52,8 @@ def test_exported_records_keep_their_null_fields(tables, tmp_path):
     write_json(company.report_records(store.read(), companies, cities, Period.parse(*MARCH)), str(tmp_path))
     [record] = [json.loads(line) for part in tmp_path.glob("*.json") for line in part.read_text().splitlines()]
     assert record["country_data"][-1] == {"country": None, "value": 9, "name": None}
-    assert record["city_data"][0] == {"value": 1, "country": "Land", "region": None, "name": "City 2", "lat": 1, "lon": 2}
+    first_city = record["city_data"][0]
+    assert first_city == {"value": 1, "country": "Land", "region": None, "name": "City 2", "lat": 1, "lon": 2}
 
 
 @pytest.mark.parametrize(("cik", "cities"), [("42", 22), ("42' OR '1' = '1", 0)])

@@ -103,7 +103,8 @@ def test_a_backdated_upsert_in_a_later_feed_does_not_undo_a_delete(spark, tmp_pa
         blocks.merge(table(spark, feed, schemas.NETWORK_CHANGES), str(tmp_path / "rejected"))
 
     assert rows_of(blocks.read()) == [("10.1.0.0/16", 2, None), ("11.0.0.0/8", None, 2)]
-    assert rows_of(spark.read.parquet(str(tmp_path / "rejected")), "change_id", "reason") == [(4, "unknown_change_type")]
+    rejected = spark.read.parquet(str(tmp_path / "rejected"))
+    assert rows_of(rejected, "change_id", "reason") == [(4, "unknown_change_type")]
 
 
 def test_a_merge_leaves_no_scratch_table_behind(spark, store):

@@ -56,9 +56,8 @@ def hourly_company_hits(facts, timely):
 
 
 def burst_alerts(facts, timely):
-    windows = Counter(
-        (row.address, row.requested_at.replace(second=0) - timedelta(minutes=back)) for row in timely for back in range(5)
-    )
+    minutes = [(row.address, row.requested_at.replace(second=0)) for row in timely]
+    windows = Counter((address, minute - timedelta(minutes=back)) for address, minute in minutes for back in range(5))
     return [(address, start, size) for (address, start), size in windows.items() if address and size > 50]
 
 
@@ -111,7 +110,8 @@ def truth(spark, awkward_folder):
 def finished_jobs(spark, awkward_folder, inbox, tmp_path_factory, pool):
     def run(job_type, folder):
         data = Dataset(spark.newSession(), awkward_folder)
-        lookups = (AddressIndex(data.networks, reused=True), data.locations) if issubclass(job_type, LocatingJob) else ()
+        locates = issubclass(job_type, LocatingJob)
+        lookups = (AddressIndex(data.networks, reused=True), data.locations) if locates else ()
 
         class Stopping(job_type):
             def write_batch(self, rows, batch_id):
@@ -152,7 +152,8 @@ def test_a_late_row_in_the_next_days_file_joins_two_sessions(spark, tmp_path):
         path = tmp_path / "logs" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(gzip.compress("\n".join(lines).encode()))
-        sessions = VisitorSessions(spark, str(tmp_path / "job")).catch_up(stream_log_files(spark, f"{tmp_path}/logs", 5))
+        job = VisitorSessions(spark, str(tmp_path / "job"))
+        sessions = job.catch_up(stream_log_files(spark, str(tmp_path / "logs"), files_per_batch=5))
         return [(f"{start:%H:%M}", f"{end:%H:%M}", size) for _, start, end, size in rows_of(sessions)]
 
     assert deliver("log20160301.csv.gz", "22:00:00", "23:00:00") == [("22:00", "22:00", 1), ("23:00", "23:00", 1)]
