@@ -1,16 +1,18 @@
 """The input tables of one folder, and the tables that most jobs derive from them."""
 
+from collections.abc import Iterable
+from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import day_file_name
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period
 from footfall.plans.dimensions import check_cities, check_companies
 from footfall.plans.rollup import attach_country, counted_requests, locate_hits, parse_requests, roll_up
 from footfall.sources import schemas
+from footfall.sources.log_files import log_file_name
 
 
 class Dataset:
@@ -102,9 +104,14 @@ class Dataset:
 
     def facts_in(self, period: Period) -> DataFrame:
         """The facts of one period. File names sort like their days, so the scan skips the other days."""
-        first, last = (day_file_name(F.lit(day)) for day in (period.start, period.end))
-        log = self.log.where(F.col("file_name").between(first, last))
-        return roll_up(parse_requests(log), self.index, self.locations)
+        return self._facts_of_files(F.col("file_name").between(log_file_name(period.start), log_file_name(period.end)))
+
+    def facts_on(self, days: Iterable[date]) -> DataFrame:
+        """The facts of some single days; the scan skips the others."""
+        return self._facts_of_files(F.col("file_name").isin([log_file_name(day) for day in days]))
+
+    def _facts_of_files(self, condition: Column) -> DataFrame:
+        return roll_up(parse_requests(self.log.where(condition)), self.index, self.locations)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

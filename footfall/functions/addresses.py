@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import single_bit
+
 ADDRESS_BITS = 32
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
@@ -43,4 +45,4 @@ def prefix_length(network: Column) -> Column:
 
 def block_size(prefix_len: Column) -> Column:
     """How many addresses a block of this prefix length holds."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), ADDRESS_BITS - prefix_len)
+    return single_bit(ADDRESS_BITS - prefix_len)

@@ -3,6 +3,9 @@
 Moments are ``timestamp_ntz`` values in UTC. Nothing here depends on the session's time zone.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,9 +22,9 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(rf"^{_DATE}\z"), text.try_cast("date"))
 
 
-def request_time(date: Column, time: Column) -> Column:
+def request_time(date_field: Column, time_field: Column) -> Column:
     """The moment, if the fields are exactly ``yyyy-mm-dd`` and ``hh:mm:ss`` and name a real one."""
-    text = F.concat(date, F.lit(" "), time)
+    text = F.concat(date_field, F.lit(" "), time_field)
     return F.when(text.rlike(rf"^{_DATE} {_TIME}\z"), text.try_cast("timestamp_ntz"))
 
 
@@ -64,3 +67,9 @@ def moment_at(second: Column) -> Column:
 def days_late(day: Column, requested_at: Column) -> Column:
     """By how many days a request precedes the file that it lies in; negative if it is ahead."""
     return F.datediff(day, requested_at.cast("date"))
+
+
+def is_among(day: Column, days: Iterable[date]) -> Column:
+    """Like ``isin``, which would pass hundreds of dates to the JVM one at a time."""
+    literals = ", ".join(f"DATE '{value}'" for value in days)
+    return F.array_contains(F.expr(f"CAST(array({literals}) AS ARRAY<DATE>)"), day)

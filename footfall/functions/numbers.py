@@ -14,6 +14,11 @@ def leader(column: str, by: str) -> Column:
     return F.min(F.struct(-F.col(by), column))[column]
 
 
+def single_bit(position: Column) -> Column:
+    """The long in which only this bit, from 0 to 63, is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int"))
+
+
 def vector_length(values: Column) -> Column:
     """The Euclidean length of an array of doubles."""
     return F.sqrt(F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value * value))

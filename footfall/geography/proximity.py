@@ -5,10 +5,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import leader
+from footfall.functions.numbers import leader, single_bit
 from footfall.operators.components import connected_components
 from footfall.operators.joins import salted_join
-from footfall.operators.nearby import neighbourhoods
+from footfall.operators.nearby import Neighbourhoods, neighbourhoods
 from footfall.operators.ranking import rank_all, top_per_group
 from footfall.plans.rollup import total_by
 from footfall.reports.company import city_totals
@@ -21,44 +21,23 @@ _WORD_BITS = 64
 
 
 def catchments(facts: DataFrame, cities: DataFrame, distance_km: float = CATCHMENT_KM) -> DataFrame:
-    """For each city: the cities, requests and exact number of different companies within reach.
-
-    A unit's companies are a bitmap cut into 64-bit words, so a catchment is a bitwise or.
-    """
+    """For each city: the cities, requests and exact number of different companies within reach."""
     near = neighbourhoods(cities, distance_km)
     totals = materialize(city_totals(facts))
-    own = near.members.join(
-        totals.groupBy("geoname_id").agg(F.sum("total").alias("own_requests")), "geoname_id", "left"
-    ).fillna(0, ["own_requests"])
-    sizes = (
+    traffic = totals.groupBy("geoname_id").agg(F.sum("total").alias("own_requests"))
+    own = near.members.join(traffic, "geoname_id", "left").fillna(0, ["own_requests"])
+    within_reach = (
         _per_unit(own)
         .groupBy("unit")
         .agg(F.count("*").alias("cities"), F.sum("own_requests").alias("requests"))
         .join(near.reach, "unit")
         .groupBy("centre")
         .agg(F.sum("cities").alias("cities"), F.sum("requests").alias("requests"))
-    )
-
-    # Numbering the widely read companies first packs most of a city's companies into a few words.
-    numbers = rank_all(totals.groupBy("cik").count(), [F.desc("count"), "cik"])
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("rank") % _WORD_BITS).cast("int"))
-    words = (
-        _per_unit(totals.join(numbers, "cik").join(near.members, "geoname_id"))
-        .groupBy("unit", F.floor(F.col("rank") / _WORD_BITS).alias("word"))
-        .agg(F.bit_or(bit).alias("bits"))
-    )
-    companies = (
-        salted_join(words, near.reach, ["unit"], spread_by=["word"])
-        .groupBy("centre", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .groupBy("centre")
-        .agg(F.sum(F.bit_count("bits")).alias("companies"))
-    )
-    return (
-        own.join(sizes.join(companies, "centre", "left").withColumnRenamed("centre", "geoname_id"), "geoname_id")
-        .select("geoname_id", "cities", "own_requests", "requests", "companies")
+        .join(_companies_in_reach(totals, near), "centre", "left")
         .fillna(0, ["companies"])
+        .withColumnRenamed("centre", "geoname_id")
     )
+    return own.join(within_reach, "geoname_id").select("geoname_id", "cities", "own_requests", "requests", "companies")
 
 
 def metro_areas(facts: DataFrame, cities: DataFrame, link_km: float = METRO_LINK_KM) -> DataFrame:
@@ -88,23 +67,14 @@ def roadshow_stops(facts: DataFrame, cities: DataFrame, stops: int = 5, distance
     """
     near = neighbourhoods(cities, distance_km)
     audience = materialize(city_totals(facts).join(near.members, "geoname_id").drop("patch"))
-    reach = near.reach.select(F.col("centre").alias("stop"), "unit")
-    possible_stops = audience.select("cik", F.col("geoname_id").alias("stop"))
-    open_units = _per_unit(audience)
-    options = materialize(
-        salted_join(possible_stops, reach, ["stop"], spread_by=["cik"])
-        .join(open_units, ["cik", "unit"], "left_semi")
-        .drop("salt")
-    )
-    chosen = []
+    reach = near.reach.select(F.col("centre").alias("geoname_id"), "unit")
+    in_reach = salted_join(audience.select("cik", "geoname_id"), reach, ["geoname_id"], spread_by=["cik"])
+    options = materialize(in_reach.drop("salt").join(_per_unit(audience), ["cik", "unit"], "left_semi"))
+    chosen, still_open = [], audience
     for stop_no in range(1, stops + 1):
-        unit_totals = open_units.groupBy("cik", "unit").agg(F.sum("total").alias("total"))
-        gains = options.join(unit_totals, ["cik", "unit"]).groupBy("cik", "stop").agg(F.sum("total").alias("gained"))
-        best = materialize(top_per_group(gains, ["cik"], [F.desc("gained"), "stop"], 1))
-        chosen.append(best.select("cik", F.lit(stop_no).alias("stop_no"), F.col("stop").alias("geoname_id"), "gained"))
-        if stop_no < stops:
-            reached = open_units.join(best.join(reach, "stop"), ["cik", "unit"], "left_semi")
-            open_units = materialize(open_units.join(reached, ["cik", "geoname_id"], "left_anti"))
+        best = materialize(_best_stops(options, still_open))
+        chosen.append(best.select("cik", F.lit(stop_no).alias("stop_no"), "geoname_id", "gained"))
+        still_open = _outside(audience, reduce(DataFrame.union, chosen).join(reach, "geoname_id"))
     so_far = F.sum("gained").over(Window.partitionBy("cik").orderBy("stop_no"))
     return (
         reduce(DataFrame.union, chosen)
@@ -114,5 +84,37 @@ def roadshow_stops(facts: DataFrame, cities: DataFrame, stops: int = 5, distance
     )
 
 
+def _companies_in_reach(totals: DataFrame, near: Neighbourhoods) -> DataFrame:
+    """A unit's companies are a bitmap cut into 64-bit words, so those of a catchment are a bitwise or."""
+    # Numbering the widely read companies first packs most of a city's companies into a few words.
+    numbers = rank_all(totals.groupBy("cik").count(), [F.desc("count"), "cik"])
+    words = (
+        _per_unit(totals.join(numbers, "cik").join(near.members, "geoname_id"))
+        .groupBy("unit", F.floor(F.col("rank") / _WORD_BITS).alias("word"))
+        .agg(F.bit_or(single_bit(F.col("rank") % _WORD_BITS)).alias("bits"))
+    )
+    return (
+        salted_join(words, near.reach, ["unit"], spread_by=["word"])
+        .groupBy("centre", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("centre")
+        .agg(F.sum(F.bit_count("bits")).alias("companies"))
+    )
+
+
+def _best_stops(options: DataFrame, still_open: DataFrame) -> DataFrame:
+    """Each company's stop with the most open requests in reach; none once all are reached."""
+    unit_totals = _per_unit(still_open).groupBy("cik", "unit").agg(F.sum("total").alias("total"))
+    gains = options.join(unit_totals, ["cik", "unit"]).groupBy("cik", "geoname_id").agg(F.sum("total").alias("gained"))
+    return top_per_group(gains, ["cik"], [F.desc("gained"), "geoname_id"], 1)
+
+
+def _outside(audience: DataFrame, reached: DataFrame) -> DataFrame:
+    """The companies' cities of which neither unit has been reached."""
+    for position in (0, 1):
+        audience = audience.withColumn("unit", F.col("units")[position]).join(reached, ["cik", "unit"], "left_anti")
+    return audience
+
+
 def _per_unit(cities: DataFrame) -> DataFrame:
     return cities.withColumn("unit", F.explode("units")).drop("units")

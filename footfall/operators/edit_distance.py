@@ -10,44 +10,50 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import spread
 
-# By number of edits, the longest text that is matched through deletions.
-_LONGEST_SHORT_TEXT = {1: 96, 2: 24}
+# By number of edits, the longest text that is matched through deletions: some 500 variants.
+_LONGEST_SHORT_TEXT = {1: 512, 2: 32}
 
 
-def edit_distance_join(left: DataFrame, right: DataFrame, edits: int) -> DataFrame:
+def edit_distance_join(left: DataFrame, right: DataFrame, edits: int, longest_short: int | None = None) -> DataFrame:
     """All pairs of texts at most ``edits`` (1 or 2) insertions, deletions or substitutions apart.
 
-    Each input is one column of distinct texts. The result has both columns and ``distance``.
+    Each input is one column of distinct texts, and is read more than once. The result has both
+    columns and ``distance``. ``longest_short`` moves work between the filters, but not the result.
     """
     if edits not in _LONGEST_SHORT_TEXT:
         raise ValueError(f"edits must be one of {sorted(_LONGEST_SHORT_TEXT)}")
     [left_name], [right_name] = left.columns, right.columns
-    probes, targets = spread(left.toDF("text"), "text"), spread(right.toDF("text"), "text")
-    length, limit = F.length("text"), _LONGEST_SHORT_TEXT[edits]
-    target_keys = _deletion_keys(targets.where(length <= limit), edits).union(
-        _piece_keys(targets.where(length > limit), edits, slack=0)
-    )
-    probe_keys = _deletion_keys(probes.where(length <= limit + edits), edits).union(
-        _piece_keys(probes.where(length > limit - edits), edits, slack=edits)
-    )
-    probe_keys = spread(probe_keys.toDF(left_name, "key"), "key").distinct()
-    target_keys = spread(target_keys.toDF(right_name, "key"), "key").distinct()
+    limit = longest_short or _LONGEST_SHORT_TEXT[edits]
+    # The right text's length decides the filter, so a left text near the limit takes part in both.
+    probes = _keys(left, edits, limit, slack=edits).withColumnRenamed("id", "left_id")
+    targets = _keys(right, edits, limit, slack=0).withColumnRenamed("id", "right_id")
     # Size estimates don't see the many keys per text, so the hint rules out a broadcast.
     return (
-        probe_keys.join(target_keys.hint("merge"), "key")
+        probes.join(targets.hint("merge"), "key")
+        .select("left_id", "right_id")
+        .distinct()
+        .join(left, F.col("left_id") == F.xxhash64(left_name))
+        .join(right, F.col("right_id") == F.xxhash64(right_name))
         .select(left_name, right_name, F.levenshtein(left_name, right_name, edits).alias("distance"))
         .where(F.col("distance") >= 0)
-        .distinct()
     )
 
 
+def _keys(column: DataFrame, edits: int, limit: int, slack: int) -> DataFrame:
+    """Each text's keys, under a hash of the text as its ``id``. A collision only adds a candidate."""
+    texts, length = spread(column.toDF("text"), "text"), F.length("text")
+    short = _deletion_keys(texts.where(length <= limit + slack), edits)
+    long = _piece_keys(texts.where(length > limit - slack), edits, slack)
+    return spread(short.union(long).toDF("id", "key"), "key").distinct()
+
+
 def _deletion_keys(texts: DataFrame, edits: int) -> DataFrame:
     """A key for each way to delete up to ``edits`` characters; a position past the end deletes none."""
     variants = texts.withColumns({"variant": F.col("text"), "position": F.lit(1)})
     for _ in range(edits):
         variants = variants.withColumn("position", F.explode(F.sequence("position", F.length("variant") + 1)))
         variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "position", 1))
-    return variants.select("text", F.xxhash64("variant"))
+    return variants.select(F.xxhash64("text"), F.xxhash64("variant"))
 
 
 def _piece_keys(texts: DataFrame, edits: int, slack: int) -> DataFrame:
@@ -65,5 +71,5 @@ def _piece_keys(texts: DataFrame, edits: int, slack: int) -> DataFrame:
         .withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(edits))))
         .withColumn("shift", F.explode(span))
         .where(boundary(piece) + F.col("shift") >= 0)
-        .select("text", F.xxhash64("length", "piece", content))
+        .select(F.xxhash64("text"), F.xxhash64("length", "piece", content))
     )

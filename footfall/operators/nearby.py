@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.sphere import chord_length, unit_vector
-from footfall.operators.joins import salted_join
+from footfall.operators.joins import salted_join, spread
 from footfall.scratch import materialize
 
 _AXES = ("x", "y", "z")
@@ -66,7 +66,7 @@ def neighbourhoods(cities: DataFrame, distance_km: float, patches_per_reach: int
     boxes = points.groupBy("cell", "patch").agg(
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES), *(F.max(axis).alias(f"high_{axis}") for axis in _AXES)
     )
-    centres = points.select(
+    centres = spread(points, "geoname_id").select(
         F.col("geoname_id").alias("centre"),
         *(F.col(axis).alias(f"centre_{axis}") for axis in _AXES),
         F.explode(F.transform(F.lit(around), lambda offset: F.col("cell") + offset)).alias("cell"),

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import is_among
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period
 from footfall.plans.daily import roll_up_days
@@ -95,7 +96,7 @@ class Backfill:
 
     def _load(self, archives: DataFrame, days: list[date]) -> _Outcome:
         try:
-            land_archives(archives.where(archive_day(F.col("archive_path")).isin(days)), self.log_folder)
+            land_archives(archives.where(is_among(archive_day(F.col("archive_path")), days)), self.log_folder)
             roll_up_days(self.store, self.log_folder, self.index, self.locations, days)
         except (Py4JJavaError, PySparkException) as error:
             _log.exception("Loading the days from %s to %s failed", days[0], days[-1])

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.numbers import single_bit
 from footfall.sources.partitioned import PartitionedTable
 
 _SCHEMA = "month date, cik string, country_iso_code string, total bigint, active_days int"
@@ -19,7 +20,7 @@ def monthly_table(spark: SparkSession, path: str) -> PartitionedTable:
 def monthly_totals(facts: DataFrame) -> DataFrame:
     """``total`` requests and the number of ``active_days`` per ``month``, company and country."""
     # One bit per day of the month counts the distinct days without a second shuffle.
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("date") - 1)
+    day_bit = single_bit(F.dayofmonth("date"))
     return facts.groupBy(F.trunc("date", "month").alias("month"), "cik", "country_iso_code").agg(
         F.sum("count").alias("total"), F.bit_count(F.bit_or(day_bit)).alias("active_days")
     )

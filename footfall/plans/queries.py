@@ -77,7 +77,8 @@ def restate_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the corrected files would add, remove or change."""
     data = Dataset(spark, data_dir)
-    return Restatement.from_issues(data.reissued_lines, data.index, data.locations).differences(data.facts)
+    restatement = Restatement.from_issues(data.reissued_lines, data.index, data.locations)
+    return restatement.differences(data.facts_on(restatement.days))
 
 
 def merge_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

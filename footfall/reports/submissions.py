@@ -16,7 +16,7 @@ _QUESTION = ["cik", "start_date", "end_date"]
 
 
 def resolve(submissions: DataFrame) -> DataFrame:
-    """Each submission's company as typed, its dates, and a ``status``.
+    """Each submission's company as typed, its dates, the unchanged ``form``, and a ``status``.
 
     The status is ``no_company``, ``bad_date``, ``reversed`` or, if it can be answered, ``ok``.
     """
@@ -26,6 +26,7 @@ def resolve(submissions: DataFrame) -> DataFrame:
         F.when(typed_key, F.col("keyword")).otherwise(F.col("company_selector")).alias("cik"),
         strict_date(F.col("start_date")).alias("start_date"),
         strict_date(F.col("end_date")).alias("end_date"),
+        F.struct(*submissions.columns).alias("form"),
     )
     cik, start, end = (F.col(column) for column in _QUESTION)
     status = (
@@ -41,10 +42,10 @@ def validate(submissions: DataFrame, companies: DataFrame, quarantine_path: str)
     """All submissions, resolved and with their headings. The rejected ones also go to the quarantine."""
     resolved = resolve(submissions)
     is_ok = F.col("status") == OK
-    write_table(submissions.join(resolved.where(~is_ok).select("request_id", "status"), "request_id"), quarantine_path)
+    write_table(resolved.where(~is_ok).select("form.*", "status"), quarantine_path)
     period = F.when(is_ok, period_label(F.col("start_date"), F.col("end_date")))
     named = resolved.join(display_names(companies), "cik", "left")
-    return named.select(*resolved.columns, "company_name", period.alias("period"))
+    return named.select("request_id", *_QUESTION, "status", "company_name", period.alias("period"))
 
 
 def country_answers(submissions: DataFrame, facts: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ def similar_pairs(companies: DataFrame, edits: int = 1) -> DataFrame:
     formed only as the result is written, and those of a common name are spread over several tasks.
     """
     holders = _name_holders(companies)
-    cores = holders.select("core").distinct()
+    cores = materialize(holders.select("core").distinct())
     close = edit_distance_join(cores, cores.toDF("other_core"), edits).where(F.col("core") <= F.col("other_core"))
     others = holders.toDF("other_cik", "other_core")
     ends = ("cik", "other_cik")

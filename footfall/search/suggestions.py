@@ -36,7 +36,7 @@ def near_misses(submissions: DataFrame, companies: DataFrame, edits: int = 2, ke
     holders = materialize(top_per_group(_words(companies).distinct(), ["word"], ["cik"], keep))
     words = holders.where(F.col("rank") == 1).select("word")
     distances = (
-        edit_distance_join(unanswered.select("keyword").distinct(), words, edits)
+        edit_distance_join(materialize(unanswered.select("keyword").distinct()), words, edits)
         .join(holders, "word")
         .groupBy("keyword", "cik")
         .agg(F.min("distance").alias("distance"))

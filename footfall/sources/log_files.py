@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.functions.dates import LOG_FILE_SUFFIX
 from footfall.operators.joins import spread
 from footfall.sources.files import Folder, listing_settings, no_rows
 from footfall.sources.schemas import ACCESS_LOG, LOG_FIELDS, LOG_LINE
@@ -27,6 +28,11 @@ _LANDED_PREFIX = "file_name="
 _LANDED_OPTIONS = {"lineSep": "\n"}
 
 
+def log_file_name(day: date, suffix: str = LOG_FILE_SUFFIX) -> str:
+    """The name of a day's file, like ``log20160401.csv.gz``."""
+    return f"log{day.isoformat().replace('-', '')}{suffix}"
+
+
 def log_days(spark: SparkSession, folder: str) -> list[date]:
     """The days that have a file or a landed folder, even one without rows."""
     return sorted(set(_day_entries(spark, folder).values()))

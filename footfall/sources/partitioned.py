@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
@@ -127,7 +128,7 @@ class PartitionedTable:
         with session_settings(rows.sparkSession, _WRITE_SETTINGS):
             writer.partitionBy(self.partition_by).parquet(self.path)
 
-    @property
+    @cached_property
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
 

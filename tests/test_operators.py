@@ -56,8 +56,8 @@ def levenshtein(one, other):
     return row[-1]
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_edit_distance_join_misses_no_pair_of_any_length(spark, edits):
+@pytest.mark.parametrize(("edits", "longest_short"), [(1, None), (1, 96), (2, None), (2, 24)])
+def test_edit_distance_join_misses_no_pair_of_any_length(spark, edits, longest_short):
     chance = random.Random(edits)
 
     def mistyped(text):
@@ -70,7 +70,8 @@ def test_edit_distance_join_misses_no_pair_of_any_length(spark, edits):
     left, right = ({mistyped(text) for text in originals * 6} for _ in range(2))
     distances = [(a, b, levenshtein(a, b)) for a, b in product(left, right) if abs(len(a) - len(b)) <= edits]
 
-    found = edit_distance_join(table(spark, zip(left), "a string"), table(spark, zip(right), "b string"), edits)
+    sides = table(spark, zip(left), "a string"), table(spark, zip(right), "b string")
+    found = edit_distance_join(*sides, edits, longest_short)
     assert rows_of(found) == sorted(pair for pair in distances if pair[2] <= edits)
 
 
