@@ -142,12 +142,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
         job = _LOCATING_STREAMS[args.job](spark, args.target, *_lookups(spark, args, reused=True))
     else:
         job = _PLAIN_STREAMS[args.job](spark, args.target)
-    log = stream_log_files(spark, args.logs, args.files_per_batch)
-    if args.every:
-        job.start(log, args.every)
-        spark.streams.awaitAnyTermination()
-    else:
-        job.catch_up(log)
+    job.run(stream_log_files(spark, args.logs, args.files_per_batch), args.every)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -1,10 +1,9 @@
 """The input tables of one folder, and the tables that most jobs derive from them."""
 
-from collections.abc import Iterable
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.blocks import AddressIndex
@@ -12,11 +11,17 @@ from footfall.period import Period
 from footfall.plans.dimensions import check_cities, check_companies
 from footfall.plans.rollup import attach_country, counted_requests, locate_hits, parse_requests, roll_up
 from footfall.sources import schemas
+from footfall.sources.fact_store import fact_store
 from footfall.sources.log_files import log_file_name
+from footfall.sources.partitioned import PartitionedTable
 
 
 class Dataset:
-    """Lazy DataFrames over a folder that holds each table as ``<name>.parquet``, a file or a folder."""
+    """Lazy DataFrames over a folder that holds each table as ``<name>.parquet``, a file or a folder.
+
+    If the folder also holds a fact store named ``facts``, the facts are read from it. Otherwise
+    they are rolled up from the log.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -82,15 +87,21 @@ class Dataset:
         """The parsed requests that the facts count, each with its city and country."""
         return counted_requests(self.requests, self.index, self.locations)
 
+    @cached_property
+    def store(self) -> PartitionedTable | None:
+        """The folder's own fact store, if it has one."""
+        store = fact_store(self.spark, f"{self.folder}/facts")
+        return store if store.partitions() else None
+
     @cached_property
     def facts(self) -> DataFrame:
         """Requests per city, company and day."""
-        return roll_up(self.requests, self.index, self.locations)
+        return self.store.read() if self.store else roll_up(self.requests, self.index, self.locations)
 
     @cached_property
     def hits(self) -> DataFrame:
-        """The facts before they are summed. A job that only adds counts up saves a shuffle by taking these."""
-        return attach_country(locate_hits(self.requests, self.index), self.locations)
+        """The facts, possibly with several rows per key. Jobs that only add counts up save a shuffle with these."""
+        return self.facts if self.store else attach_country(locate_hits(self.requests, self.index), self.locations)
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -102,16 +113,15 @@ class Dataset:
         """Checked city centres, one row per city."""
         return check_cities(self.city_coordinates).accepted
 
-    def facts_in(self, period: Period) -> DataFrame:
-        """The facts of one period. File names sort like their days, so the scan skips the other days."""
-        return self._facts_of_files(F.col("file_name").between(log_file_name(period.start), log_file_name(period.end)))
-
-    def facts_on(self, days: Iterable[date]) -> DataFrame:
-        """The facts of some single days; the scan skips the others."""
-        return self._facts_of_files(F.col("file_name").isin([log_file_name(day) for day in days]))
-
-    def _facts_of_files(self, condition: Column) -> DataFrame:
-        return roll_up(parse_requests(self.log.where(condition)), self.index, self.locations)
+    def facts_in(self, days: Period | list[date]) -> DataFrame:
+        """The facts of some days. File names sort like their days, so a scan of the log skips the others."""
+        if self.store:
+            return self.store.read(days)
+        if isinstance(days, Period):
+            is_wanted = F.col("file_name").between(log_file_name(days.start), log_file_name(days.end))
+        else:
+            is_wanted = F.col("file_name").isin([log_file_name(day) for day in days])
+        return roll_up(parse_requests(self.log.where(is_wanted)), self.index, self.locations)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

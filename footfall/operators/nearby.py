@@ -6,7 +6,9 @@ city is linked to it as one unit, and only patches on the rim are opened into th
 """
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,48 +42,62 @@ def neighbourhoods(cities: DataFrame, distance_km: float, patches_per_reach: int
     """
     if distance_km < MIN_DISTANCE_KM:
         raise ValueError(f"distance_km must be at least {MIN_DISTANCE_KM}")
-    chord = chord_length(distance_km)
-    side = chord / patches_per_reach
-    # More than the cubes along one axis, with room for the neighbours of the outermost ones.
-    stride = 2 * math.ceil(1 / side) + 5
-
-    def cube_number(x, y, z):
-        return (x * stride + y) * stride + z
-
-    def in_reach(gaps: list[Column]) -> Column:
-        return sum(gap * gap for gap in gaps) <= chord * chord
-
-    # A cell is as wide as the reach, so all that a city reaches lies in the 27 cells around it.
-    steps = [F.floor(F.col(axis) / side) for axis in _AXES]
-    numbers = {
-        "patch": cube_number(*steps) - stride**3,
-        "cell": cube_number(*(F.floor(step / patches_per_reach) for step in steps)),
-        "point": F.monotonically_increasing_id(),
-    }
-    around = [cube_number(x, y, z) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
-    positions = cities.withColumns(unit_vector(F.col("lat"), F.col("lng"))).select("geoname_id", *_AXES)
-    # Patches have negative numbers and points don't. Storing the points fixes theirs for good.
-    points = materialize(positions.withColumns(numbers))
-
+    grid = _Grid(chord_length(distance_km), patches_per_reach)
+    # Storing the points fixes their numbers for good.
+    points = materialize(grid.place(cities))
     boxes = points.groupBy("cell", "patch").agg(
         *(F.min(axis).alias(f"low_{axis}") for axis in _AXES), *(F.max(axis).alias(f"high_{axis}") for axis in _AXES)
     )
     centres = spread(points, "geoname_id").select(
         F.col("geoname_id").alias("centre"),
         *(F.col(axis).alias(f"centre_{axis}") for axis in _AXES),
-        F.explode(F.transform(F.lit(around), lambda offset: F.col("cell") + offset)).alias("cell"),
+        F.explode(grid.cells_around(F.col("cell"))).alias("cell"),
     )
-    below = [F.col(f"low_{axis}") - F.col(f"centre_{axis}") for axis in _AXES]
-    above = [F.col(f"centre_{axis}") - F.col(f"high_{axis}") for axis in _AXES]
-    touches = in_reach([F.greatest(*gaps, F.lit(0.0)) for gaps in zip(below, above, strict=True)])
-    covers = in_reach([F.least(*gaps) for gaps in zip(below, above, strict=True)])
+    # Per axis, the larger of these is the way to the box around a patch, the smaller that to its far side.
+    gaps = [(F.col(f"low_{a}") - F.col(f"centre_{a}"), F.col(f"centre_{a}") - F.col(f"high_{a}")) for a in _AXES]
+    touches = grid.in_reach(F.greatest(*gap, F.lit(0.0)) for gap in gaps)
+    covers = grid.in_reach(F.least(*gap) for gap in gaps)
     near = centres.join(boxes, "cell").where(touches)
 
     whole = near.where(covers).select("centre", F.col("patch").alias("unit"), "patch")
     rim = (
         salted_join(near.where(~covers), points.drop("cell"), ["patch"], spread_by=["centre"])
-        .where(in_reach([F.col(axis) - F.col(f"centre_{axis}") for axis in _AXES]))
+        .where(grid.in_reach(F.col(axis) - F.col(f"centre_{axis}") for axis in _AXES))
         .select("centre", F.col("point").alias("unit"), "patch")
     )
     members = points.select("geoname_id", "patch", F.array("patch", "point").alias("units"))
     return Neighbourhoods(members, materialize(whole.union(rim)))
+
+
+class _Grid:
+    """Space cut into cells as wide as the reach, and each cell into patches."""
+
+    def __init__(self, chord: float, patches_per_cell: int):
+        self.chord = chord
+        self.patches_per_cell = patches_per_cell
+        self.patch_width = chord / patches_per_cell
+        # More than the patches along one axis, with room for the neighbours of the outermost ones.
+        self.stride = 2 * math.ceil(1 / self.patch_width) + 5
+
+    def place(self, cities: DataFrame) -> DataFrame:
+        """Each city's position, ``cell`` and ``patch``, and a number of its own that is no patch's."""
+        steps = [F.floor(F.col(axis) / self.patch_width) for axis in _AXES]
+        return cities.withColumns(unit_vector(F.col("lat"), F.col("lng"))).select(
+            "geoname_id",
+            *_AXES,
+            self._number(*(F.floor(step / self.patches_per_cell) for step in steps)).alias("cell"),
+            (self._number(*steps) - self.stride**3).alias("patch"),
+            F.monotonically_increasing_id().alias("point"),
+        )
+
+    def cells_around(self, cell: Column) -> Column:
+        """The 27 cells that hold all that a city in this cell can reach."""
+        offsets = [self._number(*steps) for steps in product((-1, 0, 1), repeat=3)]
+        return F.transform(F.lit(offsets), lambda offset: cell + offset)
+
+    def in_reach(self, differences: Iterable[Column]) -> Column:
+        """Whether a straight line with these differences along the axes is short enough."""
+        return sum(difference * difference for difference in differences) <= self.chord**2
+
+    def _number(self, x: Column | int, y: Column | int, z: Column | int) -> Column | int:
+        return (x * self.stride + y) * self.stride + z

@@ -4,49 +4,58 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.filters import with_values
+from footfall.operators.joins import spread
 from footfall.scratch import materialize, single_value
 from footfall.visitors.robots import DEFAULT_LIMITS, RobotLimits, robot_days
 
-_BASKET = ["ip", "date"]
-
 
 def frequent_sets(requests: DataFrame, min_baskets: int = 5, limits: RobotLimits = DEFAULT_LIMITS) -> DataFrame:
     """The pairs and triples of companies in at least ``min_baskets`` visitor days, with their support.
 
-    Robots' days are left out, so no basket exceeds the limit on a person's companies. Pairs are
-    formed only of frequent companies, and triples only of frequent pairs.
+    Robots' days are left out, so no basket exceeds the limit on a person's companies. Equal
+    baskets are expanded once, and triples are formed only of frequent pairs.
     """
-    items = materialize(
-        with_values(requests, *_BASKET, "cik")
-        .select(*_BASKET, "cik")
-        .distinct()
-        .join(robot_days(requests, limits), _BASKET, "left_anti")
-    )
-    all_baskets = single_value(items, F.count_distinct(*_BASKET))
 
     def frequent(occurrences: DataFrame, *members: str) -> DataFrame:
-        counts = occurrences.groupBy(*members).agg(F.count("*").alias("baskets"))
+        counts = occurrences.groupBy(*members).agg(F.sum("copies").alias("baskets"))
         return counts.where(F.col("baskets") >= min_baskets)
 
-    common_items = items.join(frequent(items, "cik"), "cik", "left_semi")
-    basket_pairs = materialize(_rising_pairs(common_items, _BASKET, "cik", into=("cik_a", "cik_b")))
+    baskets = _different_baskets(requests, limits)
+    basket_pairs = _rising_pairs(spread(baskets, "basket"), "cik_a", "cik_b")
     pairs = materialize(frequent(basket_pairs, "cik_a", "cik_b"))
 
-    common_pairs = basket_pairs.join(pairs, ["cik_a", "cik_b"], "left_semi")
-    basket_triples = _rising_pairs(common_pairs, [*_BASKET, "cik_a"], "cik_b", into=("cik_b", "cik_c"))
+    partners = (
+        basket_pairs.join(pairs, ["cik_a", "cik_b"], "left_semi")
+        .groupBy("basket", "copies", "cik_a")
+        .agg(F.sort_array(F.collect_list("cik_b")).alias("members"))
+    )
     closing_pairs = pairs.select(F.col("cik_a").alias("cik_b"), F.col("cik_b").alias("cik_c"))
-    triples = frequent(basket_triples.join(closing_pairs, ["cik_b", "cik_c"], "left_semi"), "cik_a", "cik_b", "cik_c")
-    support = F.try_divide("baskets", F.lit(all_baskets))
-    return triples.unionByName(pairs, allowMissingColumns=True).withColumn("support", support)
+    basket_triples = _rising_pairs(partners, "cik_b", "cik_c").join(closing_pairs, ["cik_b", "cik_c"], "left_semi")
+    sets = frequent(basket_triples, "cik_a", "cik_b", "cik_c").unionByName(pairs, allowMissingColumns=True)
+    return sets.withColumn("support", F.col("baskets") / F.lit(single_value(baskets, F.sum("copies"))))
+
+
+def _different_baskets(requests: DataFrame, limits: RobotLimits) -> DataFrame:
+    """Each different set of ``members`` that a person read in a day, with its ``copies`` and a number."""
+    visitor_day = ["ip", "date"]
+    return materialize(
+        with_values(requests, *visitor_day, "cik")
+        .select(*visitor_day, "cik")
+        .distinct()
+        .join(robot_days(requests, limits), visitor_day, "left_anti")
+        .groupBy(*visitor_day)
+        .agg(F.sort_array(F.collect_list("cik")).alias("members"))
+        .groupBy("members")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("basket", F.monotonically_increasing_id())
+    )
 
 
-def _rising_pairs(rows: DataFrame, group: list[str], column: str, into: tuple[str, str]) -> DataFrame:
-    """Within each small group, every value of ``column`` with every larger one."""
-    smaller, larger = into
-    later_values = F.slice("values", F.col("position") + 2, F.size("values"))
+def _rising_pairs(rows: DataFrame, smaller: str, larger: str) -> DataFrame:
+    """In place of each short, sorted list of ``members``, every member with every later one."""
+    later_members = F.slice("members", F.col("position") + 2, F.size("members"))
     return (
-        rows.groupBy(*group)
-        .agg(F.sort_array(F.collect_list(column)).alias("values"))
-        .select(*group, "values", F.posexplode("values").alias("position", smaller))
-        .select(*group, smaller, F.explode(later_values).alias(larger))
+        rows.select("*", F.posexplode("members").alias("position", smaller))
+        .withColumn(larger, F.explode(later_members))
+        .drop("members", "position")
     )

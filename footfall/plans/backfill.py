@@ -28,10 +28,15 @@ _LEDGER = "log_date date, attempts int, entry bigint, status string, problem str
 _log = logging.getLogger(__name__)
 
 
+class BackfillError(Exception):
+    """Some days had sound archives, yet the jobs that load them kept failing."""
+
+
 @dataclass(frozen=True)
 class _Outcome:
     status: str
     problem: str | None = None
+    job_broke: bool = False
 
 
 @dataclass(frozen=True)
@@ -56,18 +61,16 @@ class Backfill:
         """Do the days from ``first_date`` to ``last_date`` that aren't done; return the range's facts.
 
         A day gives no facts if it has no archive or any that is unsound. Such a day is tried
-        ``retries`` more times and then left for a later run; see :meth:`ledger`.
+        ``retries`` more times and then left for a later run; see :meth:`ledger`. Days that fail
+        for any other reason raise ``BackfillError``, once all the rest are done.
         """
         period = Period.parse(first_date, last_date)
         done = {day for (day,) in self.ledger().where(F.col("status") == DONE).select("log_date").collect()}
-        for step in batched((day for day in period if day not in done), self.days_per_step):
-            days = list(step)
-            for attempt in range(1, self.retries + 2):
-                outcomes = self._attempt(days, one_by_one=attempt > max(self.retries, 1))
-                self._record(outcomes, attempt)
-                days = [day for day in days if outcomes[day].status != DONE]
-                if not days:
-                    break
+        broken = []
+        for days in batched((day for day in period if day not in done), self.days_per_step):
+            broken += [str(day) for day, outcome in self._step(list(days)).items() if outcome.job_broke]
+        if broken:
+            raise BackfillError(f"could not load {', '.join(broken)}; the ledger holds the errors")
         return self.store.read(period)
 
     def ledger(self) -> DataFrame:
@@ -78,6 +81,17 @@ class Backfill:
         latest = F.max_by(F.struct("status", "attempts", "problem"), "entry")
         return entries.groupBy("log_date").agg(latest.alias("latest")).select("log_date", "latest.*")
 
+    def _step(self, days: list[date]) -> dict[date, _Outcome]:
+        """Try the days until all are done or the retries are used up; return the last attempt's outcomes."""
+        for attempt in range(1, self.retries + 2):
+            is_last_retry = attempt > max(self.retries, 1)
+            outcomes = self._attempt(days, one_by_one=is_last_retry)
+            self._record(outcomes, attempt)
+            days = [day for day in days if outcomes[day].status != DONE]
+            if not days:
+                break
+        return outcomes
+
     def _attempt(self, days: list[date], one_by_one: bool) -> dict[date, _Outcome]:
         """Verify the days' archives and load the sound days.
 
@@ -100,13 +114,16 @@ class Backfill:
             roll_up_days(self.store, self.log_folder, self.index, self.locations, days)
         except (Py4JJavaError, PySparkException) as error:
             _log.exception("Loading the days from %s to %s failed", days[0], days[-1])
-            return _Outcome(FAILED, str(error))
+            return _Outcome(FAILED, str(error), job_broke=True)
         return _Outcome(DONE)
 
     def _record(self, outcomes: dict[date, _Outcome], attempt: int) -> None:
         spark = self.store.spark
         # The ledger only gains files, so their number orders the entries without trusting a clock.
         entry = sum(name.endswith(".parquet") for name in Folder(spark, self.ledger_path).names())
-        rows = [{"log_date": day, "attempts": attempt, "entry": entry, **vars(outcomes[day])} for day in outcomes]
+        rows = [
+            {"log_date": day, "attempts": attempt, "entry": entry, "status": outcome.status, "problem": outcome.problem}
+            for day, outcome in outcomes.items()
+        ]
         entries = spark.createDataFrame(pa.Table.from_pylist(rows), _LEDGER)
         entries.coalesce(1).write.mode("append").parquet(self.ledger_path)

@@ -98,7 +98,9 @@ def batch_top_city_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_period(data: Dataset, period: Period) -> PartitionedTable:
-    """A scratch fact store in which the period's days have been rolled up."""
+    """The folder's fact store, or else a scratch one in which the period's days have been rolled up."""
+    if data.store:
+        return data.store
     store = fact_store(data.spark, scratch_folder(data.spark, "facts"))
     store.replace(data.facts_in(period))
     return store

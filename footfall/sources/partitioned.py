@@ -2,7 +2,6 @@
 
 import hashlib
 import json
-import uuid
 from collections.abc import Callable, Container, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -60,12 +59,8 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame, partitions: Container[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``partitions`` that get none."""
-        earlier_files = set(self.read(partitions).inputFiles())
-        self._write(rows, "dynamic")
-        if earlier_files:
-            stale_files = earlier_files.intersection(self.read(partitions).inputFiles())
-            for value in self._parse({file.split("/")[-2].partition("=")[2] for file in stale_files}):
-                self.put(value, no_rows(self.spark, self.schema))
+        self.finish_pending()
+        self._swap_in(rows, partitions)
 
     def put(self, partition: Partition, rows: DataFrame) -> None:
         """Make ``rows``, as they lie and without a shuffle, the whole of one partition."""
@@ -81,11 +76,11 @@ class PartitionedTable:
         """
         self.finish_pending()
         folder = Folder(self.spark, self.path)
-        load = uuid.uuid4().hex if load_id is None else hashlib.sha256(load_id.encode()).hexdigest()
-        if folder.has(f"{_APPLIED}/{load}"):
+        marker = load_id and f"{_APPLIED}/{hashlib.sha256(load_id.encode()).hexdigest()}"
+        if marker and folder.has(marker):
             return
         change(self.read(partitions)).to(self._fields).write.mode("overwrite").parquet(f"{self.path}/{_PENDING}")
-        folder.write_text(_TICKET, json.dumps({"load": load, "partitions": [str(value) for value in partitions]}))
+        folder.write_text(_TICKET, json.dumps({"marker": marker, "partitions": list(map(str, partitions))}))
         self.finish_pending()
 
     def merge(
@@ -109,13 +104,22 @@ class PartitionedTable:
         try:
             ticket = json.loads(folder.read_text(_TICKET))
         except json.JSONDecodeError:
-            # The run was stopped while it wrote the ticket, and so before it touched the table.
+            # The ticket is blank because its revision is complete, or cut short because it never began.
             return
-        marker = f"{_APPLIED}/{ticket['load']}"
-        if not folder.has(marker):
-            rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_PENDING}")
-            self.replace(rows, self._parse(ticket["partitions"]))
-            folder.write_text(marker, "")
+        rows = self.spark.read.schema(self.schema).parquet(f"{self.path}/{_PENDING}")
+        self._swap_in(rows, self._parse(ticket["partitions"]))
+        if ticket["marker"]:
+            folder.write_text(ticket["marker"], "")
+        folder.write_text(_TICKET, "")
+
+    def _swap_in(self, rows: DataFrame, partitions: Container[Partition]) -> None:
+        # Spark replaces only the partitions that get rows. Files that outlast the write show the others.
+        earlier_files = set(self.read(partitions).inputFiles())
+        self._write(rows, "dynamic")
+        if earlier_files:
+            stale_files = earlier_files.intersection(self.read(partitions).inputFiles())
+            for value in self._parse({file.split("/")[-2].partition("=")[2] for file in stale_files}):
+                self.put(value, no_rows(self.spark, self.schema))
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one among many tasks.

@@ -13,6 +13,11 @@ from footfall.streaming.log_stream import untimely_rows
 
 # No result waits for the watermark, so a batch without input would have nothing to publish.
 _STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+_WATCH_SECONDS = 10
+
+
+class OutOfOrderError(Exception):
+    """A job that needs the days in order was given an earlier day after a later one."""
 
 
 @dataclass
@@ -60,12 +65,18 @@ class StreamJob(ABC):
                 for name, writer in writers.items()
             ]
 
-    def catch_up(self, log: DataFrame) -> DataFrame:
-        """Process the files present now, batch by batch, and return the result."""
-        queries = self.start(log)
+    def run(self, log: DataFrame, every: str | None = None) -> DataFrame:
+        """:meth:`start` the job, watch it until it ends, and return the result.
+
+        Raises ``OutOfOrderError`` if a day came so late that the watermark turned its rows away.
+        """
+        queries = self.start(log, every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            running = queries
+            while running:
+                running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
+                if any(map(_turned_rows_away, queries)):
+                    raise OutOfOrderError(f"days arrived out of order; rebuild {self.folder} from the files in order")
         finally:
             for query in queries:
                 query.stop()
@@ -73,3 +84,7 @@ class StreamJob(ABC):
 
     def _table(self, schema: str, partition_by: str, *sort_by: str) -> PartitionedTable:
         return PartitionedTable(self.spark, f"{self.folder}/table", schema, partition_by, sort_by)
+
+
+def _turned_rows_away(query: StreamingQuery) -> bool:
+    return any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)

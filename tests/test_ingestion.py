@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 
 from footfall.plans import backfill
-from footfall.plans.backfill import Backfill
+from footfall.plans.backfill import Backfill, BackfillError
 from footfall.plans.daily import daily_rollup
 from footfall.plans.ingest import ingest_archives
 from footfall.sources.archives import land_archives, read_archives
@@ -147,7 +147,9 @@ def test_a_backfill_resumes_after_a_stop_and_redoes_only_open_days(job, tmp_path
 def test_a_day_that_breaks_the_rollup_fails_alone(job, tmp_path):
     unreadable = {"file_name=log20160229.csv.gz/archive=a0/part-0.txt.gz": b"no gzip"}
     save(tmp_path / "logs", unreadable)
-    assert rows_of(job.run("2016-02-29", "2016-03-01"), "date", "count") == [(date(2016, 3, 1), 2)]
+    with pytest.raises(BackfillError, match="2016-02-29"):
+        job.run("2016-02-29", "2016-03-01")
+    assert rows_of(job.store.read(), "date", "count") == [(date(2016, 3, 1), 2)]
     assert [row[1:3] for row in rows_of(job.ledger())] == [("failed", 3), ("done", 3)]
 
 

@@ -3,11 +3,14 @@
 from datetime import date
 
 from footfall.dataset import Dataset
+from footfall.geography.queries import audience_concentration
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period
 from footfall.plans.rollup import parse_requests, roll_up
 from footfall.plans.typed_log import write_typed_log
-from footfall.sources.schemas import ACCESS_LOG
+from footfall.reports.queries import country_totals
+from footfall.sources.fact_store import fact_store
+from footfall.sources.schemas import ACCESS_LOG, FACTS
 from tests.support import assert_same_rows, plan_of, request, rows_of, table
 
 DAY = date(2016, 3, 1)
@@ -46,6 +49,13 @@ def test_a_period_reaches_the_scan_of_the_log(spark, awkward_folder):
     assert "GreaterThanOrEqual(file_name,log20161001.csv.gz)" in plan
 
 
+def test_queries_need_no_log_where_the_facts_are_stored(spark, tmp_path):
+    facts = [(1, "42", 5, DAY, "NA"), (1, "42", 7, date(2016, 4, 1), "NA")]
+    fact_store(spark, str(tmp_path / "facts")).replace(table(spark, facts, FACTS))
+    assert rows_of(country_totals(spark, str(tmp_path), "2016-03-01", "2016-03-31")) == [("42", "NA", 5)]
+    assert rows_of(audience_concentration(spark, str(tmp_path)), "requests", "cities") == [(12, 1)]
+
+
 def test_typed_rows_and_the_quarantine_together_hold_the_log(spark, tmp_path):
     unusable = [(request(ip=None, cik=None), "no_visitor"), (request(time="noon"), "no_request_time")]
     write_typed_log(table(spark, [request("2016-01-01")], ACCESS_LOG), str(tmp_path))

@@ -62,7 +62,7 @@ def test_a_load_stopped_while_swapping_days_in_is_finished_by_the_next(spark, st
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(PartitionedTable, "replace", lose_a_day_and_stop)
+        patch.setattr(PartitionedTable, "_swap_in", lose_a_day_and_stop)
         add_facts(store, facts(spark, (MARCH_1, "42", 10)), "stopped")
 
     add_facts(store, facts(spark, (MARCH_1, "42", 100)), "another")

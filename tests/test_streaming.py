@@ -15,10 +15,13 @@ from footfall.dataset import Dataset
 from footfall.operators.blocks import AddressIndex
 from footfall.plans.rollup import parse_requests
 from footfall.sources.log_files import HEADER
+from footfall.sources.schemas import ACCESS_LOG
 from footfall.streaming.cities import DailyFacts, LocatingJob, MonthlyTopCities, NewCityAlerts
+from footfall.streaming.job import OutOfOrderError
 from footfall.streaming.log_stream import stream_log_files, stream_log_table
 from footfall.streaming.sessions import VisitorSessions
 from footfall.streaming.traffic import BurstAlerts, HourlyCompanyHits, UniqueRequests
+from tests.awkward import arrow_table
 from tests.support import csv_line, request, rows_of
 
 
@@ -120,9 +123,9 @@ def finished_jobs(spark, awkward_folder, inbox, tmp_path_factory, pool):
                     raise RuntimeError("stopped on purpose")
 
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            Stopping(data.spark, folder, *lookups).catch_up(stream_log_table(data.spark, inbox, 1))
+            Stopping(data.spark, folder, *lookups).run(stream_log_table(data.spark, inbox, 1))
         job = job_type(data.spark, folder, *lookups)
-        job.catch_up(stream_log_table(data.spark, inbox, 1))
+        job.run(stream_log_table(data.spark, inbox, 1))
         return job
 
     # The first stream of a process sets up its link to Python, which must not happen twice at once.
@@ -153,8 +156,18 @@ def test_a_late_row_in_the_next_days_file_joins_two_sessions(spark, tmp_path):
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(gzip.compress("\n".join(lines).encode()))
         job = VisitorSessions(spark, str(tmp_path / "job"))
-        sessions = job.catch_up(stream_log_files(spark, str(tmp_path / "logs"), files_per_batch=5))
+        sessions = job.run(stream_log_files(spark, str(tmp_path / "logs"), files_per_batch=5))
         return [(f"{start:%H:%M}", f"{end:%H:%M}", size) for _, start, end, size in rows_of(sessions)]
 
     assert deliver("log20160301.csv.gz", "22:00:00", "23:00:00") == [("22:00", "22:00", 1), ("23:00", "23:00", 1)]
     assert deliver("file_name=log20160302.csv.gz/archive=a1/part-0.txt.gz", "22:30:00") == [("22:00", "23:00", 3)]
+
+
+def test_a_day_that_comes_too_late_is_not_lost_in_silence(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    for number, day in enumerate(["2016-03-10", "2016-03-11", "2016-03-01"], start=1):
+        path = tmp_path / "inbox" / f"{day}.parquet"
+        pq.write_table(arrow_table([request(day)], ACCESS_LOG), path)
+        os.utime(path, (number, number))
+    with pytest.raises(OutOfOrderError):
+        BurstAlerts(spark, str(tmp_path / "job")).run(stream_log_table(spark, str(tmp_path / "inbox"), 1))
