@@ -20,17 +20,22 @@ class Dataset:
     """Lazy DataFrames over a folder that holds each table as ``<name>.parquet``, a file or a folder.
 
     If the folder also holds a fact store named ``facts``, the facts are read from it. Otherwise
-    they are rolled up from the log.
+    they are rolled up from the log. With ``days``, both the log and the facts hold only those.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, days: Period | list[date] | None = None):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
+        self.days = days
 
     @cached_property
     def log(self) -> DataFrame:
         """The access log: each request's ``file_name`` and its 15 text fields."""
-        return self._read("access_log", schemas.ACCESS_LOG)
+        log = self._read("access_log", schemas.ACCESS_LOG)
+        # File names sort like their days, and a condition on them lets the scan skip the other days.
+        if isinstance(self.days, Period):
+            return log.where(F.col("file_name").between(log_file_name(self.days.start), log_file_name(self.days.end)))
+        return log if self.days is None else log.where(F.col("file_name").isin(*map(log_file_name, self.days)))
 
     @cached_property
     def archives(self) -> DataFrame:
@@ -96,7 +101,7 @@ class Dataset:
     @cached_property
     def facts(self) -> DataFrame:
         """Requests per city, company and day."""
-        return self.store.read() if self.store else roll_up(self.requests, self.index, self.locations)
+        return self.store.read(self.days) if self.store else roll_up(self.requests, self.index, self.locations)
 
     @cached_property
     def hits(self) -> DataFrame:
@@ -113,15 +118,5 @@ class Dataset:
         """Checked city centres, one row per city."""
         return check_cities(self.city_coordinates).accepted
 
-    def facts_in(self, days: Period | list[date]) -> DataFrame:
-        """The facts of some days. File names sort like their days, so a scan of the log skips the others."""
-        if self.store:
-            return self.store.read(days)
-        if isinstance(days, Period):
-            is_wanted = F.col("file_name").between(log_file_name(days.start), log_file_name(days.end))
-        else:
-            is_wanted = F.col("file_name").isin([log_file_name(day) for day in days])
-        return roll_up(parse_requests(self.log.where(is_wanted)), self.index, self.locations)
-
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -19,7 +19,10 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal rows out by ``keys`` over all shuffle partitions, which Spark then won't merge again."""
+    """Deal rows out by ``keys`` over all shuffle partitions, which Spark then won't merge again.
+
+    The keys must differ from those of a grouping just before, or Spark drops this step as needless.
+    """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 

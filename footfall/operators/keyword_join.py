@@ -25,8 +25,7 @@ def keyword_join(keywords: DataFrame, named: DataFrame) -> DataFrame:
         "keyword", F.explode(_grams(F.col("piece"), F.col("width"))).alias("gram")
     )
     name_grams = materialize(
-        spread(named, *named.columns)
-        .withColumn("width", F.explode(F.lit(_GRAM_WIDTHS)))
+        spread(named.withColumn("width", F.explode(F.lit(_GRAM_WIDTHS))), *named.columns, "width")
         .select(*named.columns, F.explode(_grams(F.col("name"), F.col("width"))).alias("gram"))
         .join(keyword_grams, "gram", "left_semi")
     )

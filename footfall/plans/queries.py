@@ -78,7 +78,7 @@ def restatement_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that the corrected files would add, remove or change."""
     data = Dataset(spark, data_dir)
     restatement = Restatement.from_issues(data.reissued_lines, data.index, data.locations)
-    return restatement.differences(data.facts_in(restatement.days))
+    return restatement.differences(Dataset(spark, data_dir, restatement.days).facts)
 
 
 def merge_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:

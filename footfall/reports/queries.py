@@ -18,15 +18,14 @@ def company_report(
     spark: SparkSession, data_dir: str, cik: str = defaults.COMPANY, start: str = "2016-10-01", end: str = "2016-10-31"
 ) -> DataFrame:
     """One company's name, totals per country and top 20 cities for a period."""
-    data = Dataset(spark, data_dir)
-    store = _store_period(data, Period.parse(start, end))
-    return company.company_report(store, data.companies, data.cities, cik, start, end)
+    data = Dataset(spark, data_dir, Period.parse(start, end))
+    return company.company_report(_filled_store(data), data.companies, data.cities, cik, start, end)
 
 
 def country_totals(spark: SparkSession, data_dir: str, start: str = "2016-01-01", end: str = "2016-01-31") -> DataFrame:
     """Every company's totals per country for a period."""
     period = Period.parse(start, end)
-    return company.country_totals(_store_period(Dataset(spark, data_dir), period).read(period))
+    return company.country_totals(_filled_store(Dataset(spark, data_dir, period)).read(period))
 
 
 def top_cities(
@@ -37,16 +36,16 @@ def top_cities(
     end: str = defaults.LAST_DAY,
 ) -> DataFrame:
     """One company's top 20 cities for a period, with coordinates, straight from the log."""
-    data = Dataset(spark, data_dir)
-    return company.top_cities(data.facts_in(Period.parse(start, end)).where(F.col("cik") == cik), data.cities)
+    data = Dataset(spark, data_dir, Period.parse(start, end))
+    return company.top_cities(data.hits.where(F.col("cik") == cik), data.cities)
 
 
 def top_cities_per_company(
     spark: SparkSession, data_dir: str, start: str = defaults.FIRST_DAY, end: str = defaults.LAST_DAY
 ) -> DataFrame:
     """Every company's top 20 cities for a period, with coordinates."""
-    data = Dataset(spark, data_dir)
-    return company.top_cities(data.facts_in(Period.parse(start, end)), data.cities)
+    data = Dataset(spark, data_dir, Period.parse(start, end))
+    return company.top_cities(data.hits, data.cities)
 
 
 def sql_city_totals(
@@ -63,8 +62,9 @@ def export_reports_json(
     spark: SparkSession, data_dir: str, start: str = defaults.FIRST_DAY, end: str = defaults.LAST_DAY
 ) -> DataFrame:
     """Write every company's report as a JSON record, and return the records as read back."""
-    data, period = Dataset(spark, data_dir), Period.parse(start, end)
-    records = company.report_records(data.facts_in(period), data.companies, data.cities, period)
+    period = Period.parse(start, end)
+    data = Dataset(spark, data_dir, period)
+    records = company.report_records(data.hits, data.companies, data.cities, period)
     return write_json(records, scratch_folder(spark, "reports"))
 
 
@@ -97,10 +97,10 @@ def batch_top_city_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.city_answers(data.report_requests, data.hits, data.cities)
 
 
-def _store_period(data: Dataset, period: Period) -> PartitionedTable:
-    """The folder's fact store, or else a scratch one in which the period's days have been rolled up."""
+def _filled_store(data: Dataset) -> PartitionedTable:
+    """The folder's fact store, or else a scratch one in which the dataset's days have been rolled up."""
     if data.store:
         return data.store
     store = fact_store(data.spark, scratch_folder(data.spark, "facts"))
-    store.replace(data.facts_in(period))
+    store.replace(data.facts)
     return store

@@ -30,8 +30,8 @@ def keyword_country_totals(
     end: str = defaults.LAST_DAY,
 ) -> DataFrame:
     """Which countries request the group of companies that a keyword finds."""
-    data = Dataset(spark, data_dir)
-    return keywords.group_country_totals(data.facts_in(Period.parse(start, end)), data.companies, keyword)
+    data = Dataset(spark, data_dir, Period.parse(start, end))
+    return keywords.group_country_totals(data.hits, data.companies, keyword)
 
 
 def fuzzy_company_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

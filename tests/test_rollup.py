@@ -45,7 +45,7 @@ def test_the_rollup_reads_four_columns_and_shuffles_once(spark, awkward_folder,
 
 
 def test_a_period_reaches_the_scan_of_the_log(spark, awkward_folder):
-    plan = plan_of(Dataset(spark, awkward_folder).facts_in(Period.parse("2016-10-01", "2016-10-31")))
+    plan = plan_of(Dataset(spark, awkward_folder, Period.parse("2016-10-01", "2016-10-31")).facts)
     assert "GreaterThanOrEqual(file_name,log20161001.csv.gz)" in plan
 
 
