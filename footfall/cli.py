@@ -22,7 +22,7 @@ from footfall.sources import schemas
 from footfall.sources.database import FACT_TABLE, Database, append_facts
 from footfall.sources.delimited import read_locations, read_networks
 from footfall.sources.fact_store import fact_store
-from footfall.sources.files import read_published, write_table
+from footfall.sources.files import read_published
 from footfall.sources.json_records import as_json, write_json
 from footfall.streaming.cities import DailyFacts, MonthlyTopCities, NewCityAlerts
 from footfall.streaming.log_stream import stream_log_files
@@ -60,7 +60,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     if rows is None:
         return
     if args.out:
-        write_table(rows, args.out)
+        rows.write.parquet(args.out)
     else:
         for (record,) in as_json(rows).toLocalIterator():
             print(record)
@@ -181,7 +181,7 @@ def _binding(text: str) -> tuple[str, str]:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description="Analytics of the access log of company filings.")
     parser.add_argument("--master", help="Spark master; by default, spark-submit decides")
-    parser.add_argument("--out", help="write the resulting rows to this Parquet folder instead of printing them")
+    parser.add_argument("--out", help="write the resulting rows to this new Parquet folder instead of printing them")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def add(name: str, command: Callable, *paths: str, period: bool = False) -> argparse.ArgumentParser:

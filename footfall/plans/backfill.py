@@ -15,7 +15,8 @@ from footfall.functions.dates import is_among
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period
 from footfall.plans.daily import roll_up_days
-from footfall.sources.archives import STORED, archive_day, inspect_archives, land_archives, read_archives
+from footfall.scratch import scratch_folder
+from footfall.sources.archives import STORED, inspect_archives, land_archives, read_archives
 from footfall.sources.files import Folder, no_rows
 from footfall.sources.partitioned import PartitionedTable
 
@@ -45,7 +46,7 @@ class Backfill:
 
     Days go ``days_per_step`` at a time, each step as a few Spark jobs over all its days. A step's
     outcome is added to the ledger once its facts are stored, and a later run skips the days that
-    the ledger calls done. Redoing an unrecorded step only replaces what it wrote before.
+    the ledger calls done. Redoing an unrecorded step lands and counts nothing twice.
     """
 
     archive_folder: str
@@ -99,18 +100,19 @@ class Backfill:
         its days one by one, so that a day which breaks a Spark job fails alone.
         """
         archives = read_archives(self.store.spark, self.archive_folder, days)
+        findings = inspect_archives(archives, scratch_folder(self.store.spark, "findings"))
         problem = F.when(F.col("status") != STORED, F.concat_ws(": ", "status", "archive_path"))
-        problems = dict(inspect_archives(archives).groupBy("log_date").agg(F.min(problem)).collect())
+        problems = dict(findings.groupBy("log_date").agg(F.min(problem)).collect())
         outcomes = dict.fromkeys(days, _Outcome(MISSING))
         outcomes |= {day: _Outcome(FAILED, problem) for day, problem in problems.items() if problem}
         sound = sorted(day for day, problem in problems.items() if not problem)
         for group in batched(sound, 1 if one_by_one else len(days)):
-            outcomes |= dict.fromkeys(group, self._load(archives, list(group)))
+            outcomes |= dict.fromkeys(group, self._load(archives, findings, list(group)))
         return outcomes
 
-    def _load(self, archives: DataFrame, days: list[date]) -> _Outcome:
+    def _load(self, archives: DataFrame, findings: DataFrame, days: list[date]) -> _Outcome:
         try:
-            land_archives(archives.where(is_among(archive_day(F.col("archive_path")), days)), self.log_folder)
+            land_archives(archives, findings.where(is_among(F.col("log_date"), days)), self.log_folder)
             roll_up_days(self.store, self.log_folder, self.index, self.locations, days)
         except (Py4JJavaError, PySparkException) as error:
             _log.exception("Loading the days from %s to %s failed", days[0], days[-1])

@@ -68,10 +68,18 @@ class TemporaryFolder(Folder):
         self._system.cancelDeleteOnExit(self._location)
 
 
-def listing_settings(spark: SparkSession) -> AbstractContextManager[None]:
-    """Settings under which Spark lists many folders with one task per core, not one per folder."""
-    cores = spark.sparkContext.defaultParallelism
-    return session_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
+def many_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that lists, reads or writes many files, which may well be small.
+
+    By default Spark lists with one task per folder, reads only 32 files in a task, and leaves
+    a small load to one task however many files it has to write.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    }
+    return session_settings(spark, settings)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

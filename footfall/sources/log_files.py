@@ -1,31 +1,29 @@
-"""The access log as gzip CSV: a header, then lines of 15 text fields bound by position.
+"""The access log as gzip CSV: lines of 15 text fields, bound by position.
 
-In a log folder, a day is either one file ``logYYYYMMDD.csv.gz`` or a landed folder
-``file_name=logYYYYMMDD.csv.gz`` of parts that each begin with a header. Gzip can't be split, so
-parts are what lets many tasks read a large day.
+In a log folder, a day is either one file ``logYYYYMMDD.csv.gz`` that begins with a header, or a
+landed folder ``file_name=logYYYYMMDD.csv.gz`` whose parts hold data lines only. Gzip can't be
+split, so parts are what lets many tasks read a large day.
 """
 
 import re
-from collections.abc import Container, Mapping
+from collections.abc import Container, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import LOG_FILE_SUFFIX
-from footfall.operators.joins import spread
-from footfall.sources.files import Folder, listing_settings, no_rows
+from footfall.sources.files import Folder, many_files, no_rows
 from footfall.sources.schemas import ACCESS_LOG, LOG_FIELDS, LOG_LINE
 
-HEADER = ",".join(LOG_FIELDS)
 ISSUE_KEY = ("file_name", "issued_at")
-LINES_PER_PART = 2_000_000
 
 # Short lines are padded with nulls and extra fields ignored, even a junk line's many thousands.
-CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "250000"}
+_LINE_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "250000"}
+DAY_FILE_OPTIONS = {**_LINE_OPTIONS, "header": "true"}
+PART_OPTIONS = {**_LINE_OPTIONS, "header": "false", "lineSep": "\n"}
 
 _LANDED_PREFIX = "file_name="
-_LANDED_OPTIONS = {"lineSep": "\n"}
 
 
 def log_file_name(day: date, suffix: str = LOG_FILE_SUFFIX) -> str:
@@ -48,45 +46,42 @@ def read_log_files(
     names = [name for name, day in _day_entries(spark, folder).items() if days is None or day in days]
     files = [f"{folder}/{name}" for name in names if not name.startswith(_LANDED_PREFIX)]
     landed = [f"{folder}/{name}" for name in names if name.startswith(_LANDED_PREFIX)]
-    options = {"header": "true", **CSV_OPTIONS, **(dialect or {})}
     log = no_rows(spark, ACCESS_LOG)
-    with listing_settings(spark):
+    with many_files(spark):
         if files:
-            rows = spark.read.options(**options).csv(files, LOG_LINE)
+            rows = spark.read.options(**{**DAY_FILE_OPTIONS, **(dialect or {})}).csv(files, LOG_LINE)
             log = log.union(rows.select("_metadata.file_name", *LOG_FIELDS))
         if landed:
-            rows = spark.read.options(**(_LANDED_OPTIONS | options), basePath=folder).csv(landed, ACCESS_LOG)
+            rows = spark.read.options(**{**PART_OPTIONS, **(dialect or {})}, basePath=folder).csv(landed, ACCESS_LOG)
             log = log.union(rows.select("file_name", *LOG_FIELDS))
     return log
 
 
 def parse_issue_lines(lines: DataFrame) -> DataFrame:
     """``file_name``, ``issued_at`` and the log fields of corrected files that come as numbered lines."""
-    fields = F.from_csv("line", LOG_LINE, CSV_OPTIONS)
+    fields = F.from_csv("line", LOG_LINE, _LINE_OPTIONS)
     return _data_lines(lines).select(*ISSUE_KEY, F.inline(F.array(fields)))
 
 
-def land_issues(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
+def write_parts(lines: DataFrame, folder: str, partition_by: Sequence[str], records_per_part: int = 0) -> None:
+    """Write a text column as gzip parts, replacing only the subfolders that get any.
+
+    Spark's CSV writer would quote a raw line anew, so the text writer passes it on byte for byte.
+    """
+    writer = lines.write.mode("overwrite").options(partitionOverwriteMode="dynamic", maxRecordsPerFile=records_per_part)
+    with many_files(lines.sparkSession):
+        writer.partitionBy(*partition_by).text(folder, compression="gzip")
+
+
+def land_issues(lines: DataFrame, folder: str) -> None:
     """Write corrected files that come as numbered lines as gzip CSV, in one folder per issue."""
-    part_key = [*ISSUE_KEY, "part"]
-    body = _data_lines(lines).withColumn("part", F.floor(F.col("line_no") / lines_per_part))
-    # Every issue gets a first part, so that one without data lines is still on record.
-    parts = body.select(*part_key).union(lines.select(*ISSUE_KEY, F.lit(0))).distinct()
-    (
-        spread(body.unionByName(parts.withColumn("line", F.lit(HEADER)), allowMissingColumns=True), *part_key)
-        .sortWithinPartitions(*part_key, F.asc_nulls_first("line_no"))
-        .select(*part_key, "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*part_key)
-        .text(folder, compression="gzip")
-    )
+    write_parts(_data_lines(lines).select(*ISSUE_KEY, "line").hint("rebalance", *ISSUE_KEY), folder, ISSUE_KEY)
 
 
 def read_issues(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``issued_at`` and the log fields of the files that :func:`land_issues` wrote."""
-    reader = spark.read.options(header="true", **CSV_OPTIONS, **_LANDED_OPTIONS)
-    with listing_settings(spark):
+    reader = spark.read.options(**PART_OPTIONS)
+    with many_files(spark):
         return reader.csv(folder, f"issued_at timestamp_ntz, {ACCESS_LOG}").select(*ISSUE_KEY, *LOG_FIELDS)
 
 

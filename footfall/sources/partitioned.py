@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, StructType
 
 from footfall.scratch import materialized
-from footfall.session import session_settings
-from footfall.sources.files import Folder, listing_settings, no_rows
+from footfall.sources.files import Folder, many_files, no_rows
 
 Partition = date | int
 
@@ -21,9 +20,6 @@ _PENDING = "_pending/rows"
 _TICKET = f"{_PENDING}/_ticket"
 _APPLIED = "_applied"
 
-# Each file costs about the same to open, so even a small load is written by all cores.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -49,7 +45,7 @@ class PartitionedTable:
         folders = [self._folder_of(value) for value in self.partitions() if partitions is None or value in partitions]
         if not folders:
             return no_rows(self.spark, self.schema)
-        with listing_settings(self.spark):
+        with many_files(self.spark):
             rows = self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
         return rows.select(*self._fields.names)
 
@@ -129,7 +125,7 @@ class PartitionedTable:
             .sortWithinPartitions(self.partition_by, *self.sort_by)
         )
         writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        with session_settings(rows.sparkSession, _WRITE_SETTINGS):
+        with many_files(rows.sparkSession):
             writer.partitionBy(self.partition_by).parquet(self.path)
 
     @cached_property

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import days_late, epoch_second, file_day, moment_at, request_time
 from footfall.operators.filters import computed_once
-from footfall.sources.log_files import CSV_OPTIONS
+from footfall.sources.log_files import DAY_FILE_OPTIONS, PART_OPTIONS
 from footfall.sources.schemas import ACCESS_LOG, LOG_FIELDS, LOG_LINE
 
 # A day's file may end with a request from the first second of the day before, after one from its
@@ -15,10 +15,13 @@ _MAX_DISORDER = "2 days"
 
 def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Follow a folder of gzip CSV logs, whole days or landed parts, in the order in which they appear."""
-    options = {"header": "true", "recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
-    rows = spark.readStream.options(**options, **CSV_OPTIONS).csv(folder, LOG_LINE)
-    file_name = F.regexp_extract("_metadata.file_path", r"[/=](log\d{8}\.csv\.gz)(?:/|$)", 1)
-    return rows.select(file_name.alias("file_name"), *LOG_FIELDS)
+    file_name = F.regexp_extract("_metadata.file_path", r"[/=](log\d{8}\.csv\.gz)(?:/|$)", 1).alias("file_name")
+
+    def follow(names: str, options: dict[str, str]) -> DataFrame:
+        source = {"pathGlobFilter": names, "recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
+        return spark.readStream.options(**source, **options).csv(folder, LOG_LINE).select(file_name, *LOG_FIELDS)
+
+    return follow("log*.csv.gz", DAY_FILE_OPTIONS).union(follow("part-*", PART_OPTIONS))
 
 
 def stream_log_table(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

@@ -6,8 +6,7 @@ import zipfile
 import pytest
 
 from footfall.cli import main
-from footfall.sources.log_files import HEADER
-from tests.support import csv_line, request
+from tests.support import HEADER, csv_line, request
 
 
 @pytest.fixture

@@ -11,10 +11,11 @@ from footfall.plans import backfill
 from footfall.plans.backfill import Backfill, BackfillError
 from footfall.plans.daily import daily_rollup
 from footfall.plans.ingest import ingest_archives
-from footfall.sources.archives import land_archives, read_archives
+from footfall.sources.archives import PartSizes, inspect_archives, land_archives, read_archives
 from footfall.sources.fact_store import fact_store
-from footfall.sources.log_files import HEADER, read_log_files
-from tests.support import csv_line, request, rows_of
+from footfall.sources.log_files import read_log_files
+from footfall.sources.partitioned import PartitionedTable
+from tests.support import HEADER, csv_line, request, rows_of
 
 LINE = csv_line(request())
 
@@ -64,20 +65,40 @@ def test_sound_archives_land_and_the_others_are_reported(spark, tmp_path):
             ("name/log20160230.zip", None, "bad_name", None, None),
             ("other day/log20160303.zip", date(2016, 3, 3), "no_log", None, None),
         ]
-        assert sorted(landed_parts(logs)) == [[HEADER], [HEADER, LINE, "", "junk é", LINE], [HEADER, "short,line"]]
+        assert list(map(sorted, landed_parts(logs))) == [["", LINE, LINE, "junk é", "short,line"], [""]]
 
 
 def test_a_large_log_lands_in_parts_without_losing_a_line(spark, tmp_path):
     lines = [f"caller {number:04}" for number in range(500)]
     folder = save(tmp_path / "zips", {"log20160301.zip": archive("20160301", "\r\n".join([HEADER, *lines]))})
 
-    land_archives(read_archives(spark, folder), str(tmp_path / "logs"), block_bytes=246, blocks_per_part=4)
+    archives = read_archives(spark, folder)
+    findings = inspect_archives(archives, str(tmp_path / "report"))
+    sizes = PartSizes(block_bytes=246, blocks_per_part=4, large_lines=100)
+    land_archives(archives, findings, str(tmp_path / "logs"), sizes)
 
     parts = landed_parts(tmp_path / "logs")
-    assert len(parts) > 3 and all(part[0] == HEADER for part in parts)
+    assert len(parts) > 3 and sorted(line for part in parts for line in part) == lines
     assert rows_of(read_log_files(spark, str(tmp_path / "logs")), "ip") == list(zip(lines))
 
 
+def test_later_archives_add_to_a_day_even_after_a_stopped_run(spark, tmp_path, monkeypatch):
+    def ingest(folder, *feeds, day="20160301"):
+        files = {f"{feed}/log{day}.zip": archive(day, f"{HEADER}\n{feed}") for feed in feeds}
+        ingest_archives(spark, save(tmp_path / folder, files), str(tmp_path / "logs"), str(tmp_path / "report"))
+
+    def stop_before_the_register(self, rows):
+        raise KeyboardInterrupt
+
+    ingest("monday", "a")
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(PartitionedTable, "replace", stop_before_the_register)
+        ingest("tuesday", "b")
+    ingest("other day", "d", day="20160302")
+    ingest("tuesday", "b", "c")
+    assert rows_of(read_log_files(spark, str(tmp_path / "logs")), "ip") == [("a",), ("b",), ("c",), ("d",)]
+
+
 def test_daily_files_are_read_by_position_however_dirty(spark, tmp_path):
     lines = ["other,header", 'a,"b,c",,""', "", " a ", HEADER + ",extra", "x" + "," * 30_000, 'un"closed,"quote']
     folder = save(tmp_path, {"log20160301.csv.gz": gzip.compress("\r\n".join(lines).encode()), "notes.txt": b"a\nb"})
@@ -145,7 +166,7 @@ def test_a_backfill_resumes_after_a_stop_and_redoes_only_open_days(job, tmp_path
 
 
 def test_a_day_that_breaks_the_rollup_fails_alone(job, tmp_path):
-    unreadable = {"file_name=log20160229.csv.gz/archive=a0/part-0.txt.gz": b"no gzip"}
+    unreadable = {"file_name=log20160229.csv.gz/delivery=0/part-0.txt.gz": b"no gzip"}
     save(tmp_path / "logs", unreadable)
     with pytest.raises(BackfillError, match="2016-02-29"):
         job.run("2016-02-29", "2016-03-01")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from footfall.dataset import Dataset
 from footfall.operators.blocks import AddressIndex
 from footfall.plans.rollup import parse_requests
-from footfall.sources.log_files import HEADER
 from footfall.sources.schemas import ACCESS_LOG
 from footfall.streaming.cities import DailyFacts, LocatingJob, MonthlyTopCities, NewCityAlerts
 from footfall.streaming.job import OutOfOrderError
@@ -22,7 +21,7 @@ from footfall.streaming.log_stream import stream_log_files, stream_log_table
 from footfall.streaming.sessions import VisitorSessions
 from footfall.streaming.traffic import BurstAlerts, HourlyCompanyHits, UniqueRequests
 from tests.awkward import arrow_table
-from tests.support import csv_line, request, rows_of
+from tests.support import HEADER, csv_line, request, rows_of
 
 
 def is_timely(row):
@@ -150,8 +149,8 @@ def test_untimely_rows_are_set_aside_unchanged(spark, finished_jobs, truth, job_
 
 
 def test_a_late_row_in_the_next_days_file_joins_two_sessions(spark, tmp_path):
-    def deliver(name, *times):
-        lines = [HEADER, *(csv_line(request("2016-03-01", time=time)) for time in times)]
+    def deliver(name, *times, header=()):
+        lines = [*header, *(csv_line(request("2016-03-01", time=time)) for time in times)]
         path = tmp_path / "logs" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_bytes(gzip.compress("\n".join(lines).encode()))
@@ -159,8 +158,9 @@ def test_a_late_row_in_the_next_days_file_joins_two_sessions(spark, tmp_path):
         sessions = job.run(stream_log_files(spark, str(tmp_path / "logs"), files_per_batch=5))
         return [(f"{start:%H:%M}", f"{end:%H:%M}", size) for _, start, end, size in rows_of(sessions)]
 
-    assert deliver("log20160301.csv.gz", "22:00:00", "23:00:00") == [("22:00", "22:00", 1), ("23:00", "23:00", 1)]
-    assert deliver("file_name=log20160302.csv.gz/archive=a1/part-0.txt.gz", "22:30:00") == [("22:00", "23:00", 3)]
+    apart = deliver("log20160301.csv.gz", "22:00:00", "23:00:00", header=[HEADER])
+    assert apart == [("22:00", "22:00", 1), ("23:00", "23:00", 1)]
+    assert deliver("file_name=log20160302.csv.gz/delivery=1/part-0.txt.gz", "22:30:00") == [("22:00", "23:00", 3)]
 
 
 def test_a_day_that_comes_too_late_is_not_lost_in_silence(spark, tmp_path):
