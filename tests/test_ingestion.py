@@ -11,7 +11,7 @@ from footfall.plans import backfill
 from footfall.plans.backfill import Backfill, BackfillError
 from footfall.plans.daily import daily_rollup
 from footfall.plans.ingest import ingest_archives
-from footfall.sources.archives import PartSizes, inspect_archives, land_archives, read_archives
+from footfall.sources.archives import inspect_archives, land_archives, read_archives
 from footfall.sources.fact_store import fact_store
 from footfall.sources.log_files import read_log_files
 from footfall.sources.partitioned import PartitionedTable
@@ -74,8 +74,7 @@ def test_a_large_log_lands_in_parts_without_losing_a_line(spark, tmp_path):
 
     archives = read_archives(spark, folder)
     findings = inspect_archives(archives, str(tmp_path / "report"))
-    sizes = PartSizes(block_bytes=246, blocks_per_part=4, large_lines=100)
-    land_archives(archives, findings, str(tmp_path / "logs"), sizes)
+    land_archives(archives, findings, str(tmp_path / "logs"), block_bytes=12)
 
     parts = landed_parts(tmp_path / "logs")
     assert len(parts) > 3 and sorted(line for part in parts for line in part) == lines
