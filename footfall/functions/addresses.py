@@ -30,11 +30,9 @@ def address_number(address: Column, is_valid: Column | None = None) -> Column:
 
     A caller that has already checked the text can pass the outcome as ``is_valid``.
     """
-    first, first_two, first_three = (F.substring_index(address, ".", count) for count in (1, 2, 3))
-    number = first.cast("long")
-    for beginning in (first_two, first_three, address):
-        number = number * 256 + F.substring_index(beginning, ".", -1).cast("long")
-    return F.when(is_address(address) if is_valid is None else is_valid, number)
+    checked = F.when(is_address(address) if is_valid is None else is_valid, address)
+    octets = F.split(checked, r"\.").cast("array<bigint>")
+    return ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3]
 
 
 def prefix_length(network: Column) -> Column:

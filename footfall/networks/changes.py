@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.blocks import CELL_BITS, cut_ranges, join_ranges, parse_blocks, valid_blocks
-from footfall.operators.joins import broadcast_if_small
+from footfall.operators.blocks import join_holding_blocks, parse_blocks, valid_blocks
 from footfall.plans.rollup import attach_country, count_by_address, total_by
-from footfall.scratch import materialize
 from footfall.sources.files import Checked
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.schemas import FACT_COLUMNS, FACT_KEY
@@ -85,11 +83,11 @@ def roll_up_as_of(requests: DataFrame, history: DataFrame, locations: DataFrame)
     Requests are counted per address first. Each count then meets at most 33 blocks, one per
     prefix length, and the longest gives the city.
     """
-    cells = materialize(cut_ranges(valid_blocks(history), CELL_BITS, "cell").drop("network"))
     day, start, end = F.col("date"), F.col("valid_from"), F.col("valid_to")
     in_force = (start.isNull() | (start <= day)) & (end.isNull() | (day < end))
     located = (
-        join_ranges(count_by_address(requests), broadcast_if_small(cells), "inner", also=in_force)
+        join_holding_blocks(count_by_address(requests), valid_blocks(history).drop("network"))
+        .where(in_force)
         .groupBy("date", "address", "cik", "count")
         .agg(F.max_by("geoname_id", "prefix_len").alias("geoname_id"))
     )

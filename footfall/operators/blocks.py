@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.addresses import address_number, block_size, prefix_length
 from footfall.operators.filters import computed_once
+from footfall.operators.joins import broadcast_if_small
 from footfall.scratch import materialize
 
 # Nesting is resolved within shards of 2**16 addresses, which cannot hold more than 2**17 blocks.
@@ -34,18 +35,6 @@ def valid_blocks(networks: DataFrame) -> DataFrame:
     return parse_blocks(networks).where(F.col("reason").isNull()).drop("reason")
 
 
-def cut_ranges(ranges: DataFrame, bits: int, name: str) -> DataFrame:
-    """Cut address ranges at every multiple of ``2**bits``, numbering the pieces in column ``name``."""
-    pieces = F.sequence(F.shiftright("first_address", bits), F.shiftright("last_address", bits))
-    start = F.shiftleft(name, bits)
-    return ranges.withColumn(name, F.explode(pieces)).withColumns(
-        {
-            "first_address": F.greatest("first_address", start),
-            "last_address": F.least("last_address", start + (2**bits - 1)),
-        }
-    )
-
-
 def disjoint_ranges(blocks: DataFrame) -> DataFrame:
     """Turn nested blocks into ranges that don't overlap, each owned by its innermost block.
 
@@ -56,7 +45,7 @@ def disjoint_ranges(blocks: DataFrame) -> DataFrame:
     """
     opening = F.struct(F.col("first_address").alias("position"), F.lit(1).alias("step"))
     closing = F.struct((F.col("last_address") + 1).alias("position"), F.lit(-1).alias("step"))
-    edges = cut_ranges(blocks, SHARD_BITS, "shard").select(
+    edges = _cut_ranges(blocks, SHARD_BITS, "shard").select(
         "shard", "prefix_len", "network", "geoname_id", F.inline(F.array(opening, closing))
     )
     order = ["position", "step", "prefix_len", "geoname_id"]
@@ -80,19 +69,31 @@ def disjoint_ranges(blocks: DataFrame) -> DataFrame:
     )
 
 
-def join_ranges(rows: DataFrame, cells: DataFrame, how: str, also: Column | None = None) -> DataFrame:
-    """Join rows to the ranges that hold their ``address``, as an equi-join on the address's cell.
+def join_holding_blocks(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Join rows to all the blocks that hold their ``address``, where ``blocks`` may nest and repeat.
 
-    ``cells`` comes from ``cut_ranges(ranges, CELL_BITS, "cell")``; ``also`` is a further condition.
+    A block is filed under cells that suit its width, sixteen at most, and an address is looked up
+    once in cells of each size.
     """
-    number = F.col("address_number")
-    holds = (F.shiftright(number, CELL_BITS) == F.col("cell")) & number.between(
-        F.col("first_address"), F.col("last_address")
+    # The cells for blocks of /16 and longer, of /8 to /15, and of /0 to /7.
+    sizes = [CELL_BITS, CELL_BITS + 8, CELL_BITS + 16]
+    size_for_block = F.lit(sizes)[F.greatest(2 - F.floor(F.col("prefix_len") / 8), F.lit(0))]
+
+    def cell(number: str) -> Column:
+        return F.call_function("shiftright", F.col(number), F.col("cell_bits"))
+
+    filed = materialize(
+        blocks.withColumn("cell_bits", size_for_block).withColumn(
+            "cell", F.explode(F.sequence(cell("first_address"), cell("last_address")))
+        )
     )
     return (
-        computed_once(rows.withColumn("address_number", address_number(F.col("address"))), "address_number")
-        .join(cells, holds if also is None else holds & also, how)
-        .drop("address_number", "cell", "first_address", "last_address")
+        _with_number(rows)
+        .withColumn("cell_bits", F.explode(F.lit(sizes)))
+        .withColumn("cell", cell("address_number"))
+        .join(broadcast_if_small(filed), ["cell_bits", "cell"])
+        .where(_is_in_range())
+        .drop("address_number", "cell_bits", "cell")
     )
 
 
@@ -107,13 +108,39 @@ class AddressIndex:
 
     def __init__(self, networks: DataFrame, reused: bool = False, max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS):
         self.is_broadcast = networks.count() <= max_broadcast_blocks
-        cells = cut_ranges(disjoint_ranges(valid_blocks(networks)).drop("shard"), CELL_BITS, "cell")
+        cells = _cut_ranges(disjoint_ranges(valid_blocks(networks)).drop("shard"), CELL_BITS, "cell")
         self._cells = (materialize(cells) if reused else cells).hint("broadcast" if self.is_broadcast else "merge")
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add the ``network`` and ``geoname_id`` of the longest block holding ``address``, or nulls."""
-        return join_ranges(rows, self._cells, "left")
+        return _join_cells(rows, self._cells, "left")
 
     def keep_located(self, rows: DataFrame) -> DataFrame:
         """Add ``geoname_id``, and drop the rows whose ``address`` has no city."""
-        return join_ranges(rows, self._cells.where(F.col("geoname_id").isNotNull()).drop("network"), "inner")
+        return _join_cells(rows, self._cells.where(F.col("geoname_id").isNotNull()).drop("network"), "inner")
+
+
+def _cut_ranges(ranges: DataFrame, bits: int, name: str) -> DataFrame:
+    """Cut address ranges at every multiple of ``2**bits``, numbering the pieces in column ``name``."""
+    pieces = F.sequence(F.shiftright("first_address", bits), F.shiftright("last_address", bits))
+    start = F.shiftleft(name, bits)
+    return ranges.withColumn(name, F.explode(pieces)).withColumns(
+        {
+            "first_address": F.greatest("first_address", start),
+            "last_address": F.least("last_address", start + (2**bits - 1)),
+        }
+    )
+
+
+def _join_cells(rows: DataFrame, cells: DataFrame, how: str) -> DataFrame:
+    """An equi-join on the address's cell; the few ranges in the cell are then told apart by their ends."""
+    holds = (F.shiftright("address_number", CELL_BITS) == F.col("cell")) & _is_in_range()
+    return _with_number(rows).join(cells, holds, how).drop("address_number", "cell", "first_address", "last_address")
+
+
+def _with_number(rows: DataFrame) -> DataFrame:
+    return computed_once(rows.withColumn("address_number", address_number(F.col("address"))), "address_number")
+
+
+def _is_in_range() -> Column:
+    return F.col("address_number").between(F.col("first_address"), F.col("last_address"))

@@ -8,7 +8,7 @@ from itertools import pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.blocks import AddressIndex
+from footfall.operators.blocks import AddressIndex, join_holding_blocks, valid_blocks
 from footfall.operators.components import connected_components
 from footfall.operators.edit_distance import edit_distance_join
 from footfall.operators.joins import salted_join
@@ -38,6 +38,15 @@ def test_the_longest_block_wins(spark, max_broadcast_blocks):
     assert ("BroadcastHashJoin" in plan_of(found)) == index.is_broadcast
 
 
+def test_an_address_meets_the_blocks_of_every_length_that_hold_it(spark):
+    callers = ["0.0.0.0", "200.100.50.25", "200.100.58.25", "201.0.0.0"]
+    blocks = [ipaddress.ip_network((callers[1], length), strict=False) for length in range(33)]
+    networks = table(spark, zip(map(str, blocks)), "network string")
+    found = join_holding_blocks(table(spark, zip(callers), "address string"), valid_blocks(networks))
+    expected = [(caller, str(block)) for caller in callers for block in blocks if ipaddress.ip_address(caller) in block]
+    assert rows_of(found, "address", "network") == sorted(expected)
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     links = [*pairwise(range(60)), *((999, leaf) for leaf in range(100, 400)), (2000, 2001), (2001, 2000), (3000, 3000)]
     groups = {}
