@@ -9,12 +9,18 @@ from pyspark.sql import SparkSession
 _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.files.openCostInBytes": "1m",
+    # Split a hot key's share of a join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The log compresses so well that a few megabytes are worth a task of their own.
+    "spark.sql.files.openCostInBytes": "1m",
+    # Iterations and stream batches run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The streams' state grows with the traffic, so it belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python call site of every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
