@@ -43,8 +43,3 @@ def forecast_country_traffic(
 def company_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each company, learned from the order in which visitors read companies."""
     return embeddings.company_embeddings(count_moves(Dataset(spark, data_dir).requests))
-
-
-def related_companies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five companies nearest to each by their embeddings, even where no reader moved between them."""
-    return embeddings.related_companies(company_embeddings(spark, data_dir))

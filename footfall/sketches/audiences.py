@@ -5,26 +5,40 @@ from pyspark.sql import functions as F
 
 from footfall.operators.lsh_forest import both_ways, forest_pairs, most_similar, per_tree
 from footfall.reports.company import city_totals
-from footfall.scratch import materialize
+from footfall.scratch import materialize, single_value
 
 _DRAWS = ("first_draw", "second_draw", "third_draw")
 _UNIFORM_STEPS = 2**52
+_SPOT_CHECKS = 50
 
 
-def similar_audiences(facts: DataFrame, keep: int = 5, min_cities: int = 5, trees: int = 16) -> DataFrame:
+def similar_audiences(
+    facts: DataFrame, keep: int = 5, min_cities: int = 5, trees: int = 16, min_quality: float = 0.93
+) -> DataFrame:
     """For each company with ``min_cities``, up to ``keep`` others with a high cosine ``similarity``.
 
-    Every similarity is exact. A true neighbour may be missed, the more rarely the more ``trees``
-    there are. A company for which the forest finds too few is compared with all that share a city.
+    Every similarity is exact, but a true neighbour may be missed, the more rarely the more
+    ``trees`` there are. An exact search, among all companies that share a city, takes over for a
+    company that gets too few. It takes over for all of them if a spot check shows that the
+    similarities found sum to less than ``min_quality`` of the best possible.
     """
     weights = _unit_profiles(facts, min_cities)
+
+    def exact_search(profiles: DataFrame) -> DataFrame:
+        return most_similar(_dot_products(profiles, weights, on=["geoname_id"]), keep)
+
     signatures = per_tree(weights, trees).groupBy("cik", "tree").agg(*map(_drawn_city, _DRAWS))
     candidates = forest_pairs(signatures, _DRAWS).join(weights, "cik")
     found = _dot_products(candidates, weights, on=["similar_cik", "geoname_id"])
     best = materialize(most_similar(both_ways(found), keep))
-    served = best.where(F.col("rank") == keep)
-    exhaustive = _dot_products(weights.join(served, "cik", "left_anti"), weights, on=["geoname_id"])
-    return best.join(served, "cik", "left_semi").union(most_similar(exhaustive, keep))
+    served = best.where(F.col("rank") == keep).select("cik")
+
+    is_checked = F.col("cik").isin([cik for (cik,) in served.orderBy(F.xxhash64("cik")).take(_SPOT_CHECKS)])
+    total = F.coalesce(F.sum("similarity"), F.lit(0.0))
+    possible = single_value(exact_search(weights.where(is_checked)), total)
+    if single_value(best.where(is_checked), total) < min_quality * possible:
+        return exact_search(weights)
+    return best.join(served, "cik", "left_semi").union(exact_search(weights.join(served, "cik", "left_anti")))
 
 
 def _unit_profiles(facts: DataFrame, min_cities: int) -> DataFrame:

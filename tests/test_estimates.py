@@ -113,6 +113,15 @@ def test_similar_audiences_come_close_to_an_exact_search(spark):
     assert sum(map(sum, found.values())) >= 0.97 * np.sort(cosines, axis=1)[:, -5:].sum()
 
 
+def test_the_exact_search_takes_over_where_the_forest_does_badly(spark):
+    counts = np.random.default_rng(2).integers(1, 100, size=(150, 6))
+    facts = [(city, str(cik), int(count), date(2016, 1, 1), None) for (cik, city), count in np.ndenumerate(counts)]
+    profiles = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+    best_possible = np.sort(profiles @ profiles.T, axis=1)[:, -6:-1].sum()
+    found = similar_audiences(table(spark, facts, FACTS), trees=1, min_quality=0.99)
+    assert sum(row.similarity for row in found.collect()) == pytest.approx(best_possible)
+
+
 def test_a_faint_resemblance_is_found_when_there_is_no_better(spark):
     own_cities = [(10 * cik + city, str(cik), 1000) for cik in (1, 2, 3) for city in range(5)]
     facts = [(*row, date(2016, 1, 1), None) for row in [*own_cities, (99, "1", 1), (99, "2", 1)]]
