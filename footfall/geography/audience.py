@@ -79,11 +79,11 @@ def concentration(facts: DataFrame) -> DataFrame:
     )
     # Counting in fifths of a request keeps the 80% mark a whole number.
     needed = F.ceil((4 * requests - 5 * F.col("reached")) / (5 * total))
-    share = total / requests
+    squares = F.sum(exact(total) * total * cities).cast("double")
     return tiers.groupBy("cik", "requests").agg(
         F.sum(cities).alias("cities"),
-        F.max(share).alias("top_share"),
-        F.sum(share * share * cities).alias("concentration"),
+        (F.max(total) / requests).alias("top_share"),
+        (squares / requests / requests).alias("concentration"),
         F.sum(F.least(F.greatest(needed, F.lit(0)), cities)).alias("cities_for_80"),
     )
 

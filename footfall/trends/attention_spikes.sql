@@ -11,7 +11,8 @@ WITH daily AS (
     LEFT JOIN daily AS earlier ON earlier.cik = today.cik AND earlier.date = today.date - days::INTEGER
     WHERE today.date >= (SELECT min(date) + 28 FROM daily)
 )
-SELECT cik, date, requests, avg(past) AS baseline_mean, stddev_pop(past) AS baseline_sd, top_geoname_id
+SELECT cik, date, requests, avg(past) AS baseline_mean,
+    sqrt(28 * sum(past * past) - sum(past) * sum(past)) / 28 AS baseline_sd, top_geoname_id
 FROM baselines
 GROUP BY cik, date, requests, top_geoname_id
 HAVING 28 * requests > sum(past)
