@@ -10,17 +10,20 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.catalogue import ready_made_queries
+from footfall.networks.changes import BlockTable
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period, parse_date
-from footfall.plans import daily, dimensions, ingest
+from footfall.plans import daily, dimensions, ingest, late_rows, monthly, typed_log
 from footfall.plans.backfill import Backfill
 from footfall.plans.restatement import Restatement
+from footfall.plans.rollup import parse_requests
 from footfall.reports import company, sql_access
 from footfall.search import keywords
 from footfall.session import build_session
+from footfall.sketches import visitors
 from footfall.sources import schemas
 from footfall.sources.database import FACT_TABLE, Database, append_facts
-from footfall.sources.delimited import read_locations, read_networks
+from footfall.sources.delimited import read_delimited, read_locations, read_networks, write_delimited
 from footfall.sources.fact_store import fact_store
 from footfall.sources.files import read_published
 from footfall.sources.json_records import as_json, write_json
@@ -45,6 +48,7 @@ _PATHS = {
     "store": "folder of the fact store",
     "ledger": "folder in which each day's outcome is recorded",
     "lines": "Parquet table with the numbered lines of corrected files",
+    "changes": "CSV of upserts and deletes to the address database",
     "companies": "folder written by load-companies",
     "cities": "folder written by load-cities",
     "source": "delimited file with a header",
@@ -94,6 +98,38 @@ def _restate(spark: SparkSession, args: Namespace) -> DataFrame | None:
     return None
 
 
+def _load_by_request_date(spark: SparkSession, args: Namespace) -> None:
+    """Add one day's log to a store of facts by request date. A day that is offered again counts once."""
+    requests = parse_requests(read_log_files(spark, args.logs, Period.parse(args.day)))
+    late_rows.load_by_request_date(fact_store(spark, args.store), requests, *_lookups(spark, args), load_id=args.day)
+
+
+def _refresh_months(spark: SparkSession, args: Namespace) -> None:
+    """Bring the monthly totals of the months that a period touches in line with the fact store."""
+    table = monthly.monthly_table(spark, args.target)
+    monthly.refresh_months(table, fact_store(spark, args.store).read(), Period.parse(args.start, args.end))
+
+
+def _type_log(spark: SparkSession, args: Namespace) -> None:
+    """Convert the log into a typed table kept by day, with a quarantine for unusable rows."""
+    typed_log.write_typed_log(read_log_files(spark, args.logs), args.target)
+
+
+def _summarise_visitors(spark: SparkSession, args: Namespace) -> None:
+    """Store a sketch of each company's visitors for every day of a period."""
+    requests = parse_requests(read_log_files(spark, args.logs, Period.parse(args.start, args.end)))
+    visitors.summary_store(spark, args.target).replace(visitors.daily_summaries(requests))
+
+
+def _merge_networks(spark: SparkSession, args: Namespace) -> None:
+    """Merge changes into the stored address database, and write its blocks to <target>/current as CSV."""
+    table = BlockTable(spark, f"{args.target}/table")
+    if args.snapshot:
+        table.start_from(read_networks(spark, args.snapshot))
+    table.merge(read_delimited(spark, args.changes, schemas.NETWORK_CHANGES), f"{args.target}/rejected")
+    write_delimited(table.read(), f"{args.target}/current")
+
+
 def _load_companies(spark: SparkSession, args: Namespace) -> None:
     """Build the company table from a list of keys and names."""
     dimensions.load_companies(spark, args.source, args.target, sep=args.separator)
@@ -204,6 +240,16 @@ def _parser() -> argparse.ArgumentParser:
     restate = add("restate", _restate, "lines", "networks", "locations", "store")
     restate.add_argument("--preview", action="store_true", help="only show the facts that would change")
 
+    late = add("load-by-request-date", _load_by_request_date, "logs", "networks", "locations", "store")
+    late.add_argument("--day", required=True, type=_date, help="the file's day, as yyyy-mm-dd")
+
+    add("refresh-months", _refresh_months, "store", "target", period=True)
+    add("type-log", _type_log, "logs", "target")
+    add("summarise-visitors", _summarise_visitors, "logs", "target", period=True)
+
+    merge = add("merge-networks", _merge_networks, "changes", "target")
+    merge.add_argument("--snapshot", help="start the table anew from this CSV of address blocks")
+
     for name, command in (("load-companies", _load_companies), ("load-cities", _load_cities)):
         add(name, command, "source", "target").add_argument("--separator", default=",")
 
@@ -227,7 +273,12 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
-    names = add("query", _query).add_subparsers(required=True, metavar="name")
+    _add_queries(add("query", _query))
+    return parser
+
+
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    names = parser.add_subparsers(required=True, metavar="name")
     for name, query in ready_made_queries().items():
         summary = inspect.getdoc(query)
         sub = names.add_parser(name, help=summary.replace("%", "%%"), description=summary)
@@ -235,4 +286,3 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--data", required=True, help=_PATHS["data"])
         for parameter, default in _parameters(query).items():
             sub.add_argument(f"--{parameter}", type=type(default), default=default, help="default: %(default)s")
-    return parser

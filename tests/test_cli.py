@@ -1,12 +1,14 @@
 """The commands, from a downloaded archive to a report."""
 
+import gzip
 import json
 import zipfile
+from datetime import date
 
 import pytest
 
 from footfall.cli import main
-from tests.support import HEADER, csv_line, request
+from tests.support import HEADER, csv_line, request, rows_of
 
 
 @pytest.fixture
@@ -48,6 +50,31 @@ def test_from_an_archive_to_a_report(run, tmp_path):
     assert run(f"report {tables.replace('@facts', '@live/table')} {day} 42") == report
 
 
+def test_the_derived_tables_follow_the_log(run, spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    lines = [HEADER, csv_line(request()), csv_line(request(date="2016-02-28"))]
+    (tmp_path / "logs" / "log20160301.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    (tmp_path / "snapshot.csv").write_text("network,geoname_id\n10.1.0.0/16,1\n")
+    (tmp_path / "changes.csv").write_text("header\n1,2016-01-01,10.1.2.0/24,upsert,2\n")
+    (tmp_path / "locations.csv").write_text("geoname_id,country_iso_code\n1,NA\n2,XB\n")
+    lookups = "--networks @blocks/current --locations @locations.csv"
+    period = "--start 2016-02-01 --end 2016-03-31"
+
+    run("merge-networks --snapshot @snapshot.csv --changes @changes.csv --target @blocks")
+    run(f"load-by-request-date --logs @logs --store @facts {lookups} --day 2016-03-01")
+    run(f"refresh-months --store @facts --target @months {period}")
+    run(f"summarise-visitors --logs @logs --target @summaries {period}")
+    run("type-log --logs @logs --target @typed")
+
+    def stored(folder, *columns):
+        return rows_of(spark.read.parquet(str(tmp_path / folder)), *columns)
+
+    months = stored("months", "month", "country_iso_code", "total")
+    assert months == [(date(2016, 2, 1), "XB", 1), (date(2016, 3, 1), "XB", 1)]
+    assert stored("summaries", "cik", "requests") == [("42", 2)]
+    assert stored("typed/table", "status") == [(200,), (200,)]
+
+
 def test_a_ready_made_query_takes_its_parameters(run, awkward_folder):
     matches = run(f"query search_companies --data {awkward_folder} --keyword o'zed")
     assert {match["name"] for match in matches} == {"O'Zed'S 3Rd L.P. Capital"}
