@@ -57,6 +57,8 @@ def repeat_interest(facts: DataFrame, quarter_start: date) -> DataFrame:
     The model learns how the quarter before led to this one. ``returned``, the real outcome, is
     given for comparison and takes no part in the prediction.
     """
+    if quarter_start.day != 1:
+        raise ValueError(f"a quarter must start on the first of a month, not on {quarter_start}")
     # A fact is seen from the asked quarter (shift 0) and from the one that is learned from (shift 1).
     quarter = F.floor(F.months_between(F.trunc("date", "month"), F.lit(quarter_start)) / 3) + F.col("shift")
     quarter_end = F.add_months(F.lit(quarter_start), 3 * (1 - F.col("shift")))

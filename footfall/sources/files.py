@@ -4,6 +4,7 @@ import uuid
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.session import session_settings
@@ -50,7 +51,7 @@ class Folder:
         finally:
             stream.close()
 
-    def _child(self, name: str):
+    def _child(self, name: str) -> JavaObject:
         return self._path_type(f"{self.path}/{name}")
 
 

@@ -108,6 +108,11 @@ def test_repeat_interest_is_predicted_better_than_by_the_true_rate(facts, pool):
     assert ((pairs.probability - pairs.returned) ** 2).mean() < pairs.returned.var(ddof=0)
 
 
+def test_a_quarter_cannot_start_in_the_middle_of_a_month(facts):
+    with pytest.raises(ValueError):
+        repeat_interest(facts, date(2016, 7, 15))
+
+
 def test_segments_are_tight_and_their_distances_true(facts):
     members = audience_segments(facts).toPandas().set_index("cik").sort_index()
     totals = facts.toPandas().fillna("none").pivot_table("count", "cik", "country_iso_code", "sum", fill_value=0)

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date, datetime
+from types import SimpleNamespace
 
 import pytest
 
@@ -123,3 +124,9 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or shared_folder(spark)
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(folder.removeprefix("file:") in file for file in files)
+
+
+def test_a_cluster_never_falls_back_on_a_local_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
