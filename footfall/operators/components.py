@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.scratch import materialize
+from footfall.scratch import Scratch, materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,21 +15,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     with one label become one node. The graph is expected to shrink by a fixed share per pass, so
     even a long chain takes a logarithmic number of passes. No node's neighbours are ever listed.
     """
-    links = materialize(links.select("a", "b"))
-    levels = []
-    for number in count():
-        labels = materialize(_foremost_neighbours(links, number))
-        levels.append(labels)
-        links = materialize(_contract(links, labels))
-        if links.isEmpty():
-            break
-    components = levels.pop()
-    for labels in reversed(levels):
-        later = components.select(F.col("node").alias("component"), F.col("component").alias("later"))
-        components = labels.join(later, "component", "left").select(
-            "node", F.coalesce("later", "component").alias("component")
-        )
-    return components
+    with Scratch() as scratch:
+        links = scratch.keep(links.select("a", "b"))
+        levels = []
+        for number in count():
+            levels.append(scratch.keep(_foremost_neighbours(links, number)))
+            links = scratch.keep(_contract(links, levels[-1]), replacing=links)
+            if links.isEmpty():
+                break
+        components = levels.pop()
+        for labels in reversed(levels):
+            later = components.select(F.col("node").alias("component"), F.col("component").alias("later"))
+            components = labels.join(later, "component", "left").select(
+                "node", F.coalesce("later", "component").alias("component")
+            )
+        return materialize(components)
 
 
 def _foremost_neighbours(links: DataFrame, pass_number: int) -> DataFrame:

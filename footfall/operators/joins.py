@@ -6,11 +6,12 @@ output is large. And it learns that a table is small only once the log has been
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 16
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -18,12 +19,23 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(rows) if rows.count() <= max_rows else rows
 
 
+def broadcast_if_light(rows: DataFrame, row_bytes: Column, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Like :func:`broadcast_if_small` for rows of any length: ``row_bytes`` is added up instead."""
+    total = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(rows) if total <= max_bytes else rows
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by ``keys`` over all shuffle partitions, which Spark then won't merge again.
 
     The keys must differ from those of a grouping just before, or Spark drops this step as needless.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def salted_join(

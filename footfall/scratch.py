@@ -3,15 +3,23 @@
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
-from typing import Any
+from contextlib import contextmanager
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from footfall.session import session_settings
 from footfall.sources.files import TemporaryFolder, write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_SETTINGS = {
+    # Once a step's table is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Python workers live outside the heap, where executors have little room.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
@@ -37,19 +45,55 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, spares several consumers a scan of the log each, and lets the planner
-    choose joins by the table's measured size instead of an estimate.
+    choose joins by the table's measured size instead of an estimate. The table stays until the
+    application ends, so that a lazy result can read it; use :class:`Scratch` for all others.
     """
-    return write_table(rows, f"{scratch_folder(rows.sparkSession, 'step')}/rows")
+    return _write_step(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+class Scratch:
+    """The intermediate tables of one job, which go when they are released or the job's block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
+        """Like :func:`materialize`. The table ``replacing``, which ``rows`` may read, is released afterwards."""
+        folder = TemporaryFolder(rows.sparkSession, shared_folder(rows.sparkSession), "step")
+        try:
+            table = _write_step(rows, folder.path)
+        except BaseException:
+            folder.close()
+            raise
+        self._folders[table] = folder
+        self.release(replacing)
+        return table
+
+    def release(self, *tables: DataFrame | None) -> None:
+        """Remove tables that :meth:`keep` returned. Any other table is left alone."""
+        for table in tables:
+            if table in self._folders:
+                self._folders.pop(table).close()
 
 
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for the length of a block, so that a job that runs for months leaves nothing behind."""
-    spark = rows.sparkSession
-    with closing(TemporaryFolder(spark, shared_folder(spark), "step")) as folder:
-        yield write_table(rows, f"{folder.path}/rows")
+    with Scratch() as scratch:
+        yield scratch.keep(rows)
 
 
 def single_value(rows: DataFrame, aggregate: Column) -> Any:
     """Compute one aggregate over all rows and return it as a Python value."""
     return rows.agg(aggregate).collect()[0][0]
+
+
+def _write_step(rows: DataFrame, folder: str) -> DataFrame:
+    with session_settings(rows.sparkSession, _STEP_SETTINGS):
+        return write_table(rows, f"{folder}/rows")

@@ -1,7 +1,8 @@
 """Building a Spark session, and changing its settings for the length of one job."""
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,10 @@ _DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each session and setting in use: its value before the first open block, then the value of each open block.
+_overrides: dict[tuple[SparkSession, str], tuple[str | None, list[str]]] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master``, ``spark-submit`` decides where it runs."""
@@ -33,15 +38,33 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then put the earlier values back."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    try:
+    """Apply SQL settings for the length of a block.
+
+    Other threads of the session see them too, so use this only for tuning that changes no result.
+    Blocks may overlap in any way: the session's own value comes back when the last of them ends.
+    """
+    with ExitStack() as stack:
         for key, value in settings.items():
-            spark.conf.set(key, str(value))
+            stack.enter_context(_overridden(spark, key, str(value)))
+        yield
+
+
+@contextmanager
+def _overridden(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    with _overrides_lock:
+        current = spark.conf.get(key, None)
+        spark.conf.set(key, value)
+        original, values = _overrides.setdefault((spark, key), (current, []))
+        values.append(value)
+    try:
         yield
     finally:
-        for key, value in earlier.items():
-            if value is None:
+        with _overrides_lock:
+            values.remove(value)
+            if not values:
+                del _overrides[spark, key]
+            restored = values[-1] if values else original
+            if restored is None:
                 spark.conf.unset(key)
             else:
-                spark.conf.set(key, value)
+                spark.conf.set(key, restored)
