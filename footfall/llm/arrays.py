@@ -60,7 +60,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
     """Cut batches that are sorted by ``key`` anew, so that no key's rows are divided."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
-        keys = batch[key].to_numpy()
+        keys = np.asarray(batch[key])
         last_group = int(np.searchsorted(keys, keys[-1]))
         if last_group or (held and held[-1][key][-1].as_py() != keys[0]):
             complete, held = pa.concat_batches([*held, batch[:last_group]]), []
@@ -74,7 +74,7 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 def groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The rows of each ``key`` in turn, from batches that are sorted by it."""
     for batch in whole_groups(batches, key):
-        for start, length in zip(*runs(changes(batch[key].to_numpy())), strict=True):
+        for start, length in zip(*runs(changes(np.asarray(batch[key]))), strict=True):
             yield batch.slice(start, length)
 
 

@@ -16,6 +16,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("text_hash"))
 
 
+def precedence(key: str) -> Column:
+    """What orders document keys: by id, with null last, and then by the text's hash. Its field ``key`` is the key."""
+    return F.struct(F.col(key)["id"].isNull().alias("lacks_id"), F.col(key).alias("key"))
+
+
 def attach(docs: DataFrame, findings: DataFrame, extra_bytes: Column | int = 0) -> DataFrame:
     """Add to each document the columns of the row of ``findings`` whose ``key`` is its :func:`document_key`.
 
