@@ -11,10 +11,11 @@ hits are shuffled. A benchmark too large for one broadcast is taken in blocks, o
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import attach, document_key, indices, let, lower_ascii, text_or_empty, unused_name, without
+from footfall.llm.spans import SPAN_BYTES, between_spans, merge_spans, span_list
 from footfall.operators.joins import MAX_BROADCAST_BYTES
 from footfall.scratch import Scratch, materialize
 
@@ -45,7 +46,7 @@ def find_contamination(
     item without an id hits words but isn't listed.
     """
     hits = _hit_documents(docs, benchmark, window_words, block_bytes).drop("n_words")
-    found = attach(docs, hits, 32 * F.size("hit_spans") + F.octet_length(F.col("item_ids").cast("string")))
+    found = attach(docs, hits, SPAN_BYTES * F.size("hit_spans") + F.octet_length(F.col("item_ids").cast("string")))
     filled = {
         "n_words": F.regexp_count(text_or_empty(), F.lit(_WORD)).cast("long"),
         "n_hit": F.coalesce("n_hit", F.lit(0)),
@@ -70,14 +71,12 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int =
     spans = F.col(name)
 
     def remainder(parts: Column) -> Column:
-        starts = F.concat(F.array(F.lit(0)), spans["stop"])
-        stops = F.concat(spans["start"], F.array(F.size(parts)))
-        kept = F.zip_with(starts, stops, lambda start, stop: F.slice(parts, start + 1, stop - start))
+        kept = between_spans(spans, F.size(parts), lambda first, length: F.slice(parts, first, length))
         return F.array_join(F.flatten(kept), "")
 
     opening_gap = F.regexp_extract("text", f"^[{_GAP}]*", 0)
     cut = F.concat(opening_gap, let(F.regexp_extract_all("text", F.lit(f"{_WORD}[{_GAP}]*"), 0), remainder))
-    marked = attach(docs, hits.select("key", F.col("hit_spans").alias(name)), 32 * F.size(spans))
+    marked = attach(docs, hits.select("key", F.col("hit_spans").alias(name)), SPAN_BYTES * F.size(spans))
     return marked.withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(cut)).drop(name)
 
 
@@ -138,19 +137,9 @@ def _occurrences(docs: DataFrame, windows: DataFrame, opening_words: int) -> Dat
 
 
 def _merge_occurrences(occurrences: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("key").orderBy("start", "stop")
-    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = (
-        occurrences.withColumn("opens_span", F.coalesce(F.col("start") > reached, F.lit(True)))
-        .withColumn("span", F.count_if("opens_span").over(in_order))
-        .groupBy("key", "n_words", "span")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), _all_items())
-    )
-    return spans.groupBy("key", "n_words").agg(
-        F.sum(F.col("stop") - F.col("start")).alias("n_hit"),
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("hit_spans"),
-        _all_items(),
-    )
+    spans = merge_spans(occurrences, F.max("n_words").alias("n_words"), _all_items())
+    n_hit = F.sum(F.col("stop") - F.col("start"))
+    return spans.groupBy("key", "n_words").agg(n_hit.alias("n_hit"), span_list().alias("hit_spans"), _all_items())
 
 
 def _all_items() -> Column:
