@@ -15,7 +15,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import unused_name
@@ -57,11 +57,25 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     made right. Dates are year-month-day, day.month.year or month/day/year, from 1900 to 2099. Whatever
     fails validation stays as it is, and so does a null or empty text.
     """
+    name = unused_name(docs, "rewritten")
+    result = {
+        "text": F.coalesce(F.col(name)["text"], "text"),
+        "replaced": F.coalesce(F.col(name)["replaced"], F.create_map().cast("map<string, bigint>")),
+    }
+    return docs.withColumn(name, _rewritten("text", key)).withColumns(result).drop(name)
+
+
+def pseudonymised(column: str, key: bytes) -> Column:
+    """Any text column, changed as by :func:`pseudonymise`."""
+    return F.coalesce(_rewritten(column, key)["text"], column)
+
+
+def _rewritten(column: str, key: bytes) -> Column:
+    """``text`` and ``replaced``; null for a text that stays as it is, so that it needn't travel back."""
     rewriter = Rewriter(key)
 
     @F.arrow_udf("text string, replaced map<string, bigint>")
     def rewrite(texts: pa.Array) -> pa.Array:
-        """Null for a text that stays as it is, so that it needn't travel back."""
         results = [None] * len(texts)
         for row in np.flatnonzero(pc.match_substring_regex(texts, _CLUE).fill_null(False)):
             text, replaced = rewriter.rewrite(texts[row].as_py())
@@ -69,12 +83,7 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
                 results[row] = {"text": text, "replaced": sorted(replaced.items())}
         return pa.array(results, pa.struct({"text": pa.string(), "replaced": pa.map_(pa.string(), pa.int64())}))
 
-    name = unused_name(docs, "rewritten")
-    result = {
-        "text": F.coalesce(F.col(name)["text"], "text"),
-        "replaced": F.coalesce(F.col(name)["replaced"], F.create_map().cast("map<string, bigint>")),
-    }
-    return docs.withColumn(name, rewrite("text")).withColumns(result).drop(name)
+    return rewrite(column)
 
 
 class Rewriter:

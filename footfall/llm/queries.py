@@ -1,30 +1,21 @@
 """Ready-made queries over a folder with the tables ``documents``, ``benchmark``, ``labels`` and ``pages``."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm import bpe
 from footfall.llm.decontamination import find_contamination
+from footfall.llm.html_text import extract_text
+from footfall.llm.jaccard_join import near_duplicates
 from footfall.llm.pseudonyms import pseudonymise
+from footfall.llm.quality_ranking import classify
+from footfall.llm.quality_rules import assess
+from footfall.llm.repeats import remove_repeats
+from footfall.llm.settings import default_ranks, pseudonym_key
 from footfall.llm.tables import read_table
-
-VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-PSEUDONYM_KEY_SETTING = "spark.footfall.pseudonym.secret"
-# Public, so that trial runs can be repeated. It protects nothing: set a secret one for real data.
-_TRIAL_KEY = "footfall trial key"
-
-
-def default_ranks(tokenizer_folder: str | None = None) -> dict[bytes, int]:
-    """The multilingual vocabulary in ``tokenizer_folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
-    return bpe.read_ranks(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-
-
-def pseudonym_key(spark: SparkSession) -> bytes:
-    """The key in the session's setting ``spark.footfall.pseudonym.secret``, or else the public trial key."""
-    return spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY).encode()
+from footfall.llm.warc import archive_pages, page_index
+from footfall.llm.warc_files import read_chunks
+from footfall.scratch import scratch_folder
 
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
@@ -57,5 +48,50 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.select("doc_id", "text", total.alias("n_replaced"))
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses as repeats of earlier text, with a digest of what is left."""
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's learned quality score. The labels of a third of the ids are held out, to measure it by."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    scored = classify(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page, in its layout."""
+    pages = extract_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's basic counts, and whether the voting quality rules keep it."""
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return assess(read_table(spark, folder, "documents")).select("doc_id", *counts, "base_failed", "kept", "p_good")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of copies and near copies, and how many documents it is directly similar to."""
+    groups = near_duplicates(read_table(spark, folder, "documents"))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page to WARC archives, and give its record as read back from them."""
+    archives = scratch_folder(spark, "warc")
+    archive_pages(read_table(spark, folder, "pages"), archives)
+    index = page_index(read_chunks(spark, archives))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def _list_digest(strings: Column) -> Column:
     return F.sha2(F.array_join(strings, ","), 256)
