@@ -81,11 +81,13 @@ def _digest(shingles: np.ndarray) -> tuple[int, int]:
 
 
 def _parcels(shingles: np.ndarray, holders: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """A row per bucket. A shingle's further holders are ``settled`` as sharing it, and are dealt out by holder."""
+    """A row per bucket. A shingle with several holders here is sent once, and they are ``settled`` as sharing it."""
     order = shingles.argsort()
-    is_first = np.zeros(len(shingles), bool)
-    is_first[order[changes(shingles[order])]] = True
-    shingles, holders, settled = shingles[is_first], holders[is_first], holders[~is_first]
+    starts, lengths = runs(changes(shingles[order]))
+    is_sent, is_settled = np.zeros((2, len(shingles)), bool)
+    is_sent[order[starts]] = True
+    is_settled[order] = (lengths > 1).repeat(lengths)
+    shingles, holders, settled = shingles[is_sent], holders[is_sent], holders[is_settled]
     sent_to, settled_to = ((values % buckets).astype(np.min_scalar_type(buckets)) for values in (shingles, settled))
     used = np.union1d(sent_to, settled_to)
 
