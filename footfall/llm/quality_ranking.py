@@ -35,7 +35,7 @@ def classify(
     of both classes all texts are equally strong, and they pass unless the labels are bad.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id")
-    known = known.agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1))
+    known = materialize(known.agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1)))
     rated = materialize(strengths(docs, learn_weights(docs, preferences(known, max_examples))))
     cut = _strength_at_quantile(rated.join(known, "doc_id", "left"), quantile)
     scored = rated.withColumn("score", 1 / (1 + F.exp(cut - F.col("strength"))))

@@ -53,7 +53,7 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     fields = ["pattern", "action", "valid_from", "valid_to"]
     key, entry = unused_name(captures, "capture"), unused_name(captures, "entry")
     decisions = matches.groupBy(F.col("capture").alias(key)).agg(F.max_by(F.struct(*fields), "depth").alias(entry))
-    judged = unpack(captures.join(decisions, capture == F.col(key), "left").drop(key), entry, fields)
+    judged = unpack(captures.join(materialize(decisions), capture == F.col(key), "left").drop(key), entry, fields)
     return judged.withColumn("blocked", F.col("action").eqNullSafe("block"))
 
 
