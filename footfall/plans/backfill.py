@@ -4,6 +4,7 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 from itertools import batched
+from time import sleep
 
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
@@ -11,12 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import is_among
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period
 from footfall.plans.daily import roll_up_days
-from footfall.scratch import scratch_folder
-from footfall.sources.archives import STORED, inspect_archives, land_archives, read_archives
+from footfall.sources.archives import STORED, Unpacked, unpack_archives
 from footfall.sources.files import Folder, no_rows
 from footfall.sources.partitioned import PartitionedTable
 
@@ -56,14 +55,15 @@ class Backfill:
     index: AddressIndex
     locations: DataFrame
     retries: int = 2
+    retry_seconds: float = 60
     days_per_step: int = 92
 
     def run(self, first_date: str, last_date: str) -> DataFrame:
         """Do the days from ``first_date`` to ``last_date`` that aren't done; return the range's facts.
 
         A day gives no facts if it has no archive or any that is unsound. Such a day is tried
-        ``retries`` more times and then left for a later run; see :meth:`ledger`. Days that fail
-        for any other reason raise ``BackfillError``, once all the rest are done.
+        ``retries`` more times, each after ``retry_seconds``, and then left for a later run; see
+        :meth:`ledger`. Days that fail for any other reason raise ``BackfillError`` after the rest.
         """
         period = Period.parse(first_date, last_date)
         done = {day for (day,) in self.ledger().where(F.col("status") == DONE).select("log_date").collect()}
@@ -85,6 +85,8 @@ class Backfill:
     def _step(self, days: list[date]) -> dict[date, _Outcome]:
         """Try the days until all are done or the retries are used up; return the last attempt's outcomes."""
         for attempt in range(1, self.retries + 2):
+            if attempt > 1:
+                sleep(self.retry_seconds)
             is_last_retry = attempt > max(self.retries, 1)
             outcomes = self._attempt(days, one_by_one=is_last_retry)
             self._record(outcomes, attempt)
@@ -99,20 +101,19 @@ class Backfill:
         Every attempt lists the folder anew, in case a download has finished. The last one loads
         its days one by one, so that a day which breaks a Spark job fails alone.
         """
-        archives = read_archives(self.store.spark, self.archive_folder, days)
-        findings = inspect_archives(archives, scratch_folder(self.store.spark, "findings"))
-        problem = F.when(F.col("status") != STORED, F.concat_ws(": ", "status", "archive_path"))
-        problems = dict(findings.groupBy("log_date").agg(F.min(problem)).collect())
-        outcomes = dict.fromkeys(days, _Outcome(MISSING))
-        outcomes |= {day: _Outcome(FAILED, problem) for day, problem in problems.items() if problem}
-        sound = sorted(day for day, problem in problems.items() if not problem)
-        for group in batched(sound, 1 if one_by_one else len(days)):
-            outcomes |= dict.fromkeys(group, self._load(archives, findings, list(group)))
+        with unpack_archives(self.store.spark, self.archive_folder, self.log_folder, days) as archives:
+            problem = F.when(F.col("status") != STORED, F.concat_ws(": ", "status", "archive_path"))
+            problems = dict(archives.findings.groupBy("log_date").agg(F.min(problem)).collect())
+            outcomes = dict.fromkeys(days, _Outcome(MISSING))
+            outcomes |= {day: _Outcome(FAILED, problem) for day, problem in problems.items() if problem}
+            sound = sorted(day for day, problem in problems.items() if not problem)
+            for group in batched(sound, 1 if one_by_one else len(days)):
+                outcomes |= dict.fromkeys(group, self._load(archives, list(group)))
         return outcomes
 
-    def _load(self, archives: DataFrame, findings: DataFrame, days: list[date]) -> _Outcome:
+    def _load(self, archives: Unpacked, days: list[date]) -> _Outcome:
         try:
-            land_archives(archives, findings.where(is_among(F.col("log_date"), days)), self.log_folder)
+            archives.land(days)
             roll_up_days(self.store, self.log_folder, self.index, self.locations, days)
         except (Py4JJavaError, PySparkException) as error:
             _log.exception("Loading the days from %s to %s failed", days[0], days[-1])

@@ -6,22 +6,25 @@ split, so parts are what lets many tasks read a large day.
 """
 
 import re
+import uuid
 from collections.abc import Container, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from footfall.functions.dates import LOG_FILE_SUFFIX
+from footfall.operators.filters import computed_once
 from footfall.sources.files import Folder, many_files, no_rows
 from footfall.sources.schemas import ACCESS_LOG, LOG_FIELDS, LOG_LINE
 
 ISSUE_KEY = ("file_name", "issued_at")
 
-# Short lines are padded with nulls and extra fields ignored, even a junk line's many thousands.
-_LINE_OPTIONS = {"mode": "PERMISSIVE", "escape": '"', "maxColumns": "250000"}
-DAY_FILE_OPTIONS = {**_LINE_OPTIONS, "header": "true"}
-PART_OPTIONS = {**_LINE_OPTIONS, "header": "false", "lineSep": "\n"}
+# A field is anything up to the next comma, except that commas don't count within its opening quotes.
+_FIELD = '(?:"(?:[^"]++|"")*+"?+)?+[^,]*+'
+# Only Spark's CSV reader can skip each file's header. With a separator that no line holds, it reads whole lines.
+_WHOLE_LINES = {"header": "true", "quote": "", "sep": f"\x1f{uuid.uuid4().hex}"}
 
 _LANDED_PREFIX = "file_name="
 
@@ -41,26 +44,57 @@ def read_log_files(
 ) -> DataFrame:
     """``file_name`` and the log fields of the given days, or of all. Other days aren't opened.
 
-    ``dialect`` holds further options of Spark's CSV reader, for files written by other tools.
+    Files written by other tools, whose fields may span lines, can be left to Spark's CSV reader by
+    giving all its options, ``header`` among them, as ``dialect``.
     """
     names = [name for name, day in _day_entries(spark, folder).items() if days is None or day in days]
     files = [f"{folder}/{name}" for name in names if not name.startswith(_LANDED_PREFIX)]
     landed = [f"{folder}/{name}" for name in names if name.startswith(_LANDED_PREFIX)]
-    log = no_rows(spark, ACCESS_LOG)
+    log = no_rows(spark, ACCESS_LOG if dialect else "file_name string, line string")
+    _, *content = log.columns
     with many_files(spark):
         if files:
-            rows = spark.read.options(**{**DAY_FILE_OPTIONS, **(dialect or {})}).csv(files, LOG_LINE)
-            log = log.union(rows.select("_metadata.file_name", *LOG_FIELDS))
+            rows = spark.read.options(**dialect).csv(files, LOG_LINE) if dialect else day_file_lines(spark.read, files)
+            log = log.union(rows.select("_metadata.file_name", *content))
         if landed:
-            rows = spark.read.options(**{**PART_OPTIONS, **(dialect or {})}, basePath=folder).csv(landed, ACCESS_LOG)
-            log = log.union(rows.select("file_name", *LOG_FIELDS))
-    return log
+            reader = spark.read.options(**(dialect or {}), basePath=folder)
+            rows = reader.csv(landed, ACCESS_LOG) if dialect else part_lines(reader, landed, "file_name string")
+            log = log.union(rows.select("file_name", *content))
+    return log if dialect else split_lines(log)
+
+
+def day_file_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Every ``line`` of whole daily files but their headers."""
+    return reader.options(**_WHOLE_LINES).csv(paths, "line string")
+
+
+def part_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str], *folder_columns: str) -> DataFrame:
+    """Every ``line`` of landed parts, with the columns that their folders' names hold."""
+    return reader.schema(", ".join(["line string", *folder_columns])).text(paths, lineSep="\n")
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """Replace ``line`` by the log fields, and drop empty lines.
+
+    Empty and missing fields are null. Extra fields are ignored without being looked at, however many.
+    """
+    line, wanted = F.col("line"), len(LOG_FIELDS)
+    beginning = F.regexp_extract(line, f"^(?:{_FIELD},){{0,{wanted - 1}}}+{_FIELD}", 0)
+    quoted_fields = F.regexp_extract_all(beginning, F.lit(rf"({_FIELD})(?:,|\z)"), 1)
+    fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ",", wanted + 1))
+
+    def value(field: Column) -> Column:
+        unquoted = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), F.nullif(unquoted, F.lit(""))).when(field != "", field)
+
+    others = [column for column in lines.columns if column != "line"]
+    split = computed_once(lines.where(line != "").select(*others, fields.alias("fields")), "fields")
+    return split.select(*others, *(value(F.get("fields", place)).alias(name) for place, name in enumerate(LOG_FIELDS)))
 
 
 def parse_issue_lines(lines: DataFrame) -> DataFrame:
     """``file_name``, ``issued_at`` and the log fields of corrected files that come as numbered lines."""
-    fields = F.from_csv("line", LOG_LINE, _LINE_OPTIONS)
-    return _data_lines(lines).select(*ISSUE_KEY, F.inline(F.array(fields)))
+    return split_lines(_data_lines(lines).select(*ISSUE_KEY, "line"))
 
 
 def write_parts(lines: DataFrame, folder: str, partition_by: Sequence[str], records_per_part: int = 0) -> None:
@@ -80,9 +114,9 @@ def land_issues(lines: DataFrame, folder: str) -> None:
 
 def read_issues(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``issued_at`` and the log fields of the files that :func:`land_issues` wrote."""
-    reader = spark.read.options(**PART_OPTIONS)
     with many_files(spark):
-        return reader.csv(folder, f"issued_at timestamp_ntz, {ACCESS_LOG}").select(*ISSUE_KEY, *LOG_FIELDS)
+        lines = part_lines(spark.read, folder, "file_name string", "issued_at timestamp_ntz")
+    return split_lines(lines.select(*ISSUE_KEY, "line"))
 
 
 def _data_lines(lines: DataFrame) -> DataFrame:

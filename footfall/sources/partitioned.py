@@ -8,6 +8,7 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from footfall.scratch import materialized
@@ -40,6 +41,10 @@ class PartitionedTable:
         names = Folder(self.spark, self.path).names()
         return sorted(self._parse(name.removeprefix(prefix) for name in names if name.startswith(prefix)))
 
+    def partitions_of(self, rows: DataFrame) -> list[Partition]:
+        """The partitions that ``rows`` would fall in, in rising order."""
+        return sorted(value for (value,) in rows.select(self.partition_by).distinct().collect())
+
     def read(self, partitions: Container[Partition] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions' files aren't even listed."""
         folders = [self._folder_of(value) for value in self.partitions() if partitions is None or value in partitions]
@@ -51,12 +56,20 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._write(rows, "static")
+        self._write(rows, "overwrite", partitionOverwriteMode="static")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows in new files. Unlike the other changes, this one takes effect again if it is repeated."""
+        self._write(rows, "append")
 
     def replace(self, rows: DataFrame, partitions: Container[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` fall in, and empty those of ``partitions`` that get none."""
         self.finish_pending()
-        self._swap_in(rows, partitions)
+        if any(value in partitions for value in self.partitions()):
+            with materialized(rows) as new:
+                self._swap_in(new, partitions)
+        else:
+            self._swap_in(rows, ())
 
     def put(self, partition: Partition, rows: DataFrame) -> None:
         """Make ``rows``, as they lie and without a shuffle, the whole of one partition."""
@@ -73,7 +86,7 @@ class PartitionedTable:
         self.finish_pending()
         folder = Folder(self.spark, self.path)
         marker = load_id and f"{_APPLIED}/{hashlib.sha256(load_id.encode()).hexdigest()}"
-        if marker and folder.has(marker):
+        if not partitions or (marker and folder.has(marker)):
             return
         change(self.read(partitions)).to(self._fields).write.mode("overwrite").parquet(f"{self.path}/{_PENDING}")
         folder.write_text(_TICKET, json.dumps({"marker": marker, "partitions": list(map(str, partitions))}))
@@ -81,12 +94,21 @@ class PartitionedTable:
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], load_id: str | None = None
-    ) -> None:
-        """Revise the partitions that ``rows`` fall in to ``combine(stored, rows)``."""
+    ) -> list[Partition]:
+        """Revise the partitions that ``rows`` fall in to ``combine(stored, rows)``, and return them."""
         with materialized(rows) as new:
-            touched = [value for (value,) in new.select(self.partition_by).distinct().collect()]
-            if touched:
-                self.revise(touched, lambda stored: combine(stored, new), load_id)
+            touched = self.partitions_of(new)
+            self.revise(touched, lambda stored: combine(stored, new), load_id)
+        return touched
+
+    def add_up(self, rows: DataFrame, counts: Sequence[str], load_id: str) -> list[Partition]:
+        """:meth:`merge` rows by adding their ``counts`` to those of the stored rows that agree in all else."""
+
+        def summed(parts: DataFrame) -> DataFrame:
+            keys = [name for name in self._fields.names if name not in counts]
+            return parts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+        return self.merge(summed(rows), lambda stored, new: summed(stored.unionByName(new)), load_id)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows, in place of stored ones with the same ``key``, which must hold no nulls."""
@@ -109,24 +131,21 @@ class PartitionedTable:
         folder.write_text(_TICKET, "")
 
     def _swap_in(self, rows: DataFrame, partitions: Container[Partition]) -> None:
-        # Spark replaces only the partitions that get rows. Files that outlast the write show the others.
-        earlier_files = set(self.read(partitions).inputFiles())
-        self._write(rows, "dynamic")
-        if earlier_files:
-            stale_files = earlier_files.intersection(self.read(partitions).inputFiles())
-            for value in self._parse({file.split("/")[-2].partition("=")[2] for file in stale_files}):
-                self.put(value, no_rows(self.spark, self.schema))
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        earlier = [value for value in self.partitions() if value in partitions]
+        self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+        # Spark replaces only the partitions that get rows.
+        for value in set(earlier).difference(self.partitions_of(rows) if earlier else ()):
+            self.put(value, no_rows(self.spark, self.schema))
+
+    def _write(self, rows: DataFrame, mode: str, **options: str) -> None:
         # Rebalancing gives a small partition one file and splits a large one among many tasks.
         arranged = (
             rows.to(self._fields)
             .hint("rebalance", self.partition_by)
             .sortWithinPartitions(self.partition_by, *self.sort_by)
         )
-        writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         with many_files(rows.sparkSession):
-            writer.partitionBy(self.partition_by).parquet(self.path)
+            arranged.write.mode(mode).options(**options).partitionBy(self.partition_by).parquet(self.path)
 
     @cached_property
     def _fields(self) -> StructType:

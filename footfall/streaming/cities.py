@@ -2,16 +2,19 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.blocks import AddressIndex
 from footfall.plans.rollup import counted_requests, parse_requests, roll_up
 from footfall.reports.company import TOP_CITIES, leading_cities
+from footfall.scratch import Scratch, single_value
 from footfall.sources.fact_store import add_facts, fact_store
 from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming.job import StreamJob
 
+_PAIR = ["cik", "geoname_id"]
+
 
 @dataclass
 class LocatingJob(StreamJob):
@@ -73,8 +76,9 @@ class MonthlyTopCities(LocatingJob):
 class NewCityAlerts(LocatingJob):
     """Raises an alert when a city requests a company for the first time, or after a long silence.
 
-    The state holds the days on which each pair was seen, four bytes per day, so a batch costs
-    only the pairs in it. Days must arrive in order.
+    Time is cut into slots too short to hold a silence, and ``folder/visits`` keeps each pair's first
+    and last day in each slot. A batch works out anew the alerts of the pairs in it. So a day that
+    comes late also corrects or withdraws the alerts that were raised without it.
     """
 
     silent_days: int = 90
@@ -85,21 +89,44 @@ class NewCityAlerts(LocatingJob):
         return self._table(schema, "date", "cik")
 
     def transform(self, log: DataFrame) -> DataFrame:
-        pairs = (
-            self._counted(log)
-            .groupBy("cik", "geoname_id")
-            .agg(F.sort_array(F.collect_set("date")).alias("days"), F.max("country_iso_code").alias("country_iso_code"))
-        )
+        return parse_requests(log).select("date", "address", "cik")
+
+    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
+        schema = "cik string, geoname_id bigint, slot int, date date, last_date date, country_iso_code string"
+        visits = self._table(schema, "slot", "cik", name="visits")
+        slot = F.floor(F.unix_date("date") / (self.silent_days + 1)).cast("int")
+        counted = counted_requests(rows, self.index, self.locations)
+        with Scratch() as scratch:
+            batch = scratch.keep(_per_slot(counted.withColumns({"slot": slot, "last_date": F.col("date")})))
+            if slots := visits.partitions_of(batch):
+                visits.revise(slots, lambda stored: _per_slot(stored.unionByName(batch)))
+                corrections = scratch.keep(self._corrections(visits.read(), batch))
+                self.table.revise(self.table.partitions_of(corrections), lambda stored: _corrected(stored, corrections))
+
+    def _corrections(self, visits: DataFrame, batch: DataFrame) -> DataFrame:
+        """The alerts of the batch's pairs that are due but not stored, or stored but no longer ``is_due``."""
+        since = single_value(batch, F.min("date"))
         previous = F.col("previous_date")
-        return (
-            pairs.select("*", F.posexplode("days").alias("position", "date"))
-            .withColumn("previous_date", F.get("days", F.col("position") - 1))
-            .where(previous.isNull() | (F.datediff("date", previous) > self.silent_days))
-            .drop("days", "position")
+        stored = self.table.read([day for day in self.table.partitions() if day >= since])
+        due = (
+            visits.join(batch, _PAIR, "left_semi")
+            .withColumn("previous_date", F.lag("last_date").over(Window.partitionBy(*_PAIR).orderBy("slot")))
+            .where((F.col("date") >= since) & (previous.isNull() | (F.datediff("date", previous) > self.silent_days)))
+            .select(*stored.columns, F.lit(True).alias("is_due"))
         )
+        both = due.union(stored.join(batch, _PAIR, "left_semi").select(*stored.columns, F.lit(False)))
+        sides = both.groupBy(*stored.columns).agg(F.max("is_due").alias("is_due"), F.count("*").alias("sides"))
+        return sides.where(F.col("sides") == 1)
 
-    def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        # A changed pair repeats its old alerts. Those before the table's last day are all stored.
-        stored_days = self.table.partitions()
-        recent = rows.where(F.col("date") >= stored_days[-1]) if stored_days else rows
-        self.table.upsert(recent, ["cik", "geoname_id", "date"])
+
+def _per_slot(visits: DataFrame) -> DataFrame:
+    return visits.groupBy(*_PAIR, "slot").agg(
+        F.min("date").alias("date"),
+        F.max("last_date").alias("last_date"),
+        F.max("country_iso_code").alias("country_iso_code"),
+    )
+
+
+def _corrected(alerts: DataFrame, corrections: DataFrame) -> DataFrame:
+    untouched = alerts.join(corrections, [*_PAIR, "date"], "left_anti")
+    return untouched.unionByName(corrections.where("is_due").select(*alerts.columns))

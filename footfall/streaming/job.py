@@ -7,25 +7,18 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.session import session_settings
 from footfall.sources.partitioned import PartitionedTable
 from footfall.streaming.log_stream import untimely_rows
 
-# No result waits for the watermark, so a batch without input would have nothing to publish.
-_STREAM_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _WATCH_SECONDS = 10
 
 
-class OutOfOrderError(Exception):
-    """A job that needs the days in order was given an earlier day after a later one."""
-
-
 @dataclass
 class StreamJob(ABC):
     """A job that keeps its result in ``folder/table`` and its progress in ``folder/checkpoints``.
 
     After a stop, Spark offers the unfinished batch again, so :meth:`write_batch` must leave the
-    same table however often it is given one batch.
+    same table however often it is given one batch. Files may arrive in any order.
     """
 
     spark: SparkSession
@@ -41,7 +34,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def transform(self, log: DataFrame) -> DataFrame:
-        """The streaming plan. An aggregation passes on the groups that each batch changed."""
+        """The streaming plan, whose rows :meth:`write_batch` is given."""
 
     @abstractmethod
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
@@ -59,32 +52,22 @@ class StreamJob(ABC):
             side_output = untimely_rows(log).writeStream.format("parquet")
             writers["untimely"] = side_output.option("path", f"{self.folder}/untimely")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with session_settings(log.sparkSession, _STREAM_SETTINGS):
-            return [
-                writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
-                for name, writer in writers.items()
-            ]
+        return [
+            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
+            for name, writer in writers.items()
+        ]
 
     def run(self, log: DataFrame, every: str | None = None) -> DataFrame:
-        """:meth:`start` the job, watch it until it ends, and return the result.
-
-        Raises ``OutOfOrderError`` if a day came so late that the watermark turned its rows away.
-        """
+        """:meth:`start` the job, watch it until it ends, and return the result."""
         queries = self.start(log, every)
         try:
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(_WATCH_SECONDS)]
-                if any(map(_turned_rows_away, queries)):
-                    raise OutOfOrderError(f"days arrived out of order; rebuild {self.folder} from the files in order")
         finally:
             for query in queries:
                 query.stop()
         return self.read()
 
-    def _table(self, schema: str, partition_by: str, *sort_by: str) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.folder}/table", schema, partition_by, sort_by)
-
-
-def _turned_rows_away(query: StreamingQuery) -> bool:
-    return any(state.numRowsDroppedByWatermark for batch in query.recentProgress for state in batch.stateOperators)
+    def _table(self, schema: str, partition_by: str, *sort_by: str, name: str = "table") -> PartitionedTable:
+        return PartitionedTable(self.spark, f"{self.folder}/{name}", schema, partition_by, sort_by)

@@ -1,57 +1,44 @@
 """The access log as a stream of files, and which of its rows are on time."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.dates import days_late, epoch_second, file_day, moment_at, request_time
+from footfall.functions.dates import days_late, epoch_second, file_day, request_time
 from footfall.operators.filters import computed_once
-from footfall.sources.log_files import DAY_FILE_OPTIONS, PART_OPTIONS
-from footfall.sources.schemas import ACCESS_LOG, LOG_FIELDS, LOG_LINE
+from footfall.sources.log_files import day_file_lines, part_lines, split_lines
+from footfall.sources.schemas import ACCESS_LOG
 
-# A day's file may end with a request from the first second of the day before, after one from its
-# own last second.
-_MAX_DISORDER = "2 days"
+# By default Spark passes over a file whose time stamp lies a week behind the newest that it has read.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
 
 def stream_log_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Follow a folder of gzip CSV logs, whole days or landed parts, in the order in which they appear."""
     file_name = F.regexp_extract("_metadata.file_path", r"[/=](log\d{8}\.csv\.gz)(?:/|$)", 1).alias("file_name")
-
-    def follow(names: str, options: dict[str, str]) -> DataFrame:
-        source = {"pathGlobFilter": names, "recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
-        return spark.readStream.options(**source, **options).csv(folder, LOG_LINE).select(file_name, *LOG_FIELDS)
-
-    return follow("log*.csv.gz", DAY_FILE_OPTIONS).union(follow("part-*", PART_OPTIONS))
+    source = {**_ANY_AGE, "recursiveFileLookup": "true", "maxFilesPerTrigger": files_per_batch}
+    days = day_file_lines(spark.readStream.options(**source, pathGlobFilter="log*.csv.gz"), folder)
+    parts = part_lines(spark.readStream.options(**source, pathGlobFilter="part-*"), folder)
+    return split_lines(days.select(file_name, "line").union(parts.select(file_name, "line")))
 
 
 def stream_log_table(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """Follow a folder of Parquet files that hold ``file_name`` and the log fields."""
-    return spark.readStream.schema(ACCESS_LOG).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(ACCESS_LOG).options(**_ANY_AGE, maxFilesPerTrigger=files_per_batch).parquet(folder)
 
 
 def timely_rows(log: DataFrame) -> DataFrame:
-    """The rows whose request falls on their file's day or the day before, with its ``event_time``.
-
-    Rows are sifted before the watermark is taken, so a clock that is decades ahead can't push it
-    past the rows still to come. No timely row is lost as long as the days arrive in order.
-    """
-    timed = _with_event_time(log)
-    return timed.where(F.col("event_time").isNotNull()).withWatermark("event_time", _MAX_DISORDER)
+    """The rows whose request falls on their file's day or the day before, with its ``second`` since 1970."""
+    return _with_second(log).where(F.col("second").isNotNull())
 
 
 def untimely_rows(log: DataFrame) -> DataFrame:
     """All other rows, unchanged."""
-    return _with_event_time(log).where(F.col("event_time").isNull()).drop("event_time")
-
-
-def as_moment(event_time: Column) -> Column:
-    """An event time as the zoneless UTC moment that the tables hold."""
-    return moment_at(F.unix_seconds(event_time))
+    return _with_second(log).where(F.col("second").isNull()).drop("second")
 
 
-def _with_event_time(log: DataFrame) -> DataFrame:
+def _with_second(log: DataFrame) -> DataFrame:
     requested_at = request_time(F.col("date"), F.col("time"))
     is_timely = days_late(file_day(F.col("file_name")), F.col("requested_at")).isin(0, 1)
-    event_time = F.when(is_timely, F.timestamp_seconds(epoch_second(F.col("requested_at"))))
-    timed = log.withColumn("requested_at", requested_at).select(*log.columns, event_time.alias("event_time"))
-    return computed_once(timed, "event_time")
+    second = F.when(is_timely, epoch_second(F.col("requested_at")))
+    timed = log.withColumn("requested_at", requested_at).select(*log.columns, second.alias("second"))
+    return computed_once(timed, "second")

@@ -34,7 +34,7 @@ class VisitorSessions(StreamJob):
 
     def transform(self, log: DataFrame) -> DataFrame:
         visits = timely_rows(log).where(F.col("ip").isNotNull())
-        return visits.select("ip", F.unix_seconds("event_time").alias("second"))
+        return visits.select("ip", "second")
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
         slots = rows.groupBy("ip", time_slot(self.gap_seconds)).agg(

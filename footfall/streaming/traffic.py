@@ -1,22 +1,26 @@
-"""Stream jobs over request times. They take only timely rows, and need the days to arrive in order.
+"""Stream jobs over request times. They take only timely rows.
 
-Counts are published as they change rather than when their window closes, so the tables are
-complete up to the last row read. The watermark only lets Spark forget old state.
+Their state is their tables, kept by the day of the request. A batch opens only the days that it
+touches, so no watermark is needed and a file is never too late.
 """
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.filters import with_values
+from footfall.functions.dates import is_among, moment_at
+from footfall.operators.filters import computed_once, with_values
 from footfall.plans.rollup import parse_requests
+from footfall.scratch import materialized
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.schemas import LOG_FIELDS, LOG_LINE
 from footfall.streaming.job import StreamJob
-from footfall.streaming.log_stream import as_moment, timely_rows
+from footfall.streaming.log_stream import timely_rows
 
 _FIRST_ERROR_STATUS = 400
+_BURST_KEY = ("address", "window_start")
 
 
 class HourlyCompanyHits(StreamJob):
@@ -30,16 +34,16 @@ class HourlyCompanyHits(StreamJob):
         return self._table(schema, "date", "cik")
 
     def transform(self, log: DataFrame) -> DataFrame:
-        return (
-            with_values(parse_requests(timely_rows(log)), "cik")
-            .groupBy("cik", F.window("event_time", "1 hour"))
-            .agg(F.count("*").alias("requests"), F.count_if(F.col("status") >= _FIRST_ERROR_STATUS).alias("errors"))
-            .select("cik", as_moment(F.col("window.start")).alias("hour_start"), "requests", "errors")
-            .withColumn("date", F.col("hour_start").cast("date"))
+        return with_values(parse_requests(timely_rows(log)), "cik").select(
+            "cik",
+            moment_at(F.col("second") - F.pmod("second", 3600)).alias("hour_start"),
+            F.lit(1).alias("requests"),
+            F.when(F.col("status") >= _FIRST_ERROR_STATUS, 1).otherwise(0).alias("errors"),
+            F.col("requested_at").cast("date").alias("date"),
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.upsert(rows, ["cik", "hour_start"])
+        self.table.add_up(rows, ["requests", "errors"], load_id=f"batch {batch_id}")
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -47,7 +51,10 @@ class HourlyCompanyHits(StreamJob):
 
 @dataclass
 class BurstAlerts(StreamJob):
-    """Reports each window, sliding by the minute, in which an address sent more than ``max_requests``."""
+    """Reports each window, sliding by the minute, in which an address sent more than ``max_requests``.
+
+    The requests per address and minute are kept in ``folder/minutes``.
+    """
 
     window_minutes: int = 5
     max_requests: int = 50
@@ -57,48 +64,58 @@ class BurstAlerts(StreamJob):
         return self._table("address string, window_start timestamp_ntz, requests bigint, date date", "date", "address")
 
     def transform(self, log: DataFrame) -> DataFrame:
-        return (
-            with_values(parse_requests(timely_rows(log)), "address")
-            .groupBy("address", F.window("event_time", f"{self.window_minutes} minutes", "1 minute"))
-            .agg(F.count("*").alias("requests"))
-            .where(F.col("requests") > self.max_requests)
-            .select("address", as_moment(F.col("window.start")).alias("window_start"), "requests")
-            .withColumn("date", F.col("window_start").cast("date"))
+        return with_values(parse_requests(timely_rows(log)), "address").select(
+            "address",
+            F.floor(F.col("second") / 60).alias("minute"),
+            F.lit(1).alias("requests"),
+            F.col("requested_at").cast("date").alias("date"),
         )
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.upsert(rows, ["address", "window_start"])
+        minutes = self._table("address string, minute bigint, requests bigint, date date", "date", name="minutes")
+        touched = minutes.add_up(rows, ["requests"], load_id=f"batch {batch_id}")
+        start_days = self._widened(touched, -1)
+        first_minute = F.explode(F.sequence(F.col("minute") - self.window_minutes + 1, "minute"))
+        bursts = (
+            minutes.read(self._widened(start_days, 1))
+            .withColumn("first_minute", first_minute)
+            .groupBy("address", moment_at(F.col("first_minute") * 60).alias("window_start"))
+            .agg(F.sum("requests").alias("requests"))
+            .where(F.col("requests") > self.max_requests)
+            .withColumn("date", F.col("window_start").cast("date"))
+        )
+        self.table.upsert(computed_once(bursts, "date").where(is_among(F.col("date"), start_days)), _BURST_KEY)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("date")
 
+    def _widened(self, days: list[date], direction: int) -> list[date]:
+        """The days, and those before or after them that one window can reach."""
+        reach = timedelta(minutes=self.window_minutes).days + 1
+        return sorted({day + timedelta(direction * step) for day in days for step in range(reach + 1)})
+
 
 class UniqueRequests(StreamJob):
     """Appends each request once, however many files and batches deliver rows equal in all fields.
 
-    ``dropDuplicates`` would send every copy of a much repeated row to one task. An aggregation
-    collapses the copies where they are read; a request is new if its first batch is also its last.
+    A batch is compared with the stored requests of its own dates, so doing it twice adds nothing.
     """
 
     keeps_untimely_rows = True
 
     @property
     def table(self) -> PartitionedTable:
-        return self._table(f"{LOG_LINE}, batch bigint", "batch")
+        return self._table(f"{LOG_LINE}, request_date date", "request_date")
 
     def transform(self, log: DataFrame) -> DataFrame:
-        # In a stream, the current timestamp is the batch's, and is the same when the batch is redone.
-        return (
-            timely_rows(log)
-            .withColumn("batch_time", F.current_timestamp())
-            .groupBy(*LOG_FIELDS, "event_time")
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-            .select(*LOG_FIELDS)
-        )
+        return timely_rows(log).select(*LOG_FIELDS, moment_at(F.col("second")).cast("date").alias("request_date"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.put(batch_id, rows)
+        request = F.struct(*rows.columns).alias("request")
+        with materialized(rows.distinct()) as batch:
+            stored = self.table.read(self.table.partitions_of(batch))
+            new = batch.select(request).join(stored.select(request), "request", "left_anti")
+            self.table.append(new.select("request.*"))
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("batch")
+        return self.table.read().drop("request_date")

@@ -3,19 +3,22 @@
 import gzip
 import io
 import zipfile
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 
 from footfall.plans import backfill
 from footfall.plans.backfill import Backfill, BackfillError
 from footfall.plans.daily import daily_rollup
-from footfall.plans.ingest import ingest_archives
-from footfall.sources.archives import inspect_archives, land_archives, read_archives
+from footfall.plans.ingest import ChangedArchiveError, ingest_archives
+from footfall.sources.archives import unpack_archives
 from footfall.sources.fact_store import fact_store
-from footfall.sources.log_files import read_log_files
+from footfall.sources.log_files import land_issues, parse_issue_lines, read_issues, read_log_files
 from footfall.sources.partitioned import PartitionedTable
-from tests.support import HEADER, csv_line, request, rows_of
+from footfall.sources.schemas import LOG_FIELDS, REISSUED_LINES
+from footfall.streaming.log_stream import stream_log_files
+from tests.support import HEADER, csv_line, request, rows_of, table
 
 LINE = csv_line(request())
 
@@ -69,12 +72,11 @@ def test_sound_archives_land_and_the_others_are_reported(spark, tmp_path):
 
 
 def test_a_large_log_lands_in_parts_without_losing_a_line(spark, tmp_path):
-    lines = [f"caller {number:04}" for number in range(500)]
+    lines = [f"caller {number:04}" for number in range(2000)]
     folder = save(tmp_path / "zips", {"log20160301.zip": archive("20160301", "\r\n".join([HEADER, *lines]))})
 
-    archives = read_archives(spark, folder)
-    findings = inspect_archives(archives, str(tmp_path / "report"))
-    land_archives(archives, findings, str(tmp_path / "logs"), block_bytes=12)
+    with unpack_archives(spark, folder, str(tmp_path / "logs"), block_bytes=12) as archives:
+        archives.land()
 
     parts = landed_parts(tmp_path / "logs")
     assert len(parts) > 3 and sorted(line for part in parts for line in part) == lines
@@ -98,6 +100,58 @@ def test_later_archives_add_to_a_day_even_after_a_stopped_run(spark, tmp_path, m
     assert rows_of(read_log_files(spark, str(tmp_path / "logs")), "ip") == [("a",), ("b",), ("c",), ("d",)]
 
 
+def test_feeds_with_one_layout_and_hidden_folders_all_land(spark, tmp_path):
+    paths = [".x/log20160301.zip", "2016/Qtr1/log20160301.zip", "_x/log20160301.zip"]
+    for feed in ("a", "b"):
+        folder = save(tmp_path / feed, {path: archive("20160301", f"{HEADER}\n{feed} {path}") for path in paths})
+        report = ingest_archives(spark, folder, str(tmp_path / "logs"), str(tmp_path / "report"))
+        assert rows_of(report, "archive_path", "status") == [(path, "stored") for path in paths]
+    landed = rows_of(read_log_files(spark, str(tmp_path / "logs")), "ip")
+    assert landed == [(f"{feed} {path}",) for feed in ("a", "b") for path in paths]
+
+
+def test_a_changed_archive_is_never_reported_as_stored(spark, tmp_path):
+    def ingest(**lines):
+        files = {f"{feed}/log20160301.zip": archive("20160301", f"{HEADER}\n{line}") for feed, line in lines.items()}
+        ingest_archives(spark, save(tmp_path / "zips", files), str(tmp_path / "logs"), str(tmp_path / "report"))
+
+    ingest(a="old")
+    with pytest.raises(ChangedArchiveError, match="a/log20160301.zip"):
+        ingest(a="new", b="other")
+    assert rows_of(spark.read.parquet(str(tmp_path / "report")), "status") == [("changed",), ("stored",)]
+    assert rows_of(read_log_files(spark, str(tmp_path / "logs")), "ip") == [("old",), ("other",)]
+
+
+def test_an_archive_may_be_larger_than_a_task_could_hold(spark, tmp_path):
+    (tmp_path / "zips").mkdir()
+    # A zip may follow any other bytes. These are a hole, which takes no room on disk.
+    with open(tmp_path / "zips" / "log20160301.zip", "wb") as file:
+        file.seek(3 * 2**30)
+        file.write(archive("20160301", f"{HEADER}\n{LINE}"))
+    report = ingest_archives(spark, str(tmp_path / "zips"), str(tmp_path / "logs"), str(tmp_path / "report"))
+    assert rows_of(report, "status") == [("stored",)] and landed_parts(tmp_path / "logs") == [[LINE]]
+
+
+def test_a_line_of_a_million_fields_gives_its_first_15_in_every_reader(spark, tmp_path):
+    plain = ",".join(map(str, range(1_000_000)))
+    lines = [HEADER, plain, f'"a,""b""",{plain}']
+    expected = [tuple(map(str, range(15))), ('a,"b"', *map(str, range(14)))]
+    files = {"log20160301.csv.gz": lines[:2], "file_name=log20160302.csv.gz/delivery=1/part-0.txt.gz": lines[2:]}
+    logs = save(tmp_path / "logs", {name: gzip.compress("\n".join(text).encode()) for name, text in files.items()})
+    issue = [("log20160301.csv.gz", datetime(2017, 1, 1), *numbered) for numbered in enumerate(lines, start=1)]
+    land_issues(table(spark, issue, REISSUED_LINES), str(tmp_path / "issues"))
+    stream = stream_log_files(spark, logs, 9).writeStream.trigger(availableNow=True)
+    stream.start(str(tmp_path / "streamed"), checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+
+    for log in (
+        read_log_files(spark, logs),
+        read_issues(spark, str(tmp_path / "issues")),
+        parse_issue_lines(table(spark, issue, REISSUED_LINES)),
+        spark.read.parquet(str(tmp_path / "streamed")),
+    ):
+        assert rows_of(log, *LOG_FIELDS) == expected
+
+
 def test_daily_files_are_read_by_position_however_dirty(spark, tmp_path):
     lines = ["other,header", 'a,"b,c",,""', "", " a ", HEADER + ",extra", "x" + "," * 30_000, 'un"closed,"quote']
     folder = save(tmp_path, {"log20160301.csv.gz": gzip.compress("\r\n".join(lines).encode()), "notes.txt": b"a\nb"})
@@ -133,7 +187,8 @@ def job(spark, tmp_path, index, locations):
     files = {f"a/log{day}.zip": archive(day, text) for day in ("20160229", "20160301", "20160302", "20160304")}
     files |= {"b/log20160301.zip": archive("20160301", text), "b/log20160302.zip": b"no zip"}
     folders = save(tmp_path / "zips", files), str(tmp_path / "logs"), str(tmp_path / "ledger")
-    return Backfill(*folders, fact_store(spark, str(tmp_path / "facts")), index, locations, days_per_step=2)
+    store = fact_store(spark, str(tmp_path / "facts"))
+    return Backfill(*folders, store, index, locations, retry_seconds=0, days_per_step=2)
 
 
 def test_a_backfill_resumes_after_a_stop_and_redoes_only_open_days(job, tmp_path, monkeypatch):
@@ -173,6 +228,25 @@ def test_a_day_that_breaks_the_rollup_fails_alone(job, tmp_path):
     assert [row[1:3] for row in rows_of(job.ledger())] == [("failed", 3), ("done", 3)]
 
 
+def test_a_file_that_cannot_be_read_fails_only_its_day(job, tmp_path):
+    # Not even its owner can read this file from its end.
+    (tmp_path / "zips" / "b" / "log20160229.zip").symlink_to("/proc/self/mem")
+    facts = replace(job, retries=0).run("2016-02-29", "2016-03-01")
+    assert rows_of(facts, "date", "count") == [(date(2016, 3, 1), 2)]
+    assert rows_of(job.ledger(), "status", "problem") == [("done", None), ("failed", "corrupt: b/log20160229.zip")]
+
+
+def test_a_download_that_ends_during_the_pause_is_picked_up(job, tmp_path, monkeypatch):
+    def pause(seconds):
+        pauses.append(seconds)
+        save(tmp_path / "zips", {"a/log20160303.zip": archive("20160303", f"{HEADER}\n{LINE}")})
+
+    pauses = []
+    monkeypatch.setattr(backfill, "sleep", pause)
+    assert rows_of(replace(job, retry_seconds=45).run("2016-03-03", "2016-03-03"), "count") == [(1,)]
+    assert pauses == [45]
+
+
 def test_a_backfill_checks_its_range(job):
     assert job.run("2016-03-04", "2016-03-01").isEmpty()
     with pytest.raises(ValueError):

@@ -2,8 +2,9 @@
 
 import gzip
 import os
+import zipfile
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 from itertools import pairwise
 
 import pyarrow.parquet as pq
@@ -13,15 +14,15 @@ from pyspark.sql import functions as F
 
 from footfall.dataset import Dataset
 from footfall.operators.blocks import AddressIndex
-from footfall.plans.rollup import parse_requests
+from footfall.plans.ingest import ingest_archives
+from footfall.plans.rollup import parse_requests, roll_up
 from footfall.sources.schemas import ACCESS_LOG
 from footfall.streaming.cities import DailyFacts, LocatingJob, MonthlyTopCities, NewCityAlerts
-from footfall.streaming.job import OutOfOrderError
 from footfall.streaming.log_stream import stream_log_files, stream_log_table
 from footfall.streaming.sessions import VisitorSessions
 from footfall.streaming.traffic import BurstAlerts, HourlyCompanyHits, UniqueRequests
 from tests.awkward import arrow_table
-from tests.support import HEADER, csv_line, request, rows_of
+from tests.support import HEADER, csv_line, request, rows_of, table
 
 
 def is_timely(row):
@@ -108,30 +109,62 @@ def truth(spark, awkward_folder):
     return data.facts.collect(), parse_requests(data.log.withColumn("raw", F.struct("*"))).collect()
 
 
+def run_with_a_stop(job_type, spark, folder, lookups, stream):
+    class Stopping(job_type):
+        def write_batch(self, rows, batch_id):
+            super().write_batch(rows, batch_id)
+            if batch_id == 1:
+                raise RuntimeError("stopped on purpose")
+
+    arguments = (spark, folder, *(lookups if issubclass(job_type, LocatingJob) else ()))
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        Stopping(*arguments).run(stream())
+    job = job_type(*arguments)
+    job.run(stream())
+    return job
+
+
+def start_all(pool, spark, folder, lookups, stream):
+    jobs = {}
+    for job_type in BRUTE_FORCE:
+        jobs[job_type] = pool.submit(run_with_a_stop, job_type, spark, f"{folder}/{job_type.__name__}", lookups, stream)
+        # The first stream of a process sets up its link to Python, which must not happen twice at once.
+        jobs[DailyFacts].exception()
+    return jobs
+
+
 @pytest.fixture(scope="module")
 def finished_jobs(spark, awkward_folder, inbox, tmp_path_factory, pool):
-    def run(job_type, folder):
-        data = Dataset(spark.newSession(), awkward_folder)
-        locates = issubclass(job_type, LocatingJob)
-        lookups = (AddressIndex(data.networks, reused=True), data.locations) if locates else ()
-
-        class Stopping(job_type):
-            def write_batch(self, rows, batch_id):
-                super().write_batch(rows, batch_id)
-                if batch_id == 1:
-                    raise RuntimeError("stopped on purpose")
-
-        with pytest.raises(StreamingQueryException, match="stopped on purpose"):
-            Stopping(data.spark, folder, *lookups).run(stream_log_table(data.spark, inbox, 1))
-        job = job_type(data.spark, folder, *lookups)
-        job.run(stream_log_table(data.spark, inbox, 1))
-        return job
-
-    # The first stream of a process sets up its link to Python, which must not happen twice at once.
-    first, *others = BRUTE_FORCE
-    jobs = {first: pool.submit(run, first, str(tmp_path_factory.mktemp("job")))}
-    jobs[first].exception()
-    return jobs | {job_type: pool.submit(run, job_type, str(tmp_path_factory.mktemp("job"))) for job_type in others}
+    data = Dataset(spark, awkward_folder)
+    lookups = AddressIndex(data.networks, reused=True), data.locations
+    return start_all(pool, spark, tmp_path_factory.mktemp("jobs"), lookups, lambda: stream_log_table(spark, inbox, 1))
+
+
+@pytest.fixture(scope="module")
+def backlog(spark, index, locations, tmp_path_factory, pool):
+    """24 days, ingested in one run and so landed in no order, and the jobs that follow them 8 files at a time."""
+    folder, log = tmp_path_factory.mktemp("backlog"), []
+    (folder / "zips").mkdir()
+    for number in range(24):
+        day = date(2016, 1, 1) + timedelta(number // 2 * 28 + number % 2)
+        rows = [request(str(day), ip=f"10.{number % 3 + 1}.0.abc", cik=f"{number % 5}.0", code="404.0")]
+        rows += [request(str(day), time="23:59:00"), request(str(day), time="00:01:00")] * 20
+        rows += [request(str(day), date=str(day - timedelta(1)), time="23:59:00")] * 15
+        with zipfile.ZipFile(folder / "zips" / f"log{day:%Y%m%d}.zip", "w") as archive:
+            archive.writestr(f"log{day:%Y%m%d}.csv", "\n".join([HEADER, *map(csv_line, rows)]))
+        log += rows
+    ingest_archives(spark, f"{folder}/zips", f"{folder}/logs", f"{folder}/report")
+    jobs = start_all(pool, spark, folder, (index, locations), lambda: stream_log_files(spark, f"{folder}/logs", 8))
+    requests = parse_requests(table(spark, log, ACCESS_LOG).withColumn("raw", F.struct("*")))
+    return jobs, roll_up(requests, index, locations).collect(), requests.collect()
+
+
+@pytest.mark.parametrize("job_type", BRUTE_FORCE)
+def test_an_ingested_backlog_is_complete_after_a_restart(backlog, job_type):
+    jobs, facts, requests = backlog
+    expected = Counter(map(tuple, BRUTE_FORCE[job_type](facts, requests)))
+    assert expected
+    assert Counter(rows_of(jobs[job_type].result().read())) == expected
 
 
 @pytest.mark.parametrize("job_type", BRUTE_FORCE)
@@ -163,11 +196,17 @@ def test_a_late_row_in_the_next_days_file_joins_two_sessions(spark, tmp_path):
     assert deliver("file_name=log20160302.csv.gz/delivery=1/part-0.txt.gz", "22:30:00") == [("22:00", "23:00", 3)]
 
 
-def test_a_day_that_comes_too_late_is_not_lost_in_silence(spark, tmp_path):
+def test_a_late_day_corrects_the_alerts_raised_without_it(spark, index, locations, tmp_path):
+    def deliver(*days, modified=None):
+        path = tmp_path / "inbox" / f"{days[0]}.parquet"
+        pq.write_table(arrow_table(map(request, days), ACCESS_LOG), path)
+        os.utime(path, modified)
+        job = NewCityAlerts(spark, str(tmp_path / "job"), index, locations)
+        alerts = job.run(stream_log_table(spark, str(tmp_path / "inbox"), 1))
+        return [(str(day), str(previous)) for day, previous in rows_of(alerts, "date", "previous_date")]
+
     (tmp_path / "inbox").mkdir()
-    for number, day in enumerate(["2016-03-10", "2016-03-11", "2016-03-01"], start=1):
-        path = tmp_path / "inbox" / f"{day}.parquet"
-        pq.write_table(arrow_table([request(day)], ACCESS_LOG), path)
-        os.utime(path, (number, number))
-    with pytest.raises(OutOfOrderError):
-        BurstAlerts(spark, str(tmp_path / "job")).run(stream_log_table(spark, str(tmp_path / "inbox"), 1))
+    assert deliver("2016-04-01", "2016-12-01") == [("2016-04-01", "None"), ("2016-12-01", "2016-04-01")]
+    # 90 days before the first of those, and 91 before the second, in a file with an old time stamp.
+    late = deliver("2016-01-02", "2016-09-01", modified=(1, 1))
+    assert late == [("2016-01-02", "None"), ("2016-09-01", "2016-04-01"), ("2016-12-01", "2016-09-01")]
