@@ -9,10 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_SALTS = 16
+from footfall.scratch import materialize, single_value
+
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 32 * 2**20
 
+_SHARES_PER_TASK = 4
+
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Count a lookup table of short rows, and mark it for broadcast if it is small. Else it is shuffled."""
@@ -21,7 +24,7 @@ def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
 
 def broadcast_if_light(rows: DataFrame, row_bytes: Column, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Like :func:`broadcast_if_small` for rows of any length: ``row_bytes`` is added up instead."""
-    total = rows.agg(F.sum(row_bytes)).first()[0] or 0
+    total = single_value(rows, F.sum(row_bytes)) or 0
     return F.broadcast(rows) if total <= max_bytes else rows
 
 
@@ -38,17 +41,24 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
-def salted_join(
-    dealt: DataFrame, copied: DataFrame, on: Sequence[str], spread_by: Sequence[str], salts: int = DEFAULT_SALTS
-) -> DataFrame:
-    """Inner-join on ``on``, dividing each key's work into ``salts`` shares.
+def salted_join(dealt: DataFrame, copied: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Inner-join on ``on``, giving each key shares of the shuffle's tasks in proportion to the rows it yields.
 
-    The rows of ``dealt`` go to a share by a hash of ``spread_by``, and those of ``copied`` go to
-    every share. The result keeps the column ``salt``: grouping by it along with ``on`` needs no
-    further shuffle.
+    The rows of ``dealt`` go to one of their key's shares by a hash of ``spread_by``, and those of
+    ``copied`` go to all of them. Both sides are read twice, to be counted first. The result keeps the
+    column ``salt``: grouping by it along with ``on`` needs no further shuffle.
     """
-    keys = [*on, "salt"]
-    shares = dealt.withColumn("salt", F.pmod(F.hash(*spread_by), F.lit(salts)))
-    copies = copied.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    counts = dealt.groupBy(*on).agg(F.count("*").alias("n_dealt")).join(copied.groupBy(*on).count(), list(on))
+    sizes = materialize(counts.withColumn("pairs", F.col("n_dealt").cast("double") * F.col("count")))
+    all_shares = _SHARES_PER_TASK * shuffle_partitions(dealt.sparkSession)
+    salts = F.least(F.ceil(F.col("pairs") * all_shares / (single_value(sizes, F.sum("pairs")) or 1)), "n_dealt")
+    # Fewer than ``all_shares`` keys can deserve more than one share.
+    heavy = F.broadcast(sizes.select(*on, salts.alias("salts")).where(F.col("salts") > 1))
+
+    def salted(rows: DataFrame, salt: Column) -> DataFrame:
+        return rows.join(heavy, list(on), "left").fillna(1, ["salts"]).withColumn("salt", salt).drop("salts")
+
+    shares = salted(dealt, F.pmod(F.xxhash64(*spread_by), "salts"))
+    copies = salted(copied, F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
     # Size estimates don't see the copies, so the hint keeps the planner from broadcasting them.
-    return spread(shares, *keys).join(copies.hint("merge"), keys)
+    return spread(shares, *on, "salt").join(copies.hint("merge"), [*on, "salt"])

@@ -29,7 +29,7 @@ def keyword_join(keywords: DataFrame, named: DataFrame) -> DataFrame:
         .select(*named.columns, F.explode(_grams(F.col("name"), F.col("width"))).alias("gram"))
         .join(keyword_grams, "gram", "left_semi")
     )
-    rarest = (
+    rarest = materialize(
         keyword_grams.join(name_grams.groupBy("gram").count(), "gram", "left")
         .groupBy("keyword")
         .agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "gram"))["gram"].alias("gram"))

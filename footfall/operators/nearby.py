@@ -57,7 +57,7 @@ def neighbourhoods(cities: DataFrame, distance_km: float, patches_per_reach: int
     gaps = [(F.col(f"low_{a}") - F.col(f"centre_{a}"), F.col(f"centre_{a}") - F.col(f"high_{a}")) for a in _AXES]
     touches = grid.in_reach(F.greatest(*gap, F.lit(0.0)) for gap in gaps)
     covers = grid.in_reach(F.least(*gap) for gap in gaps)
-    near = centres.join(boxes, "cell").where(touches)
+    near = materialize(centres.join(boxes, "cell").where(touches))
 
     whole = near.where(covers).select("centre", F.col("patch").alias("unit"), "patch")
     rim = (

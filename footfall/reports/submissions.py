@@ -1,13 +1,18 @@
 """Checking the submissions of the report form, and answering all of them at once."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import period_label, strict_date
+from footfall.functions.numbers import single_bit
+from footfall.operators.filters import computed_once
 from footfall.operators.joins import salted_join
 from footfall.plans.dimensions import display_names
 from footfall.plans.rollup import total_by
 from footfall.reports.company import leading_cities, with_coordinates
+from footfall.scratch import materialize
 from footfall.sources.files import write_table
 
 OK = "ok"
@@ -67,31 +72,35 @@ def _period_totals(asked: DataFrame, facts: DataFrame, place: str) -> DataFrame:
     """The ``total`` per ``place`` for each different company and period that was asked for.
 
     A popular company has both the most questions and the most facts, so the two are not paired
-    one by one. Equal questions are answered once. Facts are packed into one row per place and
-    month, whose days are opened only at a period's ends. And a company's places are dealt out
-    among tasks, each of which finishes its places' sums without another shuffle.
+    one by one. Equal questions are answered once. A place's facts become one row of running totals,
+    of which a question needs only two: those at its ends. And a popular company's places are dealt
+    out among as many tasks as its share of the work deserves.
     """
-    questions = asked.select(*_QUESTION).distinct()
+    questions = materialize(asked.select(*_QUESTION).distinct())
     daily = total_by(facts.join(questions.select("cik").distinct(), "cik", "left_semi"), "cik", place, "date")
-    months = daily.groupBy("cik", place, F.trunc("date", "month")).agg(
-        F.min("date").alias("first_date"),
-        F.max("date").alias("last_date"),
-        F.sum("total").alias("month_total"),
-        F.collect_list(F.struct("date", "total")).alias("days"),
-    )
+    running = daily.withColumn("total", F.sum("total").over(Window.partitionBy("cik", place).orderBy("date")))
+    days = F.sort_array(F.collect_list(F.struct("date", "total")))
+    series = materialize(running.groupBy("cik", place).agg(days["date"].alias("dates"), days["total"].alias("totals")))
     start, end = F.col("start_date"), F.col("end_date")
-    overlaps = (start <= F.col("last_date")) & (F.col("first_date") <= end)
-    covers = (start <= F.col("first_date")) & (F.col("last_date") <= end)
-    part_total = F.aggregate(
-        "days",
-        F.lit(0).cast("long"),
-        lambda so_far, day: so_far + F.when(day["date"].between(start, end), day["total"]).otherwise(0),
+    total = _running_total(lambda day: day <= end) - _running_total(lambda day: day < start)
+    totals = (
+        salted_join(series, questions, ["cik"], spread_by=[place])
+        .where((F.element_at("dates", 1) <= end) & (start <= F.element_at("dates", -1)))
+        .select(*_QUESTION, place, total.alias("total"))
     )
+    return computed_once(totals, "total").where(F.col("total") > 0)
+
+
+def _running_total(is_reached: Callable[[Column], Column]) -> Column:
+    """The value in ``totals`` at the last of the sorted ``dates`` that is reached, found by bisection; else 0."""
+
+    def advance(count: Column, bit: Column) -> Column:
+        further = count + single_bit(bit).cast("int")
+        return F.when(is_reached(F.get("dates", further - 1)), further).otherwise(count)
+
+    n_reached = F.aggregate(F.sequence(F.ceil(F.log2(F.size("dates"))), F.lit(0), F.lit(-1)), F.lit(0), advance)
     return (
-        salted_join(months, questions, ["cik"], spread_by=[place])
-        .where(overlaps)
-        .groupBy(*_QUESTION, "salt", place)
-        .agg(F.sum(F.when(covers, F.col("month_total")).otherwise(part_total)).alias("total"))
-        .where(F.col("total") > 0)
-        .drop("salt")
+        F.when(is_reached(F.element_at("dates", -1)), F.element_at("totals", -1))
+        .when(is_reached(F.element_at("dates", 1)), F.element_at("totals", n_reached))
+        .otherwise(0)
     )

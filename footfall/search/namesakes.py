@@ -23,7 +23,7 @@ def similar_pairs(companies: DataFrame, edits: int = 1) -> DataFrame:
     others = holders.toDF("other_cik", "other_core")
     ends = ("cik", "other_cik")
     return (
-        salted_join(holders.join(close, "core"), others, ["other_core"], spread_by=["cik"])
+        salted_join(materialize(holders.join(close, "core")), others, ["other_core"], spread_by=["cik"])
         .where(F.col("cik") != F.col("other_cik"))
         .groupBy(F.least(*ends).alias("cik_a"), F.greatest(*ends).alias("cik_b"))
         .agg(F.min("distance").alias("distance"))

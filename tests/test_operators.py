@@ -125,3 +125,11 @@ def test_salted_join_spreads_a_single_key_over_tasks(spark):
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 2000
     assert max(sizes) < 1000
+
+
+def test_the_salts_of_a_heavy_key_follow_the_size_of_the_cluster(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 50)
+    many = table(session, [(number // 5000, number) for number in range(5002)], "key bigint, id bigint")
+    joined = salted_join(many, table(session, [(0, 7), (1, 9)], "key bigint, other bigint"), ["key"], ["id"])
+    assert rows_of(joined.groupBy("key").agg(F.count("*"), F.count_distinct("salt"))) == [(0, 5000, 200), (1, 2, 1)]

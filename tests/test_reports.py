@@ -1,6 +1,8 @@
 """The rules of the map report that are easiest to get wrong."""
 
 import json
+import random
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -79,3 +81,26 @@ def test_rejected_submissions_go_to_the_quarantine_as_they_came(spark, tables, t
     rows = [(number, datetime(2017, 1, 1), *form) for number, form in enumerate(forms)]
     submissions.validate(table(spark, rows, schemas.REPORT_REQUESTS), tables[1], str(tmp_path))
     assert rows_of(spark.read.parquet(str(tmp_path))) == [(*rows[1], "no_company"), (*rows[2], "bad_date")]
+
+
+def test_thousands_of_periods_for_one_company_equal_brute_force(spark):
+    draw, days = random.Random(3), list(Period.parse("2015-12-01", "2017-01-31"))
+    active = [(city, day) for city in range(1, 31) for day in draw.sample(days, city**2 // 3 + 1)]
+    facts = [(city, "42", draw.randint(1, 9), day, "NA") for city, day in active]
+    periods = [sorted(draw.choices(days, k=2)) for _ in range(3000)]
+    forms = [(n, datetime(2017, 2, 1), "cik", "42", None, *map(str, ends)) for n, ends in enumerate(periods)]
+    centres = [(city, "NA", "Land", None, "City", 1.0, 2.0) for city in range(1, 31)]
+    cities = table(spark, centres, schemas.CITY_COORDINATES)
+    asked, stored = table(spark, forms, schemas.REPORT_REQUESTS), table(spark, facts, schemas.FACTS)
+
+    top, sums = [], []
+    for number, (start, end) in enumerate(periods):
+        totals = Counter()
+        for city, _, count, day, _ in facts:
+            if start <= day <= end:
+                totals[city] += count
+        leaders = sorted(totals, key=lambda city: (-totals[city], city))[:20]
+        top += [(number, rank, city, totals[city]) for rank, city in enumerate(leaders, start=1)]
+        sums += [(number, totals.total())] * bool(totals)
+    assert rows_of(submissions.city_answers(asked, stored, cities), "request_id", "rank", "geoname_id", "total") == top
+    assert rows_of(submissions.country_answers(asked, stored), "request_id", "total") == sums
