@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import vector_length
-from footfall.scratch import materialize
+from footfall.scratch import Scratch, materialize
 
 _STEPS_PER_PLAN = 3
 # The part of its own vector that a company keeps in a step, so that two partners don't just swap.
@@ -40,10 +40,12 @@ def company_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, s
     noise = [(F.xxhash64(F.lit(seed), F.lit(axis), "cik") / 2.0**63).alias(axis) for axis in axes]
     averages = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
     vectors = companies.select("cik", *noise)
+    passes, saved = Scratch(), None
     for step in range(1, steps + 1):
         vectors = vectors.withColumnRenamed("cik", "peer_cik").join(links, "peer_cik").groupBy("cik").agg(*averages)
         if step % _STEPS_PER_PLAN == 0 or step == steps:
-            vectors = _whitened(materialize(vectors), axes)
+            saved = passes.keep(vectors, replacing=saved)
+            vectors = _whitened(saved, axes)
 
     unit = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
     return (

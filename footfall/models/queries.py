@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.dataset import Dataset
-from footfall.models import behaviour, embeddings, forecast, interest, segments
+from footfall.models import behaviour, embeddings, forecast, interest, related, segments
 from footfall.peers.moves import count_moves
 from footfall.period import Period, parse_date
 
@@ -43,3 +43,8 @@ def forecast_country_traffic(
 def company_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector for each company, learned from the order in which visitors read companies."""
     return embeddings.company_embeddings(count_moves(Dataset(spark, data_dir).requests))
+
+
+def related_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's ten nearest companies by those vectors."""
+    return related.related_companies(company_embeddings(spark, data_dir))

@@ -24,19 +24,42 @@ def forest_pairs(signatures: DataFrame, hashes: Sequence[str], places_apart: int
     stretch = ["tree", hashes[0]]
     order = rank_all(signatures, ["tree", *hashes, F.xxhash64("tree", "cik"), "cik"]).select("cik", "rank", *stretch)
     following = F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + places_apart))
-    close = order.withColumn("rank", following).join(order.withColumnRenamed("cik", "other"), ["rank", *stretch])
-    pairs = close.select(F.least("cik", "other").alias("cik"), F.greatest("cik", "other").alias("similar_cik"))
-    return spread(pairs, *pairs.columns).distinct()
+    others = order.withColumnRenamed("cik", "similar_cik")
+    return unordered_pairs(order.withColumn("rank", following).join(others, ["rank", *stretch]))
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each pair with its ``similarity`` once from either end."""
+def neighbours_of_neighbours(best: DataFrame, keep: int) -> DataFrame:
+    """The pairs to try in a pass of neighbour descent (Dong, Charikar and Li, 2011).
+
+    Each company introduces its neighbours to one another, and to the closest ``keep`` companies that
+    list it. However many list it, that makes fewer than ``2 * keep**2`` pairs.
+    """
+    listed = best.select(F.col("cik").alias("host"), "similar_cik")
+    listing = top_per_group(best, ["similar_cik"], [F.desc("similarity"), "cik"], keep).select("similar_cik", "cik")
+    return listed.join(listed.union(listing).toDF("host", "cik"), "host").select("cik", "similar_cik")
+
+
+def unordered_pairs(pairs: DataFrame) -> DataFrame:
+    """Each pair of different companies once, with ``cik`` < ``similar_cik``."""
+    ends = ("cik", "similar_cik")
+    different = pairs.where(F.col("cik") != F.col("similar_cik"))
+    return spread(different.select(F.least(*ends), F.greatest(*ends)).toDF(*ends), *ends).distinct()
+
+
+def best_of(pairs: DataFrame, keep: int, earlier: DataFrame | None = None) -> DataFrame:
+    """Each company's ``keep`` partners with the highest ``similarity``, with their ``rank``.
+
+    A pair counts for both of its ends. An ``earlier`` result of this function competes as well.
+    """
     forth = F.struct("cik", "similar_cik")
     back = F.struct(F.col("similar_cik").alias("cik"), F.col("cik").alias("similar_cik"))
-    return pairs.select(F.inline(F.array(forth, back)), "similarity")
+    offers = pairs.select(F.inline(F.array(forth, back)), "similarity")
 
+    def ranked(rows: DataFrame) -> DataFrame:
+        top = top_per_group(rows, ["cik"], [F.desc("similarity"), "similar_cik"], keep)
+        return top.select("cik", "rank", "similar_cik", "similarity")
 
-def most_similar(pairs: DataFrame, keep: int) -> DataFrame:
-    """Each company's ``keep`` pairs with the highest ``similarity``, with their ``rank``."""
-    ranked = top_per_group(pairs, ["cik"], [F.desc("similarity"), "similar_cik"], keep)
-    return ranked.select("cik", "rank", "similar_cik", "similarity")
+    if earlier is None:
+        return ranked(offers)
+    both = ranked(offers).union(earlier).repartition("cik")
+    return ranked(both.groupBy("cik", "similar_cik").agg(F.max("similarity").alias("similarity")))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.numbers import leader
 from footfall.peers.moves import top_peers
-from footfall.scratch import materialize
+from footfall.scratch import Scratch, materialize
 
 # Iterations run this many at a time in one plan before the lineage is cut.
 _STEPS_PER_PLAN = 5
@@ -30,10 +30,12 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, m
     )
     change = F.col("score") - F.col("previous")
     scores, jump = nodes.select("cik", F.lit(1.0).alias("score")), 1 - damping
+    passes = Scratch()
     for _ in range(0, max_steps, _STEPS_PER_PLAN):
+        earlier = scores
         for _ in range(_STEPS_PER_PLAN):
             scores = _follow_links(scores, links, damping, jump)
-        scores = materialize(scores)
+        scores = passes.keep(scores, replacing=earlier)
         total, largest_change, mean_change = scores.agg(F.sum("score"), F.max(F.abs(change)), F.avg(change)).first()
         if total is None or largest_change <= _CHANGE_PER_TOLERANCE * tolerance * jump:
             return nodes.join(scores, "cik").select(*nodes.columns, (F.col("score") / F.lit(total)).alias("score"))
@@ -57,6 +59,7 @@ def communities(moves: DataFrame, steps: int = 10) -> DataFrame:
     own = mutual.groupBy("cik").agg(F.max("weight").alias("weight")).withColumn("voter", F.col("cik"))
     ballots = materialize(mutual.unionByName(own))
     labels = own.select("cik", F.col("cik").alias("community"))
+    passes, saved = Scratch(), None
     for step in range(1, steps + 1):
         labels = (
             labels.withColumnRenamed("cik", "voter")
@@ -68,7 +71,7 @@ def communities(moves: DataFrame, steps: int = 10) -> DataFrame:
             .agg(leader("community", by="votes").alias("community"))
         )
         if step % _STEPS_PER_PLAN == 0 or step == steps:
-            labels = materialize(labels)
+            labels = saved = passes.keep(labels, replacing=saved)
     sizes = labels.groupBy("community").agg(F.count("*").alias("members"))
     return labels.join(sizes, "community").select("cik", "community", "members")
 

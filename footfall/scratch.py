@@ -52,7 +52,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 class Scratch:
-    """The intermediate tables of one job, which go when they are released or the job's block ends."""
+    """The intermediate tables of one job, which go when they are released or the job's block ends.
+
+    Used without a block, it leaves its last tables until the application ends.
+    """
 
     def __init__(self) -> None:
         self._folders: dict[DataFrame, TemporaryFolder] = {}

@@ -1,51 +1,45 @@
 """Companies with a similar mix of cities, found through weighted min-hashes."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.lsh_forest import both_ways, forest_pairs, most_similar, per_tree
+from footfall.operators.lsh_forest import best_of, forest_pairs, neighbours_of_neighbours, per_tree, unordered_pairs
+from footfall.operators.ranking import top_per_group
 from footfall.reports.company import city_totals
-from footfall.scratch import materialize, single_value
+from footfall.scratch import Scratch, materialize
 
 _DRAWS = ("first_draw", "second_draw", "third_draw")
 _UNIFORM_STEPS = 2**52
-_SPOT_CHECKS = 50
 
 
-def similar_audiences(
-    facts: DataFrame, keep: int = 5, min_cities: int = 5, trees: int = 16, min_quality: float = 0.93
-) -> DataFrame:
+def similar_audiences(facts: DataFrame, keep: int = 5, min_cities: int = 5, trees: int = 16) -> DataFrame:
     """For each company with ``min_cities``, up to ``keep`` others with a high cosine ``similarity``.
 
-    Every similarity is exact, but a true neighbour may be missed, the more rarely the more
-    ``trees`` there are. An exact search, among all companies that share a city, takes over for a
-    company that gets too few. It takes over for all of them if a spot check shows that the
-    similarities found sum to less than ``min_quality`` of the best possible.
+    Every similarity is exact, but a true neighbour may be missed, the more rarely the more ``trees``
+    there are. A company is compared with those beside it in each tree, and then with its neighbours'
+    neighbours. One that has too few neighbours also meets the leading companies of its cities. So the
+    comparisons per company don't grow with the number of companies, even if all share one city.
     """
-    weights = _unit_profiles(facts, min_cities)
-
-    def exact_search(profiles: DataFrame) -> DataFrame:
-        return most_similar(_dot_products(profiles, weights, on=["geoname_id"]), keep)
-
-    signatures = per_tree(weights, trees).groupBy("cik", "tree").agg(*map(_drawn_city, _DRAWS))
-    candidates = forest_pairs(signatures, _DRAWS).join(weights, "cik")
-    found = _dot_products(candidates, weights, on=["similar_cik", "geoname_id"])
-    best = materialize(most_similar(both_ways(found), keep))
-    served = best.where(F.col("rank") == keep).select("cik")
+    with Scratch() as scratch:
+        totals = scratch.keep(city_totals(facts))
+        weights = scratch.keep(_unit_profiles(totals, min_cities), replacing=totals)
+        cosines = partial(_cosines, weights=weights)
+        signatures = per_tree(weights, trees).groupBy("cik", "tree").agg(*map(_drawn_city, _DRAWS))
+        best = scratch.keep(best_of(cosines(forest_pairs(signatures, _DRAWS)), keep))
 
-    is_checked = F.col("cik").isin([cik for (cik,) in served.orderBy(F.xxhash64("cik")).take(_SPOT_CHECKS)])
-    total = F.coalesce(F.sum("similarity"), F.lit(0.0))
-    possible = single_value(exact_search(weights.where(is_checked)), total)
-    if single_value(best.where(is_checked), total) < min_quality * possible:
-        return exact_search(weights)
-    return best.join(served, "cik", "left_semi").union(exact_search(weights.join(served, "cik", "left_anti")))
+        lonely = weights.join(best.where(F.col("rank") == keep), "cik", "left_anti")
+        leaders = top_per_group(weights, ["geoname_id"], [F.desc("weight"), "cik"], keep + 1)
+        local = lonely.join(leaders.select("geoname_id", F.col("cik").alias("similar_cik")), "geoname_id")
+        further = unordered_pairs(neighbours_of_neighbours(best, keep).union(local.select("cik", "similar_cik")))
+        return materialize(best_of(cosines(further), keep, earlier=best))
 
 
-def _unit_profiles(facts: DataFrame, min_cities: int) -> DataFrame:
-    totals = materialize(city_totals(facts))
+def _unit_profiles(totals: DataFrame, min_cities: int) -> DataFrame:
     lengths = totals.groupBy("cik").agg(F.sqrt(F.sum(F.pow("total", 2))).alias("length"), F.count("*").alias("cities"))
     profiles = totals.join(lengths.where(F.col("cities") >= min_cities), "cik")
-    return materialize(profiles.select("cik", "geoname_id", (F.col("total") / F.col("length")).alias("weight")))
+    return profiles.select("cik", "geoname_id", (F.col("total") / F.col("length")).alias("weight"), "cities")
 
 
 def _drawn_city(draw: str) -> Column:
@@ -57,10 +51,16 @@ def _drawn_city(draw: str) -> Column:
     return F.min_by("geoname_id", -F.ln(uniform) / (F.col("weight") * F.col("weight"))).alias(draw)
 
 
-def _dot_products(own: DataFrame, weights: DataFrame, on: list[str]) -> DataFrame:
+def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """The pairs that share a city, with their ``similarity``. Only the shorter of two profiles is gone through."""
+    lengths = weights.select("cik", "cities").distinct()
+    ends = F.struct("cities", "cik"), F.struct(F.col("other_cities").alias("cities"), F.col("similar_cik").alias("cik"))
     return (
-        own.join(weights.toDF("similar_cik", "geoname_id", "other_weight"), on)
-        .where(F.col("cik") != F.col("similar_cik"))
+        pairs.join(lengths, "cik")
+        .join(lengths.toDF("similar_cik", "other_cities"), "similar_cik")
+        .select(F.least(*ends)["cik"].alias("cik"), F.greatest(*ends)["cik"].alias("similar_cik"))
+        .join(weights, "cik")
+        .join(weights.toDF("similar_cik", "geoname_id", "other_weight", "other_cities"), ["similar_cik", "geoname_id"])
         .groupBy("cik", "similar_cik")
         .agg(F.least(F.sum(F.col("weight") * F.col("other_weight")), F.lit(1.0)).alias("similarity"))
     )

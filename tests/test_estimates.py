@@ -11,7 +11,7 @@ from footfall.dataset import Dataset
 from footfall.peers.graph import pagerank
 from footfall.peers.moves import count_moves
 from footfall.scratch import materialize
-from footfall.sketches import queries, traffic, visitors
+from footfall.sketches import audiences, queries, traffic, visitors
 from footfall.sketches.audiences import similar_audiences
 from footfall.sources.schemas import FACTS
 from tests.support import rows_of, sample_folder, table
@@ -113,13 +113,21 @@ def test_similar_audiences_come_close_to_an_exact_search(spark):
     assert sum(map(sum, found.values())) >= 0.97 * np.sort(cosines, axis=1)[:, -5:].sum()
 
 
-def test_the_exact_search_takes_over_where_the_forest_does_badly(spark):
-    counts = np.random.default_rng(2).integers(1, 100, size=(150, 6))
-    facts = [(city, str(cik), int(count), date(2016, 1, 1), None) for (cik, city), count in np.ndenumerate(counts)]
+def test_audiences_are_found_with_linear_work_where_one_city_holds_every_company(spark, monkeypatch):
+    def counting(pairs, weights):
+        compared.append(pairs.count())
+        return cosines(pairs, weights)
+
+    cosines, compared, draw = audiences._cosines, [], np.random.default_rng(2)
+    monkeypatch.setattr(audiences, "_cosines", counting)
+    counts = draw.integers(1, 100, size=(3000, 60)) * draw.permuted(np.tile(np.arange(60) < 6, (3000, 1)), axis=1)
+    counts[:, 0] += draw.integers(1, 100, size=3000)
+    facts = [(city, str(cik), int(n), date(2016, 1, 1), None) for (cik, city), n in np.ndenumerate(counts) if n]
     profiles = counts / np.linalg.norm(counts, axis=1, keepdims=True)
     best_possible = np.sort(profiles @ profiles.T, axis=1)[:, -6:-1].sum()
-    found = similar_audiences(table(spark, facts, FACTS), trees=1, min_quality=0.99)
-    assert sum(row.similarity for row in found.collect()) == pytest.approx(best_possible)
+    found = similar_audiences(table(spark, facts, FACTS))
+    assert sum(row.similarity for row in found.collect()) >= 0.97 * best_possible
+    assert sum(compared) <= 100 * len(counts)
 
 
 def test_a_faint_resemblance_is_found_when_there_is_no_better(spark):

@@ -174,3 +174,20 @@ def test_every_model_gives_finite_numbers_on_awkward_tables(spark, awkward_folde
     for result in pool.map(lambda model: model(spark, awkward_folder).toPandas(), models):
         [estimate] = {"score", "probability", "distance", "forecast", "embedding"}.intersection(result.columns)
         assert len(result) and np.isfinite(result[estimate].tolist()).all()
+
+
+def test_related_companies_are_nearly_all_true_neighbours_and_often_read_together(spark):
+    found = queries.related_companies(spark, sample_folder("sf0.01")).toPandas().sort_values(["cik", "rank"])
+    firsts = found[found["rank"] == 1]
+    numbers = pd.Series(range(len(firsts)), firsts.cik)
+    vectors = np.stack(firsts.vector) / np.linalg.norm(np.stack(firsts.vector), axis=1, keepdims=True)
+    cosines = vectors @ vectors.T - 9 * np.eye(len(vectors))
+    own, other = numbers[found.cik].to_numpy(), numbers[found.related_cik].to_numpy()
+    assert found["rank"].tolist() == list(range(1, 11)) * len(firsts) and found.vector.count() == len(firsts)
+    np.testing.assert_allclose(found.similarity, cosines[own, other], atol=1e-9)
+    assert (cosines[own, other] >= np.sort(cosines, axis=1)[own, -10]).mean() >= 0.95
+
+    linked = np.zeros_like(cosines)
+    for cik, peer, _ in count_moves(Dataset(spark, sample_folder("sf0.01")).requests).collect():
+        linked[numbers[cik], numbers[peer]] = linked[numbers[peer], numbers[cik]] = 1
+    assert linked[own, other].mean() >= 3 * linked.mean()
