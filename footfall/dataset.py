@@ -12,15 +12,21 @@ from footfall.plans.dimensions import check_cities, check_companies
 from footfall.plans.rollup import attach_country, counted_requests, locate_hits, parse_requests, roll_up
 from footfall.sources import schemas
 from footfall.sources.fact_store import fact_store
+from footfall.sources.files import Folder
 from footfall.sources.log_files import log_file_name
-from footfall.sources.partitioned import PartitionedTable
+
+
+class MissingFactsError(Exception):
+    """Some days are neither in the fact store nor to be had from a log."""
 
 
 class Dataset:
     """Lazy DataFrames over a folder that holds each table as ``<name>.parquet``, a file or a folder.
 
-    If the folder also holds a fact store named ``facts``, the facts are read from it. Otherwise
-    they are rolled up from the log. With ``days``, both the log and the facts hold only those.
+    With ``days``, both the log and the facts hold only those. Two stored tables spare work if the
+    folder holds them: a saved ``address_index``, and a fact store named ``facts``. The store answers
+    for the days that it has, and all other days are rolled up from the log. Without a log to fall
+    back on, asking for a day that the store lacks raises ``MissingFactsError``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: Period | list[date] | None = None):
@@ -85,6 +91,8 @@ class Dataset:
     @cached_property
     def index(self) -> AddressIndex:
         """The address database, ready for lookups."""
+        if self._has("address_index"):
+            return AddressIndex.load(self.spark, f"{self.folder}/address_index")
         return AddressIndex(self.networks)
 
     @cached_property
@@ -93,20 +101,32 @@ class Dataset:
         return counted_requests(self.requests, self.index, self.locations)
 
     @cached_property
-    def store(self) -> PartitionedTable | None:
-        """The folder's own fact store, if it has one."""
-        store = fact_store(self.spark, f"{self.folder}/facts")
-        return store if store.partitions() else None
+    def stored_days(self) -> list[date]:
+        """The days that the folder's fact store answers for; none if there is no store."""
+        return fact_store(self.spark, f"{self.folder}/facts").partitions()
 
     @cached_property
     def facts(self) -> DataFrame:
         """Requests per city, company and day."""
-        return self.store.read(self.days) if self.store else roll_up(self.requests, self.index, self.locations)
+        if not self.stored_days:
+            return roll_up(self.requests, self.index, self.locations)
+        stored = fact_store(self.spark, f"{self.folder}/facts").read(self.days)
+        asked = Period(self.stored_days[0], self.stored_days[-1]) if self.days is None else self.days
+        known = set(self.stored_days)
+        missing = next((day for day in asked if day not in known), None)
+        if self._has("access_log.parquet") and (missing or self.days is None):
+            other_days = self.log.where(~F.col("file_name").isin(*map(log_file_name, self.stored_days)))
+            return stored.unionByName(roll_up(parse_requests(other_days), self.index, self.locations))
+        if missing:
+            raise MissingFactsError(f"{self.folder} has neither facts nor a log for {missing}")
+        return stored
 
     @cached_property
     def hits(self) -> DataFrame:
         """The facts, possibly with several rows per key. Jobs that only add counts up save a shuffle with these."""
-        return self.facts if self.store else attach_country(locate_hits(self.requests, self.index), self.locations)
+        if self.stored_days:
+            return self.facts
+        return attach_country(locate_hits(self.requests, self.index), self.locations)
 
     @cached_property
     def companies(self) -> DataFrame:
@@ -118,5 +138,8 @@ class Dataset:
         """Checked city centres, one row per city."""
         return check_cities(self.city_coordinates).accepted
 
+    def _has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).has(name)
+
     def _read(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")

@@ -1,12 +1,15 @@
 """Address blocks: checking them, flattening their nesting, and looking addresses up in them."""
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.addresses import address_number, block_size, prefix_length
 from footfall.operators.filters import computed_once
 from footfall.operators.joins import broadcast_if_small
 from footfall.scratch import materialize
+from footfall.sources.files import write_table
 
 # Nesting is resolved within shards of 2**16 addresses, which cannot hold more than 2**17 blocks.
 SHARD_BITS = 16
@@ -103,13 +106,28 @@ class AddressIndex:
     ``networks`` has the columns ``network`` and ``geoname_id``; invalid blocks are ignored. Its
     rows are counted first. Up to ``max_broadcast_blocks``, the index is broadcast and rows are
     located where they are read. Beyond that it is shuffled, and adaptive execution splits the
-    cells of busy callers. Set ``reused`` to build the index once for many jobs or stream batches.
+    cells of busy callers. Set ``reused`` to build the index once for many jobs or stream batches,
+    or :meth:`save` it for other applications.
     """
 
     def __init__(self, networks: DataFrame, reused: bool = False, max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS):
-        self.is_broadcast = networks.count() <= max_broadcast_blocks
         cells = _cut_ranges(disjoint_ranges(valid_blocks(networks)).drop("shard"), CELL_BITS, "cell")
-        self._cells = (materialize(cells) if reused else cells).hint("broadcast" if self.is_broadcast else "merge")
+        self._use(materialize(cells) if reused else cells, networks.count() <= max_broadcast_blocks)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str, max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS) -> Self:
+        """The index that :meth:`save` wrote, without checking or flattening any block again."""
+        index, cells = cls.__new__(cls), spark.read.parquet(path)
+        index._use(cells, cells.count() <= 2 * max_broadcast_blocks)
+        return index
+
+    def save(self, path: str) -> None:
+        """Write the index as a Parquet table, in place of the previous one."""
+        write_table(self._cells, path)
+
+    def _use(self, cells: DataFrame, is_broadcast: bool) -> None:
+        self.is_broadcast = is_broadcast
+        self._cells = cells.hint("broadcast" if is_broadcast else "merge")
 
     def look_up(self, rows: DataFrame) -> DataFrame:
         """Add the ``network`` and ``geoname_id`` of the longest block holding ``address``, or nulls."""

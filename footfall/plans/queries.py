@@ -11,9 +11,10 @@ from footfall.functions.dates import file_day
 from footfall.operators.blocks import AddressIndex
 from footfall.operators.filters import with_values
 from footfall.period import Period
-from footfall.plans import dimensions, ingest, late_rows, monthly, rollup, typed_log
+from footfall.plans import dimensions, erasure, ingest, late_rows, monthly, rollup, typed_log
 from footfall.plans.restatement import Restatement
 from footfall.scratch import materialize, scratch_folder
+from footfall.sources.company_files import FACTS_PER_FILE, CompanyFiles
 from footfall.sources.fact_store import fact_store
 from footfall.sources.log_files import land_issues, read_issues
 
@@ -103,6 +104,26 @@ def facts_by_request_date(spark: SparkSession, data_dir: str, loads: int = 3) ->
     return store.read()
 
 
+def erase_visitor(spark: SparkSession, data_dir: str, visitor: str | None = None) -> DataFrame:
+    """Store the typed log and the facts, erase a visitor (by default a busy occasional one), and count the rest."""
+    data, folder = Dataset(spark, data_dir), scratch_folder(spark, "erasure")
+    store = fact_store(spark, f"{folder}/facts")
+    store.replace(data.facts)
+    typed_log.write_typed_log(data.log, folder)
+    if visitor is None:
+        visitor = erasure.busiest_occasional_visitor(data.requests, data.counted)
+    if visitor is not None:
+        erasure.erase_visitor(visitor, folder, store, data.index, data.locations)
+    return erasure.store_contents(folder, store)
+
+
+def cluster_facts_by_company(spark: SparkSession, data_dir: str, facts_per_file: int = FACTS_PER_FILE) -> DataFrame:
+    """Copy the stored facts into evenly sized files ordered by company, and return their index."""
+    store = fact_store(spark, scratch_folder(spark, "facts"))
+    store.replace(Dataset(spark, data_dir).facts)
+    return CompanyFiles(spark, scratch_folder(spark, "by-company")).rebuild(store.read(), facts_per_file)
+
+
 def _file_ranges(log: DataFrame, loads: int) -> list[tuple[str, str]]:
     """The first and last daily file of each of ``loads`` runs of about equally many days."""
     files = log.select("file_name").distinct().withColumn("date", file_day(F.col("file_name")))

@@ -1,13 +1,17 @@
 """The log as a typed table kept by day, with a quarantine for the rows that can't be used."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.dates import compact_date, file_day
 from footfall.operators.filters import computed_once
 from footfall.plans.rollup import parse_requests
-from footfall.sources.files import Checked, write_table
+from footfall.sources.files import Checked
 from footfall.sources.partitioned import PartitionedTable
+from footfall.sources.schemas import ACCESS_LOG
 
 _SCHEMA = (
     "log_date date, requested_at timestamp_ntz, ip string, cik string, accession string, document string, "
@@ -23,6 +27,16 @@ def typed_table(spark: SparkSession, folder: str) -> PartitionedTable:
     return PartitionedTable(spark, f"{folder}/table", _SCHEMA, partition_by="log_date", sort_by=("cik",))
 
 
+def quarantine_table(spark: SparkSession, folder: str) -> PartitionedTable:
+    """The unusable rows with their ``reason``, kept by the :func:`day_number` of their file, or 0 without a day."""
+    return PartitionedTable(spark, f"{folder}/rejected", f"{ACCESS_LOG}, reason string, day int", partition_by="day")
+
+
+def day_number(day: date) -> int:
+    """The day as the number ``yyyymmdd``."""
+    return int(day.isoformat().replace("-", ""))
+
+
 def check_log(log: DataFrame) -> Checked:
     """Divide the log into typed rows, and unchanged rows with the first thing that they lack."""
     requests = computed_once(parse_requests(log.withColumn("raw", F.struct(*log.columns))), *_REQUIRED)
@@ -36,5 +50,6 @@ def write_typed_log(log: DataFrame, folder: str) -> DataFrame:
     checked = check_log(log)
     table = typed_table(log.sparkSession, folder)
     table.overwrite(checked.accepted)
-    write_table(checked.rejected, f"{folder}/rejected")
+    day = F.coalesce(compact_date(file_day(F.col("file_name"))).cast("int"), F.lit(0))
+    quarantine_table(log.sparkSession, folder).overwrite(checked.rejected.withColumn("day", day))
     return table.read()

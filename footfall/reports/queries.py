@@ -7,7 +7,7 @@ from footfall import defaults
 from footfall.dataset import Dataset
 from footfall.period import Period
 from footfall.plans.dimensions import display_names
-from footfall.reports import company, sql_access, submissions
+from footfall.reports import company, release, sql_access, submissions
 from footfall.scratch import scratch_folder
 from footfall.sources.fact_store import fact_store
 from footfall.sources.json_records import write_json
@@ -51,11 +51,11 @@ def top_cities_per_company(
 def sql_city_totals(
     spark: SparkSession, data_dir: str, cik: str = defaults.COMPANY, start: str = "2016-08-01", end: str = "2016-08-31"
 ) -> DataFrame:
-    """One company's totals per city, asked in SQL with bound values."""
+    """One company's totals per city, asked in SQL with bound values over a view of the period's facts."""
     period = Period.parse(start, end)
-    sql_access.register_views(Dataset(spark, data_dir).facts)
     values = {"cik": cik, "start_date": period.start, "end_date": period.end}
-    return sql_access.run_statement(spark, sql_access.CITY_TOTALS_STATEMENT, values)
+    with sql_access.fact_view(Dataset(spark, data_dir, period).facts):
+        return sql_access.run_statement(spark, sql_access.CITY_TOTALS_STATEMENT, values)
 
 
 def export_reports_json(
@@ -97,10 +97,18 @@ def batch_top_city_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return submissions.city_answers(data.report_requests, data.hits, data.cities)
 
 
+def release_protected_totals(
+    spark: SparkSession, data_dir: str, min_addresses: int = release.MIN_ADDRESSES
+) -> DataFrame:
+    """Write quarterly totals by place for outsiders, pooling or withholding places with few addresses."""
+    folder = scratch_folder(spark, "release")
+    return release.publish_protected_totals(Dataset(spark, data_dir).counted, folder, min_addresses)
+
+
 def _filled_store(data: Dataset) -> PartitionedTable:
-    """The folder's fact store, or else a scratch one in which the dataset's days have been rolled up."""
-    if data.store:
-        return data.store
+    """The folder's fact store if it has all of the dataset's days, or else a scratch one that does."""
+    if set(data.stored_days).issuperset(data.days):
+        return fact_store(data.spark, f"{data.folder}/facts")
     store = fact_store(data.spark, scratch_folder(data.spark, "facts"))
     store.replace(data.facts)
     return store

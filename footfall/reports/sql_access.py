@@ -1,6 +1,7 @@
 """The tables under their SQL names, for people who would rather write a statement."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,6 +25,21 @@ def register_views(facts: DataFrame, companies: DataFrame | None = None, cities:
             table.createOrReplaceTempView(name)
 
 
+@contextmanager
+def fact_view(facts: DataFrame) -> Iterator[None]:
+    """Offer some facts as ``log_geolocation`` for one block, so that no later statement takes them for all."""
+    spark = facts.sparkSession
+    is_taken = spark.catalog.tableExists(FACT_TABLE) and spark.catalog.getTable(FACT_TABLE).isTemporary
+    earlier = spark.table(FACT_TABLE) if is_taken else None
+    register_views(facts)
+    try:
+        yield
+    finally:
+        spark.catalog.dropTempView(FACT_TABLE)
+        if earlier is not None:
+            register_views(earlier)
+
+
 def run_statement(spark: SparkSession, statement: str, values: Mapping[str, object]) -> DataFrame:
     """Run a statement whose ``:name`` markers are bound to ``values``, which never become SQL text."""
     return spark.sql(statement, args=dict(values))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.dataset import Dataset
-from footfall.visitors import reading, robots, sessions
+from footfall.visitors import leads, reading, robots, sessions
 
 
 def visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +30,9 @@ def top_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 def index_to_document_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a look at a filing's index page leads on to one of its documents."""
     return reading.index_funnel(Dataset(spark, data_dir).requests)
+
+
+def investor_leads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's 20 best leads: the networks whose people keep coming back to download its filings."""
+    data = Dataset(spark, data_dir)
+    return leads.investor_leads(data.counted, robots.robot_days(data.requests))

@@ -14,11 +14,15 @@ _HTTP_OK = 200
 _WAITS_PER_STRETCH = 48
 
 
+def downloads_of(requests: DataFrame) -> DataFrame:
+    """The successful requests for a filing's documents that name a visitor and a company."""
+    return with_values(requests.where((F.col("status") == _HTTP_OK) & ~is_set("is_index")), "ip", "cik", "accession")
+
+
 def top_filings(requests: DataFrame, keep: int = 5) -> DataFrame:
     """Each company's filings with the most different visitors among successful document downloads."""
-    downloads = requests.where((F.col("status") == _HTTP_OK) & ~is_set("is_index"))
     filings = (
-        with_values(downloads, "ip", "cik", "accession")
+        downloads_of(requests)
         .groupBy("cik", "accession")
         .agg(
             F.count_distinct("ip").alias("visitors"),

@@ -2,15 +2,18 @@
 
 from datetime import date
 
-from footfall.dataset import Dataset
+import pytest
+
+from footfall.dataset import Dataset, MissingFactsError
 from footfall.geography.queries import audience_concentration
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period
 from footfall.plans.rollup import parse_requests, roll_up
 from footfall.plans.typed_log import write_typed_log
-from footfall.reports.queries import country_totals
+from footfall.reports.queries import country_totals, sql_city_totals
 from footfall.sources.fact_store import fact_store
 from footfall.sources.schemas import ACCESS_LOG, FACTS
+from tests.awkward import write_tables
 from tests.support import assert_same_rows, plan_of, request, rows_of, table
 
 DAY = date(2016, 3, 1)
@@ -49,12 +52,37 @@ def test_a_period_reaches_the_scan_of_the_log(spark, awkward_folder):
     assert "GreaterThanOrEqual(file_name,log20161001.csv.gz)" in plan
 
 
-def test_queries_need_no_log_where_the_facts_are_stored(spark, tmp_path):
-    facts = [(1, "42", 5, DAY, "NA"), (1, "42", 7, date(2016, 4, 1), "NA")]
-    fact_store(spark, str(tmp_path / "facts")).replace(table(spark, facts, FACTS))
-    assert rows_of(country_totals(spark, str(tmp_path), "2016-03-01", "2016-03-31")) == [("42", "NA", 5)]
+def test_the_bound_dates_of_the_sql_report_reach_the_scan(spark, awkward_folder):
+    session = spark.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    plan = plan_of(sql_city_totals(session, awkward_folder))
+    assert "GreaterThanOrEqual(file_name,log20160801.csv.gz), LessThanOrEqual(file_name,log20160831.csv.gz)" in plan
+    assert not session.catalog.tableExists("log_geolocation")
+
+
+def test_queries_need_no_log_where_the_facts_are_stored_and_refuse_other_days(spark, tmp_path):
+    facts = [(1, "42", 5, DAY, "NA"), (1, "42", 7, date(2016, 3, 2), "NA")]
+    store = fact_store(spark, str(tmp_path / "facts"))
+    store.replace(table(spark, facts, FACTS))
+    assert rows_of(country_totals(spark, str(tmp_path), "2016-03-01", "2016-03-01")) == [("42", "NA", 5)]
     assert rows_of(audience_concentration(spark, str(tmp_path)), "requests", "cities") == [(12, 1)]
 
+    with pytest.raises(MissingFactsError, match="2016-03-03"):
+        country_totals(spark, str(tmp_path), "2016-03-01", "2016-03-31")
+    store.replace(table(spark, [(1, "42", 1, date(2016, 3, 4), "NA")], FACTS))
+    with pytest.raises(MissingFactsError, match="2016-03-03"):
+        audience_concentration(spark, str(tmp_path))
+
+
+def test_a_half_filled_store_is_completed_from_the_log_with_a_stored_index(spark, tmp_path, index):
+    places = [(1, None, None, "NA", None, None, None, None)]
+    folder = write_tables(tmp_path, {"access_log": [request(), request("2016-03-02")], "geo_locations": places})
+    fact_store(spark, f"{folder}/facts").replace(table(spark, [(1, "42", 5, DAY, "NA")], FACTS))
+    index.save(f"{folder}/address_index")
+    assert rows_of(country_totals(spark, folder, "2016-03-01", "2016-03-31")) == [("42", "NA", 6)]
+    assert rows_of(audience_concentration(spark, folder), "requests") == [(6,)]
+    assert "Window" not in plan_of(Dataset(spark, folder).facts)
+
 
 def test_typed_rows_and_the_quarantine_together_hold_the_log(spark, tmp_path):
     unusable = [(request(ip=None, cik=None), "no_visitor"), (request(time="noon"), "no_request_time")]
@@ -63,5 +91,6 @@ def test_typed_rows_and_the_quarantine_together_hold_the_log(spark, tmp_path):
 
     typed = write_typed_log(table(spark, log, ACCESS_LOG), str(tmp_path))
 
+    quarantine = spark.read.parquet(f"{tmp_path}/rejected").drop("day")
     assert rows_of(typed, "log_date", "status", "bytes") == [(DAY, 200, None)] * 2
-    assert rows_of(spark.read.parquet(f"{tmp_path}/rejected")) == [(*row, reason) for row, reason in unusable]
+    assert rows_of(quarantine) == [(*row, reason) for row, reason in unusable]

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,8 +11,10 @@ from footfall.networks.changes import BlockTable
 from footfall.period import Period
 from footfall.plans.monthly import monthly_table, monthly_totals, refresh_months
 from footfall.plans.restatement import Restatement
-from footfall.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from footfall.scratch import SHARED_FOLDER_SETTING, Scratch, materialize, shared_folder
+from footfall.session import session_settings
 from footfall.sources import schemas
+from footfall.sources.company_files import CompanyFiles
 from footfall.sources.fact_store import add_facts, fact_store
 from footfall.sources.files import Folder
 from footfall.sources.partitioned import PartitionedTable
@@ -130,3 +133,42 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_scratch_tables_go_when_superseded_or_at_the_end_of_their_block(spark):
+    with Scratch() as scratch:
+        first = scratch.keep(spark.range(3))
+        first_file = Path(first.inputFiles()[0].removeprefix("file://"))
+        assert first_file.exists()
+        second = scratch.keep(first.where("id > 0"), replacing=first)
+        second_file = Path(second.inputFiles()[0].removeprefix("file://"))
+        assert second.count() == 2 and not first_file.exists()
+    assert not second_file.exists()
+
+
+def test_overlapping_settings_leave_the_sessions_own_value_behind(spark):
+    key, session = "spark.sql.files.openCostInBytes", spark.newSession()
+    own = session.conf.get(key)
+    first, second = session_settings(session, {key: "1k"}), session_settings(session, {key: "2k"})
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert session.conf.get(key) == "2k"
+    assert session.conf.get(key) == own
+
+
+def test_company_files_are_even_and_a_report_opens_only_its_own(spark, tmp_path):
+    days = list(Period.parse("2016-03-01", "2016-03-10"))
+    facts = [(city, "10", 2, day, "NA") for day in days for city in (2, 10)]
+    facts += [(1, "", 1, MARCH_1, None), (1, "9", 5, APRIL_1, "NA")]
+    files = CompanyFiles(spark, str(tmp_path))
+    files.rebuild(table(spark, facts, schemas.FACTS), facts_per_file=3)
+    assert rows_of(files.rebuild(table(spark, facts, schemas.FACTS), facts_per_file=10)) == [
+        (1, "", MARCH_1, 1, "10", days[4], 2, 10, 19),
+        (2, "10", days[4], 10, "10", days[9], 2, 10, 20),
+        (3, "10", days[9], 10, "9", APRIL_1, 1, 2, 7),
+    ]
+    assert len(list(tmp_path.glob("files/*/*.parquet"))) == 3
+    for day, n_files in ((days[1], 1), (days[4], 2)):
+        found = files.read("10", Period(day, day))
+        assert rows_of(found) == [(city, "10", 2, day, "NA") for city in (2, 10)] and len(found.inputFiles()) == n_files
