@@ -13,15 +13,17 @@ from footfall.catalogue import ready_made_queries
 from footfall.networks.changes import BlockTable
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period, parse_date
-from footfall.plans import daily, dimensions, ingest, late_rows, monthly, typed_log
+from footfall.plans import daily, dimensions, erasure, ingest, late_rows, monthly, typed_log
 from footfall.plans.backfill import Backfill
+from footfall.plans.database_sync import DatabaseSync
 from footfall.plans.restatement import Restatement
-from footfall.plans.rollup import parse_requests
-from footfall.reports import company, sql_access
+from footfall.plans.rollup import counted_requests, parse_requests
+from footfall.reports import company, release, sql_access
 from footfall.search import keywords
 from footfall.session import build_session
 from footfall.sketches import visitors
 from footfall.sources import schemas
+from footfall.sources.company_files import FACTS_PER_FILE, CompanyFiles
 from footfall.sources.database import FACT_TABLE, Database, append_facts
 from footfall.sources.delimited import read_delimited, read_locations, read_networks, write_delimited
 from footfall.sources.fact_store import fact_store
@@ -45,6 +47,8 @@ _PATHS = {
     "archives": "folder of downloaded zip archives",
     "logs": "folder of gzip CSV logs",
     "networks": "CSV of address blocks, with the columns network and geoname_id",
+    "index": "folder written by build-index, in place of --networks",
+    "typed": "folder written by type-log",
     "locations": "CSV of places, with the columns geoname_id and country_iso_code",
     "store": "folder of the fact store",
     "ledger": "folder in which each day's outcome is recorded",
@@ -83,7 +87,8 @@ def _rollup(spark: SparkSession, args: Namespace) -> None:
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Ingest and roll up the days of a range that aren't done yet."""
-    job = Backfill(args.archives, args.logs, args.ledger, fact_store(spark, args.store), *_lookups(spark, args))
+    store, lookups = fact_store(spark, args.store), _lookups(spark, args, reused=True)
+    job = Backfill(args.archives, args.logs, args.ledger, store, *lookups, retry_seconds=args.retry_seconds)
     job.run(args.start, args.end)
     return job.ledger().where(Period.parse(args.start, args.end).holds("log_date")).orderBy("log_date")
 
@@ -131,6 +136,27 @@ def _merge_networks(spark: SparkSession, args: Namespace) -> None:
     write_delimited(table.read(), f"{args.target}/current")
 
 
+def _build_index(spark: SparkSession, args: Namespace) -> None:
+    """Flatten the address blocks once into an index, which other commands take as --index."""
+    AddressIndex(read_networks(spark, args.source)).save(args.target)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Remove one visitor from the typed log, its quarantine and the facts."""
+    erasure.erase_visitor(args.visitor, args.typed, fact_store(spark, args.store), *_lookups(spark, args))
+
+
+def _cluster(spark: SparkSession, args: Namespace) -> None:
+    """Copy the stored facts into evenly sized files ordered by company, with an index."""
+    CompanyFiles(spark, args.target).rebuild(fact_store(spark, args.store).read(), args.facts_per_file)
+
+
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Write quarterly totals for outsiders to <target>/release, pooling places with few addresses."""
+    counted = counted_requests(parse_requests(read_log_files(spark, args.logs)), *_lookups(spark, args))
+    release.publish_protected_totals(counted, args.target, args.min_addresses)
+
+
 def _load_companies(spark: SparkSession, args: Namespace) -> None:
     """Build the company table from a list of keys and names."""
     dimensions.load_companies(spark, args.source, args.target, sep=args.separator)
@@ -143,9 +169,19 @@ def _load_cities(spark: SparkSession, args: Namespace) -> None:
 
 def _to_database(spark: SparkSession, args: Namespace) -> None:
     """Append a period's stored facts to a relational table."""
-    properties = json.loads(Path(args.properties).read_text(encoding="utf-8")) if args.properties else {}
     facts = fact_store(spark, args.store).read(Period.parse(args.start, args.end))
-    append_facts(Database(spark, args.url, properties), facts, args.table)
+    append_facts(_database(spark, args), facts, args.table)
+
+
+def _sync_database(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Repair the days on which a relational table differs from the fact store."""
+    store = fact_store(spark, args.store)
+    if not store.partitions():
+        raise SystemExit(f"{args.store} holds no facts; the table is left as it is")
+    report = DatabaseSync(_database(spark, args), store, args.table, retry_seconds=args.retry_seconds).run()
+    if failed := store.partitions_of(report.where("action = 'failed'")):
+        raise SystemExit(f"all days are in step but {', '.join(map(str, failed))}")
+    return report.orderBy("date")
 
 
 def _search(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -174,8 +210,8 @@ def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the log folder with a stream job."""
     if args.job in _LOCATING_STREAMS:
-        if not (args.networks and args.locations):
-            raise SystemExit(f"{args.job} needs --networks and --locations")
+        if not ((args.networks or args.index) and args.locations):
+            raise SystemExit(f"{args.job} needs --locations, and --networks or --index")
         job = _LOCATING_STREAMS[args.job](spark, args.target, *_lookups(spark, args, reused=True))
     else:
         job = _PLAIN_STREAMS[args.job](spark, args.target)
@@ -188,7 +224,15 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _lookups(spark: SparkSession, args: Namespace, reused: bool = False) -> tuple[AddressIndex, DataFrame]:
-    return AddressIndex(read_networks(spark, args.networks), reused), read_locations(spark, args.locations)
+    locations = read_locations(spark, args.locations)
+    if args.index:
+        return AddressIndex.load(spark, args.index), locations
+    return AddressIndex(read_networks(spark, args.networks), reused), locations
+
+
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    properties = json.loads(Path(args.properties).read_text(encoding="utf-8")) if args.properties else {}
+    return Database(spark, args.url, properties)
 
 
 def _names(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
@@ -225,7 +269,12 @@ def _parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for path in paths:
-            sub.add_argument(f"--{path}", required=True, help=_PATHS[path])
+            if path == "networks":
+                either = sub.add_mutually_exclusive_group(required=True)
+                either.add_argument("--networks", help=_PATHS["networks"])
+                either.add_argument("--index", help=_PATHS["index"])
+            else:
+                sub.add_argument(f"--{path}", required=True, help=_PATHS[path])
         if period:
             sub.add_argument("--start", required=True, type=_date, help="first day, as yyyy-mm-dd")
             sub.add_argument("--end", required=True, type=_date, help="last day, included")
@@ -236,7 +285,15 @@ def _parser() -> argparse.ArgumentParser:
     rollup = add("rollup", _rollup, "logs", "networks", "locations", "store")
     rollup.add_argument("--day", type=_date, help="the day, as yyyy-mm-dd; by default, all days")
 
-    add("backfill", _backfill, "archives", "logs", "ledger", "networks", "locations", "store", period=True)
+    backfill = add("backfill", _backfill, "archives", "logs", "ledger", "networks", "locations", "store", period=True)
+    backfill.add_argument("--retry-seconds", type=float, default=60, help="pause before a day is tried again")
+
+    add("build-index", _build_index, "source", "target")
+    add("erase", _erase, "typed", "store", "networks", "locations").add_argument("visitor", help="the ip as logged")
+    add("cluster", _cluster, "store", "target").add_argument("--facts-per-file", type=int, default=FACTS_PER_FILE)
+
+    protected = add("release", _release, "logs", "networks", "locations", "target")
+    protected.add_argument("--min-addresses", type=int, default=release.MIN_ADDRESSES)
 
     restate = add("restate", _restate, "lines", "networks", "locations", "store")
     restate.add_argument("--preview", action="store_true", help="only show the facts that would change")
@@ -254,10 +311,12 @@ def _parser() -> argparse.ArgumentParser:
     for name, command in (("load-companies", _load_companies), ("load-cities", _load_cities)):
         add(name, command, "source", "target").add_argument("--separator", default=",")
 
-    database = add("to-database", _to_database, "store", period=True)
-    database.add_argument("--url", required=True, help="JDBC address")
-    database.add_argument("--properties", help="JSON file of connection properties, such as user and password")
-    database.add_argument("--table", default=FACT_TABLE)
+    sync = add("sync-database", _sync_database, "store")
+    sync.add_argument("--retry-seconds", type=float, default=60, help="pause before a day is tried again")
+    for database in (add("to-database", _to_database, "store", period=True), sync):
+        database.add_argument("--url", required=True, help="JDBC address")
+        database.add_argument("--properties", help="JSON file of connection properties, such as user and password")
+        database.add_argument("--table", default=FACT_TABLE)
 
     add("search", _search, "companies").add_argument("keyword")
     add("report", _report, "store", "companies", "cities", period=True).add_argument("cik")
@@ -269,8 +328,8 @@ def _parser() -> argparse.ArgumentParser:
 
     stream = add("stream", _stream, "logs", "target")
     stream.add_argument("job", choices=[*_LOCATING_STREAMS, *_PLAIN_STREAMS])
-    stream.add_argument("--networks", help=_PATHS["networks"])
-    stream.add_argument("--locations", help=_PATHS["locations"])
+    for path in ("networks", "index", "locations"):
+        stream.add_argument(f"--{path}", help=_PATHS[path])
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
 
@@ -286,4 +345,5 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
         sub.set_defaults(query=query)
         sub.add_argument("--data", required=True, help=_PATHS["data"])
         for parameter, default in _parameters(query).items():
-            sub.add_argument(f"--{parameter}", type=type(default), default=default, help="default: %(default)s")
+            kind = str if default is None else type(default)
+            sub.add_argument(f"--{parameter}", type=kind, default=default, help="default: %(default)s")

@@ -34,7 +34,9 @@ def test_from_an_archive_to_a_report(run, tmp_path):
     tables = "--store @facts --companies @companies --cities @cities"
     day = "--start 2016-03-01 --end 2016-03-01"
 
-    [outcome] = run(f"backfill --archives @zips --logs @logs --ledger @ledger --store @facts {lookups} {day}")
+    run("build-index --source @networks.csv --target @index")
+    stored_lookups = "--index @index --locations @locations.csv"
+    [outcome] = run(f"backfill --archives @zips --logs @logs --ledger @ledger --store @facts {stored_lookups} {day}")
     assert outcome["status"] == "done"
     run("load-companies --source @filers.csv --target @companies")
     run("load-cities --source @centres.csv --target @cities")
@@ -74,6 +76,13 @@ def test_the_derived_tables_follow_the_log(run, spark, tmp_path):
     assert stored("summaries", "cik", "requests") == [("42", 2)]
     assert stored("typed/table", "status") == [(200,), (200,)]
 
+    run(f"rollup --logs @logs --store @daily {lookups}")
+    run("cluster --store @daily --target @clustered")
+    run(f"release --logs @logs {lookups} --target @public")
+    assert stored("clustered/index", "requests") == stored("public/withheld") == [(2,)]
+    run(f"erase --typed @typed --store @daily {lookups} 10.1.2.abc")
+    assert stored("daily") == stored("typed/table") == []
+
 
 def test_a_ready_made_query_takes_its_parameters(run, awkward_folder):
     matches = run(f"query search_companies --data {awkward_folder} --keyword o'zed")
