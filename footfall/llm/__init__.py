@@ -3,7 +3,8 @@
 Operators on documents take a DataFrame with ``doc_id`` and ``text``, and share these rules:
 
 * Every input row gives one output row, except where dropping rows is the purpose.
-* Other columns pass through. One that is named like a result column is replaced by it.
+* An operator that adds columns keeps all others, and replaces one of the same name. An operator
+  that lists its result's columns ignores all others.
 * Ids may be null or repeated. Rows that agree in id and text get the same result.
 * An empty table gives an empty table with the usual columns.
 """

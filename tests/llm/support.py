@@ -32,9 +32,9 @@ def prose(seed: int, n_words: int) -> str:
     """Sentences of invented words, with common short words among them."""
     draw = random.Random(seed)
     syllables = "ba ker lo min ste ra tion vu del po sha né".split()
+    common = "the of and a to in is it".split()
     words = [
-        draw.choice("the of and a to in is it".split()) if draw.random() < 0.3 else "".join(draw.choices(syllables, k=3))
-        for _ in range(n_words)
+        draw.choice(common) if draw.random() < 0.3 else "".join(draw.choices(syllables, k=3)) for _ in range(n_words)
     ]
     return " ".join(word + "." * (place % 12 == 11) for place, word in enumerate(words))
 

@@ -16,6 +16,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows
 from tests.support import plan_of, rows_of, sample_folder
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
+EDGE_BYTES = b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xff"
 
 
 def library_encoding(ranks):
@@ -63,7 +64,7 @@ def test_the_lookahead_does_not_grow_with_the_piece(ranks, expected_ids):
     assert transducer.lookahead <= 2 * max(map(len, ranks))
 
 
-@given(st.lists(st.sampled_from(b"a\x80\x8f\x90\x9f\xa0\xbf\xc0\xc2\xe0\xe2\xed\xf0\xf4\xff")), st.sets(st.integers(0, 20)))
+@given(st.lists(st.sampled_from(EDGE_BYTES)), st.sets(st.integers(0, 20)))
 def test_streamed_bytes_give_the_same_text_wherever_they_are_cut(values, cuts):
     data, stream = bytes(values), Utf8Stream()
     pieces = [stream.feed(data[start:stop]) for start, stop in pairwise([0, *sorted(cuts), None])]

@@ -47,7 +47,7 @@ def check(spark, rows, window, **options):
 @given(st.lists(st.lists(st.sampled_from(b"\0aab\xff"), max_size=40).map(bytes), min_size=1, max_size=5))
 def test_suffix_arrays_equal_sorted_suffixes(texts):
     offsets = offsets_of([len(text) for text in texts])
-    suffixes = [(number, text[at:], offsets[number] + at) for number, text in enumerate(texts) for at in range(len(text))]
+    suffixes = [(n, text[at:], offsets[n] + at) for n, text in enumerate(texts) for at in range(len(text))]
     found = suffix_arrays(np.frombuffer(b"".join(texts), np.uint8), offsets)
     assert found.tolist() == [position for _, _, position in sorted(suffixes)]
 

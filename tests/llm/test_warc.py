@@ -85,7 +85,7 @@ def test_archives_of_other_tools_are_read(spark, tmp_path):
     assert (chunk.data, chunk.http_head, chunk.headers["Note"]) == (b"\xff\x00data", b"", "two lines")
 
 
-@pytest.mark.parametrize("content", [foreign_record(b"data")[:-1], foreign_record(b"data", digest_of=b"other"), b"junk"])
+@pytest.mark.parametrize("content", [foreign_record(b"data")[:-1], foreign_record(b"data", digest_of=b"x"), b"junk"])
 def test_a_damaged_archive_fails_the_read(spark, tmp_path, content):
     (tmp_path / "bad.warc.gz").write_bytes(gzip.compress(content))
     with pytest.raises(PythonException, match="bad.warc.gz is damaged"):
