@@ -56,6 +56,11 @@ def portions(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(start, stop) for start, stop in pairwise([*cuts.tolist(), len(offsets) - 1]))
 
 
+def small_batches(batches: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:
+    """Batches of strings, cut into :func:`portions` of about ``size`` bytes."""
+    return (texts[part] for texts in batches for part in portions(flat_bytes(texts)[1], size))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """Cut batches that are sorted by ``key`` anew, so that no key's rows are divided."""
     held: list[pa.RecordBatch] = []

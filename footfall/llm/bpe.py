@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import binary_array, flat_bytes, portions
+from footfall.llm.arrays import binary_array, flat_bytes, small_batches
 from footfall.llm.automata import Transducer, Utf8Stream
 from footfall.llm.columns import with_fields
 
@@ -39,8 +39,8 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     codec = _WorkerCodec(docs.sparkSession, ranks)
 
     @F.arrow_udf("array<int>")
-    def to_ids(texts: pa.Array) -> pa.Array:
-        return codec.get().encode(texts)
+    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(codec.get().encode, small_batches(batches, _PORTION_BYTES))
 
     return docs.withColumn("token_ids", to_ids("text"))
 
@@ -65,10 +65,8 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("token_ids array<int>, decoded string")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for part in portions(flat_bytes(texts)[1], _PORTION_BYTES):
-                ids = codec.get().encode(texts[part])
-                yield pa.StructArray.from_arrays([ids, codec.get().decode(ids)], ["token_ids", "decoded"])
+        for ids in map(codec.get().encode, small_batches(batches, _PORTION_BYTES)):
+            yield pa.StructArray.from_arrays([ids, codec.get().decode(ids)], ["token_ids", "decoded"])
 
     return with_fields(docs, there_and_back("text"))
 

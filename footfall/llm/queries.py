@@ -18,9 +18,9 @@ from footfall.llm.warc_files import read_chunks
 from footfall.scratch import scratch_folder
 
 
-def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
+def token_digests(spark: SparkSession, data_dir: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens with digests of its ids and decoded text."""
-    return bpe.round_trip(read_table(spark, folder, "documents"), default_ranks(tokenizer_folder)).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), default_ranks(tokenizer_folder)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _list_digest(F.col("token_ids").cast("array<string>")).alias("ids_sha256"),
@@ -28,9 +28,9 @@ def token_digests(spark: SparkSession, folder: str, tokenizer_folder: str | None
     )
 
 
-def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document come from benchmark items, and from which."""
-    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
     return found.select(
         "doc_id",
         "n_words",
@@ -41,17 +41,17 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text with pseudonyms in place of personal data, and how many were put in."""
     total = F.aggregate(F.map_values("replaced"), F.lit(0).cast("long"), lambda so_far, count: so_far + count)
-    docs = pseudonymise(read_table(spark, folder, "documents"), pseudonym_key(spark))
+    docs = pseudonymise(read_table(spark, data_dir, "documents"), pseudonym_key(spark))
     return docs.select("doc_id", "text", total.alias("n_replaced"))
 
 
-def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many bytes each document loses as repeats of earlier text, with a digest of what is left."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return remove_repeats(read_table(spark, folder, "documents")).select(
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
@@ -60,35 +60,36 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's learned quality score. The labels of a third of the ids are held out, to measure it by."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
-    scored = classify(read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = classify(read_table(spark, data_dir, "documents"), labels)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
-def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visible text of every page, in its layout."""
-    pages = extract_text(read_table(spark, folder, "pages"))
+    pages = extract_text(read_table(spark, data_dir, "pages"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's basic counts, and whether the voting quality rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return assess(read_table(spark, folder, "documents")).select("doc_id", *counts, "base_failed", "kept", "p_good")
+    return assess(read_table(spark, data_dir, "documents")).select("doc_id", *counts, "base_failed", "kept", "p_good")
 
 
-def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of copies and near copies, and how many documents it is directly similar to."""
-    groups = near_duplicates(read_table(spark, folder, "documents"))
+    groups = near_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
-def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every page to WARC archives, and give its record as read back from them."""
     archives = scratch_folder(spark, "warc")
-    archive_pages(read_table(spark, folder, "pages"), archives)
+    archive_pages(read_table(spark, data_dir, "pages"), archives)
     index = page_index(read_chunks(spark, archives))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 

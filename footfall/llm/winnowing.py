@@ -4,15 +4,16 @@ A window's anchor is the smallest hash among its substrings of some shorter leng
 have equal anchors, and neighbouring windows mostly do, so a text has far fewer anchors than bytes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import changes, mix, offsets_of, runs
+from footfall.llm.arrays import changes, mix, offsets_of, runs, small_batches
 
+_PORTION_BYTES = 2**20
 _PLACE_BITS = 16
 _WINDOWS_AT_ONCE = 2**15
 _PLACE_MASK = np.uint64(2**_PLACE_BITS - 1)
@@ -27,22 +28,26 @@ def anchor_stretches(column: str, window_bytes: int, anchor_bytes: int) -> Colum
     """
 
     @F.arrow_udf("array<struct<anchor: bigint, start: int, stop: int, uses: int>>")
-    def winnow(texts: pa.Array) -> pa.Array:
-        found, counts = [np.empty((4, 0), np.int64)], np.zeros(len(texts), np.int64)
-        for row, text in enumerate(texts):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            for start in range(0, len(data) - window_bytes + 1, _WINDOWS_AT_ONCE):
-                piece = data[start : start + _WINDOWS_AT_ONCE + window_bytes - 1]
-                found.append(_stretches(piece, start, window_bytes, anchor_bytes))
-                counts[row] += found[-1].shape[1]
-        anchors, *others = np.concatenate(found, axis=1)
-        fields = [anchors, *(field.astype(np.int32) for field in others)]
-        stretches = pa.StructArray.from_arrays(fields, ["anchor", "start", "stop", "uses"])
-        return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), stretches)
+    def winnow(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (_lists(texts, window_bytes, anchor_bytes) for texts in small_batches(batches, _PORTION_BYTES))
 
     return winnow(column)
 
 
+def _lists(texts: pa.Array, window_bytes: int, anchor_bytes: int) -> pa.Array:
+    found, counts = [np.empty((4, 0), np.int64)], np.zeros(len(texts), np.int64)
+    for row, text in enumerate(texts):
+        data = np.frombuffer(text.as_buffer(), np.uint8)
+        for start in range(0, len(data) - window_bytes + 1, _WINDOWS_AT_ONCE):
+            piece = data[start : start + _WINDOWS_AT_ONCE + window_bytes - 1]
+            found.append(_stretches(piece, start, window_bytes, anchor_bytes))
+            counts[row] += found[-1].shape[1]
+    anchors, *others = np.concatenate(found, axis=1)
+    fields = [anchors, *(field.astype(np.int32) for field in others)]
+    stretches = pa.StructArray.from_arrays(fields, ["anchor", "start", "stop", "uses"])
+    return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), stretches)
+
+
 def _stretches(data: np.ndarray, offset: int, window_bytes: int, anchor_bytes: int) -> np.ndarray:
     if anchor_bytes < 8:
         units, unit_bytes = data.astype(np.uint64), 1
