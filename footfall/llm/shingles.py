@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from footfall.llm.arrays import changes, flat_bytes, groups, mix, offsets_of, portions, runs
+from footfall.llm.arrays import changes, groups, mix, offsets_of, runs, small_batches
 from footfall.operators.joins import shuffle_partitions, spread
 
 _PORTION_BYTES = 8 * 2**20
@@ -60,14 +60,15 @@ def shared_counts(docs: DataFrame, n_words: int, total_shingles: int) -> DataFra
     buckets = max(total_shingles // _SHINGLES_PER_BUCKET, 4 * shuffle_partitions(docs.sparkSession))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for (texts,) in batches:
-            for part in portions(flat_bytes(texts)[1], _PORTION_BYTES):
-                sets = {_digest(shingles): shingles for shingles in _sets(texts[part], n_words)}
-                holders = np.array([high for high, _ in sets]).repeat([len(shingles) for shingles in sets.values()])
-                yield _parcels(np.concatenate(list(sets.values())), holders, buckets)
+        for texts in small_batches((batch["text"] for batch in batches), _PORTION_BYTES):
+            sets = {_digest(shingles): shingles for shingles in _sets(texts, n_words)}
+            holders = np.array([high for high, _ in sets]).repeat([len(shingles) for shingles in sets.values()])
+            yield _parcels(np.concatenate(list(sets.values())), holders, buckets)
 
     parcel = "bucket bigint, shingles array<bigint>, holders array<bigint>, settled array<bigint>"
-    parcels = spread(docs.select("text").mapInArrow(scatter, parcel), "bucket").sortWithinPartitions("bucket")
+    # What a batch settles depends on its rows, so a task that is run again must form the same batches.
+    texts = docs.select("text").sortWithinPartitions(F.xxhash64("text"))
+    parcels = spread(texts.mapInArrow(scatter, parcel), "bucket").sortWithinPartitions("bucket")
     tallies = parcels.mapInArrow(_tally, "high bigint, n_shared bigint")
     return tallies.groupBy("high").agg(F.sum("n_shared").alias("n_shared"))
 
