@@ -35,6 +35,8 @@ _TABLE_PARENTS = {
 # Elements nested deeper than this become siblings, as in browsers. Their text is kept.
 _MAX_DEPTH = 128
 _UNCLOSED_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
+# Python refuses to convert a number of thousands of digits.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{99,}")
 
 
 class Element:
@@ -51,8 +53,9 @@ class Element:
 def parse(html: str) -> Element:
     """The body of a page, however broken its markup."""
     builder = _TreeBuilder()
+    html = _ENDLESS_REFERENCE.sub("&#0", html.replace("\r\n", "\n").replace("\0", ""))
     # Browsers read a marked section as a comment, and drop a tag that the page's end cuts off.
-    builder.feed(_UNCLOSED_TAG.sub("", html.replace("\r\n", "\n").replace("\0", "").replace("<![", "<!-[")))
+    builder.feed(_UNCLOSED_TAG.sub("", html.replace("<![", "<!-[")))
     builder.close()
     return builder.open[0]
 

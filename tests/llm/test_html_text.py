@@ -54,6 +54,12 @@ def test_extreme_nesting_and_width_keep_all_text(opening):
     assert render(parse("<table><td>" + f"{opening}word" * 3000)).count("word") == 3000
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"<>/!?-[]&#;='\" ax\0", "<![CDATA[", "<!--", "<script", "<td", "&#" + "9" * 5000])))
+def test_no_fragments_of_markup_make_it_fail(fragments):
+    assert "\0" not in render(parse("".join(fragments)))
+
+
 def test_odd_rows(spark):
     rows = [(None, "<p>a"), (1, None), (2, ""), (3, "<script>"), (4, "b"), (4, "b"), (5, "<p>long" * 30_000)]
     pages = table(spark, rows, "page_id bigint, html string").withColumn("text", F.lit("mine"))
