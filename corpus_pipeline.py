@@ -21,30 +21,30 @@ from footfall.llm.tables import read_table
 from footfall.scratch import Scratch, materialize
 
 
-def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the voting quality rules reject."""
     return drop_low_quality(docs)
 
 
-def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group of copies and near copies, keep the document with the smallest id."""
     return drop_near_duplicates(docs)
 
 
-def keep_uncontaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents in which a twentieth or more of the words come from the folder's benchmark."""
-    return drop_contaminated(docs, read_table(spark, folder, "benchmark"))
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data, and keep ``n_chars`` true where there is such a column."""
-    docs = docs.withColumn("text", pseudonymised("text", pseudonym_key(spark)))
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars"))
+    changes = {"text": pseudonymised("text", pseudonym_key(spark))}
+    if "n_chars" in docs.columns:
+        changes["n_chars"] = F.col("n_chars") + F.coalesce(F.length(changes["text"]) - F.length("text"), F.lit(0))
+    return docs.withColumns(changes)
 
 
-def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``token_ids``, their number, and whether they decode to its text again."""
     return bpe.round_trip(docs.select("doc_id", "text"), default_ranks()).select(
         "doc_id",
@@ -63,11 +63,11 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_table(spark, sf_dir, "documents")
     *earlier, (_, last) = STAGES
     with Scratch() as scratch:
         for _, stage in earlier:
-            docs = scratch.keep(stage(spark, docs, folder), replacing=docs)
-        return materialize(last(spark, docs, folder))
+            docs = scratch.keep(stage(spark, docs, sf_dir), replacing=docs)
+        return materialize(last(spark, docs, sf_dir))
