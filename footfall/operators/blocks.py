@@ -115,15 +115,15 @@ class AddressIndex:
         self._use(materialize(cells) if reused else cells, networks.count() <= max_broadcast_blocks)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str, max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS) -> Self:
+    def load(cls, spark: SparkSession, folder: str, max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS) -> Self:
         """The index that :meth:`save` wrote, without checking or flattening any block again."""
-        index, cells = cls.__new__(cls), spark.read.parquet(path)
+        index, cells = cls.__new__(cls), spark.read.parquet(f"{folder}/cells")
         index._use(cells, cells.count() <= 2 * max_broadcast_blocks)
         return index
 
-    def save(self, path: str) -> None:
-        """Write the index as a Parquet table, in place of the previous one."""
-        write_table(self._cells, path)
+    def save(self, folder: str) -> None:
+        """Write the index as the Parquet table ``folder/cells``, in place of the previous one."""
+        write_table(self._cells, f"{folder}/cells")
 
     def _use(self, cells: DataFrame, is_broadcast: bool) -> None:
         self.is_broadcast = is_broadcast
