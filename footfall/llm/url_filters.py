@@ -28,9 +28,16 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     usable = changes.where((strictness > 0) & F.col("listed_at").isNotNull() & (F.size(_labels("pattern")) > 0))
     pattern = _pattern(_labels("pattern"), _segments("pattern"))
     moments = usable.groupBy(pattern.alias("pattern"), F.col("listed_at").alias("valid_from"))
+    action = F.element_at(F.lit(list(ACTIONS)), F.max(strictness).cast("int"))
+    moments = moments.agg(action.alias("action")).withColumn("day", F.to_date("valid_from"))
+
+    # A busy pattern's history is taken a day at a time, with only each day's first change as a bridge.
+    next_day = F.lead(F.min("valid_from")).over(Window.partitionBy("pattern").orderBy("day"))
+    bridges = moments.groupBy("pattern", "day").agg(next_day.alias("bridge"))
+    same_day = F.lead("valid_from").over(Window.partitionBy("pattern", "day").orderBy("valid_from"))
     return (
-        moments.agg(F.element_at(F.lit(list(ACTIONS)), F.max(strictness).cast("int")).alias("action"))
-        .withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("pattern").orderBy("valid_from")))
+        moments.join(bridges, ["pattern", "day"])
+        .select("pattern", "valid_from", "action", F.coalesce(same_day, "bridge").alias("valid_to"))
         .where(F.col("action") != "remove")
     )
 
@@ -40,7 +47,8 @@ def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
 
     Adds ``blocked`` and the deciding entry: ``pattern``, ``action``, ``valid_from`` and ``valid_to``.
     The longest active domain decides, and then the longest path. A capture that no entry covers, or
-    that lacks a host or a time, isn't blocked and has no entry. Every row gives one row.
+    that lacks a host or a time, isn't blocked and has no entry. Every row, repeated or not and with a
+    URL of any length, gives one row; other columns stay unless they bear one of the new names.
     """
     intervals = materialize(validity_intervals(changes))
     depths = intervals.agg(F.max(F.size(_labels("pattern"))), F.max(F.size(_segments("pattern")))).first()
@@ -90,9 +98,11 @@ def _entries_by_day(probes: DataFrame, intervals: DataFrame) -> DataFrame:
     """The intervals that touch each ``day`` on which their pattern was probed.
 
     With the day in the join key, a busy site is spread over tasks, and none of its captures meets
-    the whole history of its entries.
+    the whole history of its entries. Of a pattern's intervals, at most one per day outlasts that day.
     """
-    last_day = F.coalesce(F.to_date("valid_to"), "day")
-    asked = probes.select("pattern", "day").distinct().join(intervals, "pattern")
-    entries = materialize(asked.where(F.col("day").between(F.to_date("valid_from"), last_day)))
+    first_day, last_day = F.to_date("valid_from"), F.to_date("valid_to")
+    is_brief = last_day.eqNullSafe(first_day)
+    asked = probes.select("pattern", "day").distinct().join(intervals.where(~is_brief), "pattern")
+    lasting = asked.where(F.col("day").between(first_day, F.coalesce(last_day, "day")))
+    entries = materialize(lasting.unionByName(intervals.where(is_brief).withColumn("day", first_day)))
     return broadcast_if_light(entries, F.octet_length("pattern") + _ENTRY_BYTES)
