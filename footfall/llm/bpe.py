@@ -35,7 +35,11 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
-    """Add ``token_ids``: the whole ``text``, of any length, without special tokens. Null or empty text has none."""
+    """Add ``token_ids``: the whole ``text``, of any length, without special tokens.
+
+    Null or empty text has no tokens. Each row is encoded alone, so repeated rows stay and no rows give
+    none. Of equally ranked merges the leftmost comes first. A column of that name is replaced.
+    """
     codec = _WorkerCodec(docs.sparkSession, ranks)
 
     @F.arrow_udf("array<int>")

@@ -43,7 +43,9 @@ def find_contamination(
     true if some words, and at least ``min_percent`` of them, are hit.
 
     A null or empty text has no words and no windows. Rows with one ``item_id`` are one item. An
-    item without an id hits words but isn't listed.
+    item without an id hits words but isn't listed, and an empty benchmark hits nothing. Texts count
+    whole. Every row of ``docs`` gives one row, whether or not its id is null or repeated, and keeps
+    its other columns unless they bear one of the new names.
     """
     hits = _hit_documents(docs, benchmark, window_words, block_bytes).drop("n_words")
     found = attach(docs, hits, SPAN_BYTES * F.size("hit_spans") + F.octet_length(F.col("item_ids").cast("string")))

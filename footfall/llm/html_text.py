@@ -13,7 +13,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Scripts, styles, the title, comments and whatever an attribute or inline style hides are left
     out; style sheets aren't applied. Nothing is dropped as boilerplate. Broken markup is repaired
-    and never fails. Null, empty and wholly invisible pages give the empty text.
+    and never fails. Null, empty and wholly invisible pages give the empty text. Each row is rendered
+    alone, so repeated rows stay and no rows give none. An existing column ``text`` is replaced.
     """
 
     @F.arrow_udf("string")

@@ -55,7 +55,9 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     The kinds are those of :data:`KINDS`. Card numbers keep their first digit, account numbers their
     country, telephone numbers their country code and e-mail addresses their domain; check digits are
     made right. Dates are year-month-day, day.month.year or month/day/year, from 1900 to 2099. Whatever
-    fails validation stays as it is, and so does a null or empty text.
+    fails validation stays as it is, and so does a null or empty text. Of overlapping candidates the
+    first counts. Each row is rewritten alone, so repeated rows stay and no rows give none. Other columns
+    pass through, but for one named ``replaced``.
     """
     name = unused_name(docs, "rewritten")
     result = {

@@ -32,7 +32,8 @@ def classify(
     both. The weights are learned from at most ``max_examples`` of them. The score is one half at
     the ``quantile`` of all strengths, and ``predicted`` is 1 from there up. By default the quantile
     is the one that agrees with the most labels. Null is scored as the empty text. Without examples
-    of both classes all texts are equally strong, and they pass unless the labels are bad.
+    of both classes all texts are equally strong, and they pass unless the labels are bad. Texts count
+    whole, and equal ones fall on the same side. Other columns are ignored, and no rows give none.
     """
     known = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(0, 1)).groupBy("doc_id")
     known = materialize(known.agg(F.avg("quality").alias("quality")).where(F.col("quality").isin(0, 1)))

@@ -117,7 +117,8 @@ def assess(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: floa
 
     A document fails the base test if it has fewer than 50 words, as null and empty texts do, or if
     more than half of them lie in repeated phrases. It is kept if it doesn't, and ``p_good`` reaches
-    ``min_probability``. Every row counts in the fit, repeated ones too. The texts are read once.
+    ``min_probability``. Every row counts in the fit, also a repeated one or one without an id, and no
+    rows give none. The texts are read once and whole; other columns are ignored.
     """
     measured = docs.select("doc_id", document_key().alias("key"), text_signals().alias("signals"))
     signals = materialize(measured.select("doc_id", "key", "signals.*"))

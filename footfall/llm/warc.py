@@ -30,7 +30,8 @@ def archive_pages(
     The payload is the HTML in UTF-8, and empty for null. Of the pages with one payload of at least
     ``min_revisit_bytes``, that with the smallest id is a response and the others revisit it; null
     ids come last, and a hash breaks ties. A repeated row gets a record of its own. A missing URL is
-    written as ``about:blank``. Other columns are ignored, and no pages give no files.
+    written as ``about:blank``. A payload of any length reaches the writer in chunks of ``chunk_bytes``.
+    Other columns are ignored, and no pages give no files.
     """
     payload = text_or_empty("html").cast("binary")
     digested = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
