@@ -6,8 +6,11 @@ to the shared folder, so a lost executor costs only its own tasks.
 
 Null and empty texts go in the first stage, and repeated rows in the second; a later stage that is
 given them anyway passes them on. Texts of any length are processed whole, and no documents give none.
+Null ids and extra columns of any name are carried along; the last stage keeps only the id.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from footfall.llm.quality_rules import drop_low_quality
 from footfall.llm.settings import default_ranks, pseudonym_key
 from footfall.llm.tables import read_table
 from footfall.scratch import Scratch, materialize
+from footfall.session import build_session
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,3 +75,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = scratch.keep(stage(spark, docs, sf_dir), replacing=docs)
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    """Run the pipeline from the command line or ``spark-submit``."""
+    parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
+    parser.add_argument("data", help="folder with the tables documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="new Parquet folder for the tokens")
+    args = parser.parse_args()
+    run(build_session(), args.data).write.parquet(args.out)
+
+
+if __name__ == "__main__":
+    main()
