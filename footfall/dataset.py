@@ -26,7 +26,8 @@ class Dataset:
     With ``days``, both the log and the facts hold only those. Two stored tables spare work if the
     folder holds them: a saved ``address_index``, and a fact store named ``facts``. The store answers
     for the days that it has, and all other days are rolled up from the log. Without a log to fall
-    back on, asking for a day that the store lacks raises ``MissingFactsError``.
+    back on, asking for a day that the store lacks raises ``MissingFactsError``; an empty folder such
+    as ``facts/date=2016-03-01`` says that a day really had no requests.
     """
 
     def __init__(self, spark: SparkSession, folder: str, days: Period | list[date] | None = None):

@@ -8,10 +8,13 @@ it is cut into k + 1 pieces instead: k edits leave one piece whole and move it b
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import spread
+from footfall.operators.joins import shuffle_partitions, spread
 
 # By number of edits, the longest text that is matched through deletions: some 500 variants.
 _LONGEST_SHORT_TEXT = {1: 512, 2: 32}
+# Very many texts share a variant as short as this, so its key is divided into shares.
+_CROWDED_LENGTH = 2
+_MAX_SHARES = 256
 
 
 def edit_distance_join(left: DataFrame, right: DataFrame, edits: int, longest_short: int | None = None) -> DataFrame:
@@ -42,18 +45,24 @@ def edit_distance_join(left: DataFrame, right: DataFrame, edits: int, longest_sh
 def _keys(column: DataFrame, edits: int, limit: int, slack: int) -> DataFrame:
     """Each text's keys, under a hash of the text as its ``id``. A collision only adds a candidate."""
     texts, length = spread(column.toDF("text"), "text"), F.length("text")
-    short = _deletion_keys(texts.where(length <= limit + slack), edits)
+    short = _deletion_keys(texts.where(length <= limit + slack), edits, in_all_shares=slack > 0)
     long = _piece_keys(texts.where(length > limit - slack), edits, slack)
     return spread(short.union(long).toDF("id", "key"), "key").distinct()
 
 
-def _deletion_keys(texts: DataFrame, edits: int) -> DataFrame:
-    """A key for each way to delete up to ``edits`` characters; a position past the end deletes none."""
+def _deletion_keys(texts: DataFrame, edits: int, in_all_shares: bool) -> DataFrame:
+    """A key for each way to delete up to ``edits`` characters; a position past the end deletes none.
+
+    Of a crowded key's shares, one side of the join takes all and the other side one per text.
+    """
     variants = texts.withColumns({"variant": F.col("text"), "position": F.lit(1)})
     for _ in range(edits):
         variants = variants.withColumn("position", F.explode(F.sequence("position", F.length("variant") + 1)))
         variants = variants.withColumn("variant", F.overlay("variant", F.lit(""), "position", 1))
-    return variants.select(F.xxhash64("text"), F.xxhash64("variant"))
+    n_crowded = min(shuffle_partitions(texts.sparkSession), _MAX_SHARES)
+    n_shares = F.when(F.length("variant") <= _CROWDED_LENGTH, n_crowded).otherwise(1)
+    share = F.explode(F.sequence(F.lit(0), n_shares - 1)) if in_all_shares else F.pmod(F.hash("text"), n_shares)
+    return variants.withColumn("share", share).select(F.xxhash64("text"), F.xxhash64("variant", "share"))
 
 
 def _piece_keys(texts: DataFrame, edits: int, slack: int) -> DataFrame:
