@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import broadcast_if_light
+from footfall.scratch import Scratch
 
 _KEY_BYTES = 64
 
@@ -40,6 +41,15 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(unwanted, document_key() == F.col(name), "left_anti")
 
 
+def lookup(totals: DataFrame, scratch: Scratch) -> DataFrame:
+    """Prepare totals of fixed width for being joined back to the rows that they were taken from.
+
+    Spark can't divide a hot key's rows among tasks if the join's other side is still being
+    aggregated there, so the totals are stored first. If they are light, no row needs to move.
+    """
+    return broadcast_if_light(scratch.keep(totals), F.lit(_KEY_BYTES + 8 * len(totals.columns)))
+
+
 def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     """Add the fields of a struct as columns, computing it once."""
     name = unused_name(rows, "record")

@@ -8,48 +8,42 @@ corpus. The sets are divided into blocks in such a way that every similar pair m
 3. Order the shingles from rare to common. Two similar sets must share one of their first few, their
    prefixes (Chaudhuri, Ganti and Kaushik, 2006). A shingle's block is named after the first set that
    has it in its prefix, so a family of near copies shares a few blocks, and boilerplate forms none.
-4. A large block is cut into tiles of bounded size, which run in parallel.
-
-A tile reports how many links each set has and a forest that spans them, never the links themselves.
+4. A large block is cut into tiles of bounded size, which run in parallel; see ``tiles``.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.arrays import groups
-from footfall.llm.columns import attach, document_key, precedence, without
-from footfall.llm.count_tree import CountTree
+from footfall.llm.columns import attach, document_key, lookup, precedence, without
 from footfall.llm.shingles import set_of, shared_counts, shingle_list
+from footfall.llm.tiles import SETS_PER_PART, TileSearch
 from footfall.operators.components import connected_components
-from footfall.operators.joins import broadcast_if_small, spread
+from footfall.operators.joins import broadcast_if_light
 from footfall.scratch import Scratch, materialize, single_value
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
-SETS_PER_TILE_SIDE = 512
 
-_SHINGLES_PER_TILE_SIDE = 400_000
-_FINDINGS_PER_BATCH = 500
+_CLASS_BYTES = 128
 
 
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
     min_percent: int = MIN_PERCENT,
-    sets_per_tile_side: int = SETS_PER_TILE_SIDE,
+    count_links: bool = False,
+    sets_per_part: int = SETS_PER_PART,
 ) -> DataFrame:
-    """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``n_links``, ``key`` and ``first_key``.
+    """For each row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id``, ``is_linked``, ``key`` and ``first_key``.
 
-    Two rows link if their sets' intersection is at least ``min_percent`` of their union. ``n_links``
-    counts the other rows that a row links with. ``component_id`` is the smallest id that it reaches
-    by links, its own included, and ``first_key`` is that document's key. A null id comes last, so
-    ``component_id`` is null only if no id is reached. A text without words, or null, has no
-    shingles and links with nothing. A repeated row links with its repeats.
+    Two rows link if their sets' intersection is at least ``min_percent`` of their union.
+    ``component_id`` is the smallest id that a row reaches by links, its own included, and ``first_key``
+    is that document's key. A null id comes last, so ``component_id`` is null only if no id is reached.
+    A text without words, or null, has no shingles and links with nothing. A repeated row links with
+    its repeats. Texts count whole, whatever their length, and no rows give none.
+
+    ``count_links`` adds ``n_links``, the number of other rows that a row links with. The components are
+    the same, but the work for a family of different near copies then grows with the square of its size.
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
@@ -62,18 +56,19 @@ def near_duplicates(
             "number", "copies", shingle_list("text", shingle_words).alias("shingles")
         )
         shingled = scratch.keep(shingled.dropDuplicates(["number"]))
-        tiles = _tiles(shingled, _placements(shingled, min_percent, scratch), sets_per_tile_side)
-        search = partial(_search_tiles, min_percent=min_percent)
-        findings = scratch.keep(tiles.mapInArrow(search, "number bigint, root bigint, n_links bigint"))
-        classes = materialize(_classes(sets, findings))
+        placements = _placements(shingled, min_percent, scratch)
+        search = TileSearch(shingled, min_percent, sets_per_part, scratch)
+        findings = search.all_links(placements) if count_links else search.connections(placements)
+        classes = broadcast_if_light(materialize(_classes(sets, findings, scratch)), F.lit(_CLASS_BYTES))
     first_key = F.coalesce("first_key", "key")
-    return members.join(broadcast_if_small(classes), "set", "left").select(
+    return members.join(classes, "set", "left").select(
         F.col("key.id").alias("doc_id"),
         F.col("set.size").alias("n_shingles"),
         first_key["id"].alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.col("n_links").isNotNull().alias("is_linked"),
         "key",
         first_key.alias("first_key"),
+        *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
     )
 
 
@@ -84,7 +79,7 @@ def drop_near_duplicates(
 
     Documents without words belong to no group, and all stay.
     """
-    linked = near_duplicates(docs, shingle_words, min_percent).where(F.col("n_links") > 0)
+    linked = near_duplicates(docs, shingle_words, min_percent).where("is_linked")
     keys = linked.groupBy("key", (F.col("key") == F.col("first_key")).alias("stays")).count()
     unwanted = materialize(keys.where(~F.col("stays") | (F.col("count") > 1)))
     repeated_firsts = unwanted.where("stays").select("key")
@@ -107,90 +102,42 @@ def _distinct_sets(docs: DataFrame, members: DataFrame, shingle_words: int) -> D
 
 
 def _placements(shingled: DataFrame, min_percent: int, scratch: Scratch) -> DataFrame:
-    """The ``number`` and ``size`` of each set, with every ``block`` that it belongs to."""
-    entries = shingled.select("number", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
-    frequent = entries.groupBy("shingle").count().where(F.col("count") > 1)
+    """The ``number`` and ``size`` of each set, with every ``block`` that it belongs to and its ``reach`` there."""
+    size = F.size("shingles").cast("long").alias("size")
+    entries = shingled.select("number", size, F.explode("shingles").alias("shingle"))
+    frequent = scratch.keep(entries.groupBy("shingle").count().where(F.col("count") > 1))
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"]
     counted = entries.join(frequent.hint("shuffle_hash"), "shingle")
-    shared = counted.groupBy("number", "size").agg(by_rarity.alias("shared"))
+    shared = counted.groupBy("number", "size").agg(by_rarity.alias("shared"), F.count("*").alias("n_shared"))
     # The shingles of one set alone would come first and match nothing, so they only shorten the prefix.
-    least_overlap = F.ceil(F.col("size").cast("long") * min_percent / 100).cast("int")
-    prefix = F.slice("shared", 1, F.greatest(F.size("shared") - least_overlap + 1, F.lit(0)))
-    prefixes = scratch.keep(shared.select("number", "size", F.explode(prefix).alias("shingle")))
-    blocks = prefixes.groupBy("shingle").agg(F.min("number").alias("block"), F.count("*").alias("sets"))
-    placements = prefixes.join(blocks.where(F.col("sets") > 1), "shingle").select("number", "size", "block")
-    return scratch.keep(placements.distinct(), replacing=prefixes)
-
-
-def _tiles(shingled: DataFrame, placements: DataFrame, sets_per_side: int) -> DataFrame:
-    """The sets, sorted by ``tile``. A block's sets are dealt into parts, and a tile holds one part or two."""
-    load = F.greatest(F.count("*") / sets_per_side, F.sum("size") / _SHINGLES_PER_TILE_SIDE)
-    parts = placements.groupBy("block").agg(F.least(F.ceil(load), F.count("*")).alias("parts"))
-    all_places = F.collect_list(F.struct("block", "parts")).alias("places")
-    places = placements.join(parts, "block").groupBy("number").agg(all_places)
-    tile = F.concat_ws("/", "block", F.least("part", "other_part"), F.greatest("part", "other_part"))
-    tiles = (
-        shingled.join(places, "number")
-        .select("*", F.col("places.block").alias("blocks"), F.inline("places"))
-        .withColumn("part", F.pmod(F.xxhash64("number"), "parts"))
-        .withColumn("other_part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select(tile.alias("tile"), "block", "blocks", "part", "other_part", "number", "copies", "shingles")
+    prefix_length = F.greatest(F.col("n_shared") - F.ceil(F.col("size") * min_percent / 100) + 1, F.lit(0))
+    prefix = F.posexplode(F.slice("shared", 1, prefix_length.cast("int"))).alias("position", "shingle")
+    prefixes = scratch.keep(shared.select("number", "size", "n_shared", prefix), replacing=frequent)
+
+    blocks = prefixes.groupBy("shingle").agg(
+        F.min("number").alias("block"), F.min("size").alias("least_size"), F.count("*").alias("sets")
     )
-    return spread(tiles, "tile").sortWithinPartitions("tile", "part")
-
-
-def _search_tiles(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
-    findings = []
-    for tile in groups(batches, "tile"):
-        findings.append(_search_tile(tile, min_percent))
-        if len(findings) == _FINDINGS_PER_BATCH:
-            yield pa.concat_batches(findings)
-            findings = []
-    if findings:
-        yield pa.concat_batches(findings)
-
-
-def _search_tile(tile: pa.RecordBatch, min_percent: int) -> pa.RecordBatch:
-    """For each linked set: its ``number``, the ``root`` of its component here, and the documents linked here."""
-    part, other_part, numbers, copies = (tile[name].to_numpy() for name in ("part", "other_part", "number", "copies"))
-    offsets = tile["shingles"].offsets.to_numpy().astype(np.int64)
-    tree = CountTree(tile["shingles"].flatten().to_numpy(), offsets - offsets[0], min_percent)
-    elsewhere = _earlier_blocks(tile)
-    roots, n_links = np.arange(len(tile)), np.zeros(len(tile), np.int64)
-    for query in (part <= other_part).nonzero()[0]:
-        others = tree.candidates(query)
-        others = others[(others > query) & (part[others] == other_part[query])]
-        # A pair that meets in several blocks belongs to the first of them.
-        others = tree.verify(query, others[~(elsewhere[others] & elsewhere[query]).any(axis=1)])
-        n_links[query] += copies[others].sum()
-        n_links[others] += copies[query]
-        if (roots[others] != roots[query]).any():
-            roots[np.isin(roots, roots[others])] = roots[query]
-    linked = n_links > 0
-    return pa.record_batch({"number": numbers[linked], "root": numbers[roots[linked]], "n_links": n_links[linked]})
-
-
-def _earlier_blocks(tile: pa.RecordBatch) -> np.ndarray:
-    """A row of bits for each set, with a bit for every block before the tile's own that it also belongs to."""
-    blocks = tile["blocks"].flatten().to_numpy()
-    owners = np.arange(len(tile)).repeat(tile["blocks"].value_lengths())
-    is_earlier = blocks < tile["block"][0].as_py()
-    distinct, places = np.unique(blocks[is_earlier], return_inverse=True)
-    belongs = np.zeros((len(tile), len(distinct)), bool)
-    belongs[owners[is_earlier], places] = True
-    return np.packbits(belongs, axis=1)
-
-
-def _classes(sets: DataFrame, findings: DataFrame) -> DataFrame:
-    """For each ``set`` that has copies or links: the ``first_key`` of its component, and ``n_links`` per document."""
+    # If a shingle is the first that two sets share, their overlap is at most what each has from there on.
+    reach = F.col("n_shared") - F.col("position")
+    placements = (
+        prefixes.join(lookup(blocks.where(F.col("sets") > 1), scratch), "shingle")
+        .where(100 * reach >= min_percent * (F.col("size") + F.col("least_size") - reach))
+        .groupBy("number", "size", "block")
+        .agg(F.max(reach).alias("reach"))
+    )
+    return scratch.keep(placements, replacing=prefixes)
+
+
+def _classes(sets: DataFrame, findings: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``set`` that has copies or links: the ``first_key`` of its component, and the ``n_links`` found."""
     components = connected_components(findings.select(F.col("number").alias("a"), F.col("root").alias("b")))
     linked = findings.groupBy("number").agg(F.sum("n_links").alias("to_other_sets"))
     linked = linked.join(components.withColumnRenamed("node", "number"), "number")
-    related = (
+    related = scratch.keep(
         sets.join(linked, "number", "left")
         .withColumn("component", F.coalesce("component", "number"))
         .withColumn("n_links", F.coalesce("to_other_sets", F.lit(0)) + F.col("copies") - 1)
         .where(F.col("n_links") > 0)
     )
     firsts = related.groupBy("component").agg(F.min("first")["key"].alias("first_key"))
-    return related.join(firsts, "component").select("set", "first_key", "n_links")
+    return related.join(lookup(firsts, scratch), "component").select("set", "first_key", "n_links")

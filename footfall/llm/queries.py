@@ -81,9 +81,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group of copies and near copies, and how many documents it is directly similar to."""
-    groups = near_duplicates(read_table(spark, data_dir, "documents"))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    """Every document's group of copies and near copies."""
+    return near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from footfall.llm import queries
+from footfall.llm import queries, tiles
 from footfall.llm.arrays import offsets_of
 from footfall.llm.count_tree import CountTree
 from footfall.llm.jaccard_join import drop_near_duplicates, near_duplicates
 from footfall.llm.shingles import set_of, shared_counts, shingles_of
+from footfall.operators.joins import spread
 from tests.llm.support import ODD_TEXTS, documents, id_order, prose, sample_rows
 from tests.support import rows_of, sample_folder
 
@@ -23,7 +24,7 @@ def are_linked(one, other):
     return bool(one) and 100 * len(one & other) >= 80 * (len(one) + len(other) - len(one & other))
 
 
-def brute_force(rows):
+def brute_force(rows, n_columns=4):
     sets = [shingle_set(text) for _, text in rows]
     groups, n_links = [{number} for number in range(len(rows))], Counter()
     for one, other in combinations(range(len(rows)), 2):
@@ -33,7 +34,7 @@ def brute_force(rows):
             for member in united:
                 groups[member] = united
     firsts = [min((rows[member][0] for member in group), key=id_order) for group in groups]
-    return Counter((row[0], len(sets[number]), firsts[number], n_links[number]) for number, row in enumerate(rows))
+    return Counter((row[0], len(sets[n]), firsts[n], n_links[n])[:n_columns] for n, row in enumerate(rows))
 
 
 def edited(text, seed, n_edits):
@@ -68,7 +69,8 @@ def test_shared_shingles_are_never_undercounted_however_the_rows_are_divided(spa
         assert counts.get(high, 0) == sum(holders[shingle] > 1 for shingle in shingle_set(text))
 
 
-def test_families_chains_thresholds_and_odd_rows(spark):
+@pytest.mark.parametrize("count_links", [False, True])
+def test_families_chains_thresholds_and_odd_rows(spark, count_links):
     source, notice, long_text = prose(1, 120), prose(2, 90), prose(3, 30_000)
     texts = [
         *ODD_TEXTS,
@@ -87,8 +89,21 @@ def test_families_chains_thresholds_and_odd_rows(spark):
     ]
     rows = [*enumerate(texts), (None, source), (None, "alone"), (5, "twice"), (5, "twice"), (-1, notice)]
     docs = documents(spark, rows, clashing=["key", "set", "number", "shingles", "n_links"])
-    found = near_duplicates(docs, sets_per_tile_side=16)
-    assert Counter(rows_of(found, "doc_id", "n_shingles", "component_id", "n_links")) == brute_force(rows)
+    found = near_duplicates(docs, count_links=count_links, sets_per_part=8).drop("is_linked", "key", "first_key")
+    assert Counter(rows_of(found)) == brute_force(rows, 3 + count_links)
+
+
+def test_a_large_family_of_near_copies_takes_linear_work(spark, monkeypatch):
+    def counting(rows, *keys):
+        seats.append(rows.count())
+        return spread(rows, *keys)
+
+    seats, source = [], prose(1, 150).split()
+    monkeypatch.setattr(tiles, "spread", counting)
+    variants = [" ".join([*source[: n % 150], f"edit{n}", *source[n % 150 + 1 :]]) for n in range(3000)]
+    found = near_duplicates(documents(spark, enumerate(variants)), sets_per_part=20)
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 3000)]
+    assert sum(seats) < 10 * 3000
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -104,4 +119,4 @@ def test_no_rows_give_none(spark):
 
 def test_the_query_equals_brute_force(spark):
     found = queries.near_duplicate_groups(spark, sample_folder("sf0.001"))
-    assert Counter(rows_of(found)) == brute_force(sample_rows("documents", "doc_id", "text"))
+    assert Counter(rows_of(found)) == brute_force(sample_rows("documents", "doc_id", "text"), 3)
