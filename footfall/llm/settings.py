@@ -1,4 +1,4 @@
-"""Where the ready-made queries and the pipeline get their vocabulary and their key."""
+"""The vocabulary, the key and the session settings of the ready-made queries and the pipeline."""
 
 import os
 from pathlib import Path
@@ -12,6 +12,7 @@ PSEUDONYM_KEY_SETTING = "spark.footfall.pseudonym.secret"
 
 # Public, so that trial runs can be repeated. It protects nothing: set a secret one for real data.
 _TRIAL_KEY = "footfall trial key"
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def default_ranks(tokenizer_folder: str | None = None) -> dict[bytes, int]:
@@ -22,3 +23,9 @@ def default_ranks(tokenizer_folder: str | None = None) -> dict[bytes, int]:
 def pseudonym_key(spark: SparkSession) -> bytes:
     """The key in the session's setting ``spark.footfall.pseudonym.secret``, or else the public trial key."""
     return spark.conf.get(PSEUDONYM_KEY_SETTING, _TRIAL_KEY).encode()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time from now on, unless the session has a limit of its own."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
