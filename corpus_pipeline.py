@@ -19,7 +19,7 @@ from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.jaccard_join import drop_near_duplicates
 from footfall.llm.pseudonyms import pseudonymised
 from footfall.llm.quality_rules import drop_low_quality
-from footfall.llm.settings import default_ranks, pseudonym_key
+from footfall.llm.settings import default_ranks, pseudonym_key, use_small_batches
 from footfall.llm.tables import read_table
 from footfall.scratch import Scratch, materialize
 from footfall.session import build_session
@@ -42,6 +42,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms in place of personal data, and keep ``n_chars`` true where there is such a column."""
+    use_small_batches(spark)
     changes = {"text": pseudonymised("text", pseudonym_key(spark))}
     if "n_chars" in docs.columns:
         changes["n_chars"] = F.col("n_chars") + F.coalesce(F.length(changes["text"]) - F.length("text"), F.lit(0))
@@ -50,6 +51,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``token_ids``, their number, and whether they decode to its text again."""
+    use_small_batches(spark)
     return bpe.round_trip(docs.select("doc_id", "text"), default_ranks()).select(
         "doc_id",
         "token_ids",
