@@ -58,8 +58,10 @@ def read_log_files(
             log = log.union(rows.select("_metadata.file_name", *content))
         if landed:
             reader = spark.read.options(**(dialect or {}), basePath=folder)
-            rows = reader.csv(landed, ACCESS_LOG) if dialect else part_lines(reader, landed, "file_name string")
-            log = log.union(rows.select("file_name", *content))
+            rows = reader.csv(landed, ACCESS_LOG) if dialect else part_lines(reader, landed)
+            # Spark finds the column in the folders' names only if they hold a file.
+            if "file_name" in rows.columns:
+                log = log.union(rows.select("file_name", *content))
     return log if dialect else split_lines(log)
 
 
@@ -114,8 +116,10 @@ def land_issues(lines: DataFrame, folder: str) -> None:
 
 def read_issues(spark: SparkSession, folder: str) -> DataFrame:
     """``file_name``, ``issued_at`` and the log fields of the files that :func:`land_issues` wrote."""
+    issue = "file_name string, issued_at timestamp_ntz"
+    has_issues = any(name.startswith(_LANDED_PREFIX) for name in Folder(spark, folder).names())
     with many_files(spark):
-        lines = part_lines(spark.read, folder, "file_name string", "issued_at timestamp_ntz")
+        lines = part_lines(spark.read, folder, issue) if has_issues else no_rows(spark, f"{issue}, line string")
     return split_lines(lines.select(*ISSUE_KEY, "line"))
 
 

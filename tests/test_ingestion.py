@@ -164,6 +164,11 @@ def test_daily_files_are_read_by_position_however_dirty(spark, tmp_path):
     ]
 
 
+def test_a_landed_folder_without_parts_has_no_rows(spark, tmp_path):
+    (tmp_path / "file_name=log20160301.csv.gz").mkdir()
+    assert read_log_files(spark, str(tmp_path)).collect() == []
+
+
 def test_a_day_rolled_up_alone_replaces_only_itself(spark, tmp_path, index, locations):
     def deliver(day, *lines):
         return save(tmp_path / "logs", {f"log{day}.csv.gz": gzip.compress("\n".join([HEADER, *lines]).encode())})
