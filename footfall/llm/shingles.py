@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from footfall.llm.arrays import changes, groups, mix, offsets_of, runs, small_batches
+from footfall.llm.tables import in_fixed_order
 from footfall.operators.joins import shuffle_partitions, spread
 
-_PORTION_BYTES = 8 * 2**20
+_PORTION_BYTES = 4 * 2**20
 _SHINGLES_PER_BUCKET = 1_000_000
 _SET = pa.struct({"high": pa.int64(), "low": pa.int64(), "size": pa.int64()})
 
@@ -67,7 +68,7 @@ def shared_counts(docs: DataFrame, n_words: int, total_shingles: int) -> DataFra
 
     parcel = "bucket bigint, shingles array<bigint>, holders array<bigint>, settled array<bigint>"
     # What a batch settles depends on its rows, so a task that is run again must form the same batches.
-    texts = docs.select("text").sortWithinPartitions(F.xxhash64("text"))
+    texts = in_fixed_order(docs.select("text"))
     parcels = spread(texts.mapInArrow(scatter, parcel), "bucket").sortWithinPartitions("bucket")
     tallies = parcels.mapInArrow(_tally, "high bigint, n_shared bigint")
     return tallies.groupBy("high").agg(F.sum("n_shared").alias("n_shared"))

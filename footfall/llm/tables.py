@@ -1,6 +1,9 @@
 """The tables of a corpus folder, each a Parquet file or folder named ``<table>.parquet``."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _BYTES_PER_CORE = 4 * 2**20
 
@@ -13,10 +16,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal a small table out by its first column, since a single row group would leave all work to one task."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(rows) < cores * _BYTES_PER_CORE and len(rows.inputFiles()) == 1
+    is_small = _estimated_bytes(rows) < cores * _BYTES_PER_CORE and len(rows.inputFiles()) == 1
     return rows.repartition(cores, rows[0]) if is_small else rows
 
 
-def estimated_bytes(rows: DataFrame) -> int:
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """The rows in an order that every attempt at a task repeats. Those that no shuffle has touched have one."""
+    is_shuffled = re.search(r"\bExchange\b|RDD", rows._jdf.queryExecution().executedPlan().toString())
+    return rows.sortWithinPartitions(F.xxhash64(*rows.columns)) if is_shuffled else rows
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of a table's size: for files, the bytes that they take up."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
