@@ -5,6 +5,8 @@ a 64-bit hash, and a set by a 128-bit digest.
 """
 
 from collections.abc import Iterator
+from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +20,7 @@ from footfall.operators.joins import shuffle_partitions, spread
 
 _PORTION_BYTES = 4 * 2**20
 _SHINGLES_PER_BUCKET = 1_000_000
+_BUCKETS_PER_TASK = 4
 _SET = pa.struct({"high": pa.int64(), "low": pa.int64(), "size": pa.int64()})
 
 
@@ -55,10 +58,10 @@ def shingle_list(text: str, n_words: int) -> Column:
 def shared_counts(docs: DataFrame, n_words: int, total_shingles: int) -> DataFrame:
     """For each set, by the ``high`` half of its digest: ``n_shared``, no less than its shingles that another set has.
 
-    Sets that share nothing have no row. The shingles travel packed in arrays, to buckets of a
+    Sets that share nothing have no row. Shingles and counts travel packed in arrays, to buckets of a
     bounded size. A shingle that is common in one batch goes to its bucket only once for that batch.
     """
-    buckets = max(total_shingles // _SHINGLES_PER_BUCKET, 4 * shuffle_partitions(docs.sparkSession))
+    buckets = max(total_shingles // _SHINGLES_PER_BUCKET, _BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession))
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in small_batches((batch["text"] for batch in batches), _PORTION_BYTES):
@@ -69,9 +72,14 @@ def shared_counts(docs: DataFrame, n_words: int, total_shingles: int) -> DataFra
     parcel = "bucket bigint, shingles array<bigint>, holders array<bigint>, settled array<bigint>"
     # What a batch settles depends on its rows, so a task that is run again must form the same batches.
     texts = in_fixed_order(docs.select("text"))
-    parcels = spread(texts.mapInArrow(scatter, parcel), "bucket").sortWithinPartitions("bucket")
-    tallies = parcels.mapInArrow(_tally, "high bigint, n_shared bigint")
-    return tallies.groupBy("high").agg(F.sum("n_shared").alias("n_shared"))
+    parcels = _by_bucket(texts.mapInArrow(scatter, parcel))
+    tally = partial(_tally, buckets=buckets // _BUCKETS_PER_TASK)
+    tallies = _by_bucket(parcels.mapInArrow(tally, "bucket bigint, holders array<bigint>, counts array<bigint>"))
+    return tallies.mapInArrow(_add_tallies, "high bigint, n_shared bigint")
+
+
+def _by_bucket(parcels: DataFrame) -> DataFrame:
+    return spread(parcels, "bucket").sortWithinPartitions("bucket")
 
 
 def _sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
@@ -90,25 +98,41 @@ def _parcels(shingles: np.ndarray, holders: np.ndarray, buckets: int) -> pa.Reco
     is_sent[order[starts]] = True
     is_settled[order] = (lengths > 1).repeat(lengths)
     shingles, holders, settled = shingles[is_sent], holders[is_sent], holders[is_settled]
-    sent_to, settled_to = ((values % buckets).astype(np.min_scalar_type(buckets)) for values in (shingles, settled))
-    used = np.union1d(sent_to, settled_to)
+    used = np.union1d(shingles % buckets, settled % buckets)
+    columns = [pa.array(used), *_packed(buckets, used, shingles, holders), *_packed(buckets, used, settled)]
+    return pa.record_batch(columns, names=["bucket", "shingles", "holders", "settled"])
 
-    def dealt(targets: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-        # A stable order keeps each holder's entries together, which compresses well.
-        order = targets.argsort(kind="stable")
-        offsets = offsets_of(np.bincount(targets, minlength=buckets)[used]).astype(np.int32)
-        return [pa.ListArray.from_arrays(offsets, column[order]) for column in columns]
 
-    columns = [pa.array(used.astype(np.int64)), *dealt(sent_to, shingles, holders), *dealt(settled_to, settled)]
-    return pa.record_batch(columns, names=["bucket", "shingles", "holders", "settled"])
+def _packed(buckets: int, used: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """The columns as one list for each ``used`` bucket. The first column decides an entry's bucket."""
+    targets = (columns[0] % buckets).astype(np.min_scalar_type(buckets))
+    # A stable order keeps each holder's entries together, which compresses well.
+    order = targets.argsort(kind="stable")
+    offsets = offsets_of(np.bincount(targets, minlength=buckets)[used]).astype(np.int32)
+    return [pa.ListArray.from_arrays(offsets, column[order]) for column in columns]
+
+
+def _tally(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """How many shingles each holder shares in some buckets, packed anew by holder."""
+    for some in batched(map(_sharers, groups(batches, "bucket")), _BUCKETS_PER_TASK):
+        holders, counts = np.unique(np.concatenate(some), return_counts=True)
+        used = np.unique(holders % buckets)
+        columns = [pa.array(used), *_packed(buckets, used, holders, counts)]
+        yield pa.record_batch(columns, names=["bucket", "holders", "counts"])
+
+
+def _sharers(bucket: pa.RecordBatch) -> np.ndarray:
+    """Each holder once for every shingle of the bucket that it shares."""
+    shingles, holders, settled = (bucket[name].flatten().to_numpy() for name in ("shingles", "holders", "settled"))
+    order = shingles.argsort()
+    holders = holders[order]
+    starts, lengths = runs(changes(shingles[order]))
+    is_shared = np.minimum.reduceat(holders, starts) != np.maximum.reduceat(holders, starts)
+    return np.concatenate([holders[is_shared.repeat(lengths)], settled])
 
 
-def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for bucket in groups(batches, "bucket"):
-        shingles, holders, settled = (bucket[name].flatten().to_numpy() for name in ("shingles", "holders", "settled"))
-        order = shingles.argsort()
-        holders = holders[order]
-        starts, lengths = runs(changes(shingles[order]))
-        is_shared = np.minimum.reduceat(holders, starts) != np.maximum.reduceat(holders, starts)
-        high, n_shared = np.unique(np.concatenate([holders[is_shared.repeat(lengths)], settled]), return_counts=True)
+        high, places = np.unique(bucket["holders"].flatten().to_numpy(), return_inverse=True)
+        n_shared = np.bincount(places, bucket["counts"].flatten().to_numpy()).astype(np.int64)
         yield pa.record_batch({"high": high, "n_shared": n_shared})
