@@ -47,7 +47,8 @@ def remove_repeats(docs: DataFrame, window_bytes: int = WINDOW_BYTES, crowd: int
     id, or earlier in the same one. Windows may overlap, and are judged on the input. A cut may fall
     inside a character, so ``kept`` is binary. Null is the empty text, and a text shorter than a
     window loses nothing. Null ids come last, and a hash orders different texts with one id. Rows
-    that agree in id and text are one document. ``crowd`` affects only how the work is divided.
+    that agree in id and text are one document, and each gets its result. Texts count whole, no rows give
+    none, and columns with the new names are replaced. ``crowd`` affects only how the work is divided.
     """
     if not 0 < window_bytes <= MAX_WINDOW_BYTES:
         raise ValueError(f"window_bytes must be from 1 to {MAX_WINDOW_BYTES}")
@@ -81,7 +82,7 @@ def _deal(passages: DataFrame, window_bytes: int, anchor_bytes: int, crowd: int
     """The parts of passages whose anchors occur more than once, as passages with a ``shard``, or as ``crowded``."""
     stretches = anchor_stretches("bytes", window_bytes, anchor_bytes).alias("stretches")
     winnowed = scratch.keep(passages.select("key", "start", F.monotonically_increasing_id().alias("number"), stretches))
-    routes = _routes(winnowed.select("number", F.inline("stretches")), crowd)
+    routes = _routes(winnowed.select("number", F.inline("stretches")), crowd, scratch)
     routes = winnowed.select("key", "start", "number").join(routes, "number").drop("number")
     routes = scratch.keep(routes.dropDuplicates(["key", "start"]), replacing=winnowed)
 
@@ -96,7 +97,7 @@ def _deal(passages: DataFrame, window_bytes: int, anchor_bytes: int, crowd: int
     return scratch.keep(parts.select("part.shard", "part.crowded", "key", "start", "bytes"), replacing=routes)
 
 
-def _routes(stretches: DataFrame, crowd: int | None) -> DataFrame:
+def _routes(stretches: DataFrame, crowd: int | None, scratch: Scratch) -> DataFrame:
     """For each passage ``number``, its ``parts``: runs of windows that go to one shard."""
     # Of all places with an anchor, those of one passage are smallest, and its nearby places are equal.
     place = F.shiftleft(F.xxhash64("number"), 31 - _SHARD_BITS) + F.shiftright("start", _SHARD_BITS)
@@ -105,7 +106,8 @@ def _routes(stretches: DataFrame, crowd: int | None) -> DataFrame:
     crowded = F.lit(False) if crowd is None else (F.col("all_uses") > crowd) | is_long
     shard = F.when(crowded, F.col("anchor")).otherwise(F.col("home"))
     part = F.struct("start", "stop", shard.alias("shard"), crowded.alias("crowded"))
-    shared = stretches.join(anchors.where(F.col("all_uses") > 1).hint("shuffle_hash"), "anchor")
+    # Stored first, because only then can Spark divide a hot anchor's stretches among tasks.
+    shared = stretches.join(scratch.keep(anchors.where(F.col("all_uses") > 1)).hint("shuffle_hash"), "anchor")
     routes = shared.groupBy("number").agg(F.sort_array(F.collect_list(part)).alias("parts"))
     return routes.withColumn("parts", _join_neighbours(F.col("parts")))
 
