@@ -7,9 +7,11 @@ Whoever holds the key can undo the mapping, so keep it secret.
 """
 
 import re
+import unicodedata
 from collections import Counter
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from datetime import date, timedelta
+from ipaddress import IPv6Address
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -22,11 +24,38 @@ from footfall.llm.columns import unused_name
 from footfall.llm.feistel import Feistel
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = "|".join([*_MONTHS, *(name[:3] for name in _MONTHS)])
+_HEX_DIGITS = digits + "abcdef"
+# How the access keys of widely used cloud, code hosting, chat and payment services begin.
+_KEY_PREFIX = "A[KS]IA|AIza|gh[opsu]_|glpat-|xox[bp]-|[rs]k_live_"
+# The countries of the IBAN registry, by the length of their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
 
 # What a candidate of each kind looks like. Where several start at one place, the first valid one counts.
 _SHAPES = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[^\W_][\w-]{0,62}(?:\.[^\W_][\w-]{0,62}){1,8}",
     "secret": r"(?i:token|secret|password|api[_-]?key)[\"']?\s{0,4}[:=]\s{0,4}[\"']?(?P<value>[A-Za-z0-9_+/-]{16,512})",
+    "access_key": rf"\b(?:{_KEY_PREFIX})(?P<value>[A-Za-z0-9_-]{{16,512}})",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": (
         r"(?<![\w+])(?<![0-9][.,])(?:[0-9]{13,19}"
@@ -34,10 +63,13 @@ _SHAPES = {
     ),
     "ssn": r"(?<![\w-])[0-9]{3}-[0-9]{2}-[0-9]{4}\b(?!-[0-9])",
     "ip": r"(?<!\w)(?<![0-9]\.)[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b(?!\.[0-9])",
+    "ipv6": r"(?i)(?<![\w:])(?:[23][0-9a-f]|f[c-e])[0-9a-f]{2}(?::[0-9a-f]{0,4}){1,6}:[0-9a-f]{1,4}\b(?!:\w|\.[0-9])",
+    "mac": r"(?i)(?<![\w:-])[0-9a-f]{2}(?P<gap>[:-])(?:[0-9a-f]{2}(?P=gap)){4}[0-9a-f]{2}\b(?![:-]\w)",
     "date": (
         r"(?<!\w)(?<![0-9][./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}(?P<gap>[./])[0-9]{1,2}(?P=gap)[0-9]{4})"
         r"(?![0-9]|[./-][0-9])"
     ),
+    "written_date": rf"\b(?:[0-9]{{1,2}} (?:{_MONTH})|(?:{_MONTH}) [0-9]{{1,2}}),? [0-9]{{4}}\b",
     "phone": (
         r"(?<![\w+])(?:(?P<trunk>\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[.-])[0-9]{3}[ .-][0-9]{4}"
         r"|(?P<country>\+(?:[17]|[0-9]{2}))(?:[ .-]?\(?[0-9]\)?){6,12}[ .-]?[0-9])(?![0-9])"
@@ -45,19 +77,20 @@ _SHAPES = {
 }
 KINDS = tuple(_SHAPES)
 
-# Every valid candidate holds a digit or an at sign, and lies within one line.
-_CLUE = "[0-9@]"
+# Every valid candidate holds one of these, and lies within one line.
+_CLUE = f"[0-9@]|::|[:-][A-Fa-f]{{1,4}}[:-]|{_KEY_PREFIX}"
 
 
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in each whole ``text``, and add ``replaced``: how many values of each kind.
 
     The kinds are those of :data:`KINDS`. Card numbers keep their first digit, account numbers their
-    country, telephone numbers their country code and e-mail addresses their domain; check digits are
-    made right. Dates are year-month-day, day.month.year or month/day/year, from 1900 to 2099. Whatever
-    fails validation stays as it is, and so does a null or empty text. Of overlapping candidates the
-    first counts. Each row is rewritten alone, so repeated rows stay and no rows give none. Other columns
-    pass through, but for one named ``replaced``.
+    country, telephone numbers their country code, IPv6 addresses their first group, access keys their
+    prefix and e-mail addresses their domain; check digits are made right. Dates are year-month-day,
+    day.month.year, month/day/year or have an English month name, from 1900 to 2099. Whatever fails
+    validation stays as it is, and so does a null or empty text. Of overlapping candidates the first
+    valid one counts. Each row is rewritten alone, so repeated rows stay and no rows give none. Other
+    columns pass through, but for one named ``replaced``.
     """
     name = unused_name(docs, "rewritten")
     result = {
@@ -103,7 +136,7 @@ class Rewriter:
         return "\n".join(lines), replaced
 
     def _rewrite_line(self, line: str, replaced: Counter) -> str:
-        candidates = [(kind, match) for kind, shape in self._shapes.items() for match in shape.finditer(line)]
+        candidates = [(kind, match) for kind, shape in self._shapes.items() for match in _matches(shape, line)]
         parts, done = [], 0
         for kind, match in sorted(candidates, key=lambda candidate: candidate[1].start()):
             pseudonym_of: Callable[[re.Match], str | None] = getattr(self, f"_{kind}")
@@ -118,22 +151,27 @@ class Rewriter:
         if not host.rpartition(".")[2][0].isalpha():
             return None
         lowered = "".join(char.lower() if char.isascii() else char for char in mailbox)
-        image = self._cipher.text(lowered, (ascii_lowercase, digits), f"email:{host.lower()}")
+        other_scripts = [_kindred_letters(char) for char in set(mailbox) if not char.isascii()]
+        image = self._cipher.text(lowered, (ascii_lowercase, digits, *other_scripts), f"email:{host.lower()}")
         cased = (new.upper() if old in ascii_uppercase else new for old, new in zip(mailbox, image, strict=True))
         return f"{''.join(cased)}@{host}"
 
     def _secret(self, match: re.Match) -> str | None:
         value = match["value"]
-        if not _digits(value):
+        if not _digits(value) or self._shapes["access_key"].fullmatch(value):
             return None
-        hexadecimal = [alphabet for alphabet in (digits + "abcdef", digits + "ABCDEF") if set(value) <= set(alphabet)]
+        hexadecimal = [alphabet for alphabet in (_HEX_DIGITS, _HEX_DIGITS.upper()) if set(value) <= set(alphabet)]
         alphabets = hexadecimal[:1] or (digits, ascii_lowercase, ascii_uppercase)
         return match[0].removesuffix(value) + self._cipher.text(value, alphabets, "secret", _digits)
 
+    def _access_key(self, match: re.Match) -> str:
+        image = self._cipher.text(match["value"], (digits, ascii_lowercase, ascii_uppercase), "access_key")
+        return match[0].removesuffix(match["value"]) + image
+
     def _iban(self, match: re.Match) -> str | None:
         compact = match[0].replace(" ", "")
         country, account = compact[:2], compact[4:]
-        if len(compact) < 15 or compact[2:4] != _iban_check(country, account):
+        if country not in _IBAN_COUNTRIES.get(len(compact), "") or compact[2:4] != _iban_check(country, account):
             return None
         account = self._cipher.text(account, (digits, ascii_uppercase), f"iban:{country}")
         return _refill(match[0], country + _iban_check(country, account) + account)
@@ -151,19 +189,48 @@ class Rewriter:
     def _ip(self, match: re.Match) -> str | None:
         return self._cipher.text(match[0], (digits,), "ip", _is_address) if _is_address(match[0]) else None
 
+    def _ipv6(self, match: re.Match) -> str | None:
+        """Groups keep their number of significant digits, so every abbreviation of an address still fits."""
+        try:
+            IPv6Address(match[0])
+        except ValueError:
+            return None
+        parts = re.split("([1-9a-f][0-9a-f]*)", match[0][4:].lower())
+        image = self._cipher.text(":".join(parts[1::2]), (_HEX_DIGITS,), "ipv6", lambda new: ":0" not in f":{new}")
+        parts[1::2] = re.findall("[^:]+", image)
+        return match[0][:4] + _in_case_of(match[0], "".join(parts))
+
+    def _mac(self, match: re.Match) -> str:
+        image = self._cipher.text(match[0].replace(match["gap"], "").lower(), (_HEX_DIGITS,), "mac")
+        return _refill(match[0], _in_case_of(match[0], image))
+
     def _date(self, match: re.Match) -> str | None:
         gap = match["gap"] or "-"
         order = {"-": ("year", "month", "day"), ".": ("day", "month", "year"), "/": ("month", "day", "year")}[gap]
         fields = dict(zip(order, match[0].split(gap), strict=True))
+        image = self._other_day(**{name: int(field) for name, field in fields.items()})
+        return image and gap.join(str(getattr(image, name)).zfill(len(field)) for name, field in fields.items())
+
+    def _written_date(self, match: re.Match) -> str | None:
+        (day, year), month = re.findall("[0-9]+", match[0]), re.search(_MONTH, match[0])[0]
+        image = self._other_day(int(year), [name[:3] for name in _MONTHS].index(month[:3]) + 1, int(day))
+        if not image:
+            return None
+        name = _MONTHS[image.month - 1]
+        fields = {
+            day: str(image.day).zfill(2 if day.startswith("0") else 1),
+            month: name if month in _MONTHS else name[:3],
+            year: str(image.year),
+        }
+        return re.sub(r"\w+", lambda field: fields[field[0]], match[0])
+
+    def _other_day(self, year: int, month: int, day: int) -> date | None:
         try:
-            day = date(**{name: int(field) for name, field in fields.items()})
+            offset = (date(year, month, day) - _FIRST_DAY).days
         except ValueError:
             return None
-        if not _FIRST_DAY <= day <= _LAST_DAY:
-            return None
-        offset = self._cipher.number((day - _FIRST_DAY).days, (_LAST_DAY - _FIRST_DAY).days + 1, "date")
-        image = _FIRST_DAY + timedelta(offset)
-        return gap.join(str(getattr(image, name)).zfill(len(field)) for name, field in fields.items())
+        n_days = (_LAST_DAY - _FIRST_DAY).days + 1
+        return _FIRST_DAY + timedelta(self._cipher.number(offset, n_days, "date")) if 0 <= offset < n_days else None
 
     def _phone(self, match: re.Match) -> str:
         prefix = match["trunk"] or match["country"] or ""
@@ -171,6 +238,29 @@ class Rewriter:
         return prefix + _refill(national, self._cipher.text(_digits(national), (digits,), "phone"))
 
 
+def _matches(shape: re.Pattern, line: str) -> Iterator[re.Match]:
+    """The matches at every start, each followed by the shorter ones that end at one of its spaces.
+
+    A match may have taken in a number or word beside the value, and then fails validation.
+    """
+    start = -1
+    while match := shape.search(line, start + 1):
+        start = match.start()
+        while match:
+            yield match
+            match = shape.match(line, start, max(start, line.rfind(" ", start, match.end())))
+
+
+def _kindred_letters(char: str) -> str:
+    """The characters of the same category among the 128 around a character, which mostly share its script."""
+    block = map(chr, range(ord(char) & ~127, (ord(char) | 127) + 1))
+    return "".join(other for other in block if unicodedata.category(other) == unicodedata.category(char))
+
+
+def _in_case_of(model: str, text: str) -> str:
+    return text.upper() if model.isupper() else text
+
+
 def _digits(text: str) -> str:
     return "".join(char for char in text if char in digits)
 
