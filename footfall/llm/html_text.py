@@ -5,21 +5,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.html_layout import render
+from footfall.llm.html_sheets import apply_sheets
 from footfall.llm.html_tree import parse
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Add ``text``: the rendering of each row's whole ``html``. This shuffles nothing.
 
-    Scripts, styles, the title, comments and whatever an attribute or inline style hides are left
-    out; style sheets aren't applied. Nothing is dropped as boilerplate. Broken markup is repaired
-    and never fails. Null, empty and wholly invisible pages give the empty text. Each row is rendered
-    alone, so repeated rows stay and no rows give none. An existing column ``text`` is replaced.
+    Scripts, styles, the title, comments and whatever an attribute, an inline style or the page's own
+    style sheets surely hide are left out; linked sheets aren't fetched. Nothing is dropped as
+    boilerplate. Broken markup is repaired and never fails. Null, empty and wholly invisible pages give
+    the empty text. Each row is rendered alone, so repeated rows stay and no rows give none. An existing
+    column ``text`` is replaced.
     """
 
     @F.arrow_udf("string")
     def visible_text(pages_html: pa.Array) -> pa.Array:
         sources = ((html.as_py() or b"").decode(errors="replace") for html in pages_html.cast(pa.large_binary()))
-        return pa.array([render(parse(html)) for html in sources], pa.string())
+        return pa.array([render(apply_sheets(parse(html))) for html in sources], pa.string())
 
     return pages.withColumn("text", visible_text("html"))
