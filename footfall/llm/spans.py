@@ -10,11 +10,15 @@ SPAN_BYTES = 32
 
 
 def merge_spans(spans: DataFrame, *aggregates: Column) -> DataFrame:
-    """Unite the spans of each document ``key`` that overlap or touch, with ``aggregates`` over those united."""
+    """Unite the spans of each document ``key`` that overlap or touch, with ``aggregates`` over those united.
+
+    Equal rows count once, so a document that is repeated very often doesn't swamp its task.
+    """
     in_order = Window.partitionBy("key").orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        spans.withColumn("follows_gap", F.col("start") > reached)
+        spans.distinct()
+        .withColumn("follows_gap", F.col("start") > reached)
         .withColumn("gaps_before", F.count_if("follows_gap").over(in_order))
         .groupBy("key", "gaps_before")
         .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), *aggregates)
