@@ -19,7 +19,7 @@ from footfall.llm.decontamination import drop_contaminated
 from footfall.llm.jaccard_join import drop_near_duplicates
 from footfall.llm.pseudonyms import pseudonymised
 from footfall.llm.quality_rules import drop_low_quality
-from footfall.llm.settings import default_ranks, pseudonym_key, use_small_batches
+from footfall.llm.settings import PSEUDONYM_KEY_SETTING, default_ranks, pseudonym_key, use_small_batches
 from footfall.llm.tables import read_table
 from footfall.scratch import Scratch, materialize
 from footfall.session import build_session
@@ -79,13 +79,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
-def main() -> None:
-    """Run the pipeline from the command line or ``spark-submit``."""
+def main(argv: list[str] | None = None) -> None:
+    """Run the pipeline from the command line or ``spark-submit``. The public trial key is used only on request."""
     parser = argparse.ArgumentParser(description="From raw documents to training tokens.")
     parser.add_argument("data", help="folder with the tables documents.parquet and benchmark.parquet")
     parser.add_argument("out", help="new Parquet folder for the tokens")
-    args = parser.parse_args()
-    run(build_session(), args.data).write.parquet(args.out)
+    parser.add_argument("--trial", action="store_true", help="do without a secret key, so anyone can undo pseudonyms")
+    args = parser.parse_args(argv)
+    spark = build_session()
+    if not args.trial and not spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        parser.error(f"set {PSEUDONYM_KEY_SETTING} to a secret key, or give --trial")
+    run(spark, args.data).write.parquet(args.out)
 
 
 if __name__ == "__main__":
