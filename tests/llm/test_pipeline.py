@@ -59,5 +59,15 @@ def test_each_stage_copes_with_odd_rows_on_its_own(spark, tmp_path, name, kept_i
         assert rows_of(result) == rows_with((doc_id, texts[doc_id]) for doc_id in kept_ids)
 
 
+def test_the_command_refuses_to_use_the_public_key_unasked(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda: spark)
+    arguments = [corpus(tmp_path, [(1, prose(1, 99))]), str(tmp_path / "tokens")]
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main(arguments)
+    assert "to a secret key" in capsys.readouterr().err
+    corpus_pipeline.main([*arguments, "--trial"])
+    assert pq.read_table(tmp_path / "tokens")["doc_id"].to_pylist() == [1]
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus(tmp_path, [])).collect() == []
