@@ -1,9 +1,10 @@
 """Archiving pages as WARC records, with a revisit record in place of each repeated payload."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.columns import indices, text_or_empty
+from footfall.llm.tables import in_fixed_order
 from footfall.llm.warc_files import ARCHIVE_BYTES, CHUNK_BYTES, write_ordered_chunks
 from footfall.operators.joins import broadcast_if_light, spread
 from footfall.scratch import Scratch, materialize
@@ -14,7 +15,8 @@ PAGE_ID_HEADER = "X-Page-ID"
 
 # The name that the WARC standard gives a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_ORIGINAL_BYTES = 256
+_ENTRY_BYTES = 192
+_REPEATS_PER_BLOCK = 1000
 
 
 def archive_pages(
@@ -32,17 +34,23 @@ def archive_pages(
     ids come last, and a hash breaks ties. A repeated row gets a record of its own. A missing URL is
     written as ``about:blank``. A payload of any length reaches the writer in chunks of ``chunk_bytes``.
     Other columns are ignored, and no pages give no files.
+
+    Pages are written by the tasks that read them. They are shuffled, evenly and once, only if the list
+    of pages that share a payload is too heavy to broadcast.
     """
     payload = text_or_empty("html").cast("binary")
     digested = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
-    digested = digested.withColumn("identity", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
-    precedence = F.struct(F.col("page_id").isNull(), "page_id", "identity")
-    payloads = digested.where(F.length("payload") >= min_revisit_bytes).groupBy("digest")
+    identity = F.md5(F.to_json(F.struct("page_id", "url", "digest")))
+    digested = digested.withColumns({"identity": identity, "length": F.length("payload")})
     with Scratch() as scratch:
-        originals = payloads.agg(F.min(precedence)["identity"].alias("original"), F.count("*").alias("pages"))
-        originals = scratch.keep(originals.where(F.col("pages") > 1).drop("pages"))
-        marked = digested.join(broadcast_if_light(originals, F.lit(_ORIGINAL_BYTES)), "digest", "left")
-        return write_ordered_chunks(to_chunks(_records(marked, date), chunk_bytes), folder, archive_bytes)
+        sharers = _sharers(digested, min_revisit_bytes, scratch)
+        marked = digested.join(broadcast_if_light(sharers, F.lit(_ENTRY_BYTES)), "identity", "left")
+        singles = marked.where(F.coalesce("copies", F.lit(1)) == 1).withColumn("repeat", F.lit(1))
+        numbered = in_fixed_order(singles.withColumn("payload", _written_payload()))
+        repeated = sharers.where(F.col("copies") > 1)
+        if not repeated.isEmpty():
+            numbered = numbered.unionByName(_numbered_repeats(digested, repeated))
+        return write_ordered_chunks(to_chunks(_records(numbered, date), chunk_bytes), folder, archive_bytes)
 
 
 def to_chunks(records: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -80,17 +88,42 @@ def page_index(chunks: DataFrame) -> DataFrame:
     return responses.unionByName(resolved, allowMissingColumns=True).drop("original")
 
 
+def _sharers(pages: DataFrame, min_revisit_bytes: int, scratch: Scratch) -> DataFrame:
+    """Each ``identity`` whose row has several ``copies``, or whose payload has an ``original`` that is revisited."""
+    distinct = scratch.keep(pages.groupBy("identity", "page_id", "digest", "length").agg(F.count("*").alias("copies")))
+    precedence = F.struct(F.col("page_id").isNull(), "page_id", "identity")
+    payloads = distinct.where(F.col("length") >= min_revisit_bytes).groupBy("digest")
+    originals = payloads.agg(F.min(precedence)["identity"].alias("original"), F.sum("copies").alias("pages"))
+    originals = scratch.keep(originals.where(F.col("pages") > 1).drop("pages"))
+    marked = distinct.join(broadcast_if_light(originals, F.lit(_ENTRY_BYTES)), "digest", "left")
+    sharers = marked.where(F.col("original").isNotNull() | (F.col("copies") > 1))
+    return scratch.keep(sharers.select("identity", "original", "copies"), replacing=distinct)
+
+
+def _numbered_repeats(pages: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The repeated rows, each with a ``repeat`` from 1. They are reduced to one and multiplied again in blocks."""
+    firsts = pages.join(broadcast_if_light(repeated, F.lit(_ENTRY_BYTES)), "identity").dropDuplicates(["identity"])
+    blocks = firsts.withColumn("repeat", F.explode(F.sequence(F.lit(1), "copies", F.lit(_REPEATS_PER_BLOCK))))
+    blocks = spread(blocks.withColumn("payload", _written_payload()), "identity", "repeat")
+    last = F.least(F.col("repeat") + _REPEATS_PER_BLOCK - 1, "copies")
+    return blocks.sortWithinPartitions("identity", "repeat").withColumn("repeat", F.explode(F.sequence("repeat", last)))
+
+
+def _is_revisit() -> Column:
+    return F.col("original").isNotNull() & ((F.col("original") != F.col("identity")) | (F.col("repeat") > 1))
+
+
+def _written_payload() -> Column:
+    return F.when(_is_revisit(), F.lit(b"")).otherwise(F.col("payload"))
+
+
 def _records(pages: DataFrame, date: str) -> DataFrame:
-    """The records in an order that a rerun repeats. Payloads that will be left out aren't shuffled."""
-    is_later_page = F.coalesce(F.col("original") != F.col("identity"), F.lit(False))
-    lightened = pages.withColumns({"length": F.length("payload"), "payload": _unless(is_later_page, "payload")})
-    repeat = F.row_number().over(Window.partitionBy("identity").orderBy("digest"))
-    is_revisit = is_later_page | (F.col("original").isNotNull() & (F.col("repeat") > 1))
+    is_revisit = _is_revisit()
     http_head = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
     parts = {
         "record_id": _record_id("identity", F.col("repeat")),
         "http_head": F.format_string(http_head, "length").cast("binary"),
-        "payload": _unless(is_revisit, "payload"),
+        "payload": _written_payload(),
     }
     headers = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
@@ -105,12 +138,7 @@ def _records(pages: DataFrame, date: str) -> DataFrame:
         "Content-Length": (F.length("http_head") + F.length("payload").cast("long")).cast("string"),
     }
     header_map = F.map_from_arrays(F.lit(list(headers)), F.array(*headers.values()))
-    records = spread(lightened, "identity").withColumn("repeat", repeat).withColumns(parts)
-    return records.withColumn("headers", F.map_filter(header_map, lambda _, value: value.isNotNull()))
-
-
-def _unless(condition: Column, payload: str) -> Column:
-    return F.when(condition, F.lit(b"")).otherwise(F.col(payload))
+    return pages.withColumns(parts).withColumn("headers", F.map_filter(header_map, lambda _, value: value.isNotNull()))
 
 
 def _record_id(identity: str, repeat: Column) -> Column:

@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import re
 import zlib
 from collections import Counter
 
@@ -10,11 +11,12 @@ import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
-from footfall.llm import queries
+from footfall.llm import queries, warc
 from footfall.llm.warc import archive_pages, page_index
 from footfall.llm.warc_files import read_chunks, write_chunks
+from footfall.scratch import materialize
 from tests.llm.support import prose, sample_rows
-from tests.support import rows_of, sample_folder, table
+from tests.support import plan_of, rows_of, sample_folder, table
 
 PAGES = "page_id bigint, url string, html string"
 INDEX = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
@@ -59,6 +61,23 @@ def test_revisits_and_odd_rows_make_the_round_trip(spark, tmp_path):
         archive_pages(pages, folder)
 
 
+def test_a_row_repeated_thousands_of_times_is_written_by_several_tasks(spark, tmp_path):
+    html = prose(1, 40)
+    pages = table(spark, [(1, "http://a.org", html)] * 8001 + [(2, None, "short")] * 1500, PAGES)
+    files = rows_of(archive_pages(pages, str(tmp_path / "hot")), "records")
+    assert max(files) < (5000,)
+    index = page_index(read_chunks(spark, str(tmp_path / "hot")))
+    expected = {index_row(1, html): 1, index_row(1, html, "revisit", 1): 8000, index_row(2, "short"): 1500}
+    assert Counter(rows_of(index, *INDEX)) == expected
+    assert index.select("record_id").distinct().count() == 9501
+
+
+def test_payloads_reach_the_writer_without_a_shuffle_or_a_sort(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warc, "write_ordered_chunks", lambda chunks, *_: plan_of(chunks))
+    pages = materialize(table(spark, [(number, None, prose(number % 3, 40)) for number in range(9)], PAGES))
+    assert not re.search(r"\b(Exchange|Sort)\b", archive_pages(pages, str(tmp_path)))
+
+
 def test_a_large_payload_travels_in_chunks_with_running_digests(spark, tmp_path):
     payloads = [prose(seed, 40_000) for seed in range(12)]
     pages = table(spark, [(number, "http://a.org", html) for number, html in enumerate(payloads)], PAGES)
