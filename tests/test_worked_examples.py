@@ -394,6 +394,35 @@ EXAMPLES = [
         [("ACM", "1", 2, 0), ("ACM", "2", 1, 2), ("ACME", "1", 1, 0)],
         cik_company=[("1", "Acme Co"), ("2", "An ACM")],
     ),
+    example(
+        "log_field_profile",
+        [
+            *hits(2, day="03-01", extention="b.htm", code=None, browser=None),
+            *hits(1, day="03-31", extention="B.htm", code=None, browser=None, zone="😀😀😀😀"),
+            *hits(1, day="03-31", extention="B.htm", cik=2, browser=None),
+            request("2016-02-30"),
+        ],
+        [
+            (on("03-01"), field, 4, *profile)
+            for field, *profile in [
+                ("accession", 0, 1, 20, "0000000042-16-000001", 4),
+                ("browser", 4, 0, None, None, 0),
+                ("cik", 0, 2, 3, "1.0", 3),
+                ("code", 3, 1, 5, "200.0", 1),
+                ("crawler", 0, 1, 3, "0.0", 4),
+                ("date", 0, 2, 10, "2016-03-01", 2),
+                ("extention", 0, 2, 5, "B.htm", 2),
+                ("find", 0, 1, 3, "0.0", 4),
+                ("idx", 0, 1, 3, "0.0", 4),
+                ("ip", 0, 1, 10, "10.1.0.abc", 4),
+                ("noagent", 0, 1, 3, "0.0", 4),
+                ("norefer", 0, 1, 3, "0.0", 4),
+                ("size", 0, 1, 4, "10.0", 4),
+                ("time", 0, 1, 8, "12:00:00", 4),
+                ("zone", 0, 2, 4, "0.0", 3),
+            ]
+        ],
+    ),
     example(
         "similar_company_names",
         [],
