@@ -1,5 +1,6 @@
 """The two state machines of the tokenizer: bytes to tokens, and bytes to characters."""
 
+import marshal
 from itertools import pairwise
 from os.path import commonprefix
 
@@ -9,6 +10,9 @@ Reading = tuple[Tokens, bytes]
 
 MAX_ARCS = 400_000
 
+# The last version of the format without back references, so that equal values give equal bytes.
+_MARSHAL_VERSION = 2
+
 
 class Transducer:
     """Byte-pair merges as a finite-state transducer that is determinised as it runs.
@@ -38,31 +42,36 @@ class Transducer:
         for byte in piece:
             state, emitted = arcs.get(state + byte) or self._build_arc(state, byte)
             ids += emitted
-        ids += self._states[state >> 8][-1][0]
+        ids += self._readings(state)[-1][0]
         return ids
 
     @property
     def lookahead(self) -> int:
         """The most bytes that any state built so far holds back."""
-        return max(sum(len(self._spellings[token]) for token in readings[-1][0]) for readings in self._states)
+        held_back = (marshal.loads(packed)[-1][0] for packed in self._states)
+        return max(sum(len(self._spellings[token]) for token in tokens) for tokens in held_back)
 
     def _forget(self) -> None:
         self._arcs.clear()
         self._stable: dict[Tokens, bool] = {}
-        self._states: list[tuple[Reading, ...]] = []
-        self._numbers: dict[tuple[Reading, ...], int] = {}
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
         self._number((((), b""),))
 
     def _number(self, readings: tuple[Reading, ...]) -> int:
-        """States are numbered in steps of 256, so that adding a byte names an arc."""
-        if readings not in self._numbers:
-            self._numbers[readings] = len(self._states) << 8
-            self._states.append(readings)
-        return self._numbers[readings]
+        """States are numbered in steps of 256, so that adding a byte names an arc. They are packed to save memory."""
+        packed = marshal.dumps(readings, _MARSHAL_VERSION)
+        if packed not in self._numbers:
+            self._numbers[packed] = len(self._states) << 8
+            self._states.append(packed)
+        return self._numbers[packed]
+
+    def _readings(self, state: int) -> tuple[Reading, ...]:
+        return marshal.loads(self._states[state >> 8])
 
     def _build_arc(self, state: int, byte: int) -> tuple[int, Tokens]:
         """One step of the subset construction. A state's last reading is the one that holds if the piece ends."""
-        before = self._states[state >> 8]
+        before = self._readings(state)
         if len(self._arcs) >= self._max_arcs:
             self._forget()
             state = self._number(before)

@@ -44,7 +44,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("array<int>")
     def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return map(codec.get().encode, small_batches(batches, _PORTION_BYTES))
+        return codec.get().encode_all(batches)
 
     return docs.withColumn("token_ids", to_ids("text"))
 
@@ -69,7 +69,7 @@ def round_trip(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
 
     @F.arrow_udf("token_ids array<int>, decoded string")
     def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for ids in map(codec.get().encode, small_batches(batches, _PORTION_BYTES)):
+        for ids in codec.get().encode_all(batches):
             yield pa.StructArray.from_arrays([ids, codec.get().decode(ids)], ["token_ids", "decoded"])
 
     return with_fields(docs, there_and_back("text"))
@@ -87,6 +87,12 @@ class Codec:
         self._words = pa.array([], pa.large_binary())
         self._word_ids = self._encode_words([])
 
+    def encode_all(self, batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
+        """:meth:`encode` in small portions. Arrow would keep their memory for as long as the worker lives."""
+        for texts in small_batches(batches, _PORTION_BYTES):
+            yield self.encode(texts)
+            pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         data, offsets = flat_bytes(texts)
