@@ -97,7 +97,7 @@ def _lay_out(nodes: list[Element | str], inherited: _Style, flow: _Flow) -> None
     for node in nodes:
         if isinstance(node, str):
             if inherited.visible:
-                (flow.write_verbatim if inherited.preformatted else flow.write)(node)
+                (flow.write_verbatim if inherited.preformatted else flow.write)(node.replace("\N{SOFT HYPHEN}", ""))
         elif style := _style_of(node, inherited):
             margin = _margin(node, inherited)
             flow.ensure_breaks(margin)

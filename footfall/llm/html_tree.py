@@ -1,6 +1,7 @@
 """A forgiving tree builder that supplies the tags which HTML lets authors leave out."""
 
 import re
+from html import unescape
 from html.parser import HTMLParser
 
 # Elements by the HTML standard's parsing and default style rules.
@@ -12,6 +13,8 @@ BLOCKS = HEADINGS | frozenset(
     "header hgroup hr legend li listing main menu nav ol p pre search section summary table ul xmp".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
+_PHRASES = frozenset("abbr bdi bdo cite data del dfn ins kbd label mark q samp span sub sup time var".split())
 _TABLE_PARTS = CELLS | ROW_GROUPS | {"tr", "caption", "colgroup", "col"}
 _SCOPES = CELLS | {"table", "caption", "template", "object", "button", "select"}
 
@@ -53,7 +56,7 @@ class Element:
 def parse(html: str) -> Element:
     """The body of a page, however broken its markup."""
     builder = _TreeBuilder()
-    html = _ENDLESS_REFERENCE.sub("&#0", html.replace("\r\n", "\n").replace("\0", ""))
+    html = _ENDLESS_REFERENCE.sub("&#0", html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     # Browsers read a marked section as a comment, and drop a tag that the page's end cuts off.
     builder.feed(_UNCLOSED_TAG.sub("", html.replace("<![", "<!-[")))
     builder.close()
@@ -61,12 +64,18 @@ def parse(html: str) -> Element:
 
 
 class _TreeBuilder(HTMLParser):
-    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "iframe", "noembed", "noframes", "xmp")
+    CDATA_CONTENT_ELEMENTS = ("script", "style", "title", "textarea", "iframe", "noembed", "noframes", "xmp")
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("body", {})]
 
+    def close(self) -> None:
+        """The tokenizer holds raw text back until its end tag, so a missing one is supplied."""
+        if self.open[-1].tag in self.CDATA_CONTENT_ELEMENTS:
+            self.feed(f"</{self.open[-1].tag}>")
+        super().close()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "head", "body") or (tag in _TABLE_PARTS and not self._enter_table(tag)):
             return
@@ -93,11 +102,15 @@ class _TreeBuilder(HTMLParser):
             self._end({tag}, {"table", "template"})
         elif tag in BLOCKS:
             self._end(HEADINGS if tag in HEADINGS else {tag}, _SCOPES | {"ul", "ol"} if tag == "li" else _SCOPES)
+        elif tag in _FORMATTING:
+            self._end_formatting(tag)
+        elif tag in _PHRASES:
+            self._end({tag}, _SCOPES | BLOCKS)
         else:
             self._end({tag}, CELLS | {"table"} if tag != "template" else set())
 
     def handle_data(self, data: str) -> None:
-        self._add(data, belongs_in_table=data.isspace())
+        self._add(unescape(data) if self.open[-1].tag == "textarea" else data, belongs_in_table=data.isspace())
 
     def _add(self, node: Element | str, belongs_in_table: bool = False) -> None:
         """Content that strays between the cells of a table goes in front of the table."""
@@ -118,6 +131,18 @@ class _TreeBuilder(HTMLParser):
             del self.open[depth + 1 :]
         return bool(depth)
 
+    def _end_formatting(self, tag: str) -> None:
+        """Each block still open inside the element moves out and stays open, with a copy around its content so far."""
+        while depth := self._find({tag}, _SCOPES):
+            ended, self.open = self.open[depth:], self.open[:depth]
+            place = next((place for place, element in enumerate(ended) if element.tag in BLOCKS), 0)
+            if not place:
+                return
+            block, copy = ended[place - 1].children.pop(), Element(tag, dict(ended[0].attributes))
+            copy.children, block.children = block.children, [copy]
+            self._add(block)
+            self.open += [block, copy, *ended[place + 1 :]]
+
     def _end(self, tags: set[str], barriers: set[str]) -> None:
         if depth := self._find(tags, barriers):
             del self.open[depth:]

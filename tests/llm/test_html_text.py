@@ -33,8 +33,15 @@ RENDERINGS = {
     "<table><td>a<br>b<td><table><td>c<td>d</table><tr hidden><td>x</table>z": "a  c  d\nb\n\nz",
     "<table>stray<tfoot><td>last<thead><td>first</table>": "stray\n\nfirst\nlast",
     "<svg><desc/><text>a</text></svg><![if x]>b<![endif]><a href='cut": "ab",
+    "<b><p>a</b>b</p>c": "ab\n\nc",
+    "<b><ol><li>a</b> b<li>c</ol>": "1. a b\n2. c",
+    "<b hidden>x<div><p>x</b>a</p>b</div>": "a\n\nb",
+    "<span><div hidden>x</span>x</div>a": "a",
+    "<table><i><p>a</i>b<tr><td>c</table>": "ab\n\nc",
+    "<textarea><b>&amp;lt;</b></textarea> <textarea>open": "<b>&lt;</b> open",
+    "hy&shy;phen<xmp>a\r<b>": "hyphen\n\na\n<b>",
 }
-TAGS = "p div b a ul ol li dl dd table tr td th tbody caption colgroup col pre h1 br select option button".split()
+TAGS = "p div b a span ul ol li dl dd table tr td th tbody caption colgroup col pre h1 br select option button".split()
 
 
 @pytest.mark.parametrize("html", RENDERINGS)
@@ -54,6 +61,10 @@ def test_extreme_nesting_and_width_keep_all_text(opening):
     assert render(parse("<table><td>" + f"{opening}word" * 3000)).count("word") == 3000
 
 
+def test_endless_misnesting_keeps_all_text():
+    assert render(parse("<b><i><div>word</b>" * 3000)).count("word") == 3000
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from([*"<>/!?-[]&#;='\" ax\0", "<![CDATA[", "<!--", "<script", "<td", "&#" + "9" * 5000])))
 def test_no_fragments_of_markup_make_it_fail(fragments):
