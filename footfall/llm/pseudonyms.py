@@ -88,13 +88,13 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     country, telephone numbers their country code, IPv6 addresses their first group, access keys their
     prefix and e-mail addresses their domain; check digits are made right. Dates are year-month-day,
     day.month.year, month/day/year or have an English month name, from 1900 to 2099. Whatever fails
-    validation stays as it is, and so does a null or empty text. Of overlapping candidates the first
-    valid one counts. Each row is rewritten alone, so repeated rows stay and no rows give none. Other
-    columns pass through, but for one named ``replaced``.
+    validation stays as it is, and so do ill-formed bytes and a null or empty text. Of overlapping
+    candidates the first valid one counts. Each row is rewritten alone, so repeated rows stay and no rows
+    give none. Other columns pass through, but for one named ``replaced``.
     """
     name = unused_name(docs, "rewritten")
     result = {
-        "text": F.coalesce(F.col(name)["text"], "text"),
+        "text": F.coalesce(F.col(name)["text"].cast("string"), "text"),
         "replaced": F.coalesce(F.col(name)["replaced"], F.create_map().cast("map<string, bigint>")),
     }
     return docs.withColumn(name, _rewritten("text", key)).withColumns(result).drop(name)
@@ -102,21 +102,21 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
 
 def pseudonymised(column: str, key: bytes) -> Column:
     """Any text column, changed as by :func:`pseudonymise`."""
-    return F.coalesce(_rewritten(column, key)["text"], column)
+    return F.coalesce(_rewritten(column, key)["text"].cast("string"), column)
 
 
 def _rewritten(column: str, key: bytes) -> Column:
-    """``text`` and ``replaced``; null for a text that stays as it is, so that it needn't travel back."""
+    """``text`` as bytes, and ``replaced``; null for a text that stays as it is, so that it needn't travel back."""
     rewriter = Rewriter(key)
 
-    @F.arrow_udf("text string, replaced map<string, bigint>")
+    @F.arrow_udf("text binary, replaced map<string, bigint>")
     def rewrite(texts: pa.Array) -> pa.Array:
         results = [None] * len(texts)
         for row in np.flatnonzero(pc.match_substring_regex(texts, _CLUE).fill_null(False)):
-            text, replaced = rewriter.rewrite(texts[row].as_py())
+            text, replaced = rewriter.rewrite(str(texts[row].as_buffer(), errors="surrogateescape"))
             if replaced:
-                results[row] = {"text": text, "replaced": sorted(replaced.items())}
-        return pa.array(results, pa.struct({"text": pa.string(), "replaced": pa.map_(pa.string(), pa.int64())}))
+                results[row] = {"text": text.encode(errors="surrogateescape"), "replaced": sorted(replaced.items())}
+        return pa.array(results, pa.struct({"text": pa.binary(), "replaced": pa.map_(pa.string(), pa.int64())}))
 
     return rewrite(column)
 

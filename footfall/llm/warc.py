@@ -148,6 +148,8 @@ def _record_id(identity: str, repeat: Column) -> Column:
 
 
 def _target_uri(url: Column) -> Column:
+    """The address as one well-formed header line: white space is escaped, and ill-formed bytes become U+FFFD."""
+    url = F.make_valid_utf8(url)
     for character in " \t\r\n":
         url = F.replace(url, F.lit(character), F.lit(f"%{ord(character):02X}"))
     return F.coalesce(F.nullif(url, F.lit("")), F.lit("about:blank"))
