@@ -101,9 +101,10 @@ def _routes(stretches: DataFrame, crowd: int | None, scratch: Scratch) -> DataFr
     """For each passage ``number``, its ``parts``: runs of windows that go to one shard."""
     # Of all places with an anchor, those of one passage are smallest, and its nearby places are equal.
     place = F.shiftleft(F.xxhash64("number"), 31 - _SHARD_BITS) + F.shiftright("start", _SHARD_BITS)
-    anchors = stretches.groupBy("anchor").agg(F.sum("uses").alias("all_uses"), F.min(place).alias("home"))
-    is_long = F.col("stop") - F.col("start") > _MAX_PASSAGE_WINDOWS
-    crowded = F.lit(False) if crowd is None else (F.col("all_uses") > crowd) | is_long
+    # Equal windows meet only if all stretches of their anchor go one way, so a long one takes the others along.
+    any_long = (F.max(F.col("stop") - F.col("start")) > _MAX_PASSAGE_WINDOWS).alias("any_long")
+    anchors = stretches.groupBy("anchor").agg(F.sum("uses").alias("all_uses"), F.min(place).alias("home"), any_long)
+    crowded = F.lit(False) if crowd is None else (F.col("all_uses") > crowd) | F.col("any_long")
     shard = F.when(crowded, F.col("anchor")).otherwise(F.col("home"))
     part = F.struct("start", "stop", shard.alias("shard"), crowded.alias("crowded"))
     # Stored first, because only then can Spark divide a hot anchor's stretches among tasks.

@@ -75,6 +75,13 @@ def test_copies_boilerplate_periodic_text_and_odd_rows(spark):
     check(spark, [*enumerate(texts), repeated_row, repeated_row, (7, prose(4, 60)), (None, source), (-5, notice)], 100)
 
 
+@pytest.mark.parametrize("order", [1, -1])
+def test_long_and_short_runs_of_one_word_meet(spark, order):
+    runs = ["word " * 1000, "word " * 20, "word " * 30, "one more line\n" * 200, "one more line\n" * 8]
+    texts = [text for number, run in enumerate(runs) for text in (run, prose(number, 40))]
+    check(spark, [*enumerate(texts[::order])], 100)
+
+
 @pytest.mark.parametrize(("window", "alphabet", "crowd"), [(9, "abc", 3), (24, "ab", 1000)])
 def test_dense_random_texts(spark, window, alphabet, crowd):
     draw = random.Random(window)
