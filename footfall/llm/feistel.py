@@ -5,6 +5,8 @@ import math
 from collections.abc import Callable, Sequence
 
 _ROUNDS = 10
+# Reading a string as one number takes quadratic time, so a longer one is permuted block by block.
+_BLOCK_CHARS = 512
 
 
 class Feistel:
@@ -49,16 +51,24 @@ class Feistel:
         ``is_valid`` narrows the permutation to the strings that it accepts, which must include ``value``.
         """
         places = [next((alphabet for alphabet in alphabets if char in alphabet), char) for char in value]
-        size = math.prod(map(len, places))
-        number = 0
-        for char, alphabet in zip(value, places, strict=True):
-            number = number * len(alphabet) + alphabet.index(char)
+        image = value
         while True:
-            number = rest = self.number(number, size, domain)
-            chars = []
-            for alphabet in reversed(places):
-                rest, digit = divmod(rest, len(alphabet))
-                chars.append(alphabet[digit])
-            image = "".join(reversed(chars))
+            blocks: list[str] = []
+            for start in range(0, len(value), _BLOCK_CHARS):
+                part = slice(start, start + _BLOCK_CHARS)
+                # Each block's permutation depends on the block before, so equal blocks get unrelated images.
+                blocks.append(self._block(image[part], places[part], ":".join([domain, *blocks[-1:]])))
+            image = "".join(blocks)
             if is_valid(image):
                 return image
+
+    def _block(self, value: str, places: Sequence[str], domain: str) -> str:
+        number = 0
+        for char, alphabet in zip(value, places, strict=True):
+            number = number * len(alphabet) + alphabet.index(char)
+        rest = self.number(number, math.prod(map(len, places)), domain)
+        chars = []
+        for alphabet in reversed(places):
+            rest, digit = divmod(rest, len(alphabet))
+            chars.append(alphabet[digit])
+        return "".join(reversed(chars))

@@ -6,12 +6,14 @@ punctuated, and different values never share one. That takes no table of values
 Whoever holds the key can undo the mapping, so keep it secret.
 """
 
+import heapq
 import re
 import unicodedata
 from collections import Counter
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from ipaddress import IPv6Address
+from itertools import repeat
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
@@ -54,8 +56,8 @@ _IBAN_COUNTRIES = {
 # What a candidate of each kind looks like. Where several start at one place, the first valid one counts.
 _SHAPES = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}@[^\W_][\w-]{0,62}(?:\.[^\W_][\w-]{0,62}){1,8}",
-    "secret": r"(?i:token|secret|password|api[_-]?key)[\"']?\s{0,4}[:=]\s{0,4}[\"']?(?P<value>[A-Za-z0-9_+/-]{16,512})",
-    "access_key": rf"\b(?:{_KEY_PREFIX})(?P<value>[A-Za-z0-9_-]{{16,512}})",
+    "secret": r"(?i:token|secret|password|api[_-]?key)[\"']?\s{0,4}[:=]\s{0,4}[\"']?(?P<value>[A-Za-z0-9_+/-]{16,})",
+    "access_key": rf"\b(?:{_KEY_PREFIX})(?P<value>[A-Za-z0-9_-]{{16,}})",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "card": (
         r"(?<![\w+])(?<![0-9][.,])(?:[0-9]{13,19}"
@@ -90,7 +92,8 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     day.month.year, month/day/year or have an English month name, from 1900 to 2099. Whatever fails
     validation stays as it is, and so do ill-formed bytes and a null or empty text. Of overlapping
     candidates the first valid one counts. Each row is rewritten alone, so repeated rows stay and no rows
-    give none. Other columns pass through, but for one named ``replaced``.
+    give none. Secrets and access keys are replaced whole, however long. Other columns pass through, but
+    for one named ``replaced``.
     """
     name = unused_name(docs, "rewritten")
     result = {
@@ -136,9 +139,9 @@ class Rewriter:
         return "\n".join(lines), replaced
 
     def _rewrite_line(self, line: str, replaced: Counter) -> str:
-        candidates = [(kind, match) for kind, shape in self._shapes.items() for match in _matches(shape, line)]
         parts, done = [], 0
-        for kind, match in sorted(candidates, key=lambda candidate: candidate[1].start()):
+        candidates = [zip(repeat(kind), _matches(shape, line, lambda: done)) for kind, shape in self._shapes.items()]
+        for kind, match in heapq.merge(*candidates, key=lambda candidate: candidate[1].start()):
             pseudonym_of: Callable[[re.Match], str | None] = getattr(self, f"_{kind}")
             if match.start() >= done and (pseudonym := pseudonym_of(match)):
                 parts += [line[done : match.start()], pseudonym]
@@ -238,13 +241,14 @@ class Rewriter:
         return prefix + _refill(national, self._cipher.text(_digits(national), (digits,), "phone"))
 
 
-def _matches(shape: re.Pattern, line: str) -> Iterator[re.Match]:
+def _matches(shape: re.Pattern, line: str, done: Callable[[], int]) -> Iterator[re.Match]:
     """The matches at every start, each followed by the shorter ones that end at one of its spaces.
 
-    A match may have taken in a number or word beside the value, and then fails validation.
+    A match may have taken in a number or word beside the value, and then fails validation. Starts
+    before ``done()`` are passed over, so that a long key isn't read again from each prefix inside it.
     """
     start = -1
-    while match := shape.search(line, start + 1):
+    while match := shape.search(line, max(start + 1, done())):
         start = match.start()
         while match:
             yield match
