@@ -3,6 +3,7 @@
 import re
 import unicodedata
 from collections import defaultdict
+from collections.abc import Generator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -26,6 +27,11 @@ _COLUMN_GAP = 2
 _MAX_ALIGNED_WIDTH = 80
 _MAX_ALIGNED_COLUMNS = 64
 
+# An indentation and a text, kept apart so that nested blocks don't copy the text at each level.
+type _Line = tuple[int, str]
+# Work that yields the layout of each element within it, and goes on once that is done.
+type _Layout[Result] = Generator[_Layout[None], None, Result]
+
 
 class _Style(NamedTuple):
     """What an element inherits."""
@@ -38,18 +44,27 @@ class _Style(NamedTuple):
 class _Cell(NamedTuple):
     first_column: int
     end_column: int
-    lines: list[str]
+    lines: list[_Line]
 
 
 def render(body: Element) -> str:
     """The visible text, with an empty line around paragraphs, marked list items and aligned table cells."""
-    return "\n".join(_lines_of(body.children, _Style()))
+    flow = _Flow()
+    # Pages may nest deeper than Python's calls can.
+    unfinished = [_lay_out(body.children, _Style(), flow)]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return "\n".join(_spelled_out(flow.lines()))
 
 
 class _Flow:
     """Lines in the making. Breaks wait until text follows, so neighbouring margins collapse."""
 
     def __init__(self) -> None:
+        self._finished: list[_Line] = []
         self._parts: list[str] = []
         self._breaks = 0
         self._space = False
@@ -72,9 +87,18 @@ class _Flow:
         self._parts.append(text)
         self._breaks, self._space = 0, False
 
-    def write_lines(self, lines: list[str], marker: str = "") -> None:
+    def write_lines(self, lines: list[_Line], marker: str = "") -> None:
         """Add finished lines, the first after ``marker`` and the others indented to match."""
-        self.write_verbatim(marker + f"\n{' ' * len(marker)}".join(lines) if lines else "")
+        if not lines:
+            return
+        shift = len(marker)
+        # Only the first line with text and the last can run together with other text.
+        n_leading = next(number for number, (_, text) in enumerate(lines, 1) if text.strip())
+        self.write_verbatim(marker + f"\n{' ' * shift}".join(_spelled_out(lines[:n_leading])))
+        rest = [(indent + shift, kept) if (kept := text.rstrip()) else (0, "") for indent, text in lines[n_leading:]]
+        if rest:
+            self._finished += self._latest_lines() + rest[:-1]
+            self._parts = _spelled_out(rest[-1:])
 
     def ensure_breaks(self, breaks: int) -> None:
         self._breaks = max(self._breaks, breaks)
@@ -82,18 +106,25 @@ class _Flow:
     def add_break(self) -> None:
         self._breaks += 1
 
-    def lines(self) -> list[str]:
+    def lines(self) -> list[_Line]:
+        return self._finished + self._latest_lines()
+
+    def _latest_lines(self) -> list[_Line]:
         text = "".join(self._parts).replace("\N{NO-BREAK SPACE}", " ").rstrip().lstrip("\n")
-        return [line.rstrip() for line in text.split("\n")] if text else []
+        return [(0, line.rstrip()) for line in text.split("\n")] if text else []
+
+
+def _spelled_out(lines: list[_Line]) -> list[str]:
+    return [" " * indent + text for indent, text in lines]
 
 
-def _lines_of(nodes: list[Element | str], style: _Style) -> list[str]:
+def _lines_of(nodes: list[Element | str], style: _Style) -> _Layout[list[_Line]]:
     flow = _Flow()
-    _lay_out(nodes, style, flow)
+    yield from _lay_out(nodes, style, flow)
     return flow.lines()
 
 
-def _lay_out(nodes: list[Element | str], inherited: _Style, flow: _Flow) -> None:
+def _lay_out(nodes: list[Element | str], inherited: _Style, flow: _Flow) -> _Layout[None]:
     for node in nodes:
         if isinstance(node, str):
             if inherited.visible:
@@ -101,30 +132,30 @@ def _lay_out(nodes: list[Element | str], inherited: _Style, flow: _Flow) -> None
         elif style := _style_of(node, inherited):
             margin = _margin(node, inherited)
             flow.ensure_breaks(margin)
-            _lay_out_element(node, style, flow)
+            yield _lay_out_element(node, style, flow)
             flow.ensure_breaks(margin)
 
 
-def _lay_out_element(element: Element, style: _Style, flow: _Flow) -> None:
+def _lay_out_element(element: Element, style: _Style, flow: _Flow) -> _Layout[None]:
     tag, children = element.tag, element.children
     if tag == "br":
         flow.add_break()
     elif tag == "table":
-        flow.write_lines(_table_lines(element, style))
+        flow.write_lines((yield from _table_lines(element, style)))
     elif tag in _LISTS:
         flow.numbers.append(_numbering(element))
-        _lay_out(children, style._replace(in_list=True), flow)
+        yield from _lay_out(children, style._replace(in_list=True), flow)
         flow.numbers.pop()
     elif tag == "li":
-        flow.write_lines(_lines_of(children, style), _next_marker(element, flow))
+        flow.write_lines((yield from _lines_of(children, style)), _next_marker(element, flow))
     elif tag in ("blockquote", "dd"):
-        flow.write_lines(_lines_of(children, style), "  ")
+        flow.write_lines((yield from _lines_of(children, style)), "  ")
     elif tag == "details" and "open" not in element.attributes:
-        _lay_out(_child_elements(element, {"summary"})[:1], style, flow)
+        yield from _lay_out(_child_elements(element, {"summary"})[:1], style, flow)
     elif tag in _PREFORMATTED and children and isinstance(children[0], str):
-        _lay_out([children[0].removeprefix("\n"), *children[1:]], style, flow)
+        yield from _lay_out([children[0].removeprefix("\n"), *children[1:]], style, flow)
     else:
-        _lay_out(children, style, flow)
+        yield from _lay_out(children, style, flow)
 
 
 def _declarations(element: Element) -> dict[str, str]:
@@ -184,22 +215,25 @@ def _child_elements(element: Element, tags: set[str]) -> list[Element]:
     return [child for child in element.children if isinstance(child, Element) and child.tag in tags]
 
 
-def _table_lines(table: Element, style: _Style) -> list[str]:
+def _table_lines(table: Element, style: _Style) -> _Layout[list[_Line]]:
     """The caption and whatever else lies outside the cells, and then the rows."""
-    outside: list[str] = []
+    others: list[tuple[list[Element | str], _Style]] = []
 
     def shown(parent: Element, inherited: _Style, tags: set[str]) -> list[tuple[Element, _Style]]:
-        others = [child for child in parent.children if isinstance(child, str) or child.tag not in tags]
-        outside.extend(_lines_of(others, inherited))
+        others.append(([node for node in parent.children if isinstance(node, str) or node.tag not in tags], inherited))
         return [(child, own) for child in _child_elements(parent, tags) if (own := _style_of(child, inherited))]
 
-    row_groups = sorted(shown(table, style, ROW_GROUPS), key=lambda group: _GROUP_ORDER.index(group[0].tag))
-    rows = [row for group in row_groups for row in _place([shown(*row, CELLS) for row in shown(*group, {"tr"})])]
+    rows: list[list[_Cell]] = []
+    for group in sorted(shown(table, style, ROW_GROUPS), key=lambda group: _GROUP_ORDER.index(group[0].tag)):
+        rows += yield from _place([shown(*row, CELLS) for row in shown(*group, {"tr"})])
+    outside: list[_Line] = []
+    for nodes, inherited in others:
+        outside += yield from _lines_of(nodes, inherited)
     starts = _column_starts([cell for row in rows for cell in row])
     return outside + [line for row in rows for line in _row_lines(row, starts)]
 
 
-def _place(rows: list[list[tuple[Element, _Style]]]) -> list[list[_Cell]]:
+def _place(rows: list[list[tuple[Element, _Style]]]) -> _Layout[list[list[_Cell]]]:
     """Give each cell its columns, passing over those that a cell of an earlier row reaches into."""
     free_from: dict[int, int] = {}
     placed: list[list[_Cell]] = []
@@ -211,7 +245,7 @@ def _place(rows: list[list[tuple[Element, _Style]]]) -> list[list[_Cell]]:
                 column += 1
             end = min(column + max(_number(cell, "colspan", 1), 1), _MAX_ALIGNED_COLUMNS)
             free_from |= dict.fromkeys(range(column, end), number + (_number(cell, "rowspan", 1) or len(rows)))
-            placed[-1].append(_Cell(column, end, _lines_of(cell.children, style)))
+            placed[-1].append(_Cell(column, end, (yield from _lines_of(cell.children, style))))
             column = end
     return placed
 
@@ -221,20 +255,26 @@ def _column_starts(cells: list[_Cell]) -> list[int]:
     widths = [0] * _MAX_ALIGNED_COLUMNS
     for first, end, lines in sorted(cells, key=lambda cell: cell.end_column - cell.first_column):
         if lines and first < end:
-            needed = min(max(map(_width, lines)), _MAX_ALIGNED_WIDTH) + _COLUMN_GAP
+            needed = min(max(indent + _width(text) for indent, text in lines), _MAX_ALIGNED_WIDTH) + _COLUMN_GAP
             widths[end - 1] += max(0, needed - sum(widths[first:end]))
     return [0, *accumulate(widths)]
 
 
-def _row_lines(row: list[_Cell], starts: list[int]) -> list[str]:
+def _row_lines(row: list[_Cell], starts: list[int]) -> list[_Line]:
+    """The cells side by side, and then what is left of the tallest."""
+    if not row:
+        return []
+    *lower, tallest = sorted(row, key=lambda cell: len(cell.lines))
+    n_shared = len(lower[-1].lines) if lower else 0
     parts: dict[int, list[str]] = defaultdict(list)
     reached: dict[int, int] = defaultdict(int)
     for cell in row:
-        for number, line in enumerate(cell.lines):
+        for number, line in enumerate(_spelled_out(cell.lines[:n_shared])):
             padding = max(starts[cell.first_column] - reached[number], _COLUMN_GAP if reached[number] else 0)
             parts[number].append(" " * padding + line)
             reached[number] += padding + _width(line)
-    return ["".join(line) for line in parts.values()]
+    rest = [(starts[tallest.first_column] + indent, text) for indent, text in tallest.lines[n_shared:]]
+    return [(0, "".join(line)) for line in parts.values()] + rest
 
 
 def _width(line: str) -> int:

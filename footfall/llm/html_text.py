@@ -16,7 +16,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     style sheets surely hide are left out; linked sheets aren't fetched. Nothing is dropped as
     boilerplate. Broken markup is repaired and never fails. Null, empty and wholly invisible pages give
     the empty text. Each row is rendered alone, so repeated rows stay and no rows give none. An existing
-    column ``text`` is replaced.
+    column ``text`` is replaced. Elements may nest to any depth.
     """
 
     @F.arrow_udf("string")

@@ -1,8 +1,10 @@
 """A forgiving tree builder that supplies the tags which HTML lets authors leave out."""
 
 import re
+from collections import defaultdict
 from html import unescape
 from html.parser import HTMLParser
+from itertools import pairwise
 
 # Elements by the HTML standard's parsing and default style rules.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -35,8 +37,6 @@ _TABLE_PARENTS = {
     **dict.fromkeys(CELLS, ({"tr"}, "tr")),
     "tr": (ROW_GROUPS, "tbody"),
 }
-# Elements nested deeper than this become siblings, as in browsers. Their text is kept.
-_MAX_DEPTH = 128
 _UNCLOSED_TAG = re.compile(r"<[A-Za-z/!?][^<>]*\Z")
 # Python refuses to convert a number of thousands of digits.
 _ENDLESS_REFERENCE = re.compile("&#[0-9]{99,}")
@@ -69,6 +69,8 @@ class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("body", {})]
+        # Where each tag is open, so that finding an element takes no longer on a deep page.
+        self._depths: dict[str, list[int]] = defaultdict(list)
 
     def close(self) -> None:
         """The tokenizer holds raw text back until its end tag, so a missing one is supplied."""
@@ -83,11 +85,10 @@ class _TreeBuilder(HTMLParser):
             self._end(*_IMPLIED_ENDS[tag])
         if tag in BLOCKS:
             self._end({"p"}, _SCOPES)
-        del self.open[_MAX_DEPTH:]
         element = Element(tag, dict(reversed(attrs)))
         self._add(element, belongs_in_table=tag in _TABLE_PARTS)
         if tag not in _VOID:
-            self.open.append(element)
+            self._open(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         """A closing slash counts only in SVG and MathML."""
@@ -128,30 +129,50 @@ class _TreeBuilder(HTMLParser):
             self.handle_starttag(implied, [])
         depth = self._find(parents, {"table", "template"})
         if depth:
-            del self.open[depth + 1 :]
+            self._close_from(depth + 1)
         return bool(depth)
 
     def _end_formatting(self, tag: str) -> None:
         """Each block still open inside the element moves out and stays open, with a copy around its content so far."""
-        while depth := self._find({tag}, _SCOPES):
-            ended, self.open = self.open[depth:], self.open[:depth]
-            place = next((place for place, element in enumerate(ended) if element.tag in BLOCKS), 0)
-            if not place:
-                return
-            block, copy = ended[place - 1].children.pop(), Element(tag, dict(ended[0].attributes))
-            copy.children, block.children = block.children, [copy]
+        if not (depth := self._find({tag}, _SCOPES)):
+            return
+        ended = self.open[depth:]
+        self._close_from(depth)
+        for block in [parent.children.pop() for parent, child in pairwise(ended) if child.tag in BLOCKS]:
+            _wrap_content(block, ended[0])
             self._add(block)
-            self.open += [block, copy, *ended[place + 1 :]]
+            self._open(block)
 
     def _end(self, tags: set[str], barriers: set[str]) -> None:
         if depth := self._find(tags, barriers):
-            del self.open[depth:]
+            self._close_from(depth)
+
+    def _open(self, element: Element) -> None:
+        self._depths[element.tag].append(len(self.open))
+        self.open.append(element)
+
+    def _close_from(self, depth: int) -> None:
+        while len(self.open) > depth:
+            tag = self.open.pop().tag
+            self._depths[tag].pop()
+            if not self._depths[tag]:
+                del self._depths[tag]
 
     def _find(self, tags: set[str], barriers: set[str]) -> int:
         """The depth of the innermost open element among ``tags``; 0 if there is none inside all ``barriers``."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in barriers:
-                break
-        return 0
+        if self.open[-1].tag in tags:
+            return len(self.open) - 1
+        depth = self._innermost(tags)
+        return depth if depth and depth >= self._innermost(barriers) else 0
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if tag in self._depths], default=0)
+
+
+def _wrap_content(block: Element, model: Element) -> None:
+    """Put a copy of ``model`` around the block's content, unless there is one already."""
+    match block.children:
+        case [Element(tag=model.tag, attributes=model.attributes)]:
+            return
+    copy = Element(model.tag, dict(model.attributes))
+    copy.children, block.children = block.children, [copy]

@@ -61,6 +61,19 @@ def test_extreme_nesting_and_width_keep_all_text(opening):
     assert render(parse("<table><td>" + f"{opening}word" * 3000)).count("word") == 3000
 
 
+@pytest.mark.parametrize("depth", [127, 2000])
+@pytest.mark.parametrize("wrapper", ["<section>", "<font>", "<span class=a>"])
+def test_deep_wrappers_change_no_layout(wrapper, depth):
+    renderings = RENDERINGS | {"<div hidden><p>x</p></div>a": "a", "<table><tr><td>a</td><td>b</td><td>c": "a  b  c"}
+    assert {html: render(parse(wrapper * depth + html)) for html in renderings} == renderings
+
+
+def test_deep_lists_tables_and_hidden_elements_keep_their_structure():
+    assert render(parse("<ul><li>a" * 600)).split("\n") == ["  " * depth + "* a" for depth in range(600)]
+    assert render(parse("<table><td>a<td>" * 600)).split("  ") == ["a"] * 600
+    assert render(parse("<div hidden>" + "<div>" * 50_000 + "</div>" * 50_000 + "x</div>a")) == "a"
+
+
 def test_endless_misnesting_keeps_all_text():
     assert render(parse("<b><i><div>word</b>" * 3000)).count("word") == 3000
 
