@@ -1,17 +1,31 @@
 """Companies with a similar mix of cities, found through weighted min-hashes."""
 
-from functools import partial
+import math
+import sys
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import spread
 from footfall.operators.lsh_forest import best_of, forest_pairs, neighbours_of_neighbours, per_tree, unordered_pairs
 from footfall.operators.ranking import top_per_group
 from footfall.reports.company import city_totals
-from footfall.scratch import Scratch, materialize
+from footfall.scratch import Scratch, materialize, single_value
 
 _DRAWS = ("first_draw", "second_draw", "third_draw")
 _UNIFORM_STEPS = 2**52
+_ENDS = ("cik", "similar_cik")
+# A task holds the profiles of two blocks of companies: about 200 MB at this size.
+_WEIGHTS_PER_BLOCK = 6_000_000
+_MIN_BLOCKS = 6
+_LOOKUPS_PER_STEP = 2**18
+
+# The task functions travel with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def similar_audiences(facts: DataFrame, keep: int = 5, min_cities: int = 5, trees: int = 16) -> DataFrame:
@@ -25,21 +39,28 @@ def similar_audiences(facts: DataFrame, keep: int = 5, min_cities: int = 5, tree
     with Scratch() as scratch:
         totals = scratch.keep(city_totals(facts))
         weights = scratch.keep(_unit_profiles(totals, min_cities), replacing=totals)
-        cosines = partial(_cosines, weights=weights)
+        profiles = scratch.keep(_packed(weights))
         signatures = per_tree(weights, trees).groupBy("cik", "tree").agg(*map(_drawn_city, _DRAWS))
-        best = scratch.keep(best_of(cosines(forest_pairs(signatures, _DRAWS)), keep))
+        best = scratch.keep(best_of(_cosines(forest_pairs(signatures, _DRAWS), profiles), keep))
 
         lonely = weights.join(best.where(F.col("rank") == keep), "cik", "left_anti")
         leaders = top_per_group(weights, ["geoname_id"], [F.desc("weight"), "cik"], keep + 1)
         local = lonely.join(leaders.select("geoname_id", F.col("cik").alias("similar_cik")), "geoname_id")
         further = unordered_pairs(neighbours_of_neighbours(best, keep).union(local.select("cik", "similar_cik")))
-        return materialize(best_of(cosines(further), keep, earlier=best))
+        return materialize(best_of(_cosines(further, profiles), keep, earlier=best))
 
 
 def _unit_profiles(totals: DataFrame, min_cities: int) -> DataFrame:
     lengths = totals.groupBy("cik").agg(F.sqrt(F.sum(F.pow("total", 2))).alias("length"), F.count("*").alias("cities"))
     profiles = totals.join(lengths.where(F.col("cities") >= min_cities), "cik")
-    return profiles.select("cik", "geoname_id", (F.col("total") / F.col("length")).alias("weight"), "cities")
+    return profiles.select("cik", "geoname_id", (F.col("total") / F.col("length")).alias("weight"))
+
+
+def _packed(weights: DataFrame) -> DataFrame:
+    """One row per company, with its ``cities`` in rising order and their ``weights``."""
+    entry = F.when(F.col("geoname_id").isNotNull(), F.struct("geoname_id", "weight"))
+    profiles = weights.groupBy("cik").agg(F.sort_array(F.collect_list(entry)).alias("profile"))
+    return profiles.select("cik", "profile.geoname_id", "profile.weight").toDF("cik", "cities", "weights")
 
 
 def _drawn_city(draw: str) -> Column:
@@ -51,16 +72,40 @@ def _drawn_city(draw: str) -> Column:
     return F.min_by("geoname_id", -F.ln(uniform) / (F.col("weight") * F.col("weight"))).alias(draw)
 
 
-def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    """The pairs that share a city, with their ``similarity``. Only the shorter of two profiles is gone through."""
-    lengths = weights.select("cik", "cities").distinct()
-    ends = F.struct("cities", "cik"), F.struct(F.col("other_cities").alias("cities"), F.col("similar_cik").alias("cik"))
-    return (
-        pairs.join(lengths, "cik")
-        .join(lengths.toDF("similar_cik", "other_cities"), "similar_cik")
-        .select(F.least(*ends)["cik"].alias("cik"), F.greatest(*ends)["cik"].alias("similar_cik"))
-        .join(weights, "cik")
-        .join(weights.toDF("similar_cik", "geoname_id", "other_weight", "other_cities"), ["similar_cik", "geoname_id"])
-        .groupBy("cik", "similar_cik")
-        .agg(F.least(F.sum(F.col("weight") * F.col("other_weight")), F.lit(1.0)).alias("similarity"))
-    )
+def _cosines(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs that share a city, with their ``similarity``.
+
+    Companies are dealt into blocks, and the pairs between two blocks form a tile. A profile travels
+    once to each tile in which it has a pair, however many it has there.
+    """
+    size = single_value(profiles, F.sum(F.size("cities"))) or 0
+    cores = pairs.sparkSession.sparkContext.defaultParallelism
+    blocks = max(_MIN_BLOCKS, math.isqrt(2 * cores), math.ceil(size / _WEIGHTS_PER_BLOCK))
+    sides = [F.pmod(F.xxhash64(end), F.lit(blocks)) for end in _ENDS]
+    tiled = spread(pairs.select((F.least(*sides) * blocks + F.greatest(*sides)).alias("tile"), *_ENDS), "tile")
+    needed = tiled.select("tile", F.explode(F.array(*_ENDS))).distinct().toDF("tile", "cik")
+    tiles = tiled.groupBy("tile").cogroup(spread(needed.join(profiles, "cik"), "tile").groupBy("tile"))
+    return tiles.applyInArrow(_tile_cosines, "cik string, similar_cik string, similarity double")
+
+
+def _tile_cosines(pairs: pa.Table, profiles: pa.Table) -> pa.Table:
+    """Only the shorter of two profiles is gone through, and its cities are looked up in the longer."""
+    sizes = pc.list_value_length(profiles["cities"]).to_numpy().astype(np.int64)
+    cities, weights = pc.list_flatten(profiles["cities"]), pc.list_flatten(profiles["weights"]).to_numpy()
+    known, ends = pc.unique(cities).sort(), np.cumsum(sizes)
+    keys = np.repeat(np.arange(len(sizes)) * len(known), sizes)
+    keys += pc.index_in(cities, known).to_numpy()
+
+    companies = profiles["cik"].combine_chunks()
+    one, other = (pc.index_in(pairs[end], companies).to_numpy().astype(np.int64) for end in _ENDS)
+    shorter, longer = np.where(sizes[one] <= sizes[other], (one, other), (other, one))
+    order, similarity = np.argsort(longer), np.zeros(len(pairs))
+    steps = np.cumsum(sizes[shorter[order]]) // _LOOKUPS_PER_STEP
+    for step in np.split(order, np.flatnonzero(np.diff(steps)) + 1):
+        counts = sizes[shorter[step]]
+        pair = np.repeat(np.arange(len(step)), counts)
+        own = (ends[shorter[step]] - np.cumsum(counts))[pair] + np.arange(len(pair))
+        wanted = keys[own] + ((longer[step] - shorter[step]) * len(known))[pair]
+        found = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+        similarity[step] = np.bincount(pair, weights[own] * weights[found] * (keys[found] == wanted), len(step))
+    return pairs.select(_ENDS).append_column("similarity", pa.array(np.minimum(similarity, 1))).filter(similarity > 0)

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from datetime import date
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -130,6 +131,26 @@ def test_audiences_are_found_with_linear_work_where_one_city_holds_every_company
     assert sum(compared) <= 100 * len(counts)
 
 
+def test_a_profile_travels_once_per_tile_and_not_once_per_pair(spark, monkeypatch):
+    def arrivals(pairs, profiles):
+        return profiles.select(["cik", "cik", "tile"]).rename_columns(result.names).cast(result)
+
+    weights = np.random.default_rng(3).random((60, 12)) * (np.random.default_rng(4).random((60, 12)) < 0.3) / 4
+    rows = [(f"{cik:02}", city, weight) for (cik, city), weight in np.ndenumerate(weights) if weight]
+    profiles = audiences._packed(table(spark, rows, "cik string, geoname_id bigint, weight double"))
+    ends = list(combinations(sorted({cik for cik, *_ in rows}), 2))
+    pairs = table(spark, ends, "cik string, similar_cik string")
+    products = {(one, other): weights[int(one)] @ weights[int(other)] for one, other in ends}
+    found = audiences._cosines(pairs, profiles).toArrow()
+    assert {(row["cik"], row["similar_cik"]): row["similarity"] for row in found.to_pylist()} == pytest.approx(
+        {pair: product for pair, product in products.items() if product}
+    )
+
+    result = found.schema
+    monkeypatch.setattr(audiences, "_tile_cosines", arrivals)
+    assert max(Counter(rows_of(audiences._cosines(pairs, profiles), "cik")).values()) <= 16
+
+
 def test_a_faint_resemblance_is_found_when_there_is_no_better(spark):
     own_cities = [(10 * cik + city, str(cik), 1000) for cik in (1, 2, 3) for city in range(5)]
     facts = [(*row, date(2016, 1, 1), None) for row in [*own_cities, (99, "1", 1), (99, "2", 1)]]
