@@ -7,6 +7,7 @@ machine ever holds all the vectors.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import vector_length
+from footfall.operators.joins import along_links, graph_shares
 from footfall.scratch import Scratch, materialize
 
 _STEPS_PER_PLAN = 3
+# Axes are smoothed independently. Dividing the work by them, unlike by links, adds no partial sums to the shuffle.
+_AXIS_GROUPS = 4
+_MIN_TASKS_PER_GROUP = 3
 # The part of its own vector that a company keeps in a step, so that two partners don't just swap.
 _OWN_SHARE = 0.3
 # A direction this much weaker than the strongest is rounding noise, and is not scaled up.
@@ -29,7 +34,7 @@ def company_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, s
     ``moves`` counts the company's moves in either direction, and tells how far to trust its vector.
     """
     undirected = moves.union(moves.select("peer_cik", "cik", "moves"))
-    companies = undirected.groupBy("cik").agg(F.sum("moves").alias("all_moves"))
+    companies = materialize(undirected.groupBy("cik").agg(F.sum("moves").alias("all_moves")))
     links = materialize(
         undirected.join(companies, "cik")
         .select("cik", "peer_cik", ((1 - _OWN_SHARE) * F.col("moves") / F.col("all_moves")).alias("weight"))
@@ -38,14 +43,16 @@ def company_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, s
 
     axes = [f"v{number}" for number in range(dimensions)]
     noise = [(F.xxhash64(F.lit(seed), F.lit(axis), "cik") / 2.0**63).alias(axis) for axis in axes]
-    averages = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
+    groups = [axes[first::_AXIS_GROUPS] for first in range(min(_AXIS_GROUPS, dimensions))]
+    tasks = max(_MIN_TASKS_PER_GROUP, moves.sparkSession.sparkContext.defaultParallelism // len(groups))
     vectors = companies.select("cik", *noise)
     passes, saved = Scratch(), None
-    for step in range(1, steps + 1):
-        vectors = vectors.withColumnRenamed("cik", "peer_cik").join(links, "peer_cik").groupBy("cik").agg(*averages)
-        if step % _STEPS_PER_PLAN == 0 or step == steps:
-            saved = passes.keep(vectors, replacing=saved)
-            vectors = _whitened(saved, axes)
+    for done in range(0, steps, _STEPS_PER_PLAN):
+        parts = [_smoothed(vectors, links, group, min(_STEPS_PER_PLAN, steps - done)) for group in groups]
+        whole = reduce(lambda so_far, part: so_far.join(part, "cik"), parts).select("cik", *axes)
+        with graph_shares(companies, links, tasks):
+            saved = passes.keep(whole, replacing=saved)
+        vectors = _whitened(saved, axes)
 
     unit = F.transform("vector", lambda value: (value / F.col("length")).cast("float"))
     return (
@@ -56,6 +63,15 @@ def company_embeddings(moves: DataFrame, dimensions: int = 32, steps: int = 6, s
     )
 
 
+def _smoothed(vectors: DataFrame, links: DataFrame, axes: list[str], steps: int) -> DataFrame:
+    """Some ``axes`` of the vectors, averaged ``steps`` times with those of the companies' neighbours."""
+    averages = [F.sum(F.col("weight") * F.col(axis)).alias(axis) for axis in axes]
+    for _ in range(steps):
+        peers = vectors.select(F.col("cik").alias("peer_cik"), *axes)
+        vectors = along_links(peers, links, "peer_cik", "cik").groupBy("cik").agg(*averages)
+    return vectors
+
+
 def _whitened(vectors: DataFrame, axes: list[str]) -> DataFrame:
     """Make the axes orthonormal again, so that smoothing doesn't fold them all onto one direction."""
     size = len(axes)

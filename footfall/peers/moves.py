@@ -23,7 +23,8 @@ def count_moves(requests: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) ->
     result is stored, as the graph that the other jobs of this package read several times.
     """
     people = timed_requests(requests.where(~is_set("is_crawler")), "ip", "cik")
-    steps = people.select("ip", "second", "cik").distinct()
+    # Repeated rows need no shuffle of their own: they stand side by side, where they make no move.
+    steps = people.select("ip", "second", "cik")
     in_order = Window.partitionBy("ip", "stretch").orderBy("second", "cik")
     following = {"peer_cik": F.lead("cik").over(in_order), "pause": F.lead("second").over(in_order) - F.col("second")}
     return materialize(

@@ -2,6 +2,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from footfall import scratch
 from footfall.operators.blocks import AddressIndex
 from footfall.session import build_session
 from tests import awkward
@@ -45,6 +46,19 @@ def locations(spark):
     return spark.sql("SELECT * FROM VALUES (1L, 'NA'), (2L, 'XB'), (3L, NULL) AS t(geoname_id, country_iso_code)")
 
 
+@pytest.fixture
+def step_plans(monkeypatch):
+    """The physical plans of the scratch tables that a test writes."""
+
+    def recording(rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write_table(rows, path)
+
+    plans, write_table = [], scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", recording)
+    return plans
+
+
 @pytest.fixture(scope="module")
 def pool():
     """Small Spark jobs mostly wait, so tests that run many of them run several at once."""

@@ -20,7 +20,7 @@ from footfall.period import Period
 from footfall.plans.rollup import parse_requests
 from footfall.scratch import materialize
 from footfall.sources.schemas import ACCESS_LOG, FACTS
-from tests.support import assert_same_rows, request, sample_folder, table
+from tests.support import assert_same_rows, request, rows_of, sample_folder, table
 
 OCTOBER = date(2016, 10, 1)
 
@@ -161,6 +161,20 @@ def test_embeddings_foretell_the_moves_of_other_visitors(requests):
     assert area_under_roc([*real, *shuffled], [True] * len(real) + [False] * len(real)) >= 0.7
 
 
+def test_smoothing_takes_few_shares_however_many_partitions_the_session_has(spark, step_plans):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 997)
+    moves = table(session, [("a", "b", 1), ("b", "c", 2)], "cik string, peer_cik string, moves bigint")
+    assert rows_of(company_embeddings(moves, dimensions=2, steps=2), "cik", "moves") == [("a", 1), ("b", 3), ("c", 2)]
+    assert "ShuffledHashJoin" in step_plans[-1] and ", 997)" not in step_plans[-1]
+
+
+def test_repeated_requests_make_one_move_without_a_shuffle_of_their_own(spark, step_plans):
+    log = [request(cik="1.0"), request(cik="2.0"), request(cik="1.0", time="12:00:05")] * 3
+    assert rows_of(count_moves(parse_requests(table(spark, log, ACCESS_LOG)))) == [("1", "2", 1), ("2", "1", 1)]
+    assert step_plans[-1].count("Exchange") == 2
+
+
 def test_every_model_gives_finite_numbers_on_awkward_tables(spark, awkward_folder, pool):
     models = [
         queries.crawler_classifier,
