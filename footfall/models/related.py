@@ -1,63 +1,185 @@
-"""Each company's nearest companies by the cosine of their vectors."""
+"""Each company's nearest companies by the cosine of their vectors.
 
-from functools import reduce
-from operator import add
+Every vector is filed in the cell of its nearest k-means centre, and compared with all the vectors of
+its nearest few cells. It thus travels once per cell that it visits, and not once per comparison.
+"""
+
+import math
+import sys
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import vector_length
-from footfall.operators.joins import broadcast_if_light
-from footfall.operators.lsh_forest import best_of, forest_pairs, neighbours_of_neighbours, per_tree, unordered_pairs
-from footfall.scratch import Scratch, materialize, single_value
+from footfall.operators.joins import spread
+from footfall.operators.ranking import top_per_group
+from footfall.scratch import Scratch, materialize
+from footfall.sources.files import no_rows
+
+_MAX_CELLS = 4096
+_SAMPLE_PER_CELL = 32
+_FITTING_STEPS = 8
+# So many companies are searched exactly, to learn how many cells hold their true neighbours.
+_TRIALS = 500
+# A cell with more members or visitors than this is divided among tasks.
+_TILE_SIDE = 2**15
+_COSINES_PER_STEP = 2**20
+_OFFER = "cik string, related_cik string, similarity double"
+_RESULT = "cik string, rank int, related_cik string, similarity double, vector array<double>"
 
-_PLANES_PER_TREE = 24
+# The task functions travel with the job, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def related_companies(
-    embeddings: DataFrame, keep: int = 10, trees: int = 8, min_gain: float = 0.002, max_passes: int = 20
-) -> DataFrame:
+def related_companies(embeddings: DataFrame, keep: int = 10, probes: int = 16, min_recall: float = 0.95) -> DataFrame:
     """For each ``cik`` with an ``embedding``, its ``keep`` nearest others, with its own ``vector`` at rank 1.
 
-    Random hyperplanes give each company its first neighbours. Passes of neighbour descent then
-    improve them, until one raises the sum of all similarities by less than the share ``min_gain``.
-    Every similarity is exact, but a true neighbour may be missed.
+    Every similarity is exact, but a true neighbour may be missed. A company visits ``probes`` cells,
+    or as many more as it takes to find the share ``min_recall`` of a sample's true neighbours. The
+    centres are fitted on about 32 vectors each, and there are at most 4,096.
     """
     vector = F.col("embedding").cast("array<double>")
-    # The descent finds far more of the true neighbours if it holds a few more than are wanted.
-    held = keep + keep // 2
     with Scratch() as scratch:
-        vectors = scratch.keep(embeddings.select("cik", vector.alias("vector"), vector_length(vector).alias("length")))
-        dimensions = single_value(vectors, F.max(F.size("vector"))) or 1
-        lookup = broadcast_if_light(vectors, F.octet_length("cik") + 8 * (dimensions + 8))
-        cosine = _dot(F.col("vector"), F.col("other_vector"), dimensions) / (F.col("length") * F.col("other_length"))
-
-        def cosines(pairs: DataFrame) -> DataFrame:
-            others = lookup.toDF("similar_cik", "other_vector", "other_length")
-            return pairs.join(lookup, "cik").join(others, "similar_cik").withColumn("similarity", cosine)
-
-        first_pairs = forest_pairs(_signatures(vectors, dimensions, trees), ["root", "sides"], places_apart=keep)
-        best, total = scratch.keep(best_of(cosines(first_pairs), held)), 0.0
-        for _ in range(max_passes):
-            further = unordered_pairs(neighbours_of_neighbours(best, held))
-            best = scratch.keep(best_of(cosines(further), held, earlier=best), replacing=best)
-            earlier_total, total = total, single_value(best, F.sum("similarity")) or 0.0
-            if total - earlier_total <= min_gain * abs(total):
-                break
-        own_vector = F.when(F.col("rank") == 1, F.col("vector")).alias("vector")
-        nearest = best.where(F.col("rank") <= keep).withColumnRenamed("similar_cik", "related_cik").join(lookup, "cik")
-        return materialize(nearest.select("cik", "rank", "related_cik", "similarity", own_vector))
-
-
-def _dot(one: Column, other: Column, dimensions: int) -> Column:
-    return reduce(add, (one[axis] * other[axis] for axis in range(dimensions)))
-
-
-def _signatures(vectors: DataFrame, dimensions: int, trees: int) -> DataFrame:
-    """The ``sides`` of each tree's planes on which a vector lies. A common ``root`` gives every company neighbours."""
-    normals = np.random.default_rng(0).normal(size=(trees, _PLANES_PER_TREE, dimensions)).round(3)
-    planes = F.element_at(F.from_json(F.lit(str(normals.tolist())), "array<array<array<double>>>"), F.col("tree"))
-    sides = F.transform(planes, lambda plane: (_dot(F.col("vector"), plane, dimensions) > 0).cast("int").cast("string"))
-    signature = F.lit(0).alias("root"), F.array_join(sides, "").alias("sides")
-    return per_tree(vectors, trees).select("cik", "tree", *signature)
+        stored = scratch.keep(embeddings.select("cik", "embedding"))
+        vectors = stored.where(F.col("cik").isNotNull() & (vector_length(vector) > 0))
+        count = vectors.count()
+        if not count:
+            return no_rows(embeddings.sparkSession, _RESULT)
+        cells = min(math.isqrt(count), _MAX_CELLS)
+        centres = _centres(_directions(_sample(vectors, _SAMPLE_PER_CELL * cells, count, "fit")), cells)
+        if probes < cells:
+            trials = _sample(vectors, _TRIALS, count, "trial")
+            probes = max(probes, _probes_needed(vectors, trials, centres, keep, min_recall))
+        filed = scratch.keep(_with_cells(vectors, centres, probes))
+
+        # The own cell comes first, so that the others need to offer only what beats it.
+        anything = F.lit(-math.inf)
+        members = filed.select("cik", "embedding", F.col("cells")[0].alias("cell"))
+        at_home = scratch.keep(_best(_offers(members, members.withColumn("floor", anything), keep), keep))
+        visits = filed.join(at_home.where(F.col("rank") == keep), "cik", "left").select(
+            "cik",
+            "embedding",
+            F.explode(F.slice("cells", 2, probes)).alias("cell"),
+            F.coalesce("similarity", anything).alias("floor"),
+        )
+        nearest = _best(_offers(members, visits, keep).unionByName(at_home.drop("rank")), keep)
+        own_vector = F.when(F.col("rank") == 1, vector).alias("vector")
+        return materialize(nearest.join(filed, "cik").select("cik", "rank", "related_cik", "similarity", own_vector))
+
+
+def _best(offers: DataFrame, keep: int) -> DataFrame:
+    return top_per_group(offers, ["cik"], [F.desc("similarity"), "related_cik"], keep)
+
+
+def _sample(vectors: DataFrame, size: int, count: int, salt: str) -> pa.Table:
+    """About ``size`` of the ``count`` vectors in a random order, the same in every run."""
+    drawn = vectors.withColumn("draw", F.xxhash64(F.lit(salt), "cik"))
+    return drawn.where(F.pmod("draw", F.lit(count)) < size).toArrow().sort_by("draw")
+
+
+def _centres(sample: np.ndarray, cells: int) -> np.ndarray:
+    """K-means on the sphere. A centre that attracts nothing stays where it is."""
+    centres = sample[:cells].copy()
+    for _ in range(_FITTING_STEPS):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest_cells(sample, centres, 1)[:, 0], sample)
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        np.divide(sums, lengths, out=centres, where=lengths > 0)
+    return centres
+
+
+def _probes_needed(vectors: DataFrame, trials: pa.Table, centres: np.ndarray, keep: int, min_recall: float) -> int:
+    """How many cells the ``trials`` must visit to meet the share ``min_recall`` of their true neighbours."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.argsort(_nearest_cells(_directions(trials), centres, len(centres)), axis=1) + 1
+        for members in (pa.table(batch) for batch in batches if len(batch)):
+            own, other, offers = _closest(trials, members, np.full(len(trials), -np.inf), keep)
+            homes = pc.list_flatten(members["cells"]).to_numpy()
+            yield from offers.append_column("probes", pa.array(places[own, homes[other]])).to_batches()
+
+    true_neighbours = _best(_with_cells(vectors, centres, 1).mapInArrow(search, f"{_OFFER}, probes bigint"), keep)
+    needed = [probes for (probes,) in true_neighbours.select("probes").collect()]
+    return int(np.quantile(needed or [1], min_recall, method="higher"))
+
+
+def _with_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
+    """Add each vector's nearest ``cells``, beginning with its own."""
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            cells = _nearest_cells(_directions(batch), centres, probes).astype(np.int32)
+            starts = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
+            yield batch.append_column("cells", pa.ListArray.from_arrays(starts, cells.ravel()))
+
+    return vectors.mapInArrow(file, f"{vectors.schema.toDDL()}, cells array<int>")
+
+
+def _offers(members: DataFrame, visits: DataFrame, keep: int) -> DataFrame:
+    """For each visit to a ``cell``, the ``keep`` closest members that beat its ``floor``, per tile.
+
+    A crowded cell becomes a grid of tiles, in which every visitor still meets every member once.
+    """
+    rows, is_member = visits.unionByName(members, allowMissingColumns=True), F.col("floor").isNull()
+    sides = {"across": is_member, "down": ~is_member}
+    grids = rows.groupBy("cell").agg(*(F.ceil(F.count_if(on) / _TILE_SIDE).alias(side) for side, on in sides.items()))
+    across, down = map(F.col, sides)
+    column, row = (F.pmod(F.xxhash64("cik"), side) for side in (across, down))
+    whole_column = F.sequence(column * down, (column + 1) * down - 1)
+    whole_row = F.sequence(row, across * down - 1, down)
+    tiled = rows.join(F.broadcast(grids.where(across * down > 0)), "cell").select(
+        *rows.columns, F.explode(F.when(is_member, whole_column).otherwise(whole_row)).alias("tile")
+    )
+
+    def search(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("cik")
+        visitors, residents = tile.filter(tile["floor"].is_valid()), tile.filter(tile["floor"].is_null())
+        *_, offers = _closest(visitors, residents, visitors["floor"].to_numpy(), keep)
+        return offers
+
+    return spread(tiled, "cell", "tile").groupBy("cell", "tile").applyInArrow(search, _OFFER)
+
+
+def _closest(
+    visitors: pa.Table, members: pa.Table, floors: np.ndarray, keep: int
+) -> tuple[np.ndarray, np.ndarray, pa.Table]:
+    """Each visitor's ``keep`` closest other members above its floor: their places in both tables, and the offers."""
+    itself = pc.index_in(visitors["cik"], members["cik"].combine_chunks()).fill_null(-1).to_numpy()
+    found, keep = [], min(keep, len(members))
+    for rows, cosines in _cosines(_directions(visitors), _directions(members)):
+        at_home = itself[rows] >= 0
+        cosines[at_home, itself[rows][at_home]] = -np.inf
+        hopeful = cosines.max(axis=1) > floors[rows]
+        rows, cosines = rows[hopeful], cosines[hopeful]
+        top = np.argpartition(cosines, -keep, axis=1)[:, -keep:]
+        values = np.take_along_axis(cosines, top, axis=1)
+        better = np.nonzero(values > floors[rows, None])
+        found.append((rows[better[0]], top[better], values[better]))
+    own, other, similarity = map(np.concatenate, zip(*found, strict=True))
+    ends = {"cik": visitors["cik"].take(own), "related_cik": members["cik"].take(other)}
+    return own, other, pa.table({**ends, "similarity": similarity})
+
+
+def _nearest_cells(directions: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    found, count = [], min(count, len(centres))
+    for _, cosines in _cosines(directions, centres):
+        top = np.argpartition(cosines, -count, axis=1)[:, -count:]
+        found.append(np.take_along_axis(top, np.argsort(-np.take_along_axis(cosines, top, axis=1), axis=1), axis=1))
+    return np.concatenate(found)
+
+
+def _cosines(directions: np.ndarray, others: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The matrix of all cosines, a few rows at a time, each time with the rows' numbers."""
+    step = max(_COSINES_PER_STEP // len(others), 1)
+    for rows in np.split(np.arange(len(directions)), range(step, len(directions), step)):
+        yield rows, directions[rows] @ others.T
+
+
+def _directions(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    vectors = pc.list_flatten(rows["embedding"]).to_numpy().astype(float).reshape(len(rows), -1)
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
