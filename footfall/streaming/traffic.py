@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import is_among, moment_at
 from footfall.operators.filters import computed_once, with_values
 from footfall.plans.rollup import parse_requests
-from footfall.scratch import materialized
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.schemas import LOG_FIELDS, LOG_LINE
 from footfall.streaming.job import StreamJob
@@ -111,11 +110,7 @@ class UniqueRequests(StreamJob):
         return timely_rows(log).select(*LOG_FIELDS, moment_at(F.col("second")).cast("date").alias("request_date"))
 
     def write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        request = F.struct(*rows.columns).alias("request")
-        with materialized(rows.distinct()) as batch:
-            stored = self.table.read(self.table.partitions_of(batch))
-            new = batch.select(request).join(stored.select(request), "request", "left_anti")
-            self.table.append(new.select("request.*"))
+        self.table.append_missing(rows)
 
     def read(self) -> DataFrame:
         return self.table.read().drop("request_date")

@@ -172,3 +172,15 @@ def test_company_files_are_even_and_a_report_opens_only_its_own(spark, tmp_path)
     for day, n_files in ((days[1], 1), (days[4], 2)):
         found = files.read("10", Period(day, day))
         assert rows_of(found) == [(city, "10", 2, day, "NA") for city in (2, 10)] and len(found.inputFiles()) == n_files
+
+
+def test_missing_rows_are_added_once_and_a_large_partition_is_shared_by_tasks(spark, tmp_path):
+    store = fact_store(spark, str(tmp_path))
+    busy = [(MARCH_1, f"{cik:03}", 1) for cik in range(200)]
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        store.append_missing(facts(spark, *busy, *busy, (MARCH_2, None, 1), (MARCH_2, None, 1)))
+    assert len(list(tmp_path.glob(f"date={MARCH_1}/part-*"))) > len(list(tmp_path.glob(f"date={MARCH_2}/part-*"))) == 1
+
+    store.append_missing(facts(spark, busy[0], (MARCH_2, None, 1), (MARCH_2, "", 1)))
+    store.append_missing(facts(spark))
+    assert counts(store) == [*busy, (MARCH_2, None, 1), (MARCH_2, "", 1)]
