@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import leader
+from footfall.operators.joins import along_links, graph_shares
 from footfall.peers.moves import top_peers
 from footfall.scratch import Scratch, materialize
 
@@ -31,15 +32,16 @@ def pagerank(moves: DataFrame, damping: float = 0.85, tolerance: float = 1e-3, m
     change = F.col("score") - F.col("previous")
     scores, jump = nodes.select("cik", F.lit(1.0).alias("score")), 1 - damping
     passes = Scratch()
-    for _ in range(0, max_steps, _STEPS_PER_PLAN):
-        earlier = scores
-        for _ in range(_STEPS_PER_PLAN):
-            scores = _follow_links(scores, links, damping, jump)
-        scores = passes.keep(scores, replacing=earlier)
-        total, largest_change, mean_change = scores.agg(F.sum("score"), F.max(F.abs(change)), F.avg(change)).first()
-        if total is None or largest_change <= _CHANGE_PER_TOLERANCE * tolerance * jump:
-            return nodes.join(scores, "cik").select(*nodes.columns, (F.col("score") / F.lit(total)).alias("score"))
-        jump -= mean_change
+    with graph_shares(nodes, links, moves.sparkSession.sparkContext.defaultParallelism):
+        for _ in range(0, max_steps, _STEPS_PER_PLAN):
+            earlier = scores
+            for _ in range(_STEPS_PER_PLAN):
+                scores = _follow_links(scores, links, damping, jump)
+            scores = passes.keep(scores, replacing=earlier)
+            total, largest_change, mean_change = scores.agg(F.sum("score"), F.max(F.abs(change)), F.avg(change)).first()
+            if total is None or largest_change <= _CHANGE_PER_TOLERANCE * tolerance * jump:
+                return nodes.join(scores, "cik").select(*nodes.columns, (F.col("score") / F.lit(total)).alias("score"))
+            jump -= mean_change
     raise RuntimeError(f"PageRank did not reach a tolerance of {tolerance} in {max_steps} steps")
 
 
@@ -87,7 +89,7 @@ def _follow_links(scores: DataFrame, links: DataFrame, damping: float, jump: flo
     inflow = F.sum(F.col("score") * F.col("share"))
     own_score = F.max(F.when(F.col("cik") == F.col("peer_cik"), F.col("score")))
     return (
-        scores.join(links, "cik")
+        along_links(scores, links, "cik", "peer_cik")
         .groupBy("peer_cik")
         .agg((jump + damping * inflow).alias("score"), own_score.alias("previous"))
         .withColumnRenamed("peer_cik", "cik")
