@@ -1,10 +1,14 @@
 """Applying the feed of upserts and deletes to the address database."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.blocks import join_holding_blocks, parse_blocks, valid_blocks
-from footfall.plans.rollup import attach_country, count_by_address, total_by
+from footfall.functions.addresses import ADDRESS_BITS
+from footfall.operators.blocks import AddressIndex, join_holding_blocks, parse_blocks, valid_blocks
+from footfall.operators.filters import with_values
+from footfall.operators.joins import MAX_BROADCAST_ROWS
+from footfall.plans.rollup import attach_country, locate_hits, total_by
+from footfall.scratch import materialize, single_value
 from footfall.sources.files import Checked
 from footfall.sources.partitioned import PartitionedTable
 from footfall.sources.schemas import FACT_COLUMNS, FACT_KEY
@@ -80,18 +84,46 @@ def block_history(networks: DataFrame, changes: DataFrame) -> DataFrame:
 def roll_up_as_of(requests: DataFrame, history: DataFrame, locations: DataFrame) -> DataFrame:
     """The facts that result when each request meets only the blocks in force on its day.
 
-    Requests are counted per address first. Each count then meets at most 33 blocks, one per
-    prefix length, and the longest gives the city.
+    A request is looked up once, in the narrowest block that ever held its address. That block lists
+    its own history and that of the blocks around it, and the first entry in force gives the city.
+    So no request is multiplied or regrouped on its way to being counted.
     """
-    day, start, end = F.col("date"), F.col("valid_from"), F.col("valid_to")
-    in_force = (start.isNull() | (start <= day)) & (end.isNull() | (day < end))
+    holders = materialize(_holders(history))
+    is_small = (single_value(holders, F.sum(F.size("holders"))) or 0) <= MAX_BROADCAST_ROWS
+    # Here the index answers with the block's number in place of a city.
+    numbered = holders.select("network", F.col("block").alias("geoname_id"))
+    index = AddressIndex(numbered) if is_small else AddressIndex(numbered, max_broadcast_blocks=0)
+
+    def is_in_force(holder: Column) -> Column:
+        day, start, end = F.col("date"), holder["valid_from"], holder["valid_to"]
+        return (start.isNull() | (start <= day)) & (end.isNull() | (day < end))
+
     located = (
-        join_holding_blocks(count_by_address(requests), valid_blocks(history).drop("network"))
-        .where(in_force)
-        .groupBy("date", "address", "cik", "count")
-        .agg(F.max_by("geoname_id", "prefix_len").alias("geoname_id"))
+        locate_hits(requests, index)
+        .withColumnRenamed("geoname_id", "block")
+        .join(holders.select("block", "holders").hint("broadcast" if is_small else "merge"), "block")
+        .select(F.get(F.filter("holders", is_in_force), 0)["geoname_id"].alias("geoname_id"), "cik", "date", "count")
+    )
+    counts = total_by(with_values(located, "geoname_id"), *FACT_KEY, name="count")
+    return attach_country(counts, locations).select(*FACT_COLUMNS)
+
+
+def _holders(history: DataFrame) -> DataFrame:
+    """Each ``network`` with a ``block`` number and its ``holders``: the stretches that cover it, narrowest first."""
+    stretches = materialize(valid_blocks(history))
+    blocks = stretches.select(
+        "network",
+        (F.col("first_address") * (ADDRESS_BITS + 1) + F.col("prefix_len")).alias("block"),
+        F.substring_index("network", "/", 1).alias("address"),
+        F.col("prefix_len").alias("own_len"),
+    )
+    holder = F.struct("prefix_len", "valid_from", "valid_to", "geoname_id")
+    return (
+        join_holding_blocks(blocks.distinct(), stretches.drop("network"))
+        .where(F.col("prefix_len") <= F.col("own_len"))
+        .groupBy("network", "block")
+        .agg(F.sort_array(F.collect_list(holder), asc=False).alias("holders"))
     )
-    return attach_country(total_by(located, *FACT_KEY, name="count"), locations).select(*FACT_COLUMNS)
 
 
 def _first_states(networks: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from footfall.dataset import Dataset, MissingFactsError
 from footfall.geography.queries import audience_concentration
+from footfall.networks import changes
 from footfall.operators.blocks import AddressIndex
 from footfall.period import Period
 from footfall.plans.rollup import parse_requests, roll_up
@@ -94,3 +95,21 @@ def test_typed_rows_and_the_quarantine_together_hold_the_log(spark, tmp_path):
     quarantine = spark.read.parquet(f"{tmp_path}/rejected").drop("day")
     assert rows_of(typed, "log_date", "status", "bytes") == [(DAY, 200, None)] * 2
     assert rows_of(quarantine) == [(*row, reason) for row, reason in unusable]
+
+
+@pytest.mark.parametrize("is_small", [True, False])
+def test_requests_meet_the_blocks_of_their_day_without_being_regrouped(spark, locations, monkeypatch, is_small):
+    days = [date(2016, 3, day) for day in (1, 2, 3, 4)]
+    stretches = [
+        ("10.0.0.0/8", None, None, 1),
+        ("10.0.0.0/24", days[1], days[2], 2),
+        ("10.0.0.0/24", days[2], days[3], None),
+    ]
+    history = table(spark, stretches, "network string, valid_from date, valid_to date, geoname_id bigint")
+    log = [request(str(day), ip=ip) for day in days for ip in ("10.0.0.abc", "10.0.0.abc", "10.0.1.abc", "11.0.0.abc")]
+    if not is_small:
+        monkeypatch.setattr(changes, "MAX_BROADCAST_ROWS", 0)
+    facts = changes.roll_up_as_of(parse_requests(table(spark, log, ACCESS_LOG)), history, locations)
+    expected = [(days[0], 1, 3), (days[1], 1, 1), (days[1], 2, 2), (days[2], 1, 1), (days[3], 1, 3)]
+    assert rows_of(facts, "date", "geoname_id", "count") == expected
+    assert plan_of(facts).count("HashAggregate") == (2 if is_small else 4)
