@@ -21,8 +21,8 @@ from footfall.operators.ranking import top_per_group
 from footfall.scratch import Scratch, materialize
 from footfall.sources.files import no_rows
 
-_MAX_CELLS = 4096
-_SAMPLE_PER_CELL = 32
+_MAX_CELLS = 1024
+_SAMPLE_PER_CELL = 128
 _FITTING_STEPS = 8
 # So many companies are searched exactly, to learn how many cells hold their true neighbours.
 _TRIALS = 500
@@ -41,7 +41,7 @@ def related_companies(embeddings: DataFrame, keep: int = 10, probes: int = 16, m
 
     Every similarity is exact, but a true neighbour may be missed. A company visits ``probes`` cells,
     or as many more as it takes to find the share ``min_recall`` of a sample's true neighbours. The
-    centres are fitted on about 32 vectors each, and there are at most 4,096.
+    centres are fitted on about 128 vectors each, and there are at most 1,024.
     """
     vector = F.col("embedding").cast("array<double>")
     with Scratch() as scratch:
@@ -50,7 +50,8 @@ def related_companies(embeddings: DataFrame, keep: int = 10, probes: int = 16, m
         count = vectors.count()
         if not count:
             return no_rows(embeddings.sparkSession, _RESULT)
-        cells = min(math.isqrt(count), _MAX_CELLS)
+        # Large cells cost arithmetic but no shuffling, and lose fewer neighbours at their borders.
+        cells = min(math.ceil(math.sqrt(count) / 4), _MAX_CELLS)
         centres = _centres(_directions(_sample(vectors, _SAMPLE_PER_CELL * cells, count, "fit")), cells)
         if probes < cells:
             trials = _sample(vectors, _TRIALS, count, "trial")

@@ -25,7 +25,7 @@ def recall(found, vectors):
 
 def test_vectors_without_clusters_get_more_probes_and_are_never_joined_to_pairs(spark, step_plans):
     vectors = np.random.default_rng(0).normal(size=(2500, 32))
-    assert recall(related.related_companies(embeddings(spark, vectors.tolist())), vectors) >= 0.93
+    assert recall(related.related_companies(embeddings(spark, vectors.tolist()), probes=1), vectors) >= 0.93
     assert not any("Join [similar_cik" in plan or "Join [related_cik" in plan for plan in step_plans)
 
 
